@@ -44,7 +44,7 @@ def centroid_table(spark: SparkSession, model: Model) -> DataFrame:
     ]
     return (
         local_frame(spark, rows, struct(centroid_id=LONG, feature=STRING, center_value=DOUBLE))
-        .withColumn("center_value", rounded(F.col("center_value"), 2))
+        .withColumn("center_value", rounded("center_value", 2))
         .orderBy("centroid_id", "feature")
     )
 
@@ -96,8 +96,8 @@ def cluster_summary(reports: DataFrame, model: Model) -> DataFrame:
             flight_count(),
             avg_speed_kmh(),
             avg_altitude_m(),
-            rounded(F.avg("vertical_rate"), 2).alias("avg_vertical_rate"),
-            rounded(F.avg("distance"), SCORE_DECIMALS).alias("avg_anomaly_score"),
+            rounded("avg(vertical_rate)", 2).alias("avg_vertical_rate"),
+            rounded("avg(distance)", SCORE_DECIMALS).alias("avg_anomaly_score"),
         )
         .withColumn("center", center_of(model, "cluster"))
         .orderBy(F.desc("avg_anomaly_score"), "cluster")
@@ -112,7 +112,7 @@ def top_anomalies(reports: DataFrame, model: Model, limit: int = 50) -> DataFram
         .select(
             *shown,
             F.col("centroid_id").alias("predicted_cluster_id"),
-            rounded(F.col("distance"), SCORE_DECIMALS).alias("anomaly_score"),
+            rounded("distance", SCORE_DECIMALS).alias("anomaly_score"),
         )
         .orderBy(F.desc("anomaly_score"), *shown)
         .limit(limit)
@@ -126,8 +126,8 @@ def cluster_scatter(
     return (
         score(reports, model)
         .groupBy(
-            (F.floor(F.col("velocity") / speed_step) * speed_step).alias("velocity_from"),
-            (F.floor(F.col("baro_altitude") / height_step) * height_step).alias("altitude_from"),
+            F.expr(f"floor(velocity / {speed_step}) * {speed_step} AS velocity_from"),
+            F.expr(f"floor(baro_altitude / {height_step}) * {height_step} AS altitude_from"),
             "centroid_id",
         )
         .agg(flight_count(), F.max("distance").alias("max_anomaly_score"))
@@ -138,18 +138,17 @@ def anomalous_aircraft(
     reports: DataFrame, model: Model, percent: int = 99, min_anomalies: int = 2
 ) -> DataFrame:
     """Aircraft with several reports that each score above ``percent`` of their cluster's rows."""
-    scored = score(reports, model).withColumn("score", rounded(F.col("distance"), SCORE_DECIMALS))
+    scored = score(reports, model).withColumn("score", rounded("distance", SCORE_DECIMALS))
     # One row per cluster.
     limits = F.broadcast(exact_percentiles(scored, ["centroid_id"], "score", {"usual": percent}))
-    is_anomalous = F.col("score") > F.col("usual")
     return (
         scored.join(limits, "centroid_id")
         .groupBy("icao24")
         .agg(
-            F.count("*").alias("scored_count"),
-            F.count_if(is_anomalous).alias("anomalous_count"),
-            F.max(F.when(is_anomalous, F.col("score"))).alias("max_anomaly_score"),
-            F.max(F.when(is_anomalous, F.col("time_position"))).alias("last_anomaly"),
+            F.expr("count(*) AS scored_count"),
+            F.expr("count_if(score > usual) AS anomalous_count"),
+            F.expr("max(score) FILTER (WHERE score > usual) AS max_anomaly_score"),
+            F.expr("max(time_position) FILTER (WHERE score > usual) AS last_anomaly"),
         )
         .where(F.col("anomalous_count") >= min_anomalies)
     )

@@ -1,5 +1,6 @@
 """Applying a behaviour model. The centres are literals in the plan, so scoring never shuffles."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.behaviour.model import Model
 from skytally.operators.cleaning import airborne
-from skytally.operators.frames import with_fields
+from skytally.operators.frames import with_value
 from skytally.schemas import FEATURES
 
 
@@ -16,59 +17,57 @@ def model_input(cleaned: DataFrame) -> DataFrame:
     return airborne(cleaned).where(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
-def squared_distance(center: Sequence[str], divisors: Sequence[str]) -> Column:
-    """A row's squared distance to a centre. Both arguments are SQL expressions, one per feature."""
+def squared_distance(center: Sequence[str], divisors: Sequence[str]) -> str:
+    """SQL for a row's squared distance to a centre, from SQL for each feature's two numbers."""
     terms = zip(FEATURES, center, divisors)
-    return F.expr(" + ".join(f"pow(({name} - {at}) / {by}, 2)" for name, at, by in terms))
+    return " + ".join(f"pow(({name} - {at}) / {by}, 2)" for name, at, by in terms)
 
 
 def _doubles(values: Sequence[float]) -> list[str]:
-    return [f"double('{float(value)!r}')" for value in values]
+    return [f"CAST('{float(value)!r}' AS double)" for value in values]
 
 
-def lookup(table: Sequence[Sequence[float]], index: str) -> Column:
-    """Row ``index``, from 0, of a small table of numbers that the plan holds as one literal."""
-    rows = ", ".join(f"array({', '.join(_doubles(row))})" for row in table)
-    return F.expr(f"get(cast(array({rows}) AS array<array<double>>), int({index}))")
+def lookup(table: Sequence[Sequence[float]], index: str) -> str:
+    """SQL for row ``index``, from 0, of a small table of numbers that becomes one literal."""
+    rows = json.dumps([list(map(float, row)) for row in table])
+    return f"get(from_json('{rows}', 'array<array<double>>'), CAST({index} AS int))"
 
 
-def _distances(model: Model) -> list[Column]:
+def _distances(model: Model) -> list[str]:
     divisors = _doubles(model.divisors)
-    return [F.sqrt(squared_distance(_doubles(center), divisors)) for center in model.centers]
+    return [f"sqrt({squared_distance(_doubles(center), divisors)})" for center in model.centers]
 
 
 def score(reports: DataFrame, model: Model) -> DataFrame:
     """Add the nearest ``centroid_id`` and the ``distance`` to it. Ties go to the lowest id."""
-    measured = with_fields(reports, F.struct(F.array(_distances(model)).alias("distances")))
-    nearest = F.array_min("distances")
-    return measured.select(
-        *reports.columns,
-        F.array_position("distances", nearest).alias("centroid_id"),
-        nearest.alias("distance"),
+    return with_value(reports, "distances", f"array({', '.join(_distances(model))})").selectExpr(
+        "* EXCEPT (distances)",
+        "array_position(distances, array_min(distances)) AS centroid_id",
+        "array_min(distances) AS distance",
     )
 
 
 def center_of(model: Model, centroid_id: str) -> Column:
     """The centre of the cluster in column ``centroid_id``, in the features' own units."""
-    return lookup(model.centers, f"{centroid_id} - 1")
+    return F.expr(lookup(model.centers, f"{centroid_id} - 1"))
 
 
 def predict(reports: DataFrame, model: Model) -> DataFrame:
     """Add ``centroid_id``, the distances to all centres, nearest first, and its ``center``."""
-    by_distance = [
-        F.struct(distance.alias("distance"), F.expr(f"{number}L AS centroid_id"))
+    by_distance = ", ".join(
+        f"struct({distance} AS distance, {number}L AS centroid_id)"
         for number, distance in enumerate(_distances(model), start=1)
-    ]
-    ranking = [
-        F.expr(f"struct(ranked[{i}].centroid_id AS centroid_id, ranked[{i}].distance AS distance)")
-        for i in range(len(by_distance))
-    ]
+    )
+    ranking = ", ".join(
+        f"struct(ranked[{i}].centroid_id AS centroid_id, ranked[{i}].distance AS distance)"
+        for i in range(len(model.centers))
+    )
     return (
-        reports.withColumn("ranked", F.sort_array(F.array(by_distance)))
-        .select(
-            *reports.columns,
-            F.expr("ranked[0].centroid_id AS centroid_id"),
-            F.array(ranking).alias("nearest_centroids_distance"),
+        reports.selectExpr("*", f"sort_array(array({by_distance})) AS ranked")
+        .selectExpr(
+            "* EXCEPT (ranked)",
+            "ranked[0].centroid_id AS centroid_id",
+            f"array({ranking}) AS nearest_centroids_distance",
         )
         .withColumn("center", center_of(model, "centroid_id"))
     )

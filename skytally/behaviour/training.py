@@ -30,6 +30,8 @@ MAX_ITERATIONS = 200
 _CELLS_PER_DEVIATION = 4
 _HISTOGRAM_REACH = 4 * _CELLS_PER_DEVIATION
 
+_MEANS = f"array({', '.join(f'avg({name})' for name in FEATURES)})"
+
 
 class NotEnoughData(ValueError):
     """The reports have too few distinct feature rows for the clusters asked for."""
@@ -88,12 +90,9 @@ class TrainingSet:
 
     def scalings(self) -> dict[int, Model]:
         """Each group's means and sample deviations, as a model without centres."""
-        means = ", ".join(f"avg({name})" for name in FEATURES)
         # Comparing the extremes gives a constant feature exactly 0, free of floating-point dust.
         deviations = ", ".join(f"if(min({x}) = max({x}), 0, stddev_samp({x}))" for x in FEATURES)
-        rows = self.points.groupBy("group").agg(
-            F.expr(f"array({means})"), F.expr(f"array({deviations})")
-        )
+        rows = self.points.groupBy("group").agg(F.expr(_MEANS), F.expr(f"array({deviations})"))
         return {group: Model(means, deviations) for group, means, deviations in rows.collect()}
 
     def histograms(self, scalings: dict[int, Model]) -> dict[int, np.ndarray]:
@@ -110,7 +109,7 @@ class TrainingSet:
             for i, name in enumerate(FEATURES)
         ]
         cells = (
-            self.points.withColumn("scaling", lookup(table, "group"))
+            self.points.withColumn("scaling", F.expr(lookup(table, "group")))
             .groupBy("group", *cell)
             .agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in FEATURES))
         )
@@ -126,17 +125,9 @@ class TrainingSet:
 
     def fit(self, candidates: Sequence[tuple[int, Model]]) -> list[Fit]:
         """Give every row to its nearest centre under each model of its group, in one scan."""
-        totals = (
-            self._assigned(candidates)
-            .groupBy("candidate", "cluster")
-            .agg(
-                F.count("*"),
-                F.array([F.avg(name) for name in FEATURES]),
-                F.avg(F.sqrt("squared")),
-                F.avg("squared"),
-            )
-        )
-        found = {(row.candidate, row.cluster): Cluster(*row[2:]) for row in totals.collect()}
+        figures = F.expr(f"struct(count(*), {_MEANS}, avg(sqrt(squared)), avg(squared))")
+        totals = self._assigned(candidates).groupBy("candidate", "cluster").agg(figures)
+        found = {(i, j): Cluster(*cluster) for i, j, cluster in totals.collect()}
         return [
             Fit(model, [found.get((i, j), Cluster(0, at)) for j, at in enumerate(model.centers)])
             for i, (_, model) in enumerate(candidates)
@@ -179,11 +170,11 @@ class TrainingSet:
         numbers = [np.pad(row, (0, width - len(row)), constant_values=np.inf) for row in numbers]
         slots = [f"model[{i}]" for i in range(width)]
         divisors, *centers = np.reshape(slots, (-1, len(FEATURES)))
-        squares = F.array([squared_distance(center, divisors) for center in centers])
+        squares = ", ".join(squared_distance(center, divisors) for center in centers)
         return (
-            self.points.select("*", F.explode(lookup(of_group, "group")).alias("candidate"))
-            .select("*", lookup(numbers, "candidate").alias("model"))
-            .select("*", squares.alias("squares"))
+            self.points.selectExpr("*", f"explode({lookup(of_group, 'group')}) AS candidate")
+            .selectExpr("*", f"{lookup(numbers, 'candidate')} AS model")
+            .selectExpr("*", f"array({squares}) AS squares")
             .selectExpr(
                 *FEATURES,
                 "int(candidate) AS candidate",

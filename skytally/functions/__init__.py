@@ -1 +1,6 @@
-"""Column expressions shared by batch and streaming jobs. All of them run inside the JVM."""
+"""Expressions shared by batch and streaming jobs. All of them run inside the JVM.
+
+Their arguments are column names or other Spark SQL text, and they are composed as text. Each
+``Column`` operator is a call into the JVM, and streams build their plans for every micro-batch, so
+a large expression is much cheaper to hand over in one piece.
+"""

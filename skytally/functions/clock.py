@@ -5,42 +5,45 @@ from pyspark.sql import functions as F
 
 HOUR = 3600
 DAY = 24 * HOUR
-MICROS_PER_SECOND = 1_000_000
 
 
-def period_number(time: Column | str, seconds: int) -> Column:
+def _periods(time: str, seconds: int) -> str:
+    return f"floor(unix_seconds({time}) / {seconds})"
+
+
+def period_number(time: str, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and ``time``."""
-    return F.floor(F.unix_seconds(time) / seconds)
+    return F.expr(_periods(time, seconds))
 
 
-def period_start(time: Column | str, seconds: int) -> Column:
-    return F.timestamp_seconds(period_number(time, seconds) * seconds)
+def period_start(time: str, seconds: int) -> Column:
+    return F.expr(f"timestamp_seconds({_periods(time, seconds)} * {seconds})")
 
 
-def utc_date(time: Column | str) -> Column:
-    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+def utc_date(time: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({_periods(time, DAY)}))")
 
 
-def hour_of_day(time: Column | str) -> Column:
-    return F.pmod(period_number(time, HOUR), 24)
+def hour_of_day(time: str) -> Column:
+    return F.expr(f"pmod({_periods(time, HOUR)}, 24)")
 
 
-def day_of_week(time: Column | str) -> Column:
+def day_of_week(time: str) -> Column:
     """Sunday is 1 and Saturday is 7. The epoch fell on a Thursday."""
-    return F.pmod(period_number(time, DAY) + 4, 7) + 1
+    return F.expr(f"pmod({_periods(time, DAY)} + 4, 7) + 1")
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """``end - start`` in seconds, microseconds included."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+    return F.expr(f"(unix_micros({end}) - unix_micros({start})) / 1e6")
 
 
-def compact_utc(time: Column | str) -> Column:
+def compact_utc(time: str) -> Column:
     """``YYYYMMDD_HHMMSS``, with the fraction cut off."""
     return F.format_string(
         "%s_%02d%02d%02d",
         F.translate(utc_date(time).cast("string"), "-", ""),
         hour_of_day(time),
-        F.pmod(period_number(time, 60), 60),
-        F.pmod(F.unix_seconds(time), 60),
+        F.expr(f"pmod({_periods(time, 60)}, 60)"),
+        F.expr(f"pmod({_periods(time, 1)}, 60)"),
     )

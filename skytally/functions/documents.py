@@ -1,12 +1,6 @@
-"""Strict JSON parsing and lossless JSON writing."""
+"""Strict JSON parsing and lossless JSON writing, as SQL text."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
-
-from skytally.schemas import BOOLEAN, STRING, struct
+from skytally.functions.sql_text import let
 
 # Spark's defaults would leave out null fields and cut timestamps to milliseconds.
 JSON_WRITE_OPTIONS = {
@@ -14,38 +8,36 @@ JSON_WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"}
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with a costly ``value`` evaluated once however often the body uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def _map(options: dict[str, str]) -> str:
+    texts = (text.replace("'", r"\'") for option in options.items() for text in option)
+    return "map('" + "', '".join(texts) + "')"
 
 
-def parse_document(text: Column | str, shape: DataType) -> Column:
-    """``text`` as ``shape``, or null unless it is exactly one complete document of that shape.
+def parse_document(text: str, shape: str, wanted: str = "{}") -> str:
+    """``text`` as the type ``shape``, or null unless it is one complete document of that shape.
+
+    ``wanted`` picks from a complete document, for which it has the placeholder ``{}``.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns the readable
     part of a damaged one. Parsing the text inside a frame makes both show.
     """
-    framed = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        struct(documents=ArrayType(shape), closed=BOOLEAN, damaged=STRING),
-        {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"},
+    framed = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
+    frame_shape = f"documents array<{shape}>, closed boolean, damaged string"
+    document = "frame.documents[0]"
+    is_whole = (
+        "frame.damaged IS NULL AND frame.closed <=> true"
+        f" AND size(frame.documents) = 1 AND {document} IS NOT NULL"
+    )
+    return let(
+        "frame",
+        f"from_json({framed}, '{frame_shape}', {_map(_PARSE_OPTIONS)})",
+        f"CASE WHEN {is_whole} THEN {wanted.format(document)} END",
     )
-
-    def only_document(frame: Column) -> Column:
-        documents = frame["documents"]
-        whole = F.isnull(frame["damaged"]) & frame["closed"] & (F.array_size(documents) == 1)
-        return F.when(whole, F.get(documents, 0))
-
-    return let(framed, only_document)
 
 
-def to_document(value: Column) -> Column:
+def to_document(value: str) -> str:
     """JSON text with nulls written out and timestamps in ISO-8601 UTC, to the microsecond."""
-    return F.to_json(value, JSON_WRITE_OPTIONS)
-
-
-def length(items: Column | str) -> Column:
-    """The length of a list, where a null list is empty."""
-    return F.coalesce(F.array_size(items), F.lit(0))
+    return f"to_json({value}, {_map(JSON_WRITE_OPTIONS)})"

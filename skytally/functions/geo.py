@@ -1,37 +1,34 @@
-"""Distances on a spherical earth."""
+"""Distances on a spherical earth. A *point* is a struct with ``longitude`` and ``latitude``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_M = 6_371_000.0
+EARTH_RADIUS_M = 6_371_000
 
 
-def distance_m(a: Column, b: Column) -> Column:
-    """Great-circle metres between two structs with ``longitude`` and ``latitude`` (haversine)."""
-    lat_a, lat_b = a["latitude"], b["latitude"]
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(b["longitude"] - a["longitude"]) / 2), 2)
-    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def distance_m(a: str, b: str) -> Column:
+    """Great-circle metres between two points, by the haversine formula."""
+    north = f"pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)"
+    east = f"pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2)"
+    haversine = f"{north} + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * {east}"
+    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1)))")
 
 
-def degree_cell(degrees: Column | str) -> Column:
+def degree_cell(degrees: str) -> Column:
     """The one-degree map cell of a longitude or latitude."""
-    return F.floor(degrees).cast("int")
+    return F.expr(f"int(floor({degrees}))")
 
 
-def to_vector(point: Column) -> Column:
-    """A position as ``[x, y, z]`` metres from the earth's centre, where the map has no seams."""
-    longitude, latitude = F.radians(point["longitude"]), F.radians(point["latitude"])
-    from_axis = F.cos(latitude) * EARTH_RADIUS_M
-    return F.array(
-        from_axis * F.cos(longitude), from_axis * F.sin(longitude), F.sin(latitude) * EARTH_RADIUS_M
-    )
+def to_vector(point: str) -> Column:
+    """A point as ``[x, y, z]`` metres from the earth's centre, where the map has no seams."""
+    east, north = f"radians({point}.longitude)", f"radians({point}.latitude)"
+    axes = (f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})")
+    return F.expr(f"array({', '.join(f'{EARTH_RADIUS_M} * {axis}' for axis in axes)})")
 
 
-def to_position(x: Column, y: Column, z: Column) -> Column:
-    """The ``(longitude, latitude)`` that a vector from the earth's centre points at."""
-    return F.struct(
-        F.degrees(F.atan2(y, x)).alias("longitude"),
-        F.degrees(F.atan2(z, F.hypot(x, y))).alias("latitude"),
+def to_point(x: str, y: str, z: str) -> Column:
+    """The point that a vector from the earth's centre passes through."""
+    return F.expr(
+        f"struct(degrees(atan2({y}, {x})) AS longitude,"
+        f" degrees(atan2({z}, hypot({x}, {y}))) AS latitude)"
     )

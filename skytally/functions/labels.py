@@ -1,11 +1,12 @@
 """The classes that cleaning attaches to a report, and the congestion grades."""
 
-from collections.abc import Iterable
 from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.sql_text import first_match
+
 # Speed classes, each with its exclusive upper limit in m/s. Anything faster is VERY_FAST.
 SPEED_LIMITS = {"SLOW": 50, "NORMAL": 200, "FAST": 350}
 
@@ -38,46 +39,35 @@ class Rules(Enum):
     CONSOLE = "console"
 
 
-def first_match(cases: Iterable[tuple[Column, Column | str]], default: str | None = None) -> Column:
-    """The value of the first case whose condition is true."""
-    (condition, value), *others = cases
-    result = F.when(condition, value)
-    for condition, value in others:
-        result = result.when(condition, value)
-    return result.otherwise(default)
-
-
-def _below(reading: str, limits: dict[str, int], rules: Rules) -> list[tuple[Column, str]]:
-    value = F.col(reading)
-    unknown = [(F.isnull(value), "UNKNOWN")] if rules is Rules.JOB else []
-    return unknown + [(value < limit, label) for label, limit in limits.items()]
+def _below(reading: str, limits: dict[str, int], rules: Rules) -> list[tuple[str, str]]:
+    unknown = [(f"{reading} IS NULL", "UNKNOWN")] if rules is Rules.JOB else []
+    return unknown + [(f"{reading} < {limit}", label) for label, limit in limits.items()]
 
 
 def speed_category(rules: Rules = Rules.JOB) -> Column:
-    return first_match(_below("velocity", SPEED_LIMITS, rules), "VERY_FAST")
+    return F.expr(first_match(_below("velocity", SPEED_LIMITS, rules), "VERY_FAST"))
 
 
 def altitude_zone(rules: Rules = Rules.JOB) -> Column:
-    grounded = (F.col("on_ground"), "GROUND")
-    return first_match([grounded, *_below("baro_altitude", ALTITUDE_LIMITS, rules)], "VERY_HIGH")
+    cases = [("on_ground", "GROUND"), *_below("baro_altitude", ALTITUDE_LIMITS, rules)]
+    return F.expr(first_match(cases, "VERY_HIGH"))
 
 
 def geographic_region() -> Column:
-    inside = "longitude BETWEEN {} AND {} AND latitude BETWEEN {} AND {}"
-    return first_match(
-        ((F.expr(inside.format(*box)), region) for region, box in REGION_BOXES.items()), "OTHER"
-    )
+    inside = "longitude >= {} AND longitude <= {} AND latitude >= {} AND latitude <= {}"
+    cases = [(inside.format(*box), region) for region, box in REGION_BOXES.items()]
+    return F.expr(first_match(cases, "OTHER"))
 
 
 def data_quality_flag(rules: Rules = Rules.JOB) -> Column:
     """INVALID and NO_POSITION show only on raw rows, because cleaning removes such reports."""
     cases = [
-        (F.isnull("icao24") | F.isnull("origin_country"), "INVALID"),
-        (F.isnull("longitude") & F.isnull("latitude"), "NO_POSITION"),
+        ("icao24 IS NULL OR origin_country IS NULL", "INVALID"),
+        ("longitude IS NULL AND latitude IS NULL", "NO_POSITION"),
     ]
     if rules is Rules.JOB:
-        cases.append((F.col("velocity") < 0, "INVALID_SPEED"))
-    return first_match(cases, "VALID")
+        cases.append(("velocity < 0", "INVALID_SPEED"))
+    return F.expr(first_match(cases, "VALID"))
 
 
 def reading_labels(rules: Rules = Rules.JOB) -> dict[str, Column]:
@@ -90,7 +80,5 @@ def reading_labels(rules: Rules = Rules.JOB) -> dict[str, Column]:
 
 
 def congestion_level(count: str = "flight_count") -> Column:
-    reports = F.col(count)
-    return first_match(
-        ((reports > floor, grade) for grade, floor in CONGESTION_FLOORS.items()), "LOW"
-    )
+    cases = [(f"{count} > {floor}", grade) for grade, floor in CONGESTION_FLOORS.items()]
+    return F.expr(f"{first_match(cases, 'LOW')} AS congestion_level")

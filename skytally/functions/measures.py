@@ -6,41 +6,39 @@ from pyspark.sql import functions as F
 KMH_PER_MS = 3.6
 
 
-def rounded(value: Column, decimals: int = 0) -> Column:
+def rounded(value: str, decimals: int = 0) -> Column:
     """``value`` to ``decimals`` places, halves away from zero.
 
     Stays in floating point, where the built-in makes a BigDecimal for every row.
     """
-    scale = 10.0**decimals
-    magnitude = F.abs(value) * scale
-    nearest_even = F.rint(magnitude)
-    whole = F.when(magnitude - nearest_even == 0.5, nearest_even + 1).otherwise(nearest_even)
+    magnitude = f"abs({value}) * 1e{decimals}"
+    whole = f"rint({magnitude}) + int({magnitude} - rint({magnitude}) = 0.5)"
     # Adding zero turns a negative zero into a plain one.
-    return F.signum(value) * whole / scale + 0.0
+    return F.expr(f"signum({value}) * ({whole}) / 1e{decimals} + 0")
 
 
-def kmh(speed_ms: Column) -> Column:
+def kmh(speed_ms: str) -> Column:
     """A speed in m/s as km/h, to one decimal."""
-    return rounded(speed_ms * KMH_PER_MS, 1)
+    return rounded(f"{speed_ms} * {KMH_PER_MS}", 1)
 
 
 def flight_count() -> Column:
     """The number of position reports. The reports call each of them a flight."""
-    return F.count("*").alias("flight_count")
+    return F.expr("count(*) AS flight_count")
 
 
 def unique_aircraft() -> Column:
-    return F.count_distinct("icao24").alias("unique_aircraft")
+    return F.expr("count(DISTINCT icao24) AS unique_aircraft")
 
 
 def avg_speed_kmh() -> Column:
-    return kmh(F.avg("velocity")).alias("avg_speed_kmh")
+    return kmh("avg(velocity)").alias("avg_speed_kmh")
 
 
 def avg_altitude_m() -> Column:
-    return rounded(F.avg("baro_altitude")).alias("avg_altitude_m")
+    return rounded("avg(baro_altitude)").alias("avg_altitude_m")
 
 
-def total(value: Column | str) -> Column:
+def total(value: str, where: str = "true") -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.expr(f"coalesce(sum({value}) FILTER (WHERE {where}), 0)")

@@ -1,145 +1,136 @@
-"""Reports as they travel in JSON, and their conversion to table rows.
+"""Reports as they travel in JSON, and their conversion to table rows, as SQL text.
 
-A *wire record* is a struct with the raw table's field names whose values are still as they came:
-text as strings, everything else as variants. Producers and the archive pass wire records on
-unchanged. Loaders convert them, and refuse a whole load if one of its records has a fault.
+A loader first reads a report as a *draft*: a struct with the raw table's field names, in which
+numbers and epoch times are doubles, NaN marks a value that is not a number, and everything else is
+still text. A draft then yields either a table row or the fault that refuses its whole load.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from collections.abc import Mapping
 
-from skytally.functions.clock import MICROS_PER_SECOND
-from skytally.functions.documents import length, let
-from skytally.functions.labels import first_match
-from skytally.schemas import BOOLEAN, DOUBLE, RAW_REQUIRED, REPORT, STRING, TIMESTAMP, struct
+from pyspark.sql.types import StructField, StructType
+
+from skytally.functions.documents import parse_document
+from skytally.functions.sql_text import first_match, length, let, struct_of
+from skytally.schemas import BOOLEAN, DOUBLE, RAW_REQUIRED, REPORT, STRING
 
 # The feed sends a state as an array of at least 17 items. These positions hold the report's
 # columns, in table order.
 STATE_LENGTH = 17
 STATE_POSITIONS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13, 14)
 
+_EPOCH_TIMES = ("time_position", "last_contact")
+_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
+
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
-# The years 1 to 9999, in epoch seconds.
-_TIME_RANGE = (-62_135_596_800, 253_402_300_799)
-
 
-def wire_schema(schema: StructType) -> StructType:
-    """The shape in which records of ``schema`` are read from JSON."""
-    return struct(**{f.name: STRING if f.dataType == STRING else VariantType() for f in schema})
+def is_usable(state: str) -> str:
+    return f"{length(state)} >= {STATE_LENGTH}"
 
 
-def is_usable_state(state: Column) -> Column:
-    return length(state) >= STATE_LENGTH
+def usable_states(states: str) -> str:
+    return f"filter({states}, state -> {is_usable('state')})"
 
 
-def state_record(state: Column) -> Column:
-    """Name the items of a state. The callsign loses its padding, and becomes '' if it is null."""
+def state_fields(state: str) -> dict[str, str]:
+    """A usable state's items by column name. Only the callsign changes: it loses its padding."""
     fields = {}
     for field, position in zip(REPORT, STATE_POSITIONS):
-        item = F.get(state, position)
-        fields[field.name] = item.cast("string") if field.dataType == STRING else item
-    fields["callsign"] = F.regexp_replace(or_empty(fields["callsign"]), _OUTER_WHITE_SPACE, "")
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+        item = f"{state}[{position}]"
+        fields[field.name] = f"CAST({item} AS string)" if field.dataType == STRING else item
+    padded = f"coalesce({fields['callsign']}, '')"
+    return fields | {"callsign": f"regexp_replace({padded}, r'{_OUTER_WHITE_SPACE}', '')"}
+
+
+def stamp(source: str, time: str) -> dict[str, str]:
+    """The two fields that say which load brought a report."""
+    return {"ingestion_source": f"'{source}'", "ingestion_timestamp": time}
 
 
-def state_records(states: Column | str) -> Column:
-    """The wire records of a response's usable states, in order."""
-    return F.transform(F.filter(states, is_usable_state), state_record)
+def _is_number(field: StructField) -> bool:
+    return field.dataType == DOUBLE or field.name in _EPOCH_TIMES
 
 
-def or_empty(text: Column) -> Column:
-    return F.coalesce(text, F.lit(""))
+def draft(texts: Mapping[str, str], schema: StructType) -> str:
+    """The draft of a record whose values are given as text. Quotes don't spoil a number."""
 
+    def number(text: str) -> str:
+        # The cast alone would also accept Java's suffixes, as in 12f.
+        cast = f"CASE WHEN substr({text}, -1) <= '9' THEN try_cast({text} AS double) END"
+        return f"CASE WHEN {text} IS NOT NULL THEN coalesce({cast}, CAST('NaN' AS double)) END"
 
-def stamped(record: Column, source: str, time: Column) -> Column:
-    """A report with the two columns that say which load brought it."""
-    return record.withField("ingestion_source", F.lit(source)).withField(
-        "ingestion_timestamp", time
+    return struct_of(
+        {f.name: number(texts[f.name]) if _is_number(f) else texts[f.name] for f in schema}
     )
 
 
-def _iso_time(text: Column) -> Column:
+def parse_drafts(text: str, schema: StructType, shape: str, records: str = "{}") -> str:
+    """The list of drafts in a JSON document with named fields, or null if it is damaged.
+
+    ``shape`` is the document's type with ``{}`` for a record, and ``records`` finds the list in
+    the document ``{}``. Numbers are read as numbers, which is twice as fast. Only a document in
+    which that fails is read again with its values as text.
+    """
+
+    def parsed(number_type: str) -> str:
+        fields = (f"{f.name}: {number_type if _is_number(f) else 'string'}" for f in schema)
+        return parse_document(text, shape.format(f"struct<{', '.join(fields)}>"), records)
+
+    from_text = draft({name: f"texts.{name}" for name in schema.names}, schema)
+    return f"coalesce({parsed('double')}, transform({parsed('string')}, texts -> {from_text}))"
+
+
+def _iso_time(text: str) -> str:
     """ISO-8601 text as an instant. Without an offset it is UTC, not the session's zone."""
-    zoned = F.when(text.rlike(rf"{_ISO_TIME}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_TIME}\z"), F.concat(text, F.lit("Z"))
+    return (
+        rf"try_cast(CASE WHEN {text} RLIKE r'{_ISO_TIME}{_ISO_OFFSET}\z' THEN {text}"
+        rf" WHEN {text} RLIKE r'{_ISO_TIME}\z' THEN {text} || 'Z' END AS timestamp)"
     )
-    return zoned.try_cast("timestamp")
 
 
-def _converted(value: Column, field: StructField) -> Column:
-    if field.dataType == DOUBLE:
-        return value.try_cast("double")
-    if field.dataType == BOOLEAN:
-        return value.cast("string").try_cast("boolean")
+def _typed(value: str, field: StructField) -> str:
+    if field.name in _EPOCH_TIMES:
+        return f"timestamp_micros(try_cast(rint({value} * 1e6) AS long))"
     if field.name == "ingestion_timestamp":
-        return _iso_time(value.cast("string"))
-    if field.dataType == TIMESTAMP:
-        micros = F.rint(value.try_cast("double") * MICROS_PER_SECOND)
-        return F.timestamp_micros(micros.try_cast("long"))
-    return value
-
-
-def typed_record(wire: Column, schema: StructType) -> Column:
-    """A wire record in the column types of ``schema``. Meaningful only if it has no fault."""
-    return F.struct(*(_converted(wire[f.name], f).alias(f.name) for f in schema))
+        return _iso_time(value)
+    return f"try_cast({value} AS boolean)" if field.dataType == BOOLEAN else value
 
 
-def _is_unfit(value: Column, converted: Column, field: StructField) -> Column:
-    lost = F.isnull(converted) & F.isnotnull(value) & ~F.is_variant_null(value)
-    if field.dataType == BOOLEAN:
-        return lost
+def _is_unfit(value: str, field: StructField) -> str:
+    """NaN sorts above infinity, so the range checks catch it too."""
+    if field.name in _EPOCH_TIMES:
+        return "{0} < {1} OR {0} > {2}".format(value, *_YEARS_1_TO_9999)
     if field.dataType == DOUBLE:
-        number, out_of_range = converted, F.abs(converted) >= float("inf")
-    else:
-        number = F.unix_seconds(converted)
-        out_of_range = ~number.between(*_TIME_RANGE)
-    # Casts read true and false as 1 and 0. NaN sorts above infinity, so it is out of range.
-    was_boolean = ((number == 0) | (number == 1)) & (F.schema_of_variant(value) == "BOOLEAN")
-    return lost | out_of_range | was_boolean
-
-
-def fault(reason: str, column_name: str | None = None) -> Column:
-    return F.named_struct(
-        F.lit("reason"), F.lit(reason), F.lit("column_name"), F.lit(column_name).cast("string")
-    )
+        return f"abs({value}) >= CAST('Infinity' AS double)"
+    return f"{value} IS NOT NULL AND {_typed(value, field)} IS NULL"
 
 
-def record_fault(wire: Column, typed: Column, schema: StructType) -> Column:
-    """Why the raw table cannot take a record, as ``(reason, column_name)``, or null if it can."""
+def fault(record: str, schema: StructType) -> str:
+    """Why the raw table cannot take a draft, as ``REASON: column``, or null if it can."""
     missing = [
-        (F.isnull(wire[name].cast("string")), fault("MISSING_REQUIRED", name))
+        (f"{record}.{name} IS NULL", f"MISSING_REQUIRED: {name}")
         for name in schema.names
         if name in RAW_REQUIRED
     ]
     unfit = [
-        (_is_unfit(wire[f.name], typed[f.name], f), fault("UNFIT_VALUE", f.name))
-        for f in schema
-        if f.dataType != STRING
+        (_is_unfit(f"{record}.{field.name}", field), f"UNFIT_VALUE: {field.name}")
+        for field in schema
+        if field.dataType != STRING
     ]
     return first_match(missing + unfit)
 
 
-def checked_load(wire_records: Column, schema: StructType) -> Column:
-    """Convert the records of one load to ``(records, error)``. One fault refuses them all."""
-
-    def with_error(records: Column) -> Column:
-        faults = F.zip_with(wire_records, records, lambda w, t: record_fault(w, t, schema))
-        error = let(
-            F.get(F.array_compact(faults), 0),
-            lambda first: F.concat(first["reason"], F.lit(": "), first["column_name"]),
-        )
-        return load(records, error)
-
-    return let(F.transform(wire_records, lambda wire: typed_record(wire, schema)), with_error)
-
-
-def load(records: Column, error: Column) -> Column:
-    return F.struct(records.alias("records"), error.alias("error"))
-
-
-def refused_load(error: str) -> Column:
-    return load(F.lit(None), F.lit(error))
+def checked_load(drafts: str, schema: StructType, added: Mapping[str, str] | None = None) -> str:
+    """A load's drafts as ``(records, error)``: typed rows with the ``added`` fields, and the first
+    fault among them. The rows of a load with an error are not to be used.
+    """
+    row = {field.name: _typed(f"record.{field.name}", field) for field in schema} | (added or {})
+    faults = f"transform(drafts, record -> {fault('record', schema)})"
+    first_fault = f"get(filter({faults}, found -> found IS NOT NULL), 0)"
+    load = {
+        "records": f"transform(drafts, record -> {struct_of(row)})",
+        "error": f"CASE WHEN drafts IS NULL THEN 'BAD_JSON' ELSE {first_fault} END",
+    }
+    return let("drafts", drafts, struct_of(load))

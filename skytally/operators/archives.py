@@ -1,29 +1,22 @@
 """Reading back archived batch loads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from skytally.functions import records
-from skytally.functions.documents import let, parse_document
 from skytally.operators.frames import with_fields
 from skytally.schemas import RAW
 
 
 def check_archive_files(files: DataFrame) -> DataFrame:
-    """One row per JSON array file with its typed ``records`` and the ``error`` that skips it."""
-
-    def unpack(content: Column) -> Column:
-        damaged = records.refused_load("BAD_JSON: not a complete JSON array of objects")
-        return F.when(F.isnull(content), damaged).otherwise(records.checked_load(content, RAW))
-
-    content = parse_document("content", ArrayType(records.wire_schema(RAW)))
-    return with_fields(files, let(content, unpack)).select("object_path", "records", "error")
+    """One row per JSON array file with its raw ``records`` and the ``error`` that skips it."""
+    load = records.checked_load(records.parse_drafts("content", RAW, "array<{}>"), RAW)
+    return with_fields(files, load).select("object_path", "records", "error")
 
 
 def restorable_rows(checked: DataFrame) -> DataFrame:
     """The raw rows of the files that passed the check."""
-    return checked.where(F.isnull("error")).select(F.inline("records"))
+    return checked.where("error IS NULL").selectExpr("inline(records)")
 
 
 def archive_listing(archived: DataFrame) -> DataFrame:

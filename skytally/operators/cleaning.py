@@ -17,7 +17,7 @@ def is_valid() -> Column:
 
 def is_airborne() -> Column:
     """A labelled report counts as traffic. An unknown ground flag does not count."""
-    return ~F.col("on_ground") & (F.col("data_quality_flag") == "VALID")
+    return F.expr("NOT on_ground AND data_quality_flag = 'VALID'")
 
 
 def valid_reports(raw: DataFrame) -> DataFrame:
@@ -54,4 +54,4 @@ def airborne(cleaned: DataFrame) -> DataFrame:
 
 def timed(reports: DataFrame) -> DataFrame:
     """The reports that can be placed in time."""
-    return reports.where(F.isnotnull("time_position"))
+    return reports.where("time_position IS NOT NULL")

@@ -68,7 +68,7 @@ def route_congestion(cleaned: DataFrame, limit: int = 20) -> DataFrame:
         airborne(cleaned)
         .groupBy("origin_country", "geographic_region")
         .agg(flight_count(), avg_speed_kmh(), avg_altitude_m())
-        .withColumn("congestion_level", congestion_level())
+        .select("*", congestion_level())
         .orderBy(F.desc("flight_count"), "origin_country", "geographic_region")
         .limit(limit)
     )
@@ -82,8 +82,8 @@ def speed_distribution(cleaned: DataFrame) -> DataFrame:
         .groupBy("altitude_zone", "speed_category")
         .agg(
             flight_count(),
-            kmh(F.min("velocity")).alias("min_speed_kmh"),
-            kmh(F.max("velocity")).alias("max_speed_kmh"),
+            kmh("min(velocity)").alias("min_speed_kmh"),
+            kmh("max(velocity)").alias("max_speed_kmh"),
             avg_speed_kmh(),
         )
         .orderBy("altitude_zone", F.desc("flight_count"), "speed_category")
@@ -105,8 +105,8 @@ def busiest_routes_by_hour(cleaned: DataFrame, per_slot: int = 3) -> DataFrame:
             "origin_country",
             "flight_count",
             "unique_aircraft",
-            (F.col("flight_count") / F.sum("flight_count").over(slot)).alias("traffic_share"),
-            congestion_level().alias("congestion_level"),
+            F.try_divide("flight_count", F.sum("flight_count").over(slot)).alias("traffic_share"),
+            congestion_level(),
         )
         .where(F.col("route_rank") <= per_slot)
     )
@@ -126,47 +126,47 @@ def grid_congestion(cleaned: DataFrame, slot_seconds: int = 900) -> DataFrame:
         .agg(flight_count())
     )
     # One pass totals each cell by slot and by aircraft. The other column is null in each total.
-    totals = visits.groupingSets([[*cell, "slot"], [*cell, "icao24"]], *cell, "slot", "icao24").agg(
-        F.sum("flight_count").alias("reports"), F.count("*").alias("visits")
-    )
-    is_slot = F.isnotnull("slot")
-    slot_rank = F.struct((-F.col("visits")).alias("fewer"), "slot")
     return (
-        totals.groupBy(*cell)
+        visits.groupingSets([[*cell, "slot"], [*cell, "icao24"]], *cell, "slot", "icao24")
+        .agg(F.expr("sum(flight_count) AS reports"), F.expr("count(*) AS visits"))
+        .groupBy(*cell)
         .agg(
-            F.sum(F.when(is_slot, F.col("reports"))).alias("flight_count"),
-            F.count("icao24").alias("unique_aircraft"),
-            F.min(F.when(is_slot, slot_rank)).alias("peak"),
+            F.expr("sum(reports) FILTER (WHERE slot IS NOT NULL) AS flight_count"),
+            F.expr("count(icao24) AS unique_aircraft"),
+            F.expr("min(struct(-visits, slot, visits)) FILTER (WHERE slot IS NOT NULL) AS peak"),
         )
         .select(
             *cell,
             "flight_count",
             "unique_aircraft",
-            congestion_level().alias("congestion_level"),
-            (-F.col("peak.fewer")).alias("peak_aircraft"),
-            F.timestamp_seconds(F.col("peak.slot") * slot_seconds).alias("peak_start"),
+            congestion_level(),
+            F.expr("peak.visits AS peak_aircraft"),
+            F.expr(f"timestamp_seconds(peak.slot * {slot_seconds}) AS peak_start"),
         )
     )
 
 
 def region_traffic_trend(cleaned: DataFrame, surge_factor: float = 2.0) -> DataFrame:
     """Aircraft per region and hour against the 24 hours before. Silent hours count as 0."""
-    hourly = (
+
+    def aircraft_between(most_hours_ago: int, fewest_hours_ago: int) -> str:
+        return (
+            "coalesce(sum(unique_aircraft) OVER (PARTITION BY geographic_region ORDER BY hour"
+            f" RANGE BETWEEN {most_hours_ago} PRECEDING AND {fewest_hours_ago} PRECEDING), 0)"
+        )
+
+    hour = clock.period_number("time_position", clock.HOUR).alias("hour")
+    is_surge = f"trailing_mean > 0 AND unique_aircraft > {surge_factor} * trailing_mean"
+    return (
         timed(airborne(cleaned))
-        .groupBy("geographic_region", clock.period_number("time_position", clock.HOUR).alias("hour"))
+        .groupBy("geographic_region", hour)
         .agg(unique_aircraft())
+        .selectExpr(
+            "geographic_region",
+            f"timestamp_seconds(hour * {clock.HOUR}) AS hour_start",
+            "unique_aircraft",
+            f"{aircraft_between(24, 24)} AS previous_day_aircraft",
+            f"{aircraft_between(24, 1)} / 24 AS trailing_mean",
+        )
+        .withColumn("is_surge", F.expr(is_surge))
     )
-
-    def aircraft_in(first_hour: int, last_hour: int):
-        hours = Window.partitionBy("geographic_region").orderBy("hour")
-        aircraft = F.sum("unique_aircraft").over(hours.rangeBetween(first_hour, last_hour))
-        return F.coalesce(aircraft, F.lit(0))
-
-    usual = F.col("trailing_mean")
-    return hourly.select(
-        "geographic_region",
-        F.timestamp_seconds(F.col("hour") * clock.HOUR).alias("hour_start"),
-        "unique_aircraft",
-        aircraft_in(-24, -24).alias("previous_day_aircraft"),
-        (aircraft_in(-24, -1) / 24).alias("trailing_mean"),
-    ).withColumn("is_surge", (usual > 0) & (F.col("unique_aircraft") > surge_factor * usual))

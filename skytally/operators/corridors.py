@@ -10,12 +10,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, period_number, seconds_between
-from skytally.functions.geo import distance_m, to_position, to_vector
+from skytally.functions.clock import HOUR, period_number
+from skytally.functions.geo import distance_m, to_point, to_vector
 from skytally.functions.measures import rounded, unique_aircraft
-from skytally.operators import sequences
+from skytally.operators import tracks
 from skytally.operators.frames import broadcast_if_small, checkpointed
-from skytally.operators.tracks import MAX_GAP_SECONDS, MAX_SPEED_MS, track_points
 
 WAYPOINTS = 7
 
@@ -28,13 +27,12 @@ _START, _MIDDLE, _END = _PLACES[0], _PLACES[WAYPOINTS // 2], _PLACES[-1]
 _BLOCK_WIDTHS = 8
 
 
-def _is_flown(earlier: Column, later: Column) -> Column:
-    """Whether one aircraft flew this step. A bad fix or a shared address must not bend a path."""
-    seconds = seconds_between(earlier["time_position"], later["time_position"])
+def _is_flown() -> Column:
+    """Whether one aircraft flew a step. A bad fix or a shared address must not bend a path."""
     return (
-        ~(earlier["on_ground"] | later["on_ground"])
-        & (seconds <= MAX_GAP_SECONDS)
-        & (distance_m(earlier, later) <= seconds * MAX_SPEED_MS)
+        F.expr("NOT previous.on_ground AND NOT current.on_ground")
+        & (tracks.gap() <= tracks.MAX_GAP_SECONDS)
+        & (distance_m("previous", "current") <= tracks.gap() * tracks.MAX_SPEED_MS)
     )
 
 
@@ -44,26 +42,26 @@ def leg_shapes(raw: DataFrame, min_length_km: float) -> DataFrame:
     A waypoint is where the leg first got a given part of the way from its start to its end, so it
     depends neither on speed nor on how often the aircraft reported.
     """
-    points = track_points(raw, "on_ground").where(F.isnotnull("on_ground"))
+    points = tracks.flagged_points(raw)
     hours = F.sequence(*(period_number(f"{end}.time_position", HOUR) for end in ("first", "last")))
     legs = (
-        sequences.runs(points, "icao24", ["time_position"], _is_flown)
-        .where(distance_m(F.col("first"), F.col("last")) >= min_length_km * 1000)
+        tracks.track_runs(points, _is_flown())
+        .where(distance_m("first", "last") >= min_length_km * 1000)
         .select(
             "icao24",
             F.explode(hours).alias("hour"),
-            F.col("first.time_position").alias("leg_start"),
-            F.col("last.time_position").alias("leg_end"),
-            to_vector(F.col("first")).alias("start"),
-            to_vector(F.col("last")).alias("end"),
+            F.expr("first.time_position AS leg_start"),
+            F.expr("last.time_position AS leg_end"),
+            to_vector("first").alias("start"),
+            to_vector("last").alias("end"),
         )
     )
-    steps = sequences.steps(points, "icao24", ["time_position"]).select(
+    steps = tracks.track_steps(points).select(
         "icao24",
         period_number("current.time_position", HOUR).alias("hour"),
         "current.time_position",
-        to_vector(F.col("previous")).alias("tail"),
-        to_vector(F.col("current")).alias("head"),
+        to_vector("previous").alias("tail"),
+        to_vector("current").alias("head"),
     )
 
     def progress(vector: str) -> Column:
@@ -148,14 +146,12 @@ def route_corridors(
         .agg(F.count("*").alias("leg_count"), unique_aircraft(), _mean_shape())
         .where(F.col("leg_count") >= min_legs)
     )
-    line = [to_position(*(F.get("shape", i) for i in place)) for place in _PLACES]
-    hops = F.zip_with(
-        F.slice("centre_line", 1, WAYPOINTS - 1), F.slice("centre_line", 2, WAYPOINTS), distance_m
-    )
+    line = [to_point(*(f"shape[{i}]" for i in place)) for place in _PLACES]
+    hops = (distance_m(f"centre_line[{i - 1}]", f"centre_line[{i}]") for i in range(1, WAYPOINTS))
     return (
         _ranked(corridors)
         .withColumn("centre_line", F.array(line))
-        .withColumn("metres", F.aggregate(hops, F.lit(0.0), lambda total, hop: total + hop))
+        .withColumn("metres", sum(hops))
         .select(
             "traffic_rank",
             "leg_count",
@@ -164,7 +160,7 @@ def route_corridors(
             F.expr("centre_line[0].latitude AS from_lat"),
             F.expr(f"centre_line[{WAYPOINTS - 1}].longitude AS to_lon"),
             F.expr(f"centre_line[{WAYPOINTS - 1}].latitude AS to_lat"),
-            rounded(F.col("metres") / 1000, 1).alias("length_km"),
+            rounded("metres / 1000", 1).alias("length_km"),
             "centre_line",
         )
         .orderBy("traffic_rank", "from_lon", "from_lat")

@@ -9,6 +9,7 @@ from skytally.functions.measures import KMH_PER_MS, flight_count, total, unique_
 from skytally.operators.cleaning import airborne, is_airborne, timed
 from skytally.operators.sampling import stratified_sample
 from skytally.operators.versions import version
+from skytally.schemas import REPORT_KEY
 
 MAP_COLUMNS = (
     "callsign",
@@ -28,17 +29,17 @@ def last_states(cleaned: DataFrame, columns: Sequence[str] = MAP_COLUMNS) -> Dat
 
     A plain aggregate, so it also runs on a stream, with one row of state per aircraft.
     """
-    state = F.struct(
-        "time_position",
-        version([*columns, "on_ground", "velocity"]).alias("report"),
-        F.coalesce(is_airborne(), F.lit(False)).alias("is_active"),
-    )
+    report = version([*columns, "on_ground", "velocity"])
     return (
         timed(cleaned)
+        .withColumn("is_active", F.coalesce(is_airborne(), F.lit(False)))
         .groupBy("icao24")
-        .agg(F.max(state).alias("last"), F.count("*").alias("report_count"))
-        .select("icao24", "last.time_position", "last.report.*", "last.is_active", "report_count")
-        .select("icao24", *columns, "is_active", "report_count")
+        .agg(
+            F.expr(f"max(struct(time_position, {report} AS report, is_active)) AS last"),
+            F.expr("count(*) AS report_count"),
+        )
+        .selectExpr("*", "last.*", "last.report.*")
+        .selectExpr("icao24", *columns, "is_active", "report_count")
     )
 
 
@@ -62,14 +63,13 @@ def _speed_totals() -> list[Column]:
 
 
 def _mean_speed_kmh() -> Column:
-    mean = F.try_divide(F.sum("speed_sum"), F.sum("speed_count"))
-    return (mean * KMH_PER_MS).alias("avg_speed_kmh")
+    return F.expr(f"try_divide(sum(speed_sum), sum(speed_count)) * {KMH_PER_MS} AS avg_speed_kmh")
 
 
 def weekday_hour_heatmap(cleaned: DataFrame) -> DataFrame:
     """Traffic in each of the 168 hours of the week, empty ones included."""
     slot = ("day_of_week", "hour_of_day")
-    reports = timed(airborne(cleaned)).groupBy(*slot, "icao24", "time_position").agg(*_speed_totals())
+    reports = timed(airborne(cleaned)).groupBy(*slot, *REPORT_KEY).agg(*_speed_totals())
     every_slot = cleaned.sparkSession.range(0, 7 * 24, numPartitions=1).selectExpr(
         "id div 24 + 1 AS day_of_week", "id % 24 AS hour_of_day"
     )

@@ -7,14 +7,14 @@ bands have fewer cells towards the poles, so that cells keep their size, and wra
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import seconds_between
 from skytally.functions.geo import EARTH_RADIUS_M, distance_m
 from skytally.functions.measures import rounded
+from skytally.functions.sql_text import struct_of
 from skytally.operators.frames import broadcast_if_small, checkpointed
-from skytally.operators.tracks import track_points
+from skytally.operators.tracks import gap, track_points
 
 # A cell is this many times the reach. Larger cells mean fewer copies, but more candidates.
 _CELL_REACHES = 6
@@ -33,52 +33,60 @@ class Separation:
 
 
 class _Grid:
+    """Cells by time ``slot``, altitude ``layer``, latitude ``band`` and ``column`` in the band."""
+
     def __init__(self, limit: Separation):
         self.limit = limit
         # The margin keeps a pair exactly on the limit from being lost to floating-point error.
         self.reach_degrees = math.degrees(limit.horizontal_m / EARTH_RADIUS_M) * (1 + 1e-6)
         self.cell_degrees = _CELL_REACHES * self.reach_degrees
+        circle_degrees = f"360 * cos(radians((band + 0.5D) * {self.cell_degrees}))"
+        self.columns = f"greatest(floor({circle_degrees} / {self.cell_degrees}), 1) AS columns"
+        self.cell = "xxhash64(slot, layer, band, pmod(column, columns)) AS cell"
 
-    def home(self) -> Column:
-        band = self._band(0)
-        return self._cell(self._slot(0), self._layer(0), band, self._column(band, F.lit(0)))
+    def homes(self, points: DataFrame) -> DataFrame:
+        """Each point with the ``cell`` that it is in."""
+        return (
+            points.selectExpr("*", f"{self._band()} AS band")
+            .selectExpr("*", self.columns, f"{self._layer()} AS layer", f"{self._slot()} AS slot")
+            .selectExpr("*", f"{self._column()} AS column")
+            .selectExpr(*points.columns, self.cell)
+        )
 
     def visits(self, points: DataFrame) -> DataFrame:
         """A copy of each point for every ``cell`` in which it could meet a point no older."""
-        slot, layer, band, column = map(F.col, ("slot", "layer", "band", "column"))
         reach, climb, wait = self.reach_degrees, self.limit.vertical_m, self.limit.seconds
-        sine = F.try_divide(F.lit(math.sin(math.radians(reach))), F.cos(F.radians("latitude")))
+        sine = f"try_divide(sin(radians({reach})), cos(radians(latitude)))"
         # A reach that covers a pole covers all longitudes.
-        sideways = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180)
-        west = self._column(band, -sideways)
-        east = F.least(self._column(band, sideways), west + self._columns(band) - 1)
-        return (
-            points.withColumn("band", F.explode(F.sequence(self._band(-reach), self._band(reach))))
-            .withColumn("column", F.explode(F.sequence(west, east)))
-            .withColumn("layer", F.explode(F.sequence(self._layer(-climb), self._layer(climb))))
-            .withColumn("slot", F.explode(F.sequence(self._slot(0), self._slot(wait))))
-            .select(*points.columns, self._cell(slot, layer, band, column).alias("cell"))
-        )
+        sideways = f"if({sine} < 1, degrees(asin({sine})), 180) AS sideways"
+        west = self._column("-sideways")
+        east = f"least({self._column('sideways')}, {west} + columns - 1)"
 
-    def _cell(self, slot: Column, layer: Column, band: Column, column: Column) -> Column:
-        return F.xxhash64(slot, layer, band, F.pmod(column, self._columns(band)))
+        def each(name: str, first: str, last: str) -> str:
+            return f"explode(sequence({first}, {last})) AS {name}"
 
-    def _slot(self, offset: int) -> Column:
-        seconds = F.unix_seconds("time_position") + offset
-        return F.floor(seconds / (_CELL_REACHES * max(self.limit.seconds, 1)))
+        return (
+            points.selectExpr("*", sideways)
+            .selectExpr("*", each("band", self._band(-reach), self._band(reach)))
+            .selectExpr("*", self.columns)
+            .selectExpr("*", each("column", west, east))
+            .selectExpr("*", each("layer", self._layer(-climb), self._layer(climb)))
+            .selectExpr("*", each("slot", self._slot(), self._slot(wait)))
+            .selectExpr(*points.columns, self.cell)
+        )
 
-    def _layer(self, offset: float) -> Column:
-        return F.floor((F.col("baro_altitude") + offset) / (_CELL_REACHES * self.limit.vertical_m))
+    def _slot(self, offset: int = 0) -> str:
+        seconds = _CELL_REACHES * max(self.limit.seconds, 1)
+        return f"floor((unix_seconds(time_position) + {offset}) / {seconds})"
 
-    def _band(self, offset: float) -> Column:
-        return F.floor((F.col("latitude") + offset) / self.cell_degrees)
+    def _layer(self, offset: float = 0) -> str:
+        return f"floor((baro_altitude + {offset}) / {_CELL_REACHES * self.limit.vertical_m})"
 
-    def _columns(self, band: Column) -> Column:
-        circle_degrees = 360 * F.cos(F.radians((band + 0.5) * self.cell_degrees))
-        return F.greatest(F.floor(circle_degrees / self.cell_degrees), F.lit(1))
+    def _band(self, offset: float = 0) -> str:
+        return f"floor((latitude + {offset}) / {self.cell_degrees})"
 
-    def _column(self, band: Column, offset: Column) -> Column:
-        return F.floor((F.col("longitude") + offset + 180) / 360 * self._columns(band))
+    def _column(self, offset: str = "0") -> str:
+        return f"floor((longitude + {offset} + 180) / 360 * columns)"
 
 
 def _candidates(points: DataFrame, grid: _Grid, max_cell_points: int) -> DataFrame:
@@ -86,20 +94,15 @@ def _candidates(points: DataFrame, grid: _Grid, max_cell_points: int) -> DataFra
 
     The residents of a crowded cell are dealt into shards, and its visitors go to every shard.
     """
-    residents = points.withColumn("cell", grid.home())
-    crowded = broadcast_if_small(
-        residents.groupBy("cell")
-        .agg(F.ceil(F.count("*") / max_cell_points).alias("shards"))
-        .where("shards > 1")
-    )
-    shards, point = F.coalesce("shards", F.lit(1)), F.struct(*points.columns)
-    own_shard = F.pmod(F.xxhash64("icao24", "time_position"), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    residents = residents.join(crowded, "cell", "left")
+    homes, point = grid.homes(points), struct_of(points.columns)
+    shard_counts = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {max_cell_points}) AS shards"))
+    crowded = broadcast_if_small(shard_counts.where("shards > 1"))
+    own_shard = "pmod(xxhash64(icao24, time_position), coalesce(shards, 1)) AS shard"
+    every_shard = "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
+    residents = homes.join(crowded, "cell", "left")
     visitors = grid.visits(points).join(crowded, "cell", "left")
-    return visitors.select("cell", every_shard.alias("shard"), point.alias("visitor")).join(
-        residents.select("cell", own_shard.alias("shard"), point.alias("resident")),
-        ["cell", "shard"],
+    return visitors.selectExpr("cell", every_shard, f"{point} AS visitor").join(
+        residents.selectExpr("cell", own_shard, f"{point} AS resident"), ["cell", "shard"]
     )
 
 
@@ -112,23 +115,23 @@ def close_encounters(
         .where("NOT on_ground AND baro_altitude IS NOT NULL")
         .drop("on_ground")
     )
-    earlier, later = F.col("visitor"), F.col("resident")
-    one, other = earlier["icao24"], later["icao24"]
-    wait = seconds_between(earlier["time_position"], later["time_position"])
-    metres = distance_m(earlier, later)
-    meetings = _candidates(points, _Grid(limit), max_cell_points).where(
-        wait.between(0, limit.seconds)
-        & (F.abs(earlier["baro_altitude"] - later["baro_altitude"]) < limit.vertical_m)
-        & (one != other)
+    return (
+        _candidates(points, _Grid(limit), max_cell_points)
+        .where(gap("visitor", "resident").between(0, limit.seconds))
+        .where(f"abs(visitor.baro_altitude - resident.baro_altitude) < {limit.vertical_m}")
+        .where("visitor.icao24 != resident.icao24")
         # Two points of the same instant visit each other, and only one of the visits counts.
-        & ((wait > 0) | (one < other))
-        & (metres <= limit.horizontal_m)
-    )
-    return meetings.groupBy(
-        F.least(one, other).alias("icao24_a"), F.greatest(one, other).alias("icao24_b")
-    ).agg(
-        F.count("*").alias("meeting_count"),
-        F.min(earlier["time_position"]).alias("first_time"),
-        F.max(later["time_position"]).alias("last_time"),
-        rounded(F.min(metres)).alias("min_distance_m"),
+        .where("visitor.time_position < resident.time_position OR visitor.icao24 < resident.icao24")
+        .withColumn("metres", distance_m("visitor", "resident"))
+        .where(f"metres <= {limit.horizontal_m}")
+        .groupBy(
+            F.expr("least(visitor.icao24, resident.icao24) AS icao24_a"),
+            F.expr("greatest(visitor.icao24, resident.icao24) AS icao24_b"),
+        )
+        .agg(
+            F.expr("count(*) AS meeting_count"),
+            F.expr("min(visitor.time_position) AS first_time"),
+            F.expr("max(resident.time_position) AS last_time"),
+            rounded("min(metres)").alias("min_distance_m"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Helpers that shape how a DataFrame is computed without changing its rows."""
+"""General DataFrame helpers, most of them about how rows are computed rather than which."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +15,8 @@ from skytally.session import shared_root
 # The most rows of a narrow lookup that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_TASKS_PER_SMALL_SPLIT = 4
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -38,23 +40,52 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits but much work per row.
+def spread(scan: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Divide a scan that has too few splits for the cores, but much work per row.
 
-    JSON compresses so well that one small file can hold minutes of parsing. An input with enough
-    splits is not shuffled.
+    JSON compresses so well that one small file holds seconds of parsing. An input with enough
+    splits is not shuffled. With an ``order`` in time, each task later writes to only a few dates.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < splits <= cores // 2:
+        return scan
+    tasks = min(cores, splits * _TASKS_PER_SMALL_SPLIT)
+    return scan.repartitionByRange(tasks, *order) if order else scan.repartition(tasks)
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, evaluating it once per row.
+def with_value(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Add a costly SQL expression as a column, evaluating it once per row.
 
     The optimizer would copy a plain projection into every filter that uses it. It leaves a
     generator where it is.
     """
-    return rows.select("*", F.inline(F.array(fields)))
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
+
+
+def with_fields(rows: DataFrame, fields: str) -> DataFrame:
+    """Like :func:`with_value`, for a struct whose fields become the columns."""
+    return rows.selectExpr("*", f"inline(array({fields}))")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"own.{name} <=> other.{name}" for name in keys.columns)
+    return rows.alias("own").join(keys.alias("other"), F.expr(same), how)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns. Null equals null."""
+    return _matching(rows, keys, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return _matching(rows, keys, "anti")
+
+
+def fold(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per key, with each column reduced by the aggregate function named for it."""
+    reduced = (F.expr(f"{function}({name}) AS {name}") for name, function in aggregates.items())
+    return rows.groupBy(*keys).agg(*reduced)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

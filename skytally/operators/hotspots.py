@@ -5,7 +5,7 @@ that is keyed by cell.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import flight_count, unique_aircraft
@@ -20,15 +20,17 @@ _ROWS = 2 * _EQUATOR_ROW + 2
 _FIRST_CORNER = _COLUMNS * _ROWS
 _TILE_CELLS = 120
 
+# Cells are numbered from the west, then from the south. Longitude 180 is longitude -180.
+_CELL_OF_REPORT = (
+    f"pmod(floor(longitude * {_CELLS_PER_DEGREE}) + {_COLUMNS // 2}, {_COLUMNS}) * {_ROWS}"
+    f" + floor(latitude * {_CELLS_PER_DEGREE}) + {_EQUATOR_ROW}"
+)
 
-def _cell_of_report() -> Column:
-    """Cells are numbered from the west, then from the south. Longitude 180 is longitude -180."""
-    column = F.pmod(F.floor(F.col("longitude") * _CELLS_PER_DEGREE) + _COLUMNS // 2, _COLUMNS)
-    return column * _ROWS + F.floor(F.col("latitude") * _CELLS_PER_DEGREE) + _EQUATOR_ROW
 
-
-def _column_and_row(number: str) -> tuple[Column, Column]:
-    return F.expr(f"{number} % {_FIRST_CORNER} div {_ROWS}"), F.expr(f"{number} % {_ROWS}")
+def _with_x_and_y(rows: DataFrame, number: str) -> DataFrame:
+    """Add the column and row, from 0, of a cell or a corner."""
+    x, y = f"{number} % {_FIRST_CORNER} div {_ROWS}", f"{number} % {_ROWS}"
+    return rows.selectExpr("*", f"{x} AS x", f"{y} AS y")
 
 
 def _least_connected(edges: DataFrame) -> DataFrame:
@@ -59,21 +61,22 @@ def _with_hotspots(busy: DataFrame) -> DataFrame:
     step connects the resulting pieces through the corners on tile borders, of which the whole map
     has under 20,000. So a chain of any length takes two steps.
     """
-    x, y = _column_and_row("cell")
-    corners = [
-        _FIRST_CORNER + (x + east) % _COLUMNS * _ROWS + y + north
+    corners = ", ".join(
+        f"{_FIRST_CORNER} + (x + {east}) % {_COLUMNS} * {_ROWS} + y + {north}"
         for east in (0, 1)
         for north in (0, 1)
-    ]
-    cell_corners = busy.select(
-        (F.floor(x / _TILE_CELLS) * _ROWS + F.floor(y / _TILE_CELLS)).alias("tile"),
-        F.col("cell").alias("a"),
-        F.explode(F.array(corners)).alias("b"),
+    )
+    cell_corners = _with_x_and_y(busy, "cell").selectExpr(
+        f"x div {_TILE_CELLS} * {_ROWS} + y div {_TILE_CELLS} AS tile",
+        "cell AS a",
+        f"explode(array({corners})) AS b",
     )
     pieces = checkpointed(_least_connected(cell_corners))
-    x, y = _column_and_row("node")
-    on_border = (F.col("node") >= _FIRST_CORNER) & ((x % _TILE_CELLS == 0) | (y % _TILE_CELLS == 0))
-    seams = pieces.where(on_border).selectExpr("'borders' AS tile", "least AS a", "node AS b")
+    seams = (
+        _with_x_and_y(pieces, "node")
+        .where(f"node >= {_FIRST_CORNER} AND (x % {_TILE_CELLS} = 0 OR y % {_TILE_CELLS} = 0)")
+        .selectExpr("'borders' AS tile", "least AS a", "node AS b")
+    )
     joined = _least_connected(seams).toDF("piece", "joined_piece")
     return (
         pieces.toDF("cell", "piece")
@@ -85,22 +88,22 @@ def _with_hotspots(busy: DataFrame) -> DataFrame:
 
 def congestion_hotspots(cleaned: DataFrame) -> DataFrame:
     """One row per area of touching cells that each have more reports than the mean cell."""
-    reports = airborne(cleaned).select(_cell_of_report().alias("cell"), "icao24")
+    reports = airborne(cleaned).selectExpr(f"{_CELL_OF_REPORT} AS cell", "icao24")
     cells = checkpointed(reports.groupBy("cell").agg(F.count("*").alias("cell_flights")))
     busy = cells.where(F.col("cell_flights") > cells.select(F.avg("cell_flights")).scalar())
     areas = checkpointed(_with_hotspots(busy))
     extent = areas.groupBy("hotspot").agg(
         F.count("*").alias("cell_count"), F.max("cell_flights").alias("peak_cell_flights")
     )
-    x, y = _column_and_row("hotspot")
     return (
         reports.join(F.broadcast(areas), "cell")
         .groupBy("hotspot")
         .agg(flight_count(), unique_aircraft())
         .join(F.broadcast(extent), "hotspot")
-        .select(
-            (x - _COLUMNS // 2).cast("int").alias("cell_x"),
-            (y - _EQUATOR_ROW).cast("int").alias("cell_y"),
+        .transform(_with_x_and_y, "hotspot")
+        .selectExpr(
+            f"int(x - {_COLUMNS // 2}) AS cell_x",
+            f"int(y - {_EQUATOR_ROW}) AS cell_y",
             "cell_count",
             "flight_count",
             "unique_aircraft",

@@ -1,106 +1,81 @@
 """The two message formats: an envelope carries a whole poll, a flat message a single report."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from skytally.functions import records
-from skytally.functions.documents import length, let, parse_document, to_document
-from skytally.functions.labels import first_match
-from skytally.operators.frames import with_fields
-from skytally.operators.polls import parse_polls
-from skytally.schemas import RAW, REPORT, struct
+from skytally.functions.documents import parse_document, to_document
+from skytally.functions.sql_text import first_match, length, struct_of
+from skytally.operators import polls
+from skytally.operators.frames import with_fields, with_value
+from skytally.schemas import RAW, REPORT
 
 SUBSCRIBER_JOB = "stream_subscriber"
 DEFAULT_FEED_LABEL = "state-feed"
 
-_STREAMING = "streaming"
-_BAD_JSON = "BAD_JSON: the payload is not a complete JSON object"
-_ENVELOPE = struct(flights=ArrayType(records.wire_schema(REPORT)))
+# The order in which deliveries arrived.
+DELIVERY_ORDER = ("received_at", "delivery_id")
 
 # A flat message carries '' rather than null in these fields.
 _EMPTY_WHEN_NULL = ("icao24", "origin_country", "squawk")
 
+# An envelope's flights get the time of receipt, and its metadata is ignored.
+_ENVELOPE_LOAD = records.checked_load(
+    records.parse_drafts(
+        "payload", REPORT, "struct<flights: array<{}>>", "coalesce({}.flights, array())"
+    ),
+    REPORT,
+    records.stamp("streaming", "received_at"),
+)
+_FLAT_LOAD = records.checked_load(records.parse_drafts("payload", RAW, "{}", "array({})"), RAW)
+
 
 def pack_envelopes(snapshots: DataFrame, feed_label: str = DEFAULT_FEED_LABEL) -> DataFrame:
     """One message per poll that has states, even if none of them is usable."""
-    polls = with_fields(
-        parse_polls(snapshots).where(length("states") > 0),
-        F.struct(records.state_records("states").alias("flights")),
-    )
-    origin = [F.lit(feed_label).alias("source"), F.lit(_STREAMING).alias("ingestion_type")]
-    count = length("flights")
-    metadata = F.struct(
-        *origin,
-        "api_timestamp",
-        F.col("fetched_at").alias("ingestion_timestamp"),
-        count.alias("flight_count"),
+    origin = "source, 'streaming' AS ingestion_type"
+    metadata = (
+        f"struct({origin}, api_timestamp, fetched_at AS ingestion_timestamp,"
+        " size(usable) AS flight_count)"
     )
-    return polls.select(
-        "poll_id",
-        F.col("poll_id").alias("message_id"),
-        F.col("fetched_at").alias("publish_time"),
-        F.struct(*origin, count.cast("string").alias("flight_count")).alias("attributes"),
-        to_document(F.struct(metadata.alias("metadata"), "flights")).alias("payload"),
+    flights = f"transform(usable, state -> {struct_of(records.state_fields('state'))})"
+    return (
+        polls.parse_polls(snapshots)
+        .where(f"{length('states')} > 0")
+        .withColumns(
+            {"usable": F.expr(records.usable_states("states")), "source": F.lit(feed_label)}
+        )
+        .selectExpr(
+            "poll_id",
+            "poll_id AS message_id",
+            "fetched_at AS publish_time",
+            f"struct({origin}, string(size(usable)) AS flight_count) AS attributes",
+            f"{to_document(struct_of({'metadata': metadata, 'flights': flights}))} AS payload",
+        )
     )
 
 
 def pack_flat(snapshots: DataFrame) -> DataFrame:
     """One message per usable state, already stamped, so that it loads by field name alone."""
-    states = (
-        parse_polls(snapshots)
-        .select("poll_id", "fetched_at", F.posexplode("states").alias("state_index", "state"))
-        .where(records.is_usable_state(F.col("state")))
-    )
-    wire = records.state_record(F.col("state"))
-    record = records.stamped(wire, _STREAMING, F.col("fetched_at"))
-    for name in _EMPTY_WHEN_NULL:
-        record = record.withField(name, records.or_empty(wire[name]))
-    return states.select(
+    fields = records.state_fields("state") | records.stamp("streaming", "fetched_at")
+    fields |= {name: f"coalesce({fields[name]}, '')" for name in _EMPTY_WHEN_NULL}
+    return polls.usable_states(snapshots).selectExpr(
         "poll_id",
         "state_index",
-        F.xxhash64("poll_id", "state_index").alias("message_id"),
-        F.col("fetched_at").alias("publish_time"),
-        to_document(record).alias("payload"),
+        "xxhash64(poll_id, state_index) AS message_id",
+        "fetched_at AS publish_time",
+        f"{to_document(struct_of(fields))} AS payload",
     )
 
 
-def _envelope_load() -> Column:
-    """The flights of an envelope, stamped with the time of receipt. Metadata is ignored."""
-
-    def restamp(checked: Column) -> Column:
-        rows = F.transform(
-            checked["records"], lambda row: records.stamped(row, _STREAMING, F.col("received_at"))
-        )
-        return records.load(rows, checked["error"])
-
-    def unpack(envelope: Column) -> Column:
-        flights = let(records.checked_load(envelope["flights"], REPORT), restamp)
-        return F.when(F.isnull(envelope), records.refused_load(_BAD_JSON)).otherwise(flights)
-
-    return let(parse_document("payload", _ENVELOPE), unpack)
-
-
-def _flat_load() -> Column:
-    """The single report of a flat message, which keeps its producer's stamp."""
-
-    def unpack(message: Column) -> Column:
-        report = records.checked_load(F.array(message), RAW)
-        return F.when(F.isnull(message), records.refused_load(_BAD_JSON)).otherwise(report)
-
-    return let(parse_document("payload", records.wire_schema(RAW)), unpack)
-
-
-def _unpacked(deliveries: DataFrame, load: Column) -> DataFrame:
-    refused, count = F.isnotnull("error"), length("records")
+def _unpacked(deliveries: DataFrame, load: str) -> DataFrame:
+    cases = [("error IS NOT NULL", "REJECTED"), ("size(records) = 0", "EMPTY")]
     return (
         with_fields(deliveries, load)
-        .withColumns(
-            {
-                "outcome": first_match([(refused, "REJECTED"), (count == 0, "EMPTY")], "LOADED"),
-                "rows_loaded": F.when(refused, 0).otherwise(count).cast("long"),
-                "rejected_payload": F.when(refused, F.col("payload")),
-            }
+        .selectExpr(
+            "*",
+            f"{first_match(cases, 'LOADED')} AS outcome",
+            "if(error IS NULL, size(records), 0L) AS rows_loaded",
+            "if(error IS NULL, NULL, payload) AS rejected_payload",
         )
         .drop("payload", "attributes")
     )
@@ -111,59 +86,54 @@ def unpack_envelopes(deliveries: DataFrame) -> DataFrame:
 
     The outcome is LOADED, EMPTY or REJECTED. One faulty flight rejects its whole delivery.
     """
-    return _unpacked(deliveries, _envelope_load())
+    return _unpacked(deliveries, _ENVELOPE_LOAD)
 
 
 def unpack_flat(deliveries: DataFrame) -> DataFrame:
-    """Like :func:`unpack_envelopes`, for deliveries of flat messages."""
-    return _unpacked(deliveries, _flat_load())
+    """Like :func:`unpack_envelopes`, for flat messages. They keep their producer's stamp."""
+    return _unpacked(deliveries, _FLAT_LOAD)
 
 
 def unpack_by_format(deliveries: DataFrame) -> DataFrame:
     """Unpack each delivery as its ``message_format`` says: ENVELOPE, FLAT, or else rejected."""
-    kind = F.col("message_format")
-    return _unpacked(
-        deliveries,
-        F.when(kind == "ENVELOPE", _envelope_load())
-        .when(kind == "FLAT", _flat_load())
-        .otherwise(records.refused_load("UNKNOWN_FORMAT: neither an envelope nor a flat message")),
-    )
+    load = f"""
+        CASE message_format WHEN 'ENVELOPE' THEN {_ENVELOPE_LOAD}
+                            WHEN 'FLAT' THEN {_FLAT_LOAD}
+                            ELSE struct(NULL AS records, 'UNKNOWN_FORMAT' AS error) END
+    """
+    return _unpacked(deliveries, load)
 
 
 def unpack_mixed(deliveries: DataFrame) -> DataFrame:
     """Tell each delivery's ``message_format`` from its fields, and unpack it accordingly."""
-
     # As a variant, a field that holds null differs from one that is absent.
-    def message_format(fields: Column) -> Column:
-        markers = {"flights": "ENVELOPE", "icao24": "FLAT"}
-        cases = [(F.isnotnull(fields[name]), label) for name, label in markers.items()]
-        return F.struct(first_match(cases, "UNKNOWN").alias("message_format"))
-
-    marker_fields = parse_document("payload", struct(flights=VariantType(), icao24=VariantType()))
-    return unpack_by_format(with_fields(deliveries, let(marker_fields, message_format)))
+    by_marker = [("{0}.flights IS NOT NULL", "ENVELOPE"), ("{0}.icao24 IS NOT NULL", "FLAT")]
+    markers = "struct<flights: variant, icao24: variant>"
+    kind = f"coalesce({parse_document('payload', markers, first_match(by_marker))}, 'UNKNOWN')"
+    return unpack_by_format(with_value(deliveries, "message_format", kind))
 
 
 def loaded_rows(unpacked: DataFrame, *carried: str) -> DataFrame:
     """The raw rows of the accepted deliveries, and their order of ``arrival``."""
-    rows = unpacked.where(F.isnull("error")).select(
-        *carried, "received_at", "delivery_id", F.posexplode("records").alias("position", "record")
+    return (
+        unpacked.where("error IS NULL")
+        .selectExpr(*carried, *DELIVERY_ORDER, "posexplode(records) AS (position, record)")
+        .selectExpr("record.*", f"{struct_of([*DELIVERY_ORDER, 'position'])} AS arrival", *carried)
     )
-    arrival = F.struct("received_at", "delivery_id", "position")
-    return rows.select("record.*", arrival.alias("arrival"), *carried)
 
 
 def rejected_deliveries(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where(F.isnotnull("error")).drop("records")
+    return unpacked.where("error IS NOT NULL").drop("records")
 
 
 def audit_entries(unpacked: DataFrame) -> DataFrame:
     """One audit entry per loaded or rejected delivery. An empty one is not worth an entry."""
-    return unpacked.where(F.col("outcome") != "EMPTY").select(
+    return unpacked.where("outcome != 'EMPTY'").selectExpr(
         "delivery_id",
         "message_id",
-        F.col("received_at").alias("execution_timestamp"),
-        F.lit(SUBSCRIBER_JOB).alias("pipeline"),
-        F.col("rows_loaded").alias("record_count"),
-        F.when(F.isnull("error"), "SUCCESS").otherwise("FAILED").alias("status"),
-        F.col("error").alias("error_message"),
+        "received_at AS execution_timestamp",
+        f"'{SUBSCRIBER_JOB}' AS pipeline",
+        "rows_loaded AS record_count",
+        "if(error IS NULL, 'SUCCESS', 'FAILED') AS status",
+        "error AS error_message",
     )

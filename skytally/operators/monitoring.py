@@ -2,19 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from skytally.functions import clock
-from skytally.functions.documents import let, parse_document
-from skytally.functions.labels import first_match
+from skytally.functions.documents import parse_document
 from skytally.functions.measures import total
+from skytally.functions.sql_text import first_match, struct_of
 from skytally.operators import sequences
 from skytally.operators.cleaning import timed
-from skytally.operators.frames import with_fields
-from skytally.operators.messages import SUBSCRIBER_JOB
-from skytally.operators.polls import BATCH_JOB, poll_failed
+from skytally.operators.frames import with_value
+from skytally.operators.messages import DELIVERY_ORDER, SUBSCRIBER_JOB
+from skytally.operators.polls import BATCH_JOB, POLL_ORDER, with_failed
 from skytally.operators.quantiles import exact_percentiles
-from skytally.schemas import struct
 
 # Failures in a row after which the envelope poller stops, and after which the flat poller pauses.
 STOP_AFTER_FAILURES = 5
@@ -32,78 +30,71 @@ def lag_seconds() -> Column:
 
 def activity_log_summary(log: DataFrame) -> DataFrame:
     """Outcomes, records written, last success and commonest error, per day and job."""
-    status = F.col("status")
-    kinds = log.groupBy(
-        clock.utc_date("execution_timestamp").alias("log_date"),
-        F.col("pipeline").alias("job_name"),
-        status,
-        F.when(status == "FAILED", F.col("error_message")).alias("error"),
-    ).agg(
-        F.count("*").alias("entries"),
-        F.sum("record_count").alias("records"),
-        F.max("execution_timestamp").alias("latest"),
-    )
-
-    def of(wanted: str, column: str) -> Column:
-        return F.when(status == wanted, F.col(column))
-
-    error_rank = F.when(F.isnotnull("error"), F.struct(-F.col("entries"), "error"))
-    return kinds.groupBy("log_date", "job_name").agg(
-        F.sum("entries").alias("entry_count"),
-        total(of("SUCCESS", "entries")).alias("success_count"),
-        total(of("WARNING", "entries")).alias("warning_count"),
-        total(of("FAILED", "entries")).alias("failed_count"),
-        total(of("SUCCESS", "records")).alias("records_written"),
-        F.max(of("SUCCESS", "latest")).alias("last_success"),
-        F.min(error_rank)["error"].alias("top_error"),
+    succeeded = "status = 'SUCCESS'"
+    commonest = "min(if(error IS NULL, NULL, struct(-entries, error)))"
+    return (
+        log.groupBy(
+            clock.utc_date("execution_timestamp").alias("log_date"),
+            F.expr("pipeline AS job_name"),
+            "status",
+            F.expr("if(status = 'FAILED', error_message, NULL) AS error"),
+        )
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("sum(record_count) AS records"),
+            F.expr("max(execution_timestamp) AS latest"),
+        )
+        .groupBy("log_date", "job_name")
+        .agg(
+            total("entries").alias("entry_count"),
+            total("entries", where=succeeded).alias("success_count"),
+            total("entries", where="status = 'WARNING'").alias("warning_count"),
+            total("entries", where="status = 'FAILED'").alias("failed_count"),
+            total("records", where=succeeded).alias("records_written"),
+            F.expr(f"max(latest) FILTER (WHERE {succeeded}) AS last_success"),
+            F.expr(f"{commonest}.error AS top_error"),
+        )
     )
 
 
 def audit_reconciliation(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Rows in the raw table against rows that the audit trail claims, per hour and source."""
-    source = first_match((F.col("pipeline") == job, name) for job, name in _SOURCE_OF_JOB.items())
-    stored = raw.select(
-        clock.period_start("ingestion_timestamp", clock.HOUR).alias("hour_start"),
-        "ingestion_source",
-        F.lit(True).alias("is_raw"),
-    )
-    claimed = log.where((F.col("status") == "SUCCESS") & F.isnotnull(source)).select(
-        clock.period_start("execution_timestamp", clock.HOUR).alias("hour_start"),
-        source.alias("ingestion_source"),
-        F.lit(False).alias("is_raw"),
+    source = first_match((f"pipeline = '{job}'", name) for job, name in _SOURCE_OF_JOB.items())
+    stored = raw.selectExpr("ingestion_timestamp AS time", "ingestion_source", "true AS is_raw")
+    claimed = log.where(f"status = 'SUCCESS' AND {source} IS NOT NULL").selectExpr(
+        "execution_timestamp AS time",
+        f"{source} AS ingestion_source",
+        "false AS is_raw",
         "record_count",
     )
     return (
         stored.unionByName(claimed, allowMissingColumns=True)
-        .groupBy("hour_start", "ingestion_source")
+        .groupBy(clock.period_start("time", clock.HOUR).alias("hour_start"), "ingestion_source")
         .agg(
-            F.count_if("is_raw").alias("raw_rows"),
-            F.count_if(~F.col("is_raw")).alias("log_entries"),
+            F.expr("count_if(is_raw) AS raw_rows"),
+            F.expr("count_if(NOT is_raw) AS log_entries"),
             total("record_count").alias("logged_rows"),
         )
-        .withColumn("unlogged_rows", F.col("raw_rows") - F.col("logged_rows"))
+        .withColumn("unlogged_rows", F.expr("raw_rows - logged_rows"))
     )
 
 
 def poll_outages(snapshots: DataFrame) -> DataFrame:
     """The streaks of failed polls in each collection run, and when the feed came back."""
-    polls = snapshots.select("run_id", "fetched_at", "poll_id", poll_failed().alias("failed"))
-    streaks = sequences.runs(
-        polls,
-        "run_id",
-        ("fetched_at", "poll_id"),
-        continues=lambda earlier, later: earlier["failed"] == later["failed"],
-    )
-    length = F.col("row_count")
-    return streaks.where("first.failed").select(
-        "run_id",
-        F.col("first.poll_id").alias("first_poll_id"),
-        F.col("first.fetched_at").alias("started_at"),
-        F.col("last.fetched_at").alias("last_failed_at"),
-        length.alias("failed_polls"),
-        F.col("after.fetched_at").alias("recovered_at"),
-        (length >= STOP_AFTER_FAILURES).alias("reached_stop_limit"),
-        (length >= PAUSE_AFTER_FAILURES).alias("reached_pause_limit"),
+    polls = with_failed(snapshots).select("run_id", *POLL_ORDER, "failed")
+    return (
+        sequences.runs(polls, "run_id", POLL_ORDER, F.expr("previous.failed = current.failed"))
+        .where("first.failed")
+        .selectExpr(
+            "run_id",
+            "first.poll_id AS first_poll_id",
+            "first.fetched_at AS started_at",
+            "last.fetched_at AS last_failed_at",
+            "row_count AS failed_polls",
+            "after.fetched_at AS recovered_at",
+            f"row_count >= {STOP_AFTER_FAILURES} AS reached_stop_limit",
+            f"row_count >= {PAUSE_AFTER_FAILURES} AS reached_pause_limit",
+        )
     )
 
 
@@ -117,10 +108,10 @@ def ingestion_lag(raw: DataFrame) -> DataFrame:
     )
     percents = {"p50_seconds": 50, "p99_seconds": 99}
     counts = lags.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.max("lag").alias("max_seconds"),
-        F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_count"),
-        F.count_if(F.col("lag") < 0).alias("future_count"),
+        F.expr("count(*) AS row_count"),
+        F.expr("max(lag) AS max_seconds"),
+        F.expr(f"count_if(lag > {LATE_AFTER_SECONDS}) AS late_count"),
+        F.expr("count_if(lag < 0) AS future_count"),
     )
     return counts.join(exact_percentiles(lags, keys, "lag", percents), keys).select(
         *keys, "row_count", *percents, "max_seconds", "late_count", "future_count"
@@ -129,29 +120,24 @@ def ingestion_lag(raw: DataFrame) -> DataFrame:
 
 def envelope_delivery_check(deliveries: DataFrame) -> DataFrame:
     """Per message, how often it came and whether its first delivery's three counts agree."""
-
-    def counts(envelope: Column) -> Column:
-        declared = F.try_variant_get(envelope["metadata"], "$.flight_count", "string")
-        return F.struct(
-            F.array_size(envelope["flights"]).cast("long").alias("actual_count"),
-            declared.try_cast("long").alias("declared_count"),
-            F.col("attributes.flight_count").try_cast("long").alias("attribute_count"),
-        )
-
     # Only the number of flights matters, so their fields are skipped.
-    outline = struct(metadata=VariantType(), flights=ArrayType(struct()))
-    names = ("actual_count", "declared_count", "attribute_count")
-    first_counts = F.min_by(F.struct(*names), F.struct("received_at", "delivery_id"))
-    agree = F.expr("actual_count = declared_count AND declared_count = attribute_count")
+    outline = "struct<metadata: variant, flights: array<struct<>>>"
+    declared = "try_variant_get(envelope.metadata, '$.flight_count', 'string')"
+    counts = {
+        "actual_count": "bigint(array_size(envelope.flights))",
+        "declared_count": f"try_cast({declared} AS long)",
+        "attribute_count": "try_cast(attributes.flight_count AS long)",
+    }
+    agree = "actual_count = declared_count AND declared_count = attribute_count"
     return (
-        with_fields(deliveries, let(parse_document("payload", outline), counts))
+        with_value(deliveries, "envelope", parse_document("payload", outline))
         .groupBy("message_id")
         .agg(
-            F.count("*").alias("delivery_count"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-            first_counts.alias("counts"),
+            F.expr("count(*) AS delivery_count"),
+            F.expr("min(received_at) AS first_received"),
+            F.expr("max(received_at) AS last_received"),
+            F.expr(f"min_by({struct_of(counts)}, {struct_of(DELIVERY_ORDER)}) AS counts"),
         )
-        .select("message_id", "delivery_count", "first_received", "last_received", "counts.*")
-        .withColumn("is_consistent", F.coalesce(agree, F.lit(False)))
+        .selectExpr("* EXCEPT (counts)", "counts.*")
+        .withColumn("is_consistent", F.expr(f"({agree}) IS TRUE"))
     )

@@ -1,127 +1,127 @@
 """Decoding of landed feed responses. A poll is one load, and is checked without any shuffle."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from skytally.functions import records
 from skytally.functions.clock import compact_utc
-from skytally.functions.documents import length, let, parse_document, to_document
-from skytally.functions.labels import first_match
-from skytally.operators.frames import with_fields
-from skytally.schemas import REPORT, struct
+from skytally.functions.documents import parse_document, to_document
+from skytally.functions.sql_text import first_match, length, let, struct_of
+from skytally.operators.frames import with_fields, with_value
+from skytally.schemas import REPORT
 
 BATCH_JOB = "batch_ingestion"
 NO_FLIGHTS_WARNING = "No flights returned from API"
 
-_BODY = struct(time=VariantType(), states=ArrayType(ArrayType(VariantType())))
+# The order in which polls happened.
+POLL_ORDER = ("fetched_at", "poll_id")
 
+_BATCH_STAMP = records.stamp("batch", "fetched_at")
+_STATE_DRAFT = records.draft(records.state_fields("state"), REPORT)
 
-def _answered() -> Column:
-    return F.col("http_status").eqNullSafe(200)
 
+def _response(fields: str) -> str:
+    """The body of a poll that brought a usable answer."""
+    return f"CASE WHEN http_status = 200 THEN {parse_document('body', f'struct<{fields}>')} END"
 
-def poll_failed() -> Column:
-    """Whether a poll brought no usable answer. Its states are skipped rather than decoded."""
-    return ~_answered() | F.isnull(parse_document("body", struct(time=VariantType())))
 
+def with_failed(snapshots: DataFrame) -> DataFrame:
+    """Add whether a poll ``failed``. Its states are skipped rather than decoded."""
+    return with_value(snapshots, "failed", f"{_response('time: string')} IS NULL")
 
-def parse_polls(snapshots: DataFrame) -> DataFrame:
-    """Add ``api_timestamp``, ``states`` and ``failure``: FETCH_FAILED, BAD_JSON or null."""
-
-    def response(body: Column) -> Column:
-        failure = first_match([(~_answered(), "FETCH_FAILED"), (F.isnull(body), "BAD_JSON")])
-        return F.struct(
-            body["time"].try_cast("long").alias("api_timestamp"),
-            body["states"].alias("states"),
-            failure.alias("failure"),
-        )
-
-    return with_fields(snapshots, let(F.when(_answered(), parse_document("body", _BODY)), response))
 
+def parse_polls(snapshots: DataFrame, item_type: str = "variant") -> DataFrame:
+    """Add ``api_timestamp``, ``states`` and ``failure``: FETCH_FAILED, BAD_JSON or null.
 
-def name_states(snapshots: DataFrame) -> DataFrame:
-    """One row per poll with its ``failure`` and ``wire_records``, named but not yet checked."""
-    wire_records = F.struct(records.state_records("states").alias("wire_records"))
-    return with_fields(parse_polls(snapshots), wire_records).select(
-        "poll_id", "fetched_at", "failure", "wire_records"
+    As variants, the items of a state can be written out again as they came. As strings, they are
+    quicker to convert.
+    """
+    response = _response(f"time: variant, states: array<array<{item_type}>>")
+    failure = first_match(
+        [("http_status IS DISTINCT FROM 200", "FETCH_FAILED"), ("response IS NULL", "BAD_JSON")]
+    )
+    return with_value(snapshots, "response", response).selectExpr(
+        "* EXCEPT (response)",
+        "try_cast(response.time AS long) AS api_timestamp",
+        "response.states",
+        f"{failure} AS failure",
     )
 
 
-def check_polls(named: DataFrame) -> DataFrame:
-    """Add the typed ``records`` of each poll, and the ``error`` that refuses them, if any."""
-    return with_fields(named, records.checked_load(F.col("wire_records"), REPORT))
+def usable_states(snapshots: DataFrame) -> DataFrame:
+    """One row per usable ``state``, with its poll and its ``state_index`` there."""
+    return (
+        parse_polls(snapshots)
+        .selectExpr(*POLL_ORDER, "posexplode(states) AS (state_index, state)")
+        .where(records.is_usable("state"))
+    )
 
 
-def _batch_stamp() -> list[Column]:
-    return [
-        F.lit("batch").alias("ingestion_source"),
-        F.col("fetched_at").alias("ingestion_timestamp"),
-    ]
+def check_polls(snapshots: DataFrame) -> DataFrame:
+    """One row per poll with its raw ``records``, and the ``error`` that refuses them, if any."""
+    states = records.usable_states("coalesce(states, array())")
+    drafts = f"transform({states}, state -> {_STATE_DRAFT})"
+    return with_fields(
+        parse_polls(snapshots, "string"), records.checked_load(drafts, REPORT, _BATCH_STAMP)
+    ).selectExpr(*POLL_ORDER, "records", "coalesce(failure, error) AS error")
 
 
 def loaded_rows(checked: DataFrame) -> DataFrame:
     """The raw rows of the polls that passed the check."""
-    return checked.where(F.isnull("error")).select(F.inline("records"), *_batch_stamp())
-
-
-def archive_records(named: DataFrame) -> DataFrame:
-    """Every record as it came, faulty or not, under its poll's archive name."""
-    name = F.concat(F.lit("batch/flights_"), compact_utc("fetched_at"), F.lit(".json"))
-    return named.withColumn("archive_name", name).select(
-        "poll_id", "archive_name", F.inline("wire_records"), *_batch_stamp()
-    )
+    return checked.where("error IS NULL").selectExpr("inline(records)")
 
 
 def audit_entries(checked: DataFrame) -> DataFrame:
     """One audit entry per poll. A refused poll counts the records that it would have loaded."""
-    error, count = F.coalesce("failure", "error"), length("records")
-    status = first_match([(F.isnotnull(error), "FAILED"), (count == 0, "WARNING")], "SUCCESS")
-    return checked.select(
+    is_empty = f"{length('records')} = 0"
+    status = first_match([("error IS NOT NULL", "FAILED"), (is_empty, "WARNING")], "SUCCESS")
+    return checked.selectExpr(
         "poll_id",
-        F.col("fetched_at").alias("execution_timestamp"),
-        F.lit(BATCH_JOB).alias("pipeline"),
-        count.cast("long").alias("record_count"),
-        status.alias("status"),
-        F.coalesce(error, F.when(count == 0, NO_FLIGHTS_WARNING)).alias("error_message"),
+        "fetched_at AS execution_timestamp",
+        f"'{BATCH_JOB}' AS pipeline",
+        f"{length('records')} AS record_count",
+        f"{status} AS status",
+        f"coalesce(error, if({is_empty}, '{NO_FLIGHTS_WARNING}', NULL)) AS error_message",
     )
 
 
-def _state_fault(state: Column) -> Column:
-    def record_fault(wire: Column) -> Column:
-        typed = records.typed_record(wire, REPORT)
-        return let(typed, lambda record: records.record_fault(wire, record, REPORT))
-
+def archive_records(snapshots: DataFrame) -> DataFrame:
+    """Every record as it came, faulty or not, under its poll's archive name."""
+    name = F.format_string("batch/flights_%s.json", compact_utc("fetched_at"))
+    record = struct_of(records.state_fields("state") | _BATCH_STAMP)
     return (
-        F.when(F.isnull(state), records.fault("NULL_STATE"))
-        .when(~records.is_usable_state(state), records.fault("SHORT_STATE"))
-        .otherwise(let(records.state_record(state), record_fault))
+        parse_polls(snapshots)
+        .withColumn("archive_name", name)
+        .selectExpr(
+            "poll_id",
+            "archive_name",
+            f"inline(transform({records.usable_states('states')}, state -> {record}))",
+        )
     )
 
 
 def faulty_content(snapshots: DataFrame) -> DataFrame:
     """Every response and state that ingestion skips or refuses, with the reason and its text."""
-    states = parse_polls(snapshots).select(
-        "poll_id",
-        "failure",
-        F.when(F.isnotnull("failure"), F.col("body")).alias("failed_body"),
-        "states",
-    )
-    states = states.select(
+    fault = f"""
+        CASE WHEN state_index IS NULL THEN failure
+             WHEN state IS NULL THEN 'NULL_STATE'
+             WHEN NOT {records.is_usable("state")} THEN 'SHORT_STATE'
+             ELSE {let("record", _STATE_DRAFT, records.fault("record", REPORT))} END
+    """
+    states = parse_polls(snapshots, "string").selectExpr(
         "poll_id",
         "failure",
-        "failed_body",
-        F.posexplode_outer("states").alias("state_index", "state"),
+        "if(failure IS NULL, NULL, body) AS failed_body",
+        "posexplode_outer(states) AS (state_index, state)",
     )
-    state = F.col("state")
     return (
-        with_fields(states, F.when(F.isnotnull("state_index"), _state_fault(state)))
-        .select(
+        with_value(states, "fault", fault)
+        .where("fault IS NOT NULL")
+        .selectExpr(
             "poll_id",
             "state_index",
-            F.coalesce("failure", "reason").alias("reason"),
-            "column_name",
-            F.coalesce("failed_body", to_document(state)).alias("content"),
+            "get(split(fault, ': '), 0) AS reason",
+            "get(split(fault, ': '), 1) AS column_name",
+            f"coalesce(failed_body, {to_document('state')}) AS content",
         )
-        .where(F.isnotnull("reason"))
     )

@@ -51,15 +51,15 @@ def column_profile(table: DataFrame) -> DataFrame:
     every_column = table.sparkSession.range(0, len(fields), numPartitions=1).selectExpr(
         "int(id) AS position"
     )
-    is_null, count = F.expr("text IS NULL AND number IS NULL AND ticks IS NULL"), F.col("count")
+    is_null = "(text IS NULL AND number IS NULL AND ticks IS NULL)"
     return (
         value_counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy(F.get(F.lit(table.columns), "position").alias("column_name"))
         .agg(
-            total(count).alias("row_count"),
-            total(F.when(is_null, count)).alias("null_count"),
-            total(F.when(F.col("text") == "", count)).alias("empty_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            total("count").alias("row_count"),
+            total("count", where=is_null).alias("null_count"),
+            total("count", where="text = ''").alias("empty_count"),
+            F.expr(f"count_if(NOT {is_null}) AS distinct_count"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
         )
@@ -68,18 +68,15 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def duplicate_report_stats(raw: DataFrame) -> DataFrame:
     """Per day, how many reports are repeated and how often their versions disagree."""
-
-    def varies(value: Column | str) -> Column:
-        return F.min(value) != F.max(value)
-
+    readings = "struct(callsign, velocity, baro_altitude)"
     reports = (
         timed(raw)
         .where(F.isnotnull("icao24"))
         .groupBy("time_position", "icao24")
         .agg(
-            F.count("*").alias("versions"),
-            varies(F.struct("callsign", "velocity", "baro_altitude")).alias("conflicting"),
-            varies("ingestion_source").alias("cross_source"),
+            F.expr("count(*) AS versions"),
+            F.expr(f"min({readings}) != max({readings}) AS conflicting"),
+            F.expr("min(ingestion_source) != max(ingestion_source) AS cross_source"),
         )
     )
     return reports.groupBy(utc_date("time_position").alias("event_date")).agg(

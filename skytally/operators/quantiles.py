@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.frames import broadcast_if_small
@@ -11,49 +11,41 @@ from skytally.operators.frames import broadcast_if_small
 _BUCKETS_PER_E_FOLD = 1000
 
 
-def _bucket(value: str) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD).alias("bucket")
-
-
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]
 ) -> DataFrame:
-    """For each group, the least value that has at least a given percent of the rows at or below it.
+    """Per group, the least value that has at least a given percent of the rows at or below it.
 
     ``percents`` maps result column names to levels. Keys and values must not be null. A first pass
     counts rows in narrow buckets and finds the bucket that holds each wanted rank. A second pass
     sorts only the distinct values of those buckets.
     """
-    bucketed = rows.select(*keys, value, _bucket(value))
-    group, count = Window.partitionBy(*keys), F.col("count")
-    histogram = (
+    bucket = f"floor(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD})"
+    bucketed = rows.selectExpr(*keys, value, f"{bucket} AS bucket")
+    group = f"PARTITION BY {', '.join(keys)}"
+    targets = (
         bucketed.groupBy(*keys, "bucket")
         .count()
-        .withColumns(
-            {
-                "below": F.sum(count).over(group.orderBy("bucket")) - count,
-                "size": F.sum(count).over(group),
-            }
+        .selectExpr(
+            "*",
+            f"sum(count) OVER ({group} ORDER BY bucket) - count AS below",
+            f"sum(count) OVER ({group}) AS size",
         )
-    )
-    targets = (
-        histogram.withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("rank", F.expr("greatest((size * percent + 99) div 100, 1) - below"))
-        .where(F.col("rank").between(1, count))
+        .where("rank BETWEEN 1 AND count")
         .select(*keys, "bucket", "percent", "rank")
     )
-    reached = F.sum(count).over(Window.partitionBy(*keys, "percent").orderBy(value))
+    results = (
+        F.expr(f"min({value}) FILTER (WHERE percent = {percent}) AS {name}")
+        for name, percent in percents.items()
+    )
     return (
         bucketed.join(broadcast_if_small(targets), [*keys, "bucket"])
         .groupBy(*keys, "percent", "rank", value)
         .count()
-        .withColumn("reached", reached)
+        .withColumn("reached", F.expr(f"sum(count) OVER ({group}, percent ORDER BY {value})"))
         .where("reached >= rank")
         .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            )
-        )
+        .agg(*results)
     )

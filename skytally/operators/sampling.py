@@ -2,45 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNIFORM_BITS = 52
 
 
-def _exponential(row_hash: Column, draw: Column) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(row_hash, draw), 64 - _UNIFORM_BITS)
-    return -F.log((bits + 0.5) / 2.0**_UNIFORM_BITS)
-
-
-def _lowest_tickets(row_hash: Column, copies: Column, size: int) -> Column:
+def _lowest_tickets(size: int) -> str:
     """The ``size`` lowest of the independent exponential tickets that a row's copies would draw.
 
     The gap to the next lowest of n such tickets is exponential with rate n (Renyi, 1953), so a
-    row with millions of copies costs no more than one with ``size``.
+    row with millions of ``copies`` costs no more than one with ``size``.
+    """
+    bits = f"shiftrightunsigned(xxhash64(row_hash, drawn), {64 - _UNIFORM_BITS})"
+    gap = f"-ln(({bits} + 0.5D) / {2**_UNIFORM_BITS}) / (copies - drawn)"
+    return f"""
+        aggregate(
+            sequence(0, least(copies, {size}) - 1),
+            CAST(array() AS array<double>),
+            (tickets, drawn) -> tickets || array(coalesce(try_element_at(tickets, -1), 0) + {gap})
+        )
     """
-
-    def draw_next(tickets: Column, drawn: Column) -> Column:
-        previous = F.coalesce(F.try_element_at(tickets, F.lit(-1)), F.lit(0.0))
-        return F.array_append(tickets, previous + _exponential(row_hash, drawn) / (copies - drawn))
-
-    draws = F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)
-    return F.aggregate(draws, F.array().cast("array<double>"), draw_next)
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
     """``size`` rows of each stratum, or all if it has fewer, with the ``stratum_size``.
 
     Every row has the same chance, and exact copies are drawn independently of each other. The rows
     with the lowest tickets win, and Spark keeps only each task's best before it shuffles them.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    tickets = _lowest_tickets(F.xxhash64(F.lit(seed), *rows.columns), F.col("copies"), size)
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket", *rows.columns))
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket", "row_hash"))
     sample = (
-        distinct.select(*rows.columns, F.explode(tickets).alias("ticket"))
+        rows.groupBy(rows.columns)
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", f"xxhash64({seed}, {', '.join(rows.columns)}) AS row_hash")
+        .selectExpr("*", f"explode({_lowest_tickets(size)}) AS ticket")
         .withColumn("place", place)
-        .where(F.col("place") <= size)
+        .where(f"place <= {size}")
     )
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
+    sizes = rows.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
     return sample.join(sizes, list(strata)).select(*rows.columns, "stratum_size")

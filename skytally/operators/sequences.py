@@ -3,115 +3,117 @@
 One aircraft address can hold a third of a table, so a window over the key alone would not finish.
 Rows are ordered within short slices of time instead. Only the two ends of each slice meet in a
 second window, whose size depends on the time span and not on the number of rows.
+
+Throughout, two consecutive rows are the struct columns ``previous`` and ``current``. The columns
+of ``order`` start with a timestamp, have no nulls and are unique within a key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR, period_number
+from skytally.functions.sql_text import struct_of
 
 
 @dataclass(frozen=True)
 class Measure:
     """A figure about a run that can be put together from the same figure about its parts.
 
-    ``of_row`` is its value for a single row, and ``combine`` an aggregate such as ``F.sum`` or
-    ``F.max``. ``of_step`` is added for each two consecutive rows of the run.
+    ``combine`` names the aggregate that does so, and ``of_row`` is the figure for the single
+    ``row``. ``of_step`` is added for each two consecutive rows of the run.
     """
 
     name: str
-    of_row: Column
-    combine: Callable[[Column], Column]
-    of_step: Callable[[Column, Column], Column] | None = None
+    combine: str
+    of_row: str
+    of_step: Column | None = None
 
 
 def _sliced(rows: DataFrame, key: str, order: Sequence[str], slice_seconds: int) -> DataFrame:
-    """The key, the time slice, and the other columns as a struct that sorts by ``order``."""
+    """The key, the time ``slice``, and the other columns as a ``row`` that sorts by ``order``."""
     others = [name for name in rows.columns if name not in (key, *order)]
-    time_slice = period_number(order[0], slice_seconds)
-    return rows.select(
-        key, time_slice.alias("slice"), F.struct(*order, *others).alias("row")
-    ).repartition(key, "slice")
+    return (
+        rows.withColumn("slice", period_number(order[0], slice_seconds))
+        .selectExpr(key, "slice", f"{struct_of([*order, *others])} AS row")
+        .repartition(key, "slice")
+    )
 
 
 def steps(rows: DataFrame, key: str, order: Sequence[str], slice_seconds: int = HOUR) -> DataFrame:
-    """Each two consecutive rows of a key, as the structs ``previous`` and ``current``.
-
-    ``order`` starts with a timestamp column, has no nulls and is unique within a key.
-    """
+    """Each two consecutive rows of a key."""
     sliced = _sliced(rows, key, order, slice_seconds)
-    in_slice = Window.partitionBy(key, "slice").orderBy("row")
-    inner = sliced.select(
-        key, F.lag("row").over(in_slice).alias("previous"), F.col("row").alias("current")
+    inner = sliced.selectExpr(
+        key,
+        f"lag(row) OVER (PARTITION BY {key}, slice ORDER BY row) AS previous",
+        "row AS current",
     )
-    ends = sliced.groupBy(key, "slice").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    by_slice = Window.partitionBy(key).orderBy("slice")
-    across = ends.select(
-        key, F.lag("last").over(by_slice).alias("previous"), F.col("first").alias("current")
+    across = (
+        sliced.groupBy(key, "slice")
+        .agg(F.expr("min(row) AS current"), F.expr("max(row) AS last"))
+        .selectExpr(key, f"lag(last) OVER (PARTITION BY {key} ORDER BY slice)", "current")
+    )
+    return inner.union(across).where("previous IS NOT NULL")
+
+
+def _join_neighbours(
+    pieces: DataFrame, key: str, continues: Column, measures: Sequence[Measure]
+) -> DataFrame:
+    """Merge the consecutive pieces of a run that are in the same slice."""
+    in_order = f"PARTITION BY {key}, slice ORDER BY first"
+    linked = pieces.selectExpr(
+        "*",
+        "first AS current",
+        f"coalesce(before, lag(last) OVER ({in_order})) AS previous",
+        f"coalesce(after, lead(first) OVER ({in_order})) AS following",
+    ).withColumn("goes_on", continues)
+    with_steps = {
+        measure.name: F.col(measure.name) + F.when(F.col("goes_on"), measure.of_step).otherwise(0)
+        for measure in measures
+        if measure.of_step is not None
+    }
+    run = f"count_if(goes_on IS NOT TRUE) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    aggregates = [
+        "min(first) AS first",
+        "max(last) AS last",
+        "min_by(previous, first) AS before",
+        "max_by(following, last) AS after",
+        *(f"{measure.combine}({measure.name}) AS {measure.name}" for measure in measures),
+    ]
+    return (
+        linked.withColumns({**with_steps, "run": F.expr(run)})
+        .groupBy(key, "slice", "run")
+        .agg(*map(F.expr, aggregates))
+        .drop("run")
     )
-    return inner.unionByName(across).where(F.isnotnull("previous"))
 
 
 def runs(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    continues: Callable[[Column, Column], Column],
+    continues: Column,
     measures: Sequence[Measure] = (),
     slice_seconds: int = HOUR,
 ) -> DataFrame:
-    """The maximal runs of a key's rows in which each row ``continues`` the one before it.
+    """The maximal runs of a key's rows in which each row ``continues`` the previous one.
 
     A run has its ``first`` and ``last`` row, the rows just ``before`` and ``after`` it (null at the
-    ends of the key), its ``row_count`` and the ``measures``. ``order`` is as for :func:`steps`.
+    ends of the key), its ``row_count`` and the ``measures``.
     """
-    measures = [Measure("row_count", F.lit(1), F.sum), *measures]
-
-    def join_neighbours(pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(key, "slice").orderBy("first")
-        linked = pieces.withColumns(
-            {
-                "before": F.coalesce("before", F.lag("last").over(in_order)),
-                "after": F.coalesce("after", F.lead("first").over(in_order)),
-            }
-        )
-        before, first = F.col("before"), F.col("first")
-        goes_on = F.coalesce(continues(before, first), F.lit(False))
-
-        def combined(measure: Measure) -> Column:
-            value = F.col(measure.name)
-            if measure.of_step:
-                value += F.when(goes_on, measure.of_step(before, first)).otherwise(0)
-            return measure.combine(value).alias(measure.name)
-
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            linked.withColumn("run", F.count_if(~goes_on).over(so_far))
-            .groupBy(key, "slice", "run")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.min_by("before", "first").alias("before"),
-                F.max_by("after", "last").alias("after"),
-                *map(combined, measures),
-            )
-            .drop("run")
-        )
-
-    single_rows = _sliced(rows, key, order, slice_seconds).select(key, "slice", "row", "row.*")
-    pieces = single_rows.select(
+    measures = [Measure("row_count", "sum", "1"), *measures]
+    single_rows = _sliced(rows, key, order, slice_seconds).selectExpr(
         key,
         "slice",
-        F.col("row").alias("first"),
-        F.col("row").alias("last"),
-        F.lit(None).alias("before"),
-        F.lit(None).alias("after"),
-        *(measure.of_row.alias(measure.name) for measure in measures),
+        "row AS first",
+        "row AS last",
+        "NULL AS before",
+        "NULL AS after",
+        *(f"{measure.of_row} AS {measure.name}" for measure in measures),
     )
+    pieces = _join_neighbours(single_rows, key, continues, measures)
     # Pieces at the end of a slice leave it, to meet each other. The others are whole runs already.
-    is_whole = F.isnotnull("before") & F.isnotnull("after")
-    pieces = join_neighbours(pieces).withColumn("slice", F.when(is_whole, F.col("slice")))
-    return join_neighbours(pieces).drop("slice")
+    pieces = pieces.withColumn("slice", F.expr("if(before IS NULL OR after IS NULL, NULL, slice)"))
+    return _join_neighbours(pieces, key, continues, measures).drop("slice")

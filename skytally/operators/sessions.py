@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import period_number, seconds_between
+from skytally.operators.frames import fold
 from skytally.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct
 
 SESSION = struct(
@@ -16,17 +17,14 @@ SESSION = struct(
 
 
 def _folded(spans: DataFrame, together: Column) -> DataFrame:
-    return (
-        spans.withColumn("together", together)
-        .groupBy("icao24", "together")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("report_count").alias("report_count"),
-            F.max("max_altitude_m").alias("max_altitude_m"),
-        )
-        .drop("together")
-    )
+    return fold(
+        spans.withColumn("together", together),
+        ["icao24", "together"],
+        first_seen="min",
+        last_seen="max",
+        report_count="sum",
+        max_altitude_m="max",
+    ).drop("together")
 
 
 def session_pieces(reports: DataFrame, gap_seconds: int) -> DataFrame:
@@ -49,5 +47,6 @@ def join_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge an aircraft's sessions that overlap or are at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy("icao24").orderBy("first_seen", "last_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = sessions.withColumn("resumes", seconds_between(seen_until, "first_seen") > gap_seconds)
-    return _folded(marked, F.count_if("resumes").over(in_order))
+    silence = seconds_between("seen_until", "first_seen")
+    session_number = F.count_if(silence > gap_seconds).over(in_order)
+    return _folded(sessions.withColumn("seen_until", seen_until), session_number)

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import utc_date
 from skytally.operators.cleaning import timed
-from skytally.schemas import REPORT_KEY
+from skytally.operators.frames import fold
+from skytally.schemas import LONG, REPORT_KEY, STRING, TIMESTAMP, struct
+
+SIGHTINGS = struct(
+    icao24=STRING,
+    first_seen=TIMESTAMP,
+    last_seen=TIMESTAMP,
+    report_count=LONG,
+    airborne_count=LONG,
+    named=struct(time_position=TIMESTAMP, ingestion_timestamp=TIMESTAMP, callsign=STRING),
+)
 
 
 def single_sightings(raw: DataFrame, *carried: str) -> DataFrame:
@@ -15,30 +25,32 @@ def single_sightings(raw: DataFrame, *carried: str) -> DataFrame:
 
     ``named`` keeps a callsign with its times, so that a late load cannot replace a newer one.
     """
-    named = F.struct("time_position", "ingestion_timestamp", "callsign")
+    named = "if(callsign != '', struct(time_position, ingestion_timestamp, callsign), NULL)"
     return (
         timed(raw)
-        .where(F.isnotnull("icao24"))
-        .select(
+        .where("icao24 IS NOT NULL")
+        .selectExpr(
             *carried,
             "icao24",
-            F.col("time_position").alias("first_seen"),
-            F.col("time_position").alias("last_seen"),
-            F.lit(1).alias("report_count"),
-            F.when(~F.col("on_ground"), 1).otherwise(0).alias("airborne_count"),
-            F.when(F.col("callsign") != "", named).alias("named"),
+            "time_position AS first_seen",
+            "time_position AS last_seen",
+            "1 AS report_count",
+            "if(NOT on_ground, 1, 0) AS airborne_count",
+            f"{named} AS named",
         )
     )
 
 
 def combine_sightings(summaries: DataFrame, *carried: str) -> DataFrame:
     """Fold any summaries of an aircraft into one. The order of folding does not matter."""
-    return summaries.groupBy("icao24", *carried).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("report_count").alias("report_count"),
-        F.sum("airborne_count").alias("airborne_count"),
-        F.max("named").alias("named"),
+    return fold(
+        summaries,
+        ["icao24", *carried],
+        first_seen="min",
+        last_seen="max",
+        report_count="sum",
+        airborne_count="sum",
+        named="max",
     )
 
 

@@ -19,51 +19,51 @@ MAX_SPEED_MS = 1000.0
 # Transponder codes for hijacking, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
-_BY_TIME = ("time_position",)
-
 
 def track_points(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per aircraft and time, with its position and ``columns``."""
     return latest_versions(timed(valid_reports(raw)), ["longitude", "latitude", *columns])
 
 
-def _grounded_or_not(raw: DataFrame, *columns: str) -> DataFrame:
-    """The track points that say whether the aircraft was on the ground."""
-    return track_points(raw, "on_ground", *columns).where(F.isnotnull("on_ground"))
+def flagged_points(raw: DataFrame, *columns: str) -> DataFrame:
+    """The track points that say whether the aircraft was ``on_ground``."""
+    return track_points(raw, "on_ground", *columns).where("on_ground IS NOT NULL")
+
+
+def gap(earlier: str = "previous", later: str = "current") -> Column:
+    """The seconds between two points."""
+    return seconds_between(f"{earlier}.time_position", f"{later}.time_position")
 
 
-def _gap(earlier: Column, later: Column) -> Column:
-    return seconds_between(earlier["time_position"], later["time_position"])
+def track_steps(points: DataFrame) -> DataFrame:
+    return sequences.steps(points, "icao24", ["time_position"])
 
 
-def _runs_of(
-    column: str, points: DataFrame, max_gap_seconds: int, *measures: Measure
-) -> DataFrame:
-    """The stretches in which ``column`` keeps its value and the aircraft keeps reporting."""
+def track_runs(points: DataFrame, continues: Column, *measures: Measure) -> DataFrame:
+    return sequences.runs(points, "icao24", ["time_position"], continues, measures)
 
-    def continues(earlier: Column, later: Column) -> Column:
-        return (earlier[column] == later[column]) & (_gap(earlier, later) <= max_gap_seconds)
 
-    return sequences.runs(points, "icao24", _BY_TIME, continues, measures)
+def _keeps(column: str, max_gap_seconds: int) -> Column:
+    """Whether ``column`` keeps its value while the aircraft keeps reporting."""
+    return F.expr(f"previous.{column} = current.{column}") & (gap() <= max_gap_seconds)
 
 
 def flight_legs(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """One row per stretch in the air. A point on the ground or a long silence ends a leg."""
-    named = F.when(F.col("callsign") != "", F.struct("time_position", "callsign"))
-    stretches = _runs_of(
-        "on_ground",
-        _grounded_or_not(raw, "baro_altitude", "callsign"),
-        max_gap_seconds,
-        Measure("metres", F.lit(0.0), F.sum, of_step=distance_m),
-        Measure("max_altitude_m", F.col("baro_altitude"), F.max),
-        Measure("first_named", named, F.min),
+    named = "if(row.callsign != '', struct(row.time_position, row.callsign), NULL)"
+    stretches = track_runs(
+        flagged_points(raw, "baro_altitude", "callsign"),
+        _keeps("on_ground", max_gap_seconds),
+        Measure("metres", "sum", "0D", of_step=distance_m("previous", "current")),
+        Measure("max_altitude_m", "max", "row.baro_altitude"),
+        Measure("first_named", "min", named),
     )
-    return stretches.where(~F.col("first.on_ground")).select(
+    return stretches.where("NOT first.on_ground").select(
         "icao24",
-        F.col("first.time_position").alias("leg_start"),
-        F.col("last.time_position").alias("leg_end"),
-        F.col("row_count").alias("point_count"),
-        rounded(F.col("metres") / 1000, 3).alias("distance_km"),
+        F.expr("first.time_position AS leg_start"),
+        F.expr("last.time_position AS leg_end"),
+        F.expr("row_count AS point_count"),
+        rounded("metres / 1000", 3).alias("distance_km"),
         "max_altitude_m",
         "first_named.callsign",
     )
@@ -71,91 +71,89 @@ def flight_legs(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataF
 
 def leg_routes(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Trips between one-degree cells, counting only legs followed from ground to ground."""
-    origin, first, last, destination = map(F.col, ("before", "first", "last", "after"))
     # A neighbour within the gap that is not part of an airborne stretch is on the ground.
-    trips = _runs_of("on_ground", _grounded_or_not(raw), max_gap_seconds).where(
-        ~first["on_ground"]
-        & (_gap(origin, first) <= max_gap_seconds)
-        & (_gap(last, destination) <= max_gap_seconds)
-    )
-    return trips.groupBy(
-        degree_cell("before.longitude").alias("from_lon"),
-        degree_cell("before.latitude").alias("from_lat"),
-        degree_cell("after.longitude").alias("to_lon"),
-        degree_cell("after.latitude").alias("to_lat"),
-    ).agg(
-        F.count("*").alias("trip_count"),
-        unique_aircraft(),
-        (F.avg(_gap(origin, destination)) / 60).alias("avg_minutes"),
+    return (
+        track_runs(flagged_points(raw), _keeps("on_ground", max_gap_seconds))
+        .where("NOT first.on_ground")
+        .where(gap("before", "first") <= max_gap_seconds)
+        .where(gap("last", "after") <= max_gap_seconds)
+        .groupBy(
+            degree_cell("before.longitude").alias("from_lon"),
+            degree_cell("before.latitude").alias("from_lat"),
+            degree_cell("after.longitude").alias("to_lon"),
+            degree_cell("after.latitude").alias("to_lat"),
+        )
+        .agg(
+            F.count("*").alias("trip_count"),
+            unique_aircraft(),
+            (F.avg(gap("before", "after")) / 60).alias("avg_minutes"),
+        )
     )
 
 
 def region_transitions(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """How often aircraft were seen in one region and next in another."""
-    points = track_points(raw).select("icao24", *_BY_TIME, geographic_region().alias("region"))
-    previous, current = F.col("previous"), F.col("current")
+    region = geographic_region().alias("region")
     return (
-        sequences.steps(points, "icao24", _BY_TIME)
-        .where(previous["region"] != current["region"])
-        .where(_gap(previous, current) <= max_gap_seconds)
-        .groupBy(previous["region"].alias("from_region"), current["region"].alias("to_region"))
+        track_steps(track_points(raw).select("icao24", "time_position", region))
+        .where("previous.region != current.region")
+        .where(gap() <= max_gap_seconds)
+        .groupBy(F.expr("previous.region AS from_region"), F.expr("current.region AS to_region"))
         .agg(F.count("*").alias("crossing_count"), unique_aircraft())
     )
 
 
 def takeoffs_and_landings(raw: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
     """Changes of the ground flag, at the place on the ground and with the callsign in the air."""
-    previous, current = F.col("previous"), F.col("current")
-    took_off = previous["on_ground"]
-    on_ground = F.when(took_off, previous).otherwise(current)
-    in_air = F.when(took_off, current).otherwise(previous)
     return (
-        sequences.steps(_grounded_or_not(raw, "callsign"), "icao24", _BY_TIME)
-        .where(previous["on_ground"] != current["on_ground"])
-        .where(_gap(previous, current) <= max_gap_seconds)
-        .select(
+        track_steps(flagged_points(raw, "callsign"))
+        .where("previous.on_ground != current.on_ground")
+        .where(gap() <= max_gap_seconds)
+        .selectExpr(
             "icao24",
-            current["time_position"].alias("event_time"),
-            previous["time_position"].alias("previous_time"),
-            F.when(took_off, "TAKEOFF").otherwise("LANDING").alias("movement"),
-            on_ground["longitude"].alias("longitude"),
-            on_ground["latitude"].alias("latitude"),
-            in_air["callsign"].alias("callsign"),
+            "current.time_position AS event_time",
+            "previous.time_position AS previous_time",
+            "if(previous.on_ground, 'TAKEOFF', 'LANDING') AS movement",
+            "if(previous.on_ground, previous, current).longitude AS longitude",
+            "if(previous.on_ground, previous, current).latitude AS latitude",
+            "if(previous.on_ground, current, previous).callsign AS callsign",
         )
     )
 
 
 def position_jumps(raw: DataFrame, max_speed_ms: float = MAX_SPEED_MS) -> DataFrame:
     """Aircraft that seemed to move impossibly fast: bad fixes, or an address that several share."""
-    previous, current = F.col("previous"), F.col("current")
-    is_jump = F.col("speed") > max_speed_ms
+    is_jump = f"speed > {max_speed_ms}"
     return (
-        sequences.steps(track_points(raw), "icao24", _BY_TIME)
-        .withColumn("speed", distance_m(previous, current) / _gap(previous, current))
+        track_steps(track_points(raw))
+        .withColumn("speed", distance_m("previous", "current") / gap())
         .groupBy("icao24")
         .agg(
-            F.count("*").alias("step_count"),
-            F.count_if(is_jump).alias("jump_count"),
-            F.max("speed").alias("max_speed_ms"),
-            F.min(F.when(is_jump, current["time_position"])).alias("first_jump"),
+            F.expr("count(*) AS step_count"),
+            F.expr(f"count_if({is_jump}) AS jump_count"),
+            F.expr("max(speed) AS max_speed_ms"),
+            F.expr(f"min(current.time_position) FILTER (WHERE {is_jump}) AS first_jump"),
         )
-        .where(F.col("jump_count") > 0)
+        .where("jump_count > 0")
     )
 
 
 def emergency_squawk_episodes(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
-    """The periods in which an aircraft kept sending one emergency code, with or without position."""
-    reports = timed(raw).where(F.isnotnull("icao24") & (F.col("squawk") != ""))
-    newest = F.max(F.struct("ingestion_timestamp", "squawk"))
-    codes = reports.groupBy("time_position", "icao24").agg(newest["squawk"].alias("squawk"))
+    """The periods in which an aircraft kept sending one emergency code, wherever it was."""
+    codes = (
+        timed(raw)
+        .where("icao24 IS NOT NULL AND squawk != ''")
+        .groupBy("time_position", "icao24")
+        .agg(F.expr("max(struct(ingestion_timestamp, squawk)).squawk AS squawk"))
+    )
     return (
-        _runs_of("squawk", codes, max_gap_seconds)
+        track_runs(codes, _keeps("squawk", max_gap_seconds))
         .where(F.col("first.squawk").isin(*EMERGENCY_SQUAWKS))
-        .select(
+        .selectExpr(
             "icao24",
-            F.col("first.time_position").alias("started_at"),
-            F.col("last.time_position").alias("ended_at"),
+            "first.time_position AS started_at",
+            "last.time_position AS ended_at",
             "first.squawk",
-            F.col("row_count").alias("report_count"),
+            "row_count AS report_count",
         )
     )

@@ -1,15 +1,17 @@
 """Ways to settle the versions of a report that repeated polls and redeliveries leave behind.
 
-Any one key may hold a large share of all rows, so a winner is always picked by an aggregate,
-which reduces each input split before the shuffle.
+Any one key may hold a large share of all rows, so a winner is picked by an aggregate, which
+reduces each input split before the shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.frames import broadcast_if_small, checkpointed
+from skytally.functions.sql_text import struct_of
+from skytally.operators.cleaning import timed
+from skytally.operators.frames import broadcast_if_small, checkpointed, without_keys
 from skytally.schemas import RAW, REPORT_KEY
 
 # The newest version is the greatest by these columns, with nulls lowest. Those after the stamp
@@ -27,55 +29,58 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
 # Time first: Spark sorts by a prefix of the first column, and times differ more than addresses.
-_SORT_KEY = REPORT_KEY[::-1]
+_KEY = ["time_position", "icao24"]
 
 
-def version(columns: Sequence[str]) -> Column:
+def version(columns: Sequence[str]) -> str:
     """A struct that holds ``columns`` and sorts the versions of a report from old to new.
 
     Tie-breaks after the last wanted column cannot change it, so they are not even read.
     """
     wanted = [name for name in columns if name not in REPORT_KEY]
-    derived = [name for name in wanted if name not in VERSION_ORDER]
-    if derived:
-        return F.struct(*VERSION_ORDER, *derived)
-    return F.struct(*VERSION_ORDER[: max(map(VERSION_ORDER.index, wanted)) + 1])
+    if derived := [name for name in wanted if name not in VERSION_ORDER]:
+        return struct_of([*VERSION_ORDER, *derived])
+    return struct_of(VERSION_ORDER[: max(map(VERSION_ORDER.index, wanted)) + 1])
 
 
 def latest_versions(reports: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The newest version of each report, with its key and ``columns`` (by default all).
+    """The newest version of each report: all its columns, or its key and ``columns``.
 
     A null time counts as one value, so each aircraft keeps one report without a time.
     """
-    columns = [name for name in columns or reports.columns if name not in REPORT_KEY]
-    newest = reports.groupBy(*_SORT_KEY).agg(F.max(version(columns)).alias("newest"))
-    return newest.select(*REPORT_KEY, *(f"newest.{name}" for name in columns))
+    columns = [*REPORT_KEY, *columns] if columns else reports.columns
+    return (
+        reports.groupBy(_KEY)
+        .agg(F.expr(f"max({version(columns)}) AS newest"))
+        .selectExpr(*(name if name in REPORT_KEY else f"newest.{name}" for name in columns))
+    )
 
 
 def _hot_keys(reports: DataFrame, hot_key_rows: int) -> DataFrame:
     """The heaviest keys. Any that the bound leaves out hold under 1/MAX_HOT_KEYS of the rows."""
-    sizes = reports.dropna(subset=REPORT_KEY).groupBy(*REPORT_KEY).count()
-    heaviest = sizes.where(F.col("count") > hot_key_rows).orderBy(F.desc("count"), *REPORT_KEY)
+    sizes = timed(reports).groupBy(_KEY).count()
+    heaviest = sizes.where(f"count > {hot_key_rows}").orderBy(F.desc("count"), *_KEY)
     return checkpointed(heaviest.limit(MAX_HOT_KEYS).drop("count"))
 
 
 def _with_newest(reports: DataFrame, hot_key_rows: int) -> DataFrame:
-    """Give each row the newest version of its report, in one shuffle of the rows.
+    """Give each row the ``newest`` version of its report, in one shuffle of the rows.
 
     A window settles ordinary keys. The rows of a hot key stay divided by input split, and get
-    their winner from a small broadcast table instead. So do rows without a time, which need none.
+    their winner from a small broadcast table instead. Rows without a time stay divided too.
     """
-    this = version(REFRESHED_COLUMNS)
-    stays_divided, known = F.isnull("time_position"), F.lit(None)
+    winner = f"max({version(REFRESHED_COLUMNS)})"
+    newest = f"{winner} OVER (PARTITION BY {', '.join(_KEY)}, salt)"
+    stays_divided = "time_position IS NULL"
     hot_keys = _hot_keys(reports, hot_key_rows)
     if not hot_keys.isEmpty():
-        hot_rows = reports.join(F.broadcast(hot_keys), list(REPORT_KEY), "semi")
-        winners = hot_rows.groupBy(*REPORT_KEY).agg(F.max(this).alias("hot_winner"))
-        reports = reports.join(F.broadcast(winners), list(REPORT_KEY), "left")
-        stays_divided, known = stays_divided | F.isnotnull("hot_winner"), F.col("hot_winner")
-    salted = reports.withColumn("salt", F.when(stays_divided, F.spark_partition_id()).otherwise(0))
-    same_report = Window.partitionBy(*_SORT_KEY, "salt")
-    return salted.withColumn("newest", F.coalesce(known, F.max(this).over(same_report)))
+        hot_rows = reports.join(F.broadcast(hot_keys), _KEY, "semi")
+        hot_winners = hot_rows.groupBy(_KEY).agg(F.expr(f"{winner} AS hot_winner"))
+        reports = reports.join(F.broadcast(hot_winners), _KEY, "left")
+        newest = f"coalesce(hot_winner, {newest})"
+        stays_divided += " OR hot_winner IS NOT NULL"
+    salted = reports.selectExpr("*", f"if({stays_divided}, spark_partition_id(), 0) AS salt")
+    return salted.selectExpr("*", f"{newest} AS newest")
 
 
 def refresh_versions(reports: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -84,17 +89,15 @@ def refresh_versions(reports: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Da
     No row is added or removed, and labels are not worked out again. The added column
     ``refreshed`` marks the rows that were updated. A report without a time matches no other.
     """
-    newest = F.col("newest")
-    is_older = F.isnotnull("time_position") & (
-        F.col("ingestion_timestamp") < newest["ingestion_timestamp"]
+    is_older = "time_position IS NOT NULL AND ingestion_timestamp < newest.ingestion_timestamp"
+    columns = (
+        f"if(refreshed, newest.{name}, {name}) AS {name}" if name in REFRESHED_COLUMNS else name
+        for name in reports.columns
     )
-    updates = {
-        name: F.when(is_older, newest[name]).otherwise(F.col(name)) for name in REFRESHED_COLUMNS
-    }
     return (
         _with_newest(reports, hot_key_rows)
-        .withColumns({**updates, "refreshed": is_older})
-        .select(*reports.columns, "refreshed")
+        .withColumn("refreshed", F.expr(is_older))
+        .selectExpr(*columns, "refreshed")
     )
 
 
@@ -104,21 +107,25 @@ def first_arrivals(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     ``candidates`` has the raw columns and ``arrival``, a unique value that sorts them by the order
     in which they came. Those without a time match nothing, so each of them is new.
     """
-    own_group = F.when(F.isnull("time_position"), F.col("arrival"))
-    firsts = candidates.groupBy(*_SORT_KEY, own_group).agg(
-        F.min_by(F.struct(*RAW.names), "arrival").alias("first")
+    firsts = (
+        timed(candidates)
+        .groupBy(_KEY)
+        .agg(F.expr(f"min_by({struct_of(RAW.names)}, arrival) AS first"))
+        .join(stored.select(_KEY).distinct(), _KEY, "anti")
     )
-    stored_keys = stored.select(*REPORT_KEY).distinct()
-    return firsts.join(stored_keys, list(REPORT_KEY), "anti").select("first.*")
+    untimed = candidates.where("time_position IS NULL").selectExpr(*RAW.names)
+    return firsts.select("first.*").union(untimed)
 
 
 def missing_versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """One candidate for each version, meaning report and stamp, that ``stored`` lacks."""
-    identity = (*_SORT_KEY, "ingestion_timestamp")
-    offered = candidates.groupBy(*identity).agg(F.max(F.struct(*RAW.names)).alias("chosen"))
-    held = stored.select(*(F.col(name).alias(f"held_{name}") for name in identity)).distinct()
-    same_version = [F.equal_null(name, f"held_{name}") for name in identity]
-    return offered.join(held, same_version, "anti").select("chosen.*")
+    identity = [*_KEY, "ingestion_timestamp"]
+    return (
+        candidates.groupBy(identity)
+        .agg(F.expr(f"max({struct_of(RAW.names)}) AS chosen"))
+        .transform(without_keys, stored.select(identity).distinct())
+        .select("chosen.*")
+    )
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:

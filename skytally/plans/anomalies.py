@@ -28,7 +28,7 @@ class Findings:
 def stored_model(warehouse: Warehouse) -> Model:
     """The warehouse's model. One that has never been trained starts with the baseline."""
     table = warehouse.dataset(MODEL_TABLE)
-    if not table.versions():
+    if table.newest() is None:
         save_model(table, BASELINE)
     return load_model(table)
 

@@ -4,7 +4,6 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytally.operators import archives, messages, polls, versions
 from skytally.operators.frames import cached, spread
@@ -25,7 +24,7 @@ def _unloaded_polls(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     for load_id in warehouse.audit.prepared():
         if warehouse.raw.has(load_id):
             warehouse.audit.commit(load_id)
-    if not warehouse.audit.loads():
+    if warehouse.audit.is_empty():
         return snapshots
     return versions.unseen(snapshots, warehouse.audit.read(), "poll_id")
 
@@ -36,15 +35,14 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     The audit table is the record of what is done. Its entries are written first but shown last,
     so they never claim rows that are not stored, and a crash cannot leave stored rows unclaimed.
     """
+    try:
+        archive_snapshots(warehouse, snapshots)
+    except Exception:
+        _log.exception("Loading without an archive. The next run archives these polls too")
     load_id = _load_id(BATCH_LOAD)
     with failure_logged(warehouse, polls.BATCH_JOB):
-        new_polls = _unloaded_polls(warehouse, spread(snapshots))
-        with cached(polls.check_polls(polls.name_states(new_polls))) as checked:
-            try:
-                unarchived = warehouse.archive.missing(checked)
-                warehouse.archive.add(unarchived, polls.archive_records(unarchived))
-            except Exception:
-                _log.exception("Loading without an archive. Run the archive job to catch up")
+        new_polls = _unloaded_polls(warehouse, spread(snapshots, polls.POLL_ORDER))
+        with cached(polls.check_polls(new_polls)) as checked:
             warehouse.audit.prepare(polls.audit_entries(checked), load_id)
             warehouse.raw.append(polls.loaded_rows(checked), load_id)
             warehouse.audit.commit(load_id)
@@ -52,8 +50,8 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 def archive_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Write the records of the polls that the archive lacks."""
-    unarchived = warehouse.archive.missing(spread(snapshots))
-    warehouse.archive.add(unarchived, polls.archive_records(polls.name_states(unarchived)))
+    unarchived = warehouse.archive.missing(spread(snapshots, polls.POLL_ORDER))
+    warehouse.archive.add(unarchived, polls.archive_records(unarchived))
 
 
 def quarantine_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def backfill_from_archive(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     load_id = _load_id("backfill")
     with cached(archives.check_archive_files(spread(files))) as checked:
-        skipped = checked.where(F.isnotnull("error")).selectExpr("object_path", "error AS reason")
+        skipped = checked.where("error IS NOT NULL").selectExpr("object_path", "error AS reason")
         warehouse.store("skipped_archive_files", skipped)
         archived = archives.restorable_rows(checked)
         stored = warehouse.raw.read_dates_of(archived)

@@ -4,36 +4,50 @@ A daily load is the raw rows stamped on one UTC date. It is merged once, so pass
 leave out a day that is still receiving rows.
 """
 
-from collections.abc import Callable
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skytally.functions.clock import utc_date
 from skytally.operators import cleaning, summaries, versions
 from skytally.operators.frames import cached
-from skytally.schemas import CLEANED, RAW, REPORT_KEY
-from skytally.sources.folders import Folder
-from skytally.sources.tables import AppendedTable, MergedTable, Versions
+from skytally.schemas import CLEANED, REPORT_KEY
+from skytally.sources.tables import AppendedTable, Combine, MergedTable
 from skytally.sources.warehouse import Warehouse
 
+_DAY = timedelta(days=1)
+
+
+def _stamped_before(day: date) -> str:
+    return f"ingestion_timestamp < TIMESTAMP '{day} 00:00:00Z'"
+
 
 def _pending_loads(table: MergedTable, raw: DataFrame, before: date | None) -> DataFrame:
-    """The rows of the daily loads that ``table`` has not taken yet, with their ``load_id``."""
-    day = utc_date("ingestion_timestamp")
-    loads = (raw.where(day < before) if before else raw).withColumn("load_id", day.cast("string"))
-    return loads.where(~F.col("load_id").isin(table.loads()))
+    """The rows of the daily loads that ``table`` has not taken yet, with their ``load_id``.
 
+    Finished days are excluded as ranges of the stamp, by which Parquet can skip row groups.
+    """
+    done = set(map(date.fromisoformat, table.loads()))
+    firsts = sorted(day for day in done if day - _DAY not in done)
+    lasts = sorted(day for day in done if day + _DAY not in done)
+    for first, last in zip(firsts, lasts):
+        raw = raw.where(f"{_stamped_before(first)} OR NOT {_stamped_before(last + _DAY)}")
+    if before:
+        raw = raw.where(_stamped_before(before))
+    return raw.withColumn("load_id", utc_date("ingestion_timestamp"))
 
-def _merge_oldest_first(
-    table: MergedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+
+def _merge_oldest_first(table: MergedTable, changes: DataFrame, combine: Combine) -> DataFrame:
     """Merge each load on its own, so that a stopped run resumes after the last finished one."""
     # The source is read once. Sorted by load, most cached batches can be skipped for each merge.
     with cached(changes.sortWithinPartitions("load_id")) as changes:
-        for (load_id,) in sorted(changes.select("load_id").distinct().collect()):
-            table.merge(changes.where(F.col("load_id") == load_id), load_id, combine)
+        sizes = defaultdict(dict)
+        for day, part, size in changes.groupBy("load_id", table.part).count().collect():
+            sizes[day][part] = size
+        for day in sorted(sizes):
+            load = changes.where(f"load_id = DATE '{day}'").drop("load_id")
+            table.merge_counted(load, sizes[day], str(day), combine)
     return table.read()
 
 
@@ -41,8 +55,7 @@ def clean_daily_loads(
     warehouse: Warehouse, raw: DataFrame, before: date | None = None
 ) -> DataFrame:
     """Keep the newest labelled version of every report, and return that table."""
-    folder = warehouse.live("latest_reports")
-    table = MergedTable(folder, CLEANED, REPORT_KEY, utc_date("time_position"))
+    table = MergedTable(warehouse.live("latest_reports"), CLEANED, REPORT_KEY, "time_position")
     changes = cleaning.with_processed_at(cleaning.clean(_pending_loads(table, raw, before)))
     return _merge_oldest_first(table, changes, versions.latest_versions)
 
@@ -51,27 +64,15 @@ def summarize_daily_loads(
     warehouse: Warehouse, raw: DataFrame, before: date | None = None
 ) -> DataFrame:
     """Keep one summary row per aircraft, and return that table."""
-    schema = summaries.combine_sightings(summaries.single_sightings(raw)).schema
-    table = MergedTable(warehouse.live("aircraft_summary"), schema, ["icao24"])
+    table = MergedTable(warehouse.live("aircraft_summary"), summaries.SIGHTINGS, ["icao24"])
     sightings = summaries.single_sightings(_pending_loads(table, raw, before), "load_id")
     changes = summaries.combine_sightings(sightings, "load_id")
     merged = _merge_oldest_first(table, changes, summaries.combine_sightings)
-    return merged.withColumn("last_callsign", F.col("named.callsign")).drop("named")
+    return merged.selectExpr("* EXCEPT (named)", "named.callsign AS last_callsign")
 
 
 def compact(warehouse: Warehouse, table: AppendedTable) -> int:
     """Rewrite a table's many small loads into few files. Returns the verified row count."""
     row_count = table.compact()
-    warehouse.point_catalog(table.folder.name, table.current(), table.schema)
+    warehouse.point_catalog(table, table.schema)
     return row_count
-
-
-def obsolete_folders(warehouse: Warehouse) -> list[Folder]:
-    """The superseded folders of a warehouse, for a retention policy to remove."""
-    replaced = [*(warehouse.root / "datasets").children(), *(warehouse.root / "exports").children()]
-    tables = [
-        *warehouse.appended_tables(),
-        *map(Versions, replaced),
-        *(MergedTable(folder, RAW, ()) for folder in (warehouse.root / "live").children()),
-    ]
-    return [folder for table in tables for folder in table.obsolete()]

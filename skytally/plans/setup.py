@@ -21,12 +21,13 @@ def set_up(warehouse: Warehouse) -> None:
     """Create the database, the raw table and the audit table where they are absent."""
     warehouse.spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION :location",
-        {"location": warehouse.root.create().uri()},
+        {"location": warehouse.root.create().path},
     )
     if not warehouse.is_in_catalog():
         raise RuntimeError(f"The database {warehouse.database} belongs to another folder")
     for table, columns in ((warehouse.raw, schemas.RAW), (warehouse.audit, schemas.ACTIVITY_LOG)):
-        warehouse.create_catalog_table(table.folder.name, table.create(), columns, table.required)
+        table.create()
+        warehouse.declare(table, columns, table.required)
 
 
 def import_raw(warehouse: Warehouse, history: DataFrame, load_id: str = "import") -> None:

@@ -3,3 +3,20 @@
 ``data_dir`` holds the landed tables as ``<name>.parquet`` and is only read. A query that has to
 store something does so in a new warehouse under ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skytally.queries import anomalies, cleaning, flights, health, ingestion, streams, traffic
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name."""
+    return {
+        name: function
+        for module in (ingestion, cleaning, traffic, flights, health, anomalies, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

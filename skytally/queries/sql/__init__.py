@@ -1,34 +1,35 @@
 """The results of the queries, stated independently in DuckDB SQL, for tests to compare with.
 
-``<query>.sql`` states one query. It may read the landed tables by name, and any view in
-``views/<view>.sql``.
+``<query>.sql`` states one query. It may read the landed tables by name, and the views in
+``views/<view>.sql``. A view in ``views/<query>/`` takes precedence for that query.
 """
 
 import re
 from importlib.resources import files
 
+_FOLDER = files(__package__)
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 
 
-def _add_views(sql: str, views: dict[str, str]) -> None:
+def _add_views(query: str, sql: str, views: dict[str, str]) -> None:
     """Add the views that ``sql`` reads, each after those that it reads itself."""
     for name in _TABLE_NAME.findall(sql):
-        source = files(__package__) / "views" / f"{name}.sql"
-        if name not in views and source.is_file():
-            definition = source.read_text(encoding="utf-8")
-            _add_views(definition, views)
-            views[name] = definition
+        for source in (_FOLDER / "views" / query / f"{name}.sql", _FOLDER / "views" / f"{name}.sql"):
+            if name not in views and source.is_file():
+                definition = source.read_text(encoding="utf-8")
+                _add_views(query, definition, views)
+                views[name] = definition
 
 
 def duckdb_sql(query: str) -> str:
     """One self-contained statement for ``query``."""
-    sql, views = (files(__package__) / f"{query}.sql").read_text(encoding="utf-8"), {}
-    _add_views(sql, views)
+    sql, views = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8"), {}
+    _add_views(query, sql, views)
     definitions = ",\n".join(f"{name} AS (\n{definition})" for name, definition in views.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if views else sql
 
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    names = (entry.name for entry in files(__package__).iterdir())
+    names = (entry.name for entry in _FOLDER.iterdir())
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

@@ -1,0 +1,3 @@
+SELECT *
+FROM (VALUES (0, 'LOW'), (51, 'MEDIUM'), (201, 'HIGH'), (501, 'VERY_HIGH'))
+    AS grades (least_count, congestion_level)

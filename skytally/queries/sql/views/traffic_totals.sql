@@ -1,0 +1,13 @@
+-- Airborne traffic for every combination of labels. grouped_by names the labels of a row.
+SELECT concat_ws(' ', if(grouping(origin_country), NULL, 'country'),
+                 if(grouping(geographic_region), NULL, 'region'),
+                 if(grouping(altitude_zone), NULL, 'zone'),
+                 if(grouping(speed_category), NULL, 'speed'),
+                 if(grouping(hour_of_day), NULL, 'hour')) AS grouped_by,
+       origin_country, geographic_region, altitude_zone, speed_category, hour_of_day,
+       count(*) AS reports, count(DISTINCT icao24) AS unique_aircraft,
+       count(DISTINCT origin_country) AS countries,
+       min(velocity) AS slowest, max(velocity) AS fastest, avg(velocity) * 3.6 AS mean_kmh,
+       round(mean_kmh, 1) AS avg_speed_kmh, round(avg(baro_altitude)) + 0.0 AS avg_altitude_m
+FROM airborne_rows
+GROUP BY CUBE (origin_country, geographic_region, altitude_zone, speed_category, hour_of_day)

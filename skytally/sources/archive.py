@@ -4,15 +4,21 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from skytally.functions.documents import JSON_WRITE_OPTIONS
-from skytally.functions.records import wire_schema
 from skytally.operators.frames import local_frame
 from skytally.operators.versions import unseen
 from skytally.schemas import LONG, RAW, STRING, struct
 from skytally.sources.folders import Folder
 
-_RECORD = struct(wire_schema(RAW), poll_id=LONG, archive_name=STRING, day=STRING)
+# Anything but text is read back as a variant, because the archive holds unfit values too.
+_RECORD = struct(
+    poll_id=LONG,
+    archive_name=STRING,
+    **{field.name: STRING if field.dataType == STRING else VariantType() for field in RAW},
+    day=STRING,
+)
 _DAY_IN_NAME = r"_(\d{8})_"
 
 
@@ -28,7 +34,7 @@ class Archive:
 
     def missing(self, polls: DataFrame) -> DataFrame:
         """The polls that no earlier run has archived."""
-        indexes = [(load / "_polls" / "ids").path for load in self.folder.children("load_id=")]
+        indexes = [index.path for index in self.folder.glob("load_id=*/_polls/ids")]
         if not indexes:
             return polls
         return unseen(polls, self.spark.read.schema("poll_id long").parquet(*indexes), "poll_id")
@@ -38,10 +44,10 @@ class Archive:
         with (self.folder / f"load_id={uuid.uuid4().hex}").publishing() as draft:
             filed = records.withColumn("day", F.regexp_extract("archive_name", _DAY_IN_NAME, 1))
             filed.write.options(**JSON_WRITE_OPTIONS).partitionBy("day").json(draft.path)
-            polls.select("poll_id").write.parquet((draft / "_polls" / "ids").path)
+            polls.select("poll_id").write.parquet((draft / "_polls/ids").path)
 
     def read(self, archive_name: str | None = None) -> DataFrame:
-        """The archived wire records. Asking for one name reads only its day."""
+        """The archived records. Asking for one name reads only its day."""
         if self.folder.exists():
             records = self.spark.read.schema(_RECORD).json(self.folder.path)
         else:
@@ -49,4 +55,4 @@ class Archive:
         if archive_name:
             day = F.regexp_extract(F.lit(archive_name), _DAY_IN_NAME, 1)
             records = records.where((F.col("day") == day) & (F.col("archive_name") == archive_name))
-        return records.select("poll_id", "archive_name", *RAW.names)
+        return records.drop("load_id", "day")

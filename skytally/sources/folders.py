@@ -1,20 +1,25 @@
 """Folders on any Hadoop-compatible file system, and all-or-nothing publication of new ones."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A path, made absolute. It need not exist."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self._to_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._to_location(str(path))
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(location).toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -25,48 +30,45 @@ class Folder:
 
     @property
     def parent(self) -> "Folder":
-        return Folder(self.spark, self.path.rpartition("/")[0])
-
-    @cached_property
-    def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def uri(self) -> str:
-        """The absolute path with its scheme, as the catalog shows it."""
-        return self._file_system.makeQualified(self._location).toString()
+        return self._at(self.path.rpartition("/")[0])
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._location)
+        return self._files.exists(self._location())
 
     def is_file(self) -> bool:
-        return self._file_system.isFile(self._location)
+        return self._files.isFile(self._location())
+
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._location()).getLength()
 
     def create(self) -> "Folder":
-        if not self._file_system.mkdirs(self._location):
+        if not self._files.mkdirs(self._location()):
             raise OSError(f"Could not create {self.path}")
         return self
 
-    def children(self, prefix: str = "") -> list["Folder"]:
-        """The entries whose names start with ``prefix``, sorted by name."""
-        entries = self._file_system.listStatus(self._location) if self.exists() else []
-        names = sorted(entry.getPath().getName() for entry in entries)
-        return [self / name for name in names if name.startswith(prefix)]
+    def glob(self, pattern: str) -> list["Folder"]:
+        """The entries below this folder that match ``pattern``, sorted by path."""
+        return [self._at(match.getPath().toString()) for match in self._matches(pattern)]
+
+    def last(self, pattern: str) -> "Folder | None":
+        """The last entry that :meth:`glob` would give, without fetching the others."""
+        matches = self._matches(pattern)
+        return self._at(matches[-1].getPath().toString()) if matches else None
+
+    def remove(self) -> None:
+        """Delete a folder that this run has made. Nothing else is ever deleted."""
+        self._files.delete(self._location(), True)
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. An existing target is never replaced."""
         if target.exists():
             raise FileExistsError(f"{target.path} was published by another writer")
-        target.parent.create()
-        if not self._file_system.rename(self._location, target._location):
+        if not self._files.rename(self._location(), target._location()):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
     @contextmanager
     def publishing(self) -> Iterator["Folder"]:
-        """Yield a draft folder that takes this folder's name if the block succeeds.
+        """Yield a new draft folder that takes this folder's name if the block succeeds.
 
         Spark's readers skip names that start with an underscore, so they never see a draft.
         """
@@ -74,6 +76,17 @@ class Folder:
         try:
             yield draft
             draft.move_to(self)
-        except BaseException:
-            draft._file_system.delete(draft._location, True)
+        except Exception:
+            draft.remove()
             raise
+
+    def _at(self, path: str) -> "Folder":
+        other = copy.copy(self)
+        other.path = path
+        return other
+
+    def _location(self):
+        return self._to_location(self.path)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._location()) or []

@@ -4,22 +4,30 @@ Plain Parquet has no transactions, so every write makes a new folder and publish
 rename. Nothing is overwritten: ``obsolete`` names what a retention policy may remove once no
 reader needs it.
 
-    <table>/v000001/                               ReplacedTable: the newest version is the table
-    <table>/v000001/load_id=<id>/[event_date=..]   AppendedTable: the loads in the newest version
-    <table>/v000001-<load id>/part=<value>/        MergedTable: the newest copy of each partition
+    <table>/v000000001/                       ReplacedTable: the newest version is the table
+    <table>/v000000001/load_id=<id>/          AppendedTable: the loads in the newest version
+    <table>/v000000001-<id>/part=<date>/      MergedTable: the newest copy of each partition
 """
 
+import time
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from skytally.functions.clock import utc_date
-from skytally.operators.frames import MAX_BROADCAST_ROWS, cached, local_frame
+from skytally.operators import frames
 from skytally.schemas import STRING, struct
 from skytally.sources.folders import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def _value(folder: Folder) -> str:
+    return folder.name.partition("=")[2]
+
 
 class Versions:
     """A folder of numbered versions, of which the highest is current."""
@@ -29,31 +37,34 @@ class Versions:
         self.spark = folder.spark
 
     def versions(self) -> list[Folder]:
-        return sorted(self.folder.children("v"), key=self._number)
+        return self.folder.glob("v*")
+
+    def newest(self) -> Folder | None:
+        return self.folder.last("v*")
 
     def current(self) -> Folder:
-        versions = self.versions()
-        if not versions:
+        newest = self.newest()
+        if newest is None:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder.path} yet")
-        return versions[-1]
+        return newest
 
     def next_version(self, load_id: str = "") -> Folder:
         """Named after its load, a version publishes rows and the record of the load together."""
-        number = max(map(self._number, self.versions()), default=0) + 1
-        return self.folder / f"v{number:06d}{load_id and '-'}{load_id}"
+        newest = self.newest()
+        number = int(newest.name[1:].partition("-")[0]) + 1 if newest else 1
+        return self.folder / f"v{number:09d}{load_id and '-'}{load_id}"
 
     def loads(self) -> list[str]:
         """The ids of the loads that the table has taken."""
         return [version.name.partition("-")[2] for version in self.versions()]
 
+    def has(self, load_id: str) -> bool:
+        return self.folder.last(f"v?????????-{load_id}") is not None
+
     def obsolete(self) -> list[Folder]:
         """The folders that new readers no longer open."""
         return self.versions()[:-1]
 
-    @staticmethod
-    def _number(version: Folder) -> int:
-        return int(version.name[1:].partition("-")[0])
-
 
 class ReplacedTable(Versions):
     """A table that is rebuilt in full. Readers see the old rows until the new ones are complete."""
@@ -90,34 +101,34 @@ class AppendedTable(Versions):
 
     def create(self) -> Folder:
         """The folder that holds the loads, made if the table is new."""
-        versions = self.versions()
-        return versions[-1] if versions else (self.folder / "v000001").create()
+        return self.newest() or (self.folder / "v000000001").create()
 
     def loads(self) -> list[str]:
-        folders = [load for version in self.versions()[-1:] for load in version.children("load_id=")]
-        return [load.name.partition("=")[2] for load in folders]
+        """The ids of all loads, including those that a compaction has absorbed since."""
+        return [_value(load) for load in self.folder.glob("v*/load_id=*")]
 
     def has(self, load_id: str) -> bool:
-        """Whether a load was appended, also if a compaction has absorbed it since."""
-        return any((version / f"load_id={load_id}").exists() for version in self.versions())
+        return self.folder.last(f"v*/load_id={load_id}") is not None
 
-    def append(self, rows: DataFrame, load_id: str, check_required: bool = True) -> bool:
+    def is_empty(self) -> bool:
+        return not self.has("*")
+
+    def append(self, rows: DataFrame, load_id: str, check_required: bool = True) -> None:
         """Store ``rows``, matched by column name, unless this load is stored already.
 
         A null in a required column fails the whole load. Absent columns are stored as null.
         """
-        if self.has(load_id):
-            return False
-        self._publish(rows, self.create() / f"load_id={load_id}", check_required)
-        return True
+        if not self.has(load_id):
+            with (self.create() / f"load_id={load_id}").publishing() as draft:
+                self._write(self._conformed(rows, check_required), draft)
 
     def prepare(self, rows: DataFrame, load_id: str) -> None:
         """Write a load that stays invisible until it is committed, in this run or a later one."""
-        self._publish(rows, self.folder / "_prepared" / f"load_id={load_id}", check_required=True)
+        with (self.folder / f"_prepared/load_id={load_id}").publishing() as draft:
+            self._write(self._conformed(rows, check_required=True), draft)
 
     def prepared(self) -> list[str]:
-        folders = (self.folder / "_prepared").children("load_id=")
-        return [load.name.partition("=")[2] for load in folders]
+        return [_value(load) for load in self.folder.glob("_prepared/load_id=*")]
 
     def commit(self, load_id: str) -> None:
         name = f"load_id={load_id}"
@@ -126,25 +137,22 @@ class AppendedTable(Versions):
     def scan(self) -> DataFrame:
         """The rows together with ``load_id`` and ``event_date``, on which filters skip folders."""
         schema = struct(self.schema, load_id=STRING, event_date=DateType())
-        versions = self.versions()
-        if not versions:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(versions[-1].path)
+        version = self.newest()
+        if version is None:
+            return frames.local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(version.path)
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The whole table, or one load of it."""
-        rows = self.scan()
-        return (rows.where(F.col("load_id") == load_id) if load_id else rows).select(
-            *self.schema.names
-        )
+        rows = self.scan().where(F.col("load_id") == load_id) if load_id else self.scan()
+        return rows.drop("load_id", "event_date")
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those event dates on which ``rows`` fall."""
         dates = [day for (day,) in rows.select(utc_date(self.dated_by)).distinct().collect()]
-        wanted = F.col("event_date").isin([day for day in dates if day is not None])
-        if None in dates:
-            wanted |= F.isnull("event_date")
-        return self.scan().where(wanted).select(*self.schema.names)
+        listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in dates if day)])
+        wanted = f"event_date IN ({listed}) OR (event_date IS NULL AND {None in dates})"
+        return self.scan().where(wanted).drop("load_id", "event_date")
 
     def compact(self) -> int:
         """Rewrite all loads into few files, and switch readers over once the rows are counted.
@@ -163,111 +171,118 @@ class AppendedTable(Versions):
                 raise RuntimeError(f"{self.folder.path} received a load during compaction")
         return row_count
 
-    def _publish(self, rows: DataFrame, target: Folder, check_required: bool) -> None:
-        present = set(rows.columns)
+    def _conformed(self, rows: DataFrame, check_required: bool) -> DataFrame:
+        def column(field: StructField) -> str:
+            value = field.name if field.name in rows.columns else "NULL"
+            if check_required and field.name in self.required:
+                value = f"coalesce({value}, raise_error('Required column {field.name} is null'))"
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
-        def column(name: str) -> Column | str:
-            value = name if name in present else F.lit(None).cast(self.schema[name].dataType)
-            if check_required and name in self.required:
-                value = F.coalesce(value, F.raise_error(f"Required column {name} is null"))
-            return value if isinstance(value, str) else value.alias(name)
-
-        with target.publishing() as draft:
-            self._write(rows.select(*map(column, self.schema.names)).to(self.schema), draft)
+        return rows.selectExpr(*map(column, self.schema))
 
     def _write(self, rows: DataFrame, target: Folder, rebalance: bool = False) -> None:
-        dates = {"event_date": utc_date(self.dated_by)} if self.dated_by else {}
-        rows = rows.withColumns(dates)
-        # Rebalancing packs small dates together and splits heavy ones over several tasks.
-        rows = rows.hint("rebalance", *dates) if rebalance else rows
-        rows.write.partitionBy(*dates).parquet(target.path)
+        by_date = ["event_date"] if self.dated_by else []
+        if self.dated_by:
+            rows = rows.withColumn("event_date", utc_date(self.dated_by))
+        if rebalance:
+            # This packs small dates together and splits heavy ones over several tasks.
+            rows = rows.hint("rebalance", *by_date)
+        rows.write.partitionBy(by_date).parquet(target.path)
+
+
+class PartitionVersions(Versions):
+    """Versions that each hold only the partitions that changed."""
 
+    def partitions(self) -> dict[str, Folder]:
+        """The folder that currently holds each partition."""
+        return {_value(copy): copy for copy in self.folder.glob("v*/part=*")}
 
-class MergedTable(Versions):
+    def obsolete(self) -> list[Folder]:
+        copies = self.folder.glob("v*/part=*")
+        newest = {_value(copy): copy for copy in copies}
+        return [copy for copy in copies if copy is not newest[_value(copy)]]
+
+
+class MergedTable(PartitionVersions):
     """A keyed table that one writer keeps current. A load rewrites only the partitions it touches.
 
-    ``partition`` gives a row's date. Without it the table is a single partition, which suits one
-    that does not grow with time.
+    A partition is the UTC date of the column ``dated_by``. Without it the table is a single
+    partition, which suits one that does not grow with time.
     """
 
+    # From this size on, stored partitions are worth keeping out of the shuffle.
+    copy_from_bytes = 256 * 2**20
+
+    # A stream replaces today's partition with every batch. The copies that it has made itself are
+    # removed once readers have had this long to finish with them.
+    grace_seconds = 1800
+
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        key: Sequence[str],
-        partition: Column | None = None,
+        self, folder: Folder, schema: StructType, key: Sequence[str], dated_by: str | None = None
     ):
         super().__init__(folder)
         self.schema = schema
         self.key = key
-        self._part = (
-            F.lit("all")
-            if partition is None
-            else F.coalesce(partition.cast("string"), F.lit("undated"))
-        )
+        date = utc_date(dated_by).cast("string") if dated_by else F.lit(None)
+        self.part = F.coalesce(date, F.lit("undated"))
+        self._written: dict[str, Folder] = {}
+        self._superseded: deque[tuple[float, Folder]] = deque()
 
-    def partitions(self) -> dict[str, Folder]:
-        """The folder that currently holds each partition."""
-        return {copy.name.partition("=")[2]: copy for copy in self._copies()}
-
-    def obsolete(self) -> list[Folder]:
-        live = {copy.path for copy in self.partitions().values()}
-        return [copy for copy in self._copies() if copy.path not in live]
+    def read(self) -> DataFrame:
+        return self._read(self.partitions().values())
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        paths = [f.path for part, f in self.partitions().items() if parts is None or part in parts]
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read_partitions(self, parts: Collection[str]) -> DataFrame:
+        return self._read([copy for part, copy in self.partitions().items() if part in parts])
 
-    def merge(
-        self,
-        changes: DataFrame,
-        load_id: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, load_id: str, combine: Combine | None = None) -> None:
         """Insert new keys and update known ones, unless this load is merged already.
 
         ``combine`` reduces stored and changed rows to one row per key. Without it, ``changes``
         holds one row per key, which takes the place of the stored one.
         """
-        with cached(changes.select(*self.schema.names)) as changes:
-            sizes = self.partition_sizes(changes)
-            if load_id in self.loads():
-                return
-            stored = self.read(sizes)
-            few_changes = sum(sizes.values()) <= MAX_BROADCAST_ROWS
-            self.rewrite(sizes, self._merged(stored, changes, combine, few_changes), load_id)
-
-    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` belong in each partition: one number per date."""
-        return dict(rows.groupBy(self._part).count().collect())
+        with frames.cached(changes.selectExpr(*self.schema.names)) as changes:
+            # Also on a replay: a stateful stream has to compute each batch to commit its state.
+            sizes = dict(changes.groupBy(self.part).count().collect())
+            self.merge_counted(changes, sizes, load_id, combine)
+
+    def merge_counted(
+        self, changes: DataFrame, sizes: dict[str, int], load_id: str, combine: Combine | None
+    ) -> None:
+        """:meth:`merge`, for cached changes whose number of rows per partition is known."""
+        if self.has(load_id):
+            return
+        touched = [copy for part, copy in self.partitions().items() if part in sizes]
+        stored, keys = self._read(touched), changes.select(*self.key)
+        few_changes = sum(sizes.values()) <= frames.MAX_BROADCAST_ROWS
+        if few_changes:
+            keys = F.broadcast(keys)
+        if combine is None:
+            rows = frames.without_keys(stored, keys).unionByName(changes)
+        elif few_changes and sum(copy.size_bytes() for copy in touched) >= self.copy_from_bytes:
+            updated = combine(frames.with_keys(stored, keys).unionByName(changes))
+            rows = frames.without_keys(stored, keys).unionByName(updated)
+        else:
+            rows = combine(stored.unionByName(changes))
+        self.rewrite(sizes, rows, load_id)
 
     def rewrite(self, parts: Collection[str], rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the whole content of the partitions ``parts``."""
-        with self.next_version(load_id).publishing() as draft:
-            filed = rows.select(*self.schema.names, self._part.alias("part"))
-            filed.write.partitionBy("part").parquet(draft.path)
+        version = self.next_version(load_id)
+        with version.publishing() as draft:
+            rows.withColumn("part", self.part).write.partitionBy("part").parquet(draft.path)
             # A partition that lost all its rows needs a folder too, to hide its older copy.
             for part in parts:
                 (draft / f"part={part}").create()
-
-    def _merged(
-        self,
-        stored: DataFrame,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame] | None,
-        few_changes: bool,
-    ) -> DataFrame:
-        """With few changes, the stored rows that they leave alone are copied without a shuffle."""
-        if combine and not few_changes:
-            return combine(stored.unionByName(changes))
-        keys = changes.select(*(F.col(name).alias(f"changed_{name}") for name in self.key))
-        keys = F.broadcast(keys) if few_changes else keys
-        same_key = [F.equal_null(name, f"changed_{name}") for name in self.key]
-        if combine:
-            changes = combine(stored.join(keys, same_key, "semi").unionByName(changes))
-        return stored.join(keys, same_key, "anti").unionByName(changes)
-
-    def _copies(self) -> list[Folder]:
-        return [copy for version in self.versions() for copy in version.children("part=")]
+        self._retire_own_copies({part: version / f"part={part}" for part in parts})
+
+    def _retire_own_copies(self, written: dict[str, Folder]) -> None:
+        now = time.monotonic()
+        self._superseded.extend((now, old) for part, old in self._written.items() if part in written)
+        self._written |= written
+        while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
+            self._superseded.popleft()[1].remove()
+
+    def _read(self, copies: Collection[Folder]) -> DataFrame:
+        if not copies:
+            return frames.local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(copy.path for copy in copies))

@@ -28,7 +28,7 @@ class Topic:
 
     def read(self) -> DataFrame:
         """Everything published so far."""
-        paths = [batch.path for batch in self.folder.children("batch-")]
+        paths = [batch.path for batch in self.folder.glob("batch-*")]
         return self.spark.read.schema(_PUBLISHED).json(paths)
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:

@@ -1,5 +1,8 @@
 """The layout of a warehouse: one folder that holds every table, topic and stream checkpoint."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,7 +10,7 @@ from skytally import schemas
 from skytally.schemas import LONG, STRING, TIMESTAMP, struct
 from skytally.sources.archive import Archive
 from skytally.sources.folders import Folder
-from skytally.sources.tables import AppendedTable, ReplacedTable, Versions
+from skytally.sources.tables import AppendedTable, PartitionVersions, ReplacedTable, Versions
 from skytally.sources.topic import Topic
 
 DEFAULT_DATABASE = "air_traffic"
@@ -63,7 +66,7 @@ class Warehouse:
         """Replace a dataset, point SQL readers to it, and return its stored rows."""
         table = self.dataset(name)
         stored = table.replace(rows)
-        self.point_catalog(name, table.current(), stored.schema)
+        self.point_catalog(table, rows.schema)
         return stored
 
     def live(self, name: str) -> Folder:
@@ -79,31 +82,37 @@ class Warehouse:
     def checkpoint(self, stream: str) -> Folder:
         return self.root / "checkpoints" / stream
 
+    def obsolete_folders(self) -> list[Folder]:
+        """The superseded folders of all tables, for a retention policy to remove."""
+        tables = [
+            *self.appended_tables(),
+            *map(Versions, self.root.glob("{datasets,exports}/*")),
+            *map(PartitionVersions, self.root.glob("live/*")),
+        ]
+        return [folder for table in tables for folder in table.obsolete()]
+
     def is_in_catalog(self) -> bool:
         """Whether setup has made ``database`` the SQL name of this very folder."""
-        catalog = self.spark.catalog
-        return (
-            catalog.databaseExists(self.database)
-            and catalog.getDatabase(self.database).locationUri.rstrip("/") == self.root.uri()
-        )
+        if not self.spark.catalog.databaseExists(self.database):
+            return False
+        location = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        return self.root.path in (location, unquote(location))
 
-    def create_catalog_table(
-        self, name: str, location: Folder, schema: StructType, required: tuple[str, ...] = ()
-    ) -> None:
-        """Declare an external table over ``location``, unless the name is taken."""
+    def declare(self, table: Versions, schema: StructType, required: Sequence[str] = ()) -> None:
+        """Declare an external table over a table's current version, unless its name is taken."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({columns}) USING parquet"
-            " OPTIONS (recursiveFileLookup true) LOCATION :location"
+            f"CREATE TABLE IF NOT EXISTS {self.database}.{table.folder.name} ({columns})"
+            " USING parquet OPTIONS (recursiveFileLookup true) LOCATION :location"
             " TBLPROPERTIES (required_columns = :required)",
-            {"location": location.uri(), "required": ",".join(required)},
+            {"location": table.current().path, "required": ",".join(required)},
         )
 
-    def point_catalog(self, name: str, version: Folder, schema: StructType) -> None:
+    def point_catalog(self, table: Versions, schema: StructType) -> None:
         """Switch SQL readers to a table's new version, if the warehouse is in the catalog."""
         if self.is_in_catalog():
-            self.create_catalog_table(name, version, schema)
+            self.declare(table, schema)
             self.spark.sql(
-                f"ALTER TABLE {self.database}.{name} SET LOCATION :location",
-                {"location": version.uri()},
+                f"ALTER TABLE {self.database}.{table.folder.name} SET LOCATION :location",
+                {"location": table.current().path},
             )

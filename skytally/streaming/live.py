@@ -10,19 +10,20 @@ touches.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.behaviour.model import Model
 from skytally.behaviour.scoring import model_input, score
 from skytally.functions.clock import seconds_between, utc_date
-from skytally.functions.labels import congestion_level, first_match
+from skytally.functions.labels import congestion_level
 from skytally.functions.measures import flight_count
+from skytally.functions.sql_text import first_match
 from skytally.operators import messages, sessions
 from skytally.operators.cleaning import airborne, clean, timed, with_processed_at
 from skytally.operators.dashboard import last_states
-from skytally.operators.frames import cached, spread
+from skytally.operators.frames import cached, fold, spread
 from skytally.operators.monitoring import LATE_AFTER_SECONDS, lag_seconds
 from skytally.operators.tracks import MAX_GAP_SECONDS
 from skytally.operators.versions import latest_versions
@@ -66,10 +67,16 @@ def _mirrored(
     name: str,
     aggregate: DataFrame,
     key: Sequence[str],
-    partition: Column | None = None,
+    dated_by: str | None = None,
 ) -> LiveTable:
-    table = MergedTable(warehouse.live(name), aggregate.schema, key, partition)
-    return LiveTable(warehouse, table, aggregate, table.merge)
+    table = MergedTable(warehouse.live(name), aggregate.schema, key, dated_by)
+    cores = warehouse.spark.sparkContext.defaultParallelism
+
+    def store(updates: DataFrame, load_id: str) -> None:
+        # Besides saving files, this drops the batch's sort order, which Spark 4.1 fails to cache.
+        table.merge(updates.coalesce(cores), load_id)
+
+    return LiveTable(warehouse, table, aggregate, store)
 
 
 def producer_counters(warehouse: Warehouse, snapshots: DataFrame) -> LiveTable:
@@ -97,17 +104,17 @@ def region_windows(
             "geographic_region",
             "flight_count",
             "late_count",
-            congestion_level().alias("congestion_level"),
+            congestion_level(),
         )
     )
     key = ["window_start", "geographic_region"]
-    return _mirrored(warehouse, "region_windows", windows, key, utc_date("window_start"))
+    return _mirrored(warehouse, "region_windows", windows, key, "window_start")
 
 
 def latest_flat_reports(warehouse: Warehouse, deliveries: DataFrame) -> LiveTable:
     """The newest labelled version of every report, straight from flat messages."""
     name = "latest_flat_reports"
-    table = MergedTable(warehouse.live(name), CLEANED, REPORT_KEY, utc_date("time_position"))
+    table = MergedTable(warehouse.live(name), CLEANED, REPORT_KEY, "time_position")
 
     def store(batch: DataFrame, load_id: str) -> None:
         with cached(messages.unpack_flat(spread(batch))) as unpacked:
@@ -119,11 +126,7 @@ def latest_flat_reports(warehouse: Warehouse, deliveries: DataFrame) -> LiveTabl
 
 
 def _combine_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*REPORT_KEY).agg(
-        F.max("anomaly_score").alias("anomaly_score"),
-        F.sum("alert_rows").alias("alert_rows"),
-        F.min("first_ingested").alias("first_ingested"),
-    )
+    return fold(alerts, REPORT_KEY, anomaly_score="max", alert_rows="sum", first_ingested="min")
 
 
 def anomaly_alerts(
@@ -141,7 +144,7 @@ def anomaly_alerts(
         )
     )
     folder = warehouse.live("anomaly_alerts")
-    table = MergedTable(folder, alerts.schema, REPORT_KEY, utc_date("time_position"))
+    table = MergedTable(folder, alerts.schema, REPORT_KEY, "time_position")
 
     def store(batch: DataFrame, load_id: str) -> None:
         table.merge(batch, load_id, _combine_alerts)
@@ -158,17 +161,17 @@ def flight_sessions(
     within the gap before it, so all earlier days are left alone.
     """
     folder, key = warehouse.live("flight_sessions"), ["icao24", "first_seen"]
-    table = MergedTable(folder, sessions.SESSION, key, utc_date("last_seen"))
+    table = MergedTable(folder, sessions.SESSION, key, "last_seen")
 
     def store(batch: DataFrame, load_id: str) -> None:
-        if load_id in table.loads():
+        if table.has(load_id):
             return
         with cached(sessions.session_pieces(batch, gap_seconds)) as pieces:
-            reach = utc_date(F.timestamp_seconds(F.unix_seconds("first_seen") - gap_seconds))
+            reach = utc_date(f"timestamp_seconds(unix_seconds(first_seen) - {gap_seconds})")
             ends = pieces.select(F.explode(F.array(reach, utc_date("last_seen"))))
             days = {str(day) for (day,) in ends.distinct().collect()}
             days |= {day for day in table.partitions() if days and day > min(days)}
-            joined = sessions.join_sessions(table.read(days).unionByName(pieces), gap_seconds)
+            joined = sessions.join_sessions(table.read_partitions(days).unionByName(pieces), gap_seconds)
             table.rewrite(days, joined, load_id)
 
     reports = timed(airborne(clean(raw))).select(*REPORT_KEY, "baro_altitude")
@@ -180,30 +183,29 @@ def path_matches(
 ) -> LiveTable:
     """When each report first came by envelope and by flat message, to see which path lags."""
     folder = warehouse.live("path_matches")
-    table = MergedTable(folder, _PATH_MATCH, REPORT_KEY, utc_date("time_position"))
-    delay = F.abs(seconds_between("envelope_received", "flat_received"))
-    status = first_match(
-        [
-            (F.isnull("flat_received"), "ENVELOPE_ONLY"),
-            (F.isnull("envelope_received"), "FLAT_ONLY"),
-            (delay <= within_seconds, "MATCHED"),
-        ],
-        "DELAYED",
-    )
+    table = MergedTable(folder, _PATH_MATCH, REPORT_KEY, "time_position")
+    cases = [
+        ("flat_received IS NULL", "ENVELOPE_ONLY"),
+        ("envelope_received IS NULL", "FLAT_ONLY"),
+        (f"abs(delay) <= {within_seconds}", "MATCHED"),
+    ]
 
     def earliest(sightings: DataFrame) -> DataFrame:
-        receipts = (F.min(name).alias(name) for name in ("envelope_received", "flat_received"))
-        return sightings.groupBy(*REPORT_KEY).agg(*receipts).withColumn("match_status", status)
+        return (
+            fold(sightings, REPORT_KEY, envelope_received="min", flat_received="min")
+            .withColumn("delay", seconds_between("envelope_received", "flat_received"))
+            .selectExpr("* EXCEPT (delay)", f"{first_match(cases, 'DELAYED')} AS match_status")
+        )
 
     def store(batch: DataFrame, load_id: str) -> None:
         unpacked = messages.unpack_by_format(spread(batch))
-        is_flat, received = F.col("message_format") == "FLAT", F.col("arrival.received_at")
-        sightings = timed(messages.loaded_rows(unpacked, "message_format")).select(
+        sightings = timed(messages.loaded_rows(unpacked, "message_format")).selectExpr(
             *REPORT_KEY,
-            F.when(~is_flat, received).alias("envelope_received"),
-            F.when(is_flat, received).alias("flat_received"),
+            "if(message_format = 'ENVELOPE', arrival.received_at, NULL) AS envelope_received",
+            "if(message_format = 'FLAT', arrival.received_at, NULL) AS flat_received",
+            "message_format || '_ONLY' AS match_status",
         )
-        table.merge(earliest(sightings), load_id, earliest)
+        table.merge(sightings, load_id, earliest)
 
     both = envelopes.withColumn("message_format", F.lit("ENVELOPE")).unionByName(
         flat.withColumn("message_format", F.lit("FLAT"))

@@ -74,7 +74,7 @@ class OnlineModel:
         return running.start(reports, self.store, checkpoint, cadence_seconds)
 
     def store(self, reports: DataFrame, load_id: str) -> None:
-        if load_id in self.table.loads():
+        if self.table.has(load_id):
             return
         with cached(reports) as reports:
             (newest,) = reports.agg(F.max("second")).first()
@@ -107,7 +107,7 @@ class OnlineModel:
         )
 
     def _stored(self) -> DataFrame:
-        if self.table.versions():
+        if self.table.newest():
             return self.table.read(_STATE)
         nothing = np.zeros(len(self.initial.centers))
         return self._as_frame(_State(self.initial, nothing, nothing.astype(int), None))
