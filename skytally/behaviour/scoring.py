@@ -63,7 +63,7 @@ def predict(reports: DataFrame, model: Model) -> DataFrame:
         for i in range(len(model.centers))
     )
     return (
-        reports.selectExpr("*", f"sort_array(array({by_distance})) AS ranked")
+        with_value(reports, "ranked", f"sort_array(array({by_distance}))")
         .selectExpr(
             "* EXCEPT (ranked)",
             "ranked[0].centroid_id AS centroid_id",

@@ -14,15 +14,15 @@ def _lowest_tickets(size: int) -> str:
     The gap to the next lowest of n such tickets is exponential with rate n (Renyi, 1953), so a
     row with millions of ``copies`` costs no more than one with ``size``.
     """
-    bits = f"shiftrightunsigned(xxhash64(row_hash, drawn), {64 - _UNIFORM_BITS})"
-    gap = f"-ln(({bits} + 0.5D) / {2**_UNIFORM_BITS}) / (copies - drawn)"
-    return f"""
-        aggregate(
-            sequence(0, least(copies, {size}) - 1),
-            CAST(array() AS array<double>),
-            (tickets, drawn) -> tickets || array(coalesce(try_element_at(tickets, -1), 0) + {gap})
-        )
-    """
+
+    def gap(drawn: str) -> str:
+        bits = f"shiftrightunsigned(xxhash64(row_hash, {drawn}), {64 - _UNIFORM_BITS})"
+        return f"-ln(({bits} + 0.5D) / {2**_UNIFORM_BITS}) / (copies - {drawn})"
+
+    lowest = f"array({gap('0L')})"
+    draws = f"sequence(1, least(copies, {size}) - 1)"
+    draw_next = f"(tickets, drawn) -> tickets || array(element_at(tickets, -1) + {gap('drawn')})"
+    return f"if(least(copies, {size}) = 1, {lowest}, aggregate({draws}, {lowest}, {draw_next}))"
 
 
 def stratified_sample(

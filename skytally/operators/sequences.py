@@ -39,6 +39,7 @@ def _sliced(rows: DataFrame, key: str, order: Sequence[str], slice_seconds: int)
         rows.withColumn("slice", period_number(order[0], slice_seconds))
         .selectExpr(key, "slice", f"{struct_of([*order, *others])} AS row")
         .repartition(key, "slice")
+        .sortWithinPartitions(key, "slice", "row")
     )
 
 
@@ -58,32 +59,42 @@ def steps(rows: DataFrame, key: str, order: Sequence[str], slice_seconds: int =
     return inner.union(across).where("previous IS NOT NULL")
 
 
-def _join_neighbours(
-    pieces: DataFrame, key: str, continues: Column, measures: Sequence[Measure]
+def _in_order(key: str) -> str:
+    return f"PARTITION BY {key}, slice ORDER BY first"
+
+
+def _with_neighbours(pieces: DataFrame, key: str) -> DataFrame:
+    """Fill in the rows just ``before`` and ``after`` each piece, as far as its slice has them."""
+    return pieces.selectExpr(
+        "* EXCEPT (before, after)",
+        f"coalesce(before, lag(last) OVER ({_in_order(key)})) AS before",
+        f"coalesce(after, lead(first) OVER ({_in_order(key)})) AS after",
+    )
+
+
+def _joined(
+    pieces: DataFrame, key: str, continues: Column, measures: Sequence[Measure], *also: str
 ) -> DataFrame:
-    """Merge the consecutive pieces of a run that are in the same slice."""
-    in_order = f"PARTITION BY {key}, slice ORDER BY first"
-    linked = pieces.selectExpr(
-        "*",
-        "first AS current",
-        f"coalesce(before, lag(last) OVER ({in_order})) AS previous",
-        f"coalesce(after, lead(first) OVER ({in_order})) AS following",
-    ).withColumn("goes_on", continues)
+    """Merge the consecutive pieces of a run within each slice. ``also`` are further aggregates."""
+    marked = (
+        _with_neighbours(pieces, key)
+        .selectExpr("*", "before AS previous", "first AS current")
+        .withColumn("goes_on", continues)
+    )
     with_steps = {
         measure.name: F.col(measure.name) + F.when(F.col("goes_on"), measure.of_step).otherwise(0)
         for measure in measures
         if measure.of_step is not None
     }
-    run = f"count_if(goes_on IS NOT TRUE) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    run = f"count_if(goes_on IS NOT TRUE) OVER ({_in_order(key)} ROWS UNBOUNDED PRECEDING)"
     aggregates = [
         "min(first) AS first",
         "max(last) AS last",
-        "min_by(previous, first) AS before",
-        "max_by(following, last) AS after",
         *(f"{measure.combine}({measure.name}) AS {measure.name}" for measure in measures),
+        *also,
     ]
     return (
-        linked.withColumns({**with_steps, "run": F.expr(run)})
+        marked.withColumns({**with_steps, "run": F.expr(run)})
         .groupBy(key, "slice", "run")
         .agg(*map(F.expr, aggregates))
         .drop("run")
@@ -104,16 +115,19 @@ def runs(
     ends of the key), its ``row_count`` and the ``measures``.
     """
     measures = [Measure("row_count", "sum", "1"), *measures]
+    unknown_neighbours = ("NULL AS before", "NULL AS after")
     single_rows = _sliced(rows, key, order, slice_seconds).selectExpr(
         key,
         "slice",
         "row AS first",
         "row AS last",
-        "NULL AS before",
-        "NULL AS after",
+        *unknown_neighbours,
         *(f"{measure.of_row} AS {measure.name}" for measure in measures),
     )
-    pieces = _join_neighbours(single_rows, key, continues, measures)
+    pieces = _joined(single_rows, key, continues, measures, *unknown_neighbours)
     # Pieces at the end of a slice leave it, to meet each other. The others are whole runs already.
-    pieces = pieces.withColumn("slice", F.expr("if(before IS NULL OR after IS NULL, NULL, slice)"))
-    return _join_neighbours(pieces, key, continues, measures).drop("slice")
+    pieces = _with_neighbours(pieces, key).withColumn(
+        "slice", F.expr("if(before IS NULL OR after IS NULL, NULL, slice)")
+    )
+    outer_neighbours = ("min_by(before, first) AS before", "max_by(after, last) AS after")
+    return _joined(pieces, key, continues, measures, *outer_neighbours).drop("slice")

@@ -9,10 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.labels import Rules
 from skytally.functions.sql_text import struct_of
-from skytally.operators.cleaning import timed
-from skytally.operators.frames import broadcast_if_small, checkpointed, without_keys
-from skytally.schemas import RAW, REPORT_KEY
+from skytally.operators.cleaning import timed, with_labels
+from skytally.operators.frames import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    checkpointed,
+    with_keys,
+    without_keys,
+)
+from skytally.schemas import LABELLED, RAW, REPORT_KEY
 
 # The newest version is the greatest by these columns, with nulls lowest. Those after the stamp
 # only break ties, so that the choice never depends on row order.
@@ -83,8 +90,11 @@ def _with_newest(reports: DataFrame, hot_key_rows: int) -> DataFrame:
     return salted.selectExpr("*", f"{newest} AS newest")
 
 
-def refresh_versions(reports: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Copy the newest callsign, speed, altitude and stamp into the older versions of a report.
+def refresh_versions(
+    reports: DataFrame, rules: Rules = Rules.JOB, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Label valid reports, then copy the newest callsign, speed, altitude and stamp of each into
+    its older versions.
 
     No row is added or removed, and labels are not worked out again. The added column
     ``refreshed`` marks the rows that were updated. A report without a time matches no other.
@@ -92,26 +102,38 @@ def refresh_versions(reports: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Da
     is_older = "time_position IS NOT NULL AND ingestion_timestamp < newest.ingestion_timestamp"
     columns = (
         f"if(refreshed, newest.{name}, {name}) AS {name}" if name in REFRESHED_COLUMNS else name
-        for name in reports.columns
+        for name in LABELLED.names
     )
+    # Labelling waits until after the shuffle, which is a quarter smaller without the labels.
     return (
-        _with_newest(reports, hot_key_rows)
+        with_labels(_with_newest(reports, hot_key_rows), rules)
         .withColumn("refreshed", F.expr(is_older))
         .selectExpr(*columns, "refreshed")
     )
 
 
+def _keys_held(stored: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``stored``, or at least all those that a candidate has.
+
+    While the candidates are few, as in a micro-batch, only their matches are shuffled.
+    """
+    held = stored.select(*key)
+    if candidates.count() <= MAX_BROADCAST_ROWS:
+        held = with_keys(held, F.broadcast(candidates.select(*key)))
+    return held.distinct()
+
+
 def first_arrivals(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that are new: the first of each report, unless ``stored`` has that report.
 
-    ``candidates`` has the raw columns and ``arrival``, a unique value that sorts them by the order
-    in which they came. Those without a time match nothing, so each of them is new.
+    ``candidates`` is best cached. It has the raw columns and ``arrival``, a unique value that sorts
+    them by the order in which they came. Those without a time match nothing, so each is new.
     """
     firsts = (
         timed(candidates)
         .groupBy(_KEY)
         .agg(F.expr(f"min_by({struct_of(RAW.names)}, arrival) AS first"))
-        .join(stored.select(_KEY).distinct(), _KEY, "anti")
+        .join(_keys_held(stored, timed(candidates), _KEY), _KEY, "anti")
     )
     untimed = candidates.where("time_position IS NULL").selectExpr(*RAW.names)
     return firsts.select("first.*").union(untimed)
@@ -123,7 +145,7 @@ def missing_versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         candidates.groupBy(identity)
         .agg(F.expr(f"max({struct_of(RAW.names)}) AS chosen"))
-        .transform(without_keys, stored.select(identity).distinct())
+        .transform(without_keys, _keys_held(stored, candidates, identity))
         .select("chosen.*")
     )
 

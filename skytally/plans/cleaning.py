@@ -23,11 +23,11 @@ class Repeats(Enum):
     KEEP = "keep"  # they stay as they are
 
 
-def _settled(labelled: DataFrame, repeats: Repeats) -> DataFrame:
+def _settled(valid: DataFrame, rules: Rules, repeats: Repeats) -> DataFrame:
     if repeats is Repeats.REFRESH:
-        return versions.refresh_versions(labelled)
-    rows = versions.latest_versions(labelled) if repeats is Repeats.LATEST else labelled
-    return rows.withColumn("refreshed", F.lit(False))
+        return versions.refresh_versions(valid, rules)
+    kept = versions.latest_versions(valid) if repeats is Repeats.LATEST else valid
+    return cleaning.with_labels(kept, rules).withColumn("refreshed", F.lit(False))
 
 
 def rebuild_cleaned(
@@ -42,16 +42,16 @@ def rebuild_cleaned(
     the rows that passed validation and the rows that were updated or removed.
     """
     with failure_logged(warehouse, WHOLE_JOB):
-        labelled = cleaning.clean(warehouse.raw.read() if raw is None else raw, rules)
+        valid = cleaning.valid_reports(warehouse.raw.read() if raw is None else raw)
         tally = Observation()
         rows = (
-            _settled(labelled, repeats)
+            _settled(valid, rules, repeats)
             .observe(tally, F.count("*").alias("written"), F.count_if("refreshed").alias("updated"))
-            .select(*labelled.columns)
+            .drop("refreshed")
         )
         stored = warehouse.store(CLEANED_TABLE, cleaning.with_processed_at(rows))
         written, updated = tally.get["written"], tally.get["updated"]
-        removed = labelled.count() - written if repeats is Repeats.LATEST else 0
+        removed = valid.count() - written if repeats is Repeats.LATEST else 0
         counts = {TRANSFORM_STEP: written + removed}
         if repeats is not Repeats.KEEP:
             counts[DEDUPLICATE_STEP] = updated + removed

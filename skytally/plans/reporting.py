@@ -6,6 +6,7 @@ from skytally.operators import congestion, dashboard, sketches
 from skytally.sources.csv_files import read_report, write_report
 from skytally.sources.warehouse import Warehouse
 
+CONGESTION_EXPORT = "congestion"
 CONGESTION_REPORTS = {
     "top_countries": congestion.top_countries,
     "hourly_traffic": congestion.hourly_traffic,
@@ -30,7 +31,7 @@ def export_congestion_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """
     cleaned = warehouse.cleaned.read()
     reports = {name: build(cleaned) for name, build in CONGESTION_REPORTS.items()}
-    export = warehouse.export("congestion").next_version()
+    export = warehouse.export(CONGESTION_EXPORT).next_version()
     with export.publishing() as draft:
         for name, report in reports.items():
             write_report(report, draft / name)

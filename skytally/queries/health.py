@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import monitoring, quality, sketches
+from skytally.operators.cleaning import valid_reports
 from skytally.operators.frames import spread
 from skytally.operators.versions import refresh_versions
-from skytally.queries.inputs import cleaned, read
+from skytally.queries.inputs import read
 from skytally.sources.landed import ACTIVITY_LOG, API_SNAPSHOTS, ENVELOPE_MESSAGES
 
 
@@ -31,7 +32,8 @@ def cleaning_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_labels_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that contradict their row once older versions have taken the newest values."""
-    return quality.stale_labels(refresh_versions(cleaned(spark, data_dir)).where("refreshed"))
+    cleaned = refresh_versions(valid_reports(read(spark, data_dir)))
+    return quality.stale_labels(cleaned.where("refreshed"))
 
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

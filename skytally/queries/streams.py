@@ -31,7 +31,7 @@ def _published(spark: SparkSession, data_dir: str, produce: Callable, outline: s
     topic, checkpoint = warehouse.topic("reports"), warehouse.checkpoint("producer")
     snapshots = stream(spark, data_dir, API_SNAPSHOTS)
     running.finish(produce(snapshots, topic, checkpoint, cadence_seconds=None))
-    return with_fields(topic.read(), F.from_json("payload", outline))
+    return with_fields(topic.read(), f"from_json(payload, '{outline}')")
 
 
 def stream_envelope_producer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,6 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour clusters after following the stream, with older reports weighing less."""
     warehouse = empty_warehouse(spark)
-    model = OnlineModel(warehouse, stored_model(warehouse))
-    running.finish(model.start(stream(spark, data_dir)))
+    model = OnlineModel(warehouse, stream(spark, data_dir), stored_model(warehouse))
+    running.finish(model.start())
     return model.clusters()

@@ -4,12 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.sources.folders import Folder
 
 
+def file_stream(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+    """A reader that takes at most ``max_files`` new files into one micro-batch."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 @dataclass(frozen=True)
 class LandedTable:
     """An input in Parquet. Its path may be one file, or a folder that keeps receiving files."""
@@ -25,15 +32,12 @@ class LandedTable:
         return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-        """Read files as they land, at most ``max_files`` in one micro-batch."""
-        reader = spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        """Read files as they land."""
         if Folder(spark, path).is_file():
             # The file source takes a folder or a pattern, so the file's name becomes a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return reader.parquet(path)
+        return file_stream(spark, self.schema, max_files).parquet(path)
 
 
 FLIGHTS_RAW = LandedTable("flights_raw", schemas.RAW)

@@ -21,6 +21,10 @@ from skytally.functions.clock import utc_date
 from skytally.operators import frames
 from skytally.schemas import STRING, struct
 from skytally.sources.folders import Folder
+from skytally.sources.landed import file_stream
+
+# No other load id starts with this character.
+_COMPACTED = "+compacted"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +33,19 @@ def _value(folder: Folder) -> str:
     return folder.name.partition("=")[2]
 
 
+def _write_parquet(rows: DataFrame, target: Folder, *partition_by: str) -> None:
+    """Spark's default encoding of timestamps has no statistics, so time filters could not skip row
+    groups. There is no write option for it, only this session setting.
+    """
+    settings, name = rows.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
+    previous = settings.get(name)
+    settings.set(name, "TIMESTAMP_MICROS")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(target.path)
+    finally:
+        settings.set(name, previous)
+
+
 class Versions:
     """A folder of numbered versions, of which the highest is current."""
 
@@ -73,7 +90,7 @@ class ReplacedTable(Versions):
         """Store ``rows`` as the table, and return them as read from there."""
         version = self.next_version(load_id)
         with version.publishing() as draft:
-            rows.write.parquet(draft.path)
+            _write_parquet(rows, draft)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -147,6 +164,13 @@ class AppendedTable(Versions):
         rows = self.scan().where(F.col("load_id") == load_id) if load_id else self.scan()
         return rows.drop("load_id", "event_date")
 
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """Each load's rows as they are appended. A compaction does not deliver them again."""
+        loads = f"{self.folder.path}/v*/load_id=[!{_COMPACTED[0]}]*"
+        return file_stream(self.spark, self.schema, max_files).parquet(
+            loads, recursiveFileLookup=True
+        )
+
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those event dates on which ``rows`` fall."""
         dates = [day for (day,) in rows.select(utc_date(self.dated_by)).distinct().collect()]
@@ -162,7 +186,7 @@ class AppendedTable(Versions):
         loads, rows = self.loads(), self.read()
         row_count = rows.count()
         with self.next_version().publishing() as draft:
-            compacted = draft / "load_id=compacted"
+            compacted = draft / f"load_id={_COMPACTED}"
             self._write(rows, compacted, rebalance=True)
             written = self.spark.read.schema(self.schema).parquet(compacted.path).count()
             if written != row_count:
@@ -187,7 +211,7 @@ class AppendedTable(Versions):
         if rebalance:
             # This packs small dates together and splits heavy ones over several tasks.
             rows = rows.hint("rebalance", *by_date)
-        rows.write.partitionBy(by_date).parquet(target.path)
+        _write_parquet(rows, target, *by_date)
 
 
 class PartitionVersions(Versions):
@@ -211,7 +235,7 @@ class MergedTable(PartitionVersions):
     """
 
     # From this size on, stored partitions are worth keeping out of the shuffle.
-    copy_from_bytes = 256 * 2**20
+    copy_from_bytes = 16 * 2**20
 
     # A stream replaces today's partition with every batch. The copies that it has made itself are
     # removed once readers have had this long to finish with them.
@@ -269,7 +293,7 @@ class MergedTable(PartitionVersions):
         """Make ``rows`` the whole content of the partitions ``parts``."""
         version = self.next_version(load_id)
         with version.publishing() as draft:
-            rows.withColumn("part", self.part).write.partitionBy("part").parquet(draft.path)
+            _write_parquet(rows.withColumn("part", self.part), draft, "part")
             # A partition that lost all its rows needs a folder too, to hide its older copy.
             for part in parts:
                 (draft / f"part={part}").create()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.documents import JSON_WRITE_OPTIONS
 from skytally.schemas import DELIVERY, INT, LONG, MESSAGE, struct
 from skytally.sources.folders import Folder
+from skytally.sources.landed import file_stream
 
 # Producers note the poll, and for a flat message the state, that a message was made from.
 _PUBLISHED = struct(MESSAGE, poll_id=LONG, state_index=INT)
@@ -17,7 +18,6 @@ class Topic:
     def __init__(self, folder: Folder):
         self.folder = folder
         self.spark = folder.spark
-        self._batches = f"{folder.path}/batch-*"
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
         """Make a batch of messages visible at once. Publishing it again does nothing."""
@@ -33,8 +33,6 @@ class Topic:
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:
         """The messages as a stream of deliveries, each received once, as it is published."""
-        reader = self.spark.readStream.schema(MESSAGE)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        messages = file_stream(self.spark, MESSAGE, max_files).json((self.folder / "batch-*").path)
         receipt = {"delivery_id": F.col("message_id"), "received_at": F.col("publish_time")}
-        return reader.json(self._batches).withColumns(receipt).select(*DELIVERY.names)
+        return messages.withColumns(receipt).select(*DELIVERY.names)

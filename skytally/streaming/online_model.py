@@ -60,16 +60,19 @@ def _absorb(history: _State, reports: DataFrame, assign_by: Model) -> _State:
 class OnlineModel:
     """Each micro-batch stores a new version of the model, so a replayed one is not added twice."""
 
-    def __init__(self, warehouse: Warehouse, initial: Model, half_life_hours: float = 72.0):
+    def __init__(
+        self, warehouse: Warehouse, raw: DataFrame, initial: Model, half_life_hours: float = 72.0
+    ):
         self.warehouse = warehouse
+        self.raw = raw
         self.table = warehouse.dataset(ONLINE_MODEL_TABLE)
         self.initial = initial
         self.half_life_seconds = half_life_hours * HOUR
 
-    def start(self, raw: DataFrame, cadence_seconds: float | None = None) -> StreamingQuery:
+    def start(self, cadence_seconds: float | None = None) -> StreamingQuery:
         # A report is no newer than its load, so one wrong clock cannot fade the whole history.
         second = F.unix_seconds(F.least("time_position", "ingestion_timestamp")).alias("second")
-        reports = model_input(clean(raw)).select(*FEATURES, second)
+        reports = model_input(clean(self.raw)).select(*FEATURES, second)
         checkpoint = self.warehouse.checkpoint(ONLINE_MODEL_TABLE)
         return running.start(reports, self.store, checkpoint, cadence_seconds)
 

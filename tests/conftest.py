@@ -13,6 +13,9 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
+        # Tests are too short for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, by a part of an hour and with daylight saving: no result may depend on it.
