@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skytally.behaviour.model import Model
-from skytally.behaviour.scoring import center_of, score
+from skytally.behaviour.scoring import center_of, score, score_by_region
 from skytally.behaviour.training import Fit
 from skytally.functions.clock import utc_date
 from skytally.functions.measures import avg_altitude_m, avg_speed_kmh, flight_count, rounded
@@ -18,6 +18,7 @@ from skytally.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, STRING, struc
 
 SCORE_DECIMALS = 4
 
+_SHOWN = ("icao24", "callsign", "origin_country", *FEATURES, "geographic_region")
 _EVALUATION = struct(
     k=INT,
     row_count=LONG,
@@ -104,18 +105,32 @@ def cluster_summary(reports: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _as_anomalies(scored: DataFrame) -> DataFrame:
+    return scored.select(
+        *_SHOWN,
+        F.col("centroid_id").alias("predicted_cluster_id"),
+        rounded("distance", SCORE_DECIMALS).alias("anomaly_score"),
+    )
+
+
 def top_anomalies(reports: DataFrame, model: Model, limit: int = 50) -> DataFrame:
     """The reports furthest from their cluster's centre, with no threshold."""
-    shown = ("icao24", "callsign", "origin_country", *FEATURES, "geographic_region")
+    anomalies = _as_anomalies(score(reports, model))
+    return anomalies.orderBy(F.desc("anomaly_score"), *_SHOWN).limit(limit)
+
+
+def regional_top_anomalies(
+    reports: DataFrame, models: Mapping[str, Model], fallback: Model, per_region: int = 10
+) -> DataFrame:
+    """The most unusual reports of each region, judged by that region's own model.
+
+    Spark keeps only each task's best rows of a region before it shuffles them.
+    """
+    worst_first = Window.partitionBy("geographic_region").orderBy(F.desc("anomaly_score"), *_SHOWN)
     return (
-        score(reports, model)
-        .select(
-            *shown,
-            F.col("centroid_id").alias("predicted_cluster_id"),
-            rounded("distance", SCORE_DECIMALS).alias("anomaly_score"),
-        )
-        .orderBy(F.desc("anomaly_score"), *shown)
-        .limit(limit)
+        _as_anomalies(score_by_region(reports, models, fallback))
+        .withColumn("anomaly_rank", F.row_number().over(worst_first))
+        .where(F.col("anomaly_rank") <= per_region)
     )
 
 

@@ -1,12 +1,14 @@
 """Applying a behaviour model. The centres are literals in the plan, so scoring never shuffles."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.behaviour.model import Model
+from skytally.functions.labels import REGIONS
+from skytally.functions.sql_text import array_of
 from skytally.operators.cleaning import airborne
 from skytally.operators.frames import with_value
 from skytally.schemas import FEATURES
@@ -38,15 +40,28 @@ def _distances(model: Model) -> list[str]:
     return [f"sqrt({squared_distance(_doubles(center), divisors)})" for center in model.centers]
 
 
-def score(reports: DataFrame, model: Model) -> DataFrame:
-    """Add the nearest ``centroid_id`` and the ``distance`` to it. Ties go to the lowest id."""
-    return with_value(reports, "distances", f"array({', '.join(_distances(model))})").selectExpr(
+def _with_nearest(reports: DataFrame, distances: str) -> DataFrame:
+    return with_value(reports, "distances", distances).selectExpr(
         "* EXCEPT (distances)",
         "array_position(distances, array_min(distances)) AS centroid_id",
         "array_min(distances) AS distance",
     )
 
 
+def score(reports: DataFrame, model: Model) -> DataFrame:
+    """Add the nearest ``centroid_id`` and the ``distance`` to it. Ties go to the lowest id."""
+    return _with_nearest(reports, array_of(_distances(model)))
+
+
+def score_by_region(reports: DataFrame, models: Mapping[str, Model], fallback: Model) -> DataFrame:
+    """Like :func:`score`, under the model of each report's region, or else the ``fallback``."""
+    cases = " ".join(
+        f"WHEN '{region}' THEN {array_of(_distances(models.get(region, fallback)))}"
+        for region in REGIONS
+    )
+    return _with_nearest(reports, f"CASE geographic_region {cases} END")
+
+
 def center_of(model: Model, centroid_id: str) -> Column:
     """The centre of the cluster in column ``centroid_id``, in the features' own units."""
     return F.expr(lookup(model.centers, f"{centroid_id} - 1"))
@@ -54,20 +69,20 @@ def center_of(model: Model, centroid_id: str) -> Column:
 
 def predict(reports: DataFrame, model: Model) -> DataFrame:
     """Add ``centroid_id``, the distances to all centres, nearest first, and its ``center``."""
-    by_distance = ", ".join(
+    by_distance = array_of(
         f"struct({distance} AS distance, {number}L AS centroid_id)"
         for number, distance in enumerate(_distances(model), start=1)
     )
-    ranking = ", ".join(
+    ranking = array_of(
         f"struct(ranked[{i}].centroid_id AS centroid_id, ranked[{i}].distance AS distance)"
         for i in range(len(model.centers))
     )
     return (
-        with_value(reports, "ranked", f"sort_array(array({by_distance}))")
+        with_value(reports, "ranked", f"sort_array({by_distance})")
         .selectExpr(
             "* EXCEPT (ranked)",
             "ranked[0].centroid_id AS centroid_id",
-            f"array({ranking}) AS nearest_centroids_distance",
+            f"{ranking} AS nearest_centroids_distance",
         )
         .withColumn("center", center_of(model, "centroid_id"))
     )

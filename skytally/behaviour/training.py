@@ -18,6 +18,7 @@ from skytally.behaviour.model import CLUSTERS, Model
 from skytally.behaviour.scoring import lookup, squared_distance
 from skytally.behaviour.seeding import starting_centers
 from skytally.functions.labels import REGIONS
+from skytally.functions.sql_text import array_of
 from skytally.operators.frames import cached
 from skytally.schemas import FEATURES
 
@@ -25,12 +26,12 @@ from skytally.schemas import FEATURES
 TOLERANCE = 0.01
 MAX_ITERATIONS = 200
 
-# The histogram has at most 33^3 cells per group: quarter deviations, with the tails beyond four
-# deviations in the outer cells. Real traffic occupies a few thousand of them.
-_CELLS_PER_DEVIATION = 4
+# The histogram has at most 17^3 cells per group: half deviations, with the tails beyond four
+# deviations in the outer cells. Real traffic occupies a few hundred of them.
+_CELLS_PER_DEVIATION = 2
 _HISTOGRAM_REACH = 4 * _CELLS_PER_DEVIATION
 
-_MEANS = f"array({', '.join(f'avg({name})' for name in FEATURES)})"
+_MEANS = array_of(f"avg({name})" for name in FEATURES)
 
 
 class NotEnoughData(ValueError):
@@ -91,8 +92,8 @@ class TrainingSet:
     def scalings(self) -> dict[int, Model]:
         """Each group's means and sample deviations, as a model without centres."""
         # Comparing the extremes gives a constant feature exactly 0, free of floating-point dust.
-        deviations = ", ".join(f"if(min({x}) = max({x}), 0, stddev_samp({x}))" for x in FEATURES)
-        rows = self.points.groupBy("group").agg(F.expr(_MEANS), F.expr(f"array({deviations})"))
+        deviations = array_of(f"if(min({x}) = max({x}), 0, stddev_samp({x}))" for x in FEATURES)
+        rows = self.points.groupBy("group").agg(F.expr(_MEANS), F.expr(deviations))
         return {group: Model(means, deviations) for group, means, deviations in rows.collect()}
 
     def histograms(self, scalings: dict[int, Model]) -> dict[int, np.ndarray]:
@@ -170,11 +171,11 @@ class TrainingSet:
         numbers = [np.pad(row, (0, width - len(row)), constant_values=np.inf) for row in numbers]
         slots = [f"model[{i}]" for i in range(width)]
         divisors, *centers = np.reshape(slots, (-1, len(FEATURES)))
-        squares = ", ".join(squared_distance(center, divisors) for center in centers)
+        squares = array_of(squared_distance(center, divisors) for center in centers)
         return (
             self.points.selectExpr("*", f"explode({lookup(of_group, 'group')}) AS candidate")
             .selectExpr("*", f"{lookup(numbers, 'candidate')} AS model")
-            .selectExpr("*", f"array({squares}) AS squares")
+            .selectExpr("*", f"{squares} AS squares")
             .selectExpr(
                 *FEATURES,
                 "int(candidate) AS candidate",

@@ -215,7 +215,7 @@ def _report(warehouse: Warehouse, args: Args) -> None:
     "detect",
     _option("--clusters", type=int, default=CLUSTERS),
     _option("--warm-start", action="store_true", help="train on from the stored centres"),
-    _option("--by-region", action="store_true", help="also train one model per region"),
+    _option("--by-region", action="store_true", help="also score each region by its own model"),
 )
 def _detect(warehouse: Warehouse, args: Args) -> None:
     """Train the behaviour model on the cleaned table, and store the anomalies it finds."""
@@ -224,6 +224,7 @@ def _detect(warehouse: Warehouse, args: Args) -> None:
     anomalies.refresh_cluster_scatter(warehouse, usable)
     if args.by_region:
         anomalies.train_regional_models(warehouse, usable)
+        anomalies.refresh_regional_anomalies(warehouse, usable)
     findings.cluster_summary.drop("center").show()
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.sql_text import array_of
+
 EARTH_RADIUS_M = 6_371_000
 
 
@@ -23,7 +25,7 @@ def to_vector(point: str) -> Column:
     """A point as ``[x, y, z]`` metres from the earth's centre, where the map has no seams."""
     east, north = f"radians({point}.longitude)", f"radians({point}.latitude)"
     axes = (f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})")
-    return F.expr(f"array({', '.join(f'{EARTH_RADIUS_M} * {axis}' for axis in axes)})")
+    return F.expr(array_of(f"{EARTH_RADIUS_M} * {axis}" for axis in axes))
 
 
 def to_point(x: str, y: str, z: str) -> Column:

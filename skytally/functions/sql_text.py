@@ -16,6 +16,10 @@ def struct_of(fields: Iterable[str] | Mapping[str, str]) -> str:
     return f"struct({', '.join(fields)})"
 
 
+def array_of(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for a costly ``value`` that is evaluated only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -14,7 +14,8 @@ from skytally.functions.clock import HOUR, period_number
 from skytally.functions.geo import distance_m, to_point, to_vector
 from skytally.functions.measures import rounded, unique_aircraft
 from skytally.operators import tracks
-from skytally.operators.frames import broadcast_if_small, checkpointed
+from skytally.operators.frames import broadcast_if_small, checkpointed, local_frame
+from skytally.schemas import LONG, struct
 
 WAYPOINTS = 7
 
@@ -127,9 +128,12 @@ def _leaders(strands: DataFrame, width_m: float) -> DataFrame:
 
 def _ranked(corridors: DataFrame) -> DataFrame:
     """Rank by leg count. Only the distinct counts, under sqrt(2 * legs), are sorted together."""
-    busier = F.sum("count").over(Window.orderBy(F.desc("leg_count"))) - F.col("count")
-    ranks = corridors.groupBy("leg_count").count().withColumn("traffic_rank", busier + 1)
-    return corridors.join(F.broadcast(ranks.drop("count")), "leg_count")
+    ranks, busier = [], 0
+    for leg_count, alike in sorted(corridors.groupBy("leg_count").count().collect(), reverse=True):
+        ranks.append({"leg_count": leg_count, "traffic_rank": busier + 1})
+        busier += alike
+    ranks = local_frame(corridors.sparkSession, ranks, struct(leg_count=LONG, traffic_rank=LONG))
+    return corridors.join(F.broadcast(ranks), "leg_count")
 
 
 def route_corridors(

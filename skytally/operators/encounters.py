@@ -95,8 +95,8 @@ def _candidates(points: DataFrame, grid: _Grid, max_cell_points: int) -> DataFra
     The residents of a crowded cell are dealt into shards, and its visitors go to every shard.
     """
     homes, point = grid.homes(points), struct_of(points.columns)
-    shard_counts = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {max_cell_points}) AS shards"))
-    crowded = broadcast_if_small(shard_counts.where("shards > 1"))
+    needed = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {max_cell_points}) AS shards"))
+    crowded = broadcast_if_small(needed.where("shards > 1"))
     own_shard = "pmod(xxhash64(icao24, time_position), coalesce(shards, 1)) AS shard"
     every_shard = "explode(sequence(0, coalesce(shards, 1) - 1)) AS shard"
     residents = homes.join(crowded, "cell", "left")

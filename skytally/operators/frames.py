@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,19 +67,22 @@ def with_fields(rows: DataFrame, fields: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({fields}))")
 
 
-def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = " AND ".join(f"own.{name} <=> other.{name}" for name in keys.columns)
-    return rows.alias("own").join(keys.alias("other"), F.expr(same), how)
+def join_null_safe(
+    own: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null equals null. The two sides are named ``own`` and ``other``."""
+    same = " AND ".join(f"own.{name} <=> other.{name}" for name in on)
+    return own.alias("own").join(other.alias("other"), F.expr(same), how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns. Null equals null."""
-    return _matching(rows, keys, "semi")
+    """The rows that equal a row of ``keys`` in all its columns."""
+    return join_null_safe(rows, keys, keys.columns, "semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`with_keys` leaves out."""
-    return _matching(rows, keys, "anti")
+    return join_null_safe(rows, keys, keys.columns, "anti")
 
 
 def fold(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

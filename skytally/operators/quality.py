@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from skytally.functions.clock import utc_date
+from skytally.functions.clock import period_start, utc_date
 from skytally.functions.labels import Rules, data_quality_flag, reading_labels
-from skytally.functions.measures import total
+from skytally.functions.measures import total, unique_aircraft
 from skytally.operators.cleaning import is_airborne, is_valid, timed, valid_reports
 from skytally.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP
 
@@ -89,6 +89,24 @@ def duplicate_report_stats(raw: DataFrame) -> DataFrame:
     )
 
 
+def callsign_conflicts(raw: DataFrame, slot_seconds: int = 900) -> DataFrame:
+    """The callsigns that several addresses sent in one time slot, so that they name no flight."""
+    return (
+        timed(raw)
+        .where("icao24 IS NOT NULL AND callsign != ''")
+        .groupBy("callsign", period_start("time_position", slot_seconds).alias("slot"))
+        .agg(unique_aircraft())
+        .where("unique_aircraft > 1")
+        .groupBy("callsign")
+        .agg(
+            F.expr("count(*) AS conflict_slots"),
+            F.expr("max(unique_aircraft) AS peak_addresses"),
+            F.expr("min(slot) AS first_slot"),
+            F.expr("max(slot) AS last_slot"),
+        )
+    )
+
+
 def _disagreements(rows: DataFrame, **labellings: dict[str, Column]) -> DataFrame:
     """A copy of each row for every ``label_column`` on which two named labellings differ."""
     (left_name, left), (right_name, right) = labellings.items()

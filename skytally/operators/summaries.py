@@ -55,7 +55,7 @@ def combine_sightings(summaries: DataFrame, *carried: str) -> DataFrame:
 
 
 def event_date_inventory(raw: DataFrame) -> DataFrame:
-    """What the raw table holds for each event date. Rows without a time form a date of their own."""
+    """What the raw table holds for each event date. Rows without a time form one more date."""
     return (
         raw.groupBy(*raw.columns)
         .agg(F.count("*").alias("copies"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import seconds_between
+from skytally.functions.clock import HOUR, period_start, seconds_between
 from skytally.functions.geo import degree_cell, distance_m
 from skytally.functions.labels import geographic_region
 from skytally.functions.measures import rounded, unique_aircraft
@@ -121,6 +121,52 @@ def takeoffs_and_landings(raw: DataFrame, max_gap_seconds: int = 600) -> DataFra
     )
 
 
+def airfield_activity(raw: DataFrame) -> DataFrame:
+    """Takeoffs and landings per one-degree cell, with the earliest of its busiest clock hours."""
+    return (
+        takeoffs_and_landings(raw)
+        .groupBy(
+            degree_cell("longitude").alias("cell_lon"),
+            degree_cell("latitude").alias("cell_lat"),
+            period_start("event_time", HOUR).alias("hour"),
+        )
+        .agg(F.expr("count(*) AS movements"), F.expr("count_if(movement = 'TAKEOFF') AS takeoffs"))
+        .groupBy("cell_lon", "cell_lat")
+        .agg(
+            F.expr("sum(takeoffs) AS takeoffs"),
+            F.expr("sum(movements - takeoffs) AS landings"),
+            F.expr("max(movements) AS peak_movements"),
+            F.expr("min_by(hour, struct(-movements, hour)) AS peak_start"),
+        )
+    )
+
+
+def coverage_gaps(
+    raw: DataFrame, silent_after_seconds: int = 120, max_gap_seconds: int = MAX_GAP_SECONDS
+) -> DataFrame:
+    """The one-degree cells in which aircraft drop out of the feed in flight and then come back.
+
+    Every count of reports understates the traffic in such a cell.
+    """
+    is_silent = f"seconds > {silent_after_seconds}"
+    return (
+        track_steps(flagged_points(raw))
+        .withColumn("seconds", gap())
+        .where(f"NOT previous.on_ground AND NOT current.on_ground AND seconds <= {max_gap_seconds}")
+        .groupBy(
+            degree_cell("previous.longitude").alias("cell_lon"),
+            degree_cell("previous.latitude").alias("cell_lat"),
+        )
+        .agg(
+            F.expr("count(*) AS step_count"),
+            F.expr(f"count_if({is_silent}) AS gap_count"),
+            F.expr(f"sum(seconds) FILTER (WHERE {is_silent}) / sum(seconds) AS silent_share"),
+            F.expr("max(seconds) AS longest_gap_seconds"),
+        )
+        .where("gap_count > 0")
+    )
+
+
 def position_jumps(raw: DataFrame, max_speed_ms: float = MAX_SPEED_MS) -> DataFrame:
     """Aircraft that seemed to move impossibly fast: bad fixes, or an address that several share."""
     is_jump = f"speed > {max_speed_ms}"

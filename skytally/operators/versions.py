@@ -16,6 +16,7 @@ from skytally.operators.frames import (
     MAX_BROADCAST_ROWS,
     broadcast_if_small,
     checkpointed,
+    join_null_safe,
     with_keys,
     without_keys,
 )
@@ -31,7 +32,7 @@ VERSION_ORDER = (
 # What an older version takes over from the newest one in a refresh.
 REFRESHED_COLUMNS = ("callsign", "velocity", "baro_altitude", "ingestion_timestamp")
 
-# A key with more rows than this is kept out of a single window partition.
+# A key with more rows than this is kept out of a window, which would give it to one task.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
@@ -63,31 +64,31 @@ def latest_versions(reports: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def _hot_keys(reports: DataFrame, hot_key_rows: int) -> DataFrame:
-    """The heaviest keys. Any that the bound leaves out hold under 1/MAX_HOT_KEYS of the rows."""
-    sizes = timed(reports).groupBy(_KEY).count()
-    heaviest = sizes.where(f"count > {hot_key_rows}").orderBy(F.desc("count"), *_KEY)
-    return checkpointed(heaviest.limit(MAX_HOT_KEYS).drop("count"))
+def latest_labelled(reports: DataFrame) -> DataFrame:
+    """The newest version of each valid report, with the labels of that same version."""
+    return with_labels(latest_versions(reports))
 
 
 def _with_newest(reports: DataFrame, hot_key_rows: int) -> DataFrame:
-    """Give each row the ``newest`` version of its report, in one shuffle of the rows.
+    """Give each row the ``newest`` version of its report.
 
-    A window settles ordinary keys. The rows of a hot key stay divided by input split, and get
-    their winner from a small broadcast table instead. Rows without a time stay divided too.
+    A window settles ordinary keys in one shuffle. The rows of a hot key are not shuffled at all,
+    and get their winner from a broadcast table. That table is bounded, and a key that it leaves
+    to the window holds under 1/MAX_HOT_KEYS of the rows.
     """
+    # Rows without a time are grouped by their own stamp, so none of them finds a newer one.
+    key = [*_KEY, "own_stamp"]
+    rows = reports.selectExpr("*", "nvl2(time_position, NULL, ingestion_timestamp) AS own_stamp")
     winner = f"max({version(REFRESHED_COLUMNS)})"
-    newest = f"{winner} OVER (PARTITION BY {', '.join(_KEY)}, salt)"
-    stays_divided = "time_position IS NULL"
-    hot_keys = _hot_keys(reports, hot_key_rows)
-    if not hot_keys.isEmpty():
-        hot_rows = reports.join(F.broadcast(hot_keys), _KEY, "semi")
-        hot_winners = hot_rows.groupBy(_KEY).agg(F.expr(f"{winner} AS hot_winner"))
-        reports = reports.join(F.broadcast(hot_winners), _KEY, "left")
-        newest = f"coalesce(hot_winner, {newest})"
-        stays_divided += " OR hot_winner IS NOT NULL"
-    salted = reports.selectExpr("*", f"if({stays_divided}, spark_partition_id(), 0) AS salt")
-    return salted.selectExpr("*", f"{newest} AS newest")
+    by_window = ("*", f"{winner} OVER (PARTITION BY {', '.join(key)}) AS newest")
+    heavy = rows.groupBy(key).count().where(f"count > {hot_key_rows}")
+    hot_keys = checkpointed(heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).drop("count"))
+    if hot_keys.isEmpty():
+        return rows.selectExpr(*by_window)
+    hot_keys = F.broadcast(hot_keys)
+    winners = with_keys(rows, hot_keys).groupBy(key).agg(F.expr(f"{winner} AS newest"))
+    hot_rows = join_null_safe(rows, F.broadcast(winners), key).select("own.*", "newest")
+    return without_keys(rows, hot_keys).selectExpr(*by_window).union(hot_rows)
 
 
 def refresh_versions(
@@ -99,7 +100,6 @@ def refresh_versions(
     No row is added or removed, and labels are not worked out again. The added column
     ``refreshed`` marks the rows that were updated. A report without a time matches no other.
     """
-    is_older = "time_position IS NOT NULL AND ingestion_timestamp < newest.ingestion_timestamp"
     columns = (
         f"if(refreshed, newest.{name}, {name}) AS {name}" if name in REFRESHED_COLUMNS else name
         for name in LABELLED.names
@@ -107,7 +107,7 @@ def refresh_versions(
     # Labelling waits until after the shuffle, which is a quarter smaller without the labels.
     return (
         with_labels(_with_newest(reports, hot_key_rows), rules)
-        .withColumn("refreshed", F.expr(is_older))
+        .withColumn("refreshed", F.expr("ingestion_timestamp < newest.ingestion_timestamp"))
         .selectExpr(*columns, "refreshed")
     )
 

@@ -5,7 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skytally.behaviour import reports, training
-from skytally.behaviour.model import BASELINE, CLUSTERS, Model, load_model, save_model, save_models
+from skytally.behaviour.model import (
+    BASELINE,
+    CLUSTERS,
+    Model,
+    load_model,
+    load_models,
+    save_model,
+    save_models,
+)
 from skytally.behaviour.scoring import model_input
 from skytally.behaviour.training import Fit
 from skytally.sources.warehouse import Warehouse
@@ -55,6 +63,13 @@ def train_regional_models(warehouse: Warehouse, usable: DataFrame) -> dict[str,
     return fits
 
 
+def refresh_regional_anomalies(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
+    """Replace each region's list of anomalies. A region without a model uses the worldwide one."""
+    models = load_models(warehouse.dataset(REGIONAL_MODELS_TABLE))
+    found = reports.regional_top_anomalies(usable, models, stored_model(warehouse))
+    return warehouse.store("regional_top_anomalies", found)
+
+
 def refresh_cluster_scatter(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
     """Replace the dashboard's plot of the stored model's clusters."""
     scatter = reports.cluster_scatter(usable, stored_model(warehouse))

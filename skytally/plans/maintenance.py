@@ -56,8 +56,8 @@ def clean_daily_loads(
 ) -> DataFrame:
     """Keep the newest labelled version of every report, and return that table."""
     table = MergedTable(warehouse.live("latest_reports"), CLEANED, REPORT_KEY, "time_position")
-    changes = cleaning.with_processed_at(cleaning.clean(_pending_loads(table, raw, before)))
-    return _merge_oldest_first(table, changes, versions.latest_versions)
+    changes = cleaning.with_processed_at(cleaning.valid_reports(_pending_loads(table, raw, before)))
+    return _merge_oldest_first(table, changes, versions.latest_labelled)
 
 
 def summarize_daily_loads(

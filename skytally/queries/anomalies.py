@@ -69,6 +69,13 @@ def regional_kmeans_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cluster_table(spark, fits).withColumnRenamed("scope", "geographic_region")
 
 
+def regional_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most anomalous reports of each region, under a model trained on that region."""
+    warehouse, rows = empty_warehouse(spark), usable(spark, data_dir)
+    anomalies.train_regional_models(warehouse, rows)
+    return anomalies.refresh_regional_anomalies(warehouse, rows)
+
+
 def top_anomalies_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most anomalous reports under the stored model, without training."""
     model = anomalies.stored_model(empty_warehouse(spark))

@@ -31,6 +31,16 @@ def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.takeoffs_and_landings(read(spark, data_dir))
 
 
+def airfield_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where aircraft take off and land, and each place's busiest hour."""
+    return tracks.airfield_activity(read(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where aircraft in flight drop out of the feed for minutes."""
+    return tracks.coverage_gaps(read(spark, data_dir))
+
+
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft whose positions jump faster than anything flies."""
     return tracks.position_jumps(read(spark, data_dir))

@@ -25,6 +25,11 @@ def duplicate_report_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_report_stats(read(spark, data_dir))
 
 
+def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The callsigns that several addresses sent within the same quarter of an hour."""
+    return quality.callsign_conflicts(read(spark, data_dir))
+
+
 def cleaning_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two cleaning definitions label the same rows differently."""
     return quality.cleaning_variant_diff(read(spark, data_dir))

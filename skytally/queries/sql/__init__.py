@@ -14,7 +14,7 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 def _add_views(query: str, sql: str, views: dict[str, str]) -> None:
     """Add the views that ``sql`` reads, each after those that it reads itself."""
     for name in _TABLE_NAME.findall(sql):
-        for source in (_FOLDER / "views" / query / f"{name}.sql", _FOLDER / "views" / f"{name}.sql"):
+        for source in (_FOLDER / f"views/{query}/{name}.sql", _FOLDER / f"views/{name}.sql"):
             if name not in views and source.is_file():
                 definition = source.read_text(encoding="utf-8")
                 _add_views(query, definition, views)

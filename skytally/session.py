@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark then drops the checkpoint of an intermediate result that is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A response can take megabytes, and a batch of 4,096 of them would not fit in a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",

@@ -235,7 +235,7 @@ class MergedTable(PartitionVersions):
     """
 
     # From this size on, stored partitions are worth keeping out of the shuffle.
-    copy_from_bytes = 16 * 2**20
+    copy_from_bytes = 256 * 2**20
 
     # A stream replaces today's partition with every batch. The copies that it has made itself are
     # removed once readers have had this long to finish with them.
@@ -261,10 +261,10 @@ class MergedTable(PartitionVersions):
     def merge(self, changes: DataFrame, load_id: str, combine: Combine | None = None) -> None:
         """Insert new keys and update known ones, unless this load is merged already.
 
-        ``combine`` reduces stored and changed rows to one row per key. Without it, ``changes``
-        holds one row per key, which takes the place of the stored one.
+        ``combine`` reduces stored and changed rows, with the columns of ``changes``, to one table
+        row per key. Without it, ``changes`` has one row per key, which replaces the stored one.
         """
-        with frames.cached(changes.selectExpr(*self.schema.names)) as changes:
+        with frames.cached(changes):
             # Also on a replay: a stateful stream has to compute each batch to commit its state.
             sizes = dict(changes.groupBy(self.part).count().collect())
             self.merge_counted(changes, sizes, load_id, combine)
@@ -283,10 +283,10 @@ class MergedTable(PartitionVersions):
         if combine is None:
             rows = frames.without_keys(stored, keys).unionByName(changes)
         elif few_changes and sum(copy.size_bytes() for copy in touched) >= self.copy_from_bytes:
-            updated = combine(frames.with_keys(stored, keys).unionByName(changes))
-            rows = frames.without_keys(stored, keys).unionByName(updated)
+            matched = frames.with_keys(stored, keys).selectExpr(*changes.columns)
+            rows = frames.without_keys(stored, keys).unionByName(combine(matched.union(changes)))
         else:
-            rows = combine(stored.unionByName(changes))
+            rows = combine(stored.selectExpr(*changes.columns).union(changes))
         self.rewrite(sizes, rows, load_id)
 
     def rewrite(self, parts: Collection[str], rows: DataFrame, load_id: str) -> None:
@@ -301,7 +301,7 @@ class MergedTable(PartitionVersions):
 
     def _retire_own_copies(self, written: dict[str, Folder]) -> None:
         now = time.monotonic()
-        self._superseded.extend((now, old) for part, old in self._written.items() if part in written)
+        self._superseded += [(now, old) for part, old in self._written.items() if part in written]
         self._written |= written
         while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
             self._superseded.popleft()[1].remove()

@@ -21,12 +21,12 @@ from skytally.functions.labels import congestion_level
 from skytally.functions.measures import flight_count
 from skytally.functions.sql_text import first_match
 from skytally.operators import messages, sessions
-from skytally.operators.cleaning import airborne, clean, timed, with_processed_at
+from skytally.operators.cleaning import airborne, clean, timed, valid_reports, with_processed_at
 from skytally.operators.dashboard import last_states
 from skytally.operators.frames import cached, fold, spread
 from skytally.operators.monitoring import LATE_AFTER_SECONDS, lag_seconds
 from skytally.operators.tracks import MAX_GAP_SECONDS
-from skytally.operators.versions import latest_versions
+from skytally.operators.versions import latest_labelled
 from skytally.schemas import CLEANED, REPORT_KEY, STRING, TIMESTAMP, struct
 from skytally.sources.tables import MergedTable
 from skytally.sources.warehouse import Warehouse
@@ -119,8 +119,8 @@ def latest_flat_reports(warehouse: Warehouse, deliveries: DataFrame) -> LiveTabl
     def store(batch: DataFrame, load_id: str) -> None:
         with cached(messages.unpack_flat(spread(batch))) as unpacked:
             quarantine(warehouse, unpacked, name, load_id)
-            cleaned = with_processed_at(clean(messages.loaded_rows(unpacked)))
-            table.merge(cleaned, load_id, latest_versions)
+            valid = valid_reports(messages.loaded_rows(unpacked).drop("arrival"))
+            table.merge(with_processed_at(valid), load_id, latest_labelled)
 
     return LiveTable(warehouse, table, deliveries, store)
 
@@ -171,8 +171,8 @@ def flight_sessions(
             ends = pieces.select(F.explode(F.array(reach, utc_date("last_seen"))))
             days = {str(day) for (day,) in ends.distinct().collect()}
             days |= {day for day in table.partitions() if days and day > min(days)}
-            joined = sessions.join_sessions(table.read_partitions(days).unionByName(pieces), gap_seconds)
-            table.rewrite(days, joined, load_id)
+            touching = table.read_partitions(days).unionByName(pieces)
+            table.rewrite(days, sessions.join_sessions(touching, gap_seconds), load_id)
 
     reports = timed(airborne(clean(raw))).select(*REPORT_KEY, "baro_altitude")
     return LiveTable(warehouse, table, reports, store)
@@ -203,7 +203,6 @@ def path_matches(
             *REPORT_KEY,
             "if(message_format = 'ENVELOPE', arrival.received_at, NULL) AS envelope_received",
             "if(message_format = 'FLAT', arrival.received_at, NULL) AS flat_received",
-            "message_format || '_ONLY' AS match_status",
         )
         table.merge(sightings, load_id, earliest)
 

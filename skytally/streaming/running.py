@@ -1,5 +1,6 @@
 """Starting, bounding and stopping streams."""
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.sources.folders import Folder
 
+_POLL_SECONDS = 0.1
+_LAST_BATCH_SECONDS = 60
+
 
 def start(
     stream: DataFrame,
@@ -35,8 +39,14 @@ def start(
 
 
 def finish(query: StreamingQuery, seconds: float | None = None) -> None:
-    """Wait until a stream ends, or at most ``seconds``, then stop it. Its failure is raised."""
+    """Wait until a stream ends, or for ``seconds``, then stop it. Its failure is raised.
+
+    A batch that is under way gets a little longer. If it is cut off, the next start replays it.
+    """
     try:
-        query.awaitTermination(None if seconds is None else max(seconds, 0.001))
+        query.awaitTermination(None if seconds is None else max(seconds, _POLL_SECONDS))
+        give_up_at = time.monotonic() + _LAST_BATCH_SECONDS
+        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < give_up_at:
+            query.awaitTermination(_POLL_SECONDS)
     finally:
         query.stop()

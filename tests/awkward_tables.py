@@ -137,9 +137,10 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             for number in range(400)
         ]
 
+    contents = [documents.record()] + [documents.records() for _ in range(150)]
     files = [
         {"object_path": f"{n}.json", "written_at": at(n), "content": documents.text(content)}
-        for n, content in enumerate([documents.record()] + [documents.records() for _ in range(150)])
+        for n, content in enumerate(contents)
     ]
     log = [
         {

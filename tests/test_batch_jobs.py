@@ -58,7 +58,7 @@ def test_the_archive_holds_records_as_they_came(spark, warehouse):
     ingest.archive_snapshots(warehouse, frame(spark, [*POLLS, same_second], SNAPSHOT))
     name = "batch/flights_20240101_000030.json"
     assert values(warehouse.archive.read(name), "poll_id") == [(2,), (9,)]
-    lines = [json.loads(row.value) for row in spark.read.text(warehouse.archive.folder.path).collect()]
+    lines = [json.loads(line) for (line,) in values(spark.read.text(warehouse.archive.folder.path))]
     unfit = record(stamp=30.000002, velocity="n/a", squawk=None)
     assert {"poll_id": 2, "archive_name": name} | unfit in lines
 
@@ -69,8 +69,9 @@ def test_backfill_restores_once_and_explains_skipped_files(spark, warehouse):
     # The damaged files are made up for the test.
     contents = {"a": good, "copy": good, "cut": good[:50], "odd": json.dumps([record(icao24=None)])}
     files = [{"object_path": path, "content": text} for path, text in contents.items()]
+    archive = frame(spark, files, ARCHIVE_FILE)
     for restored in ([report(0, stamp=9)], []):
-        assert rows(ingest.backfill_from_archive(warehouse, frame(spark, files, ARCHIVE_FILE))) == restored
+        assert rows(ingest.backfill_from_archive(warehouse, archive)) == restored
     assert values(warehouse.dataset("skipped_archive_files").read()) == [
         ("cut", "BAD_JSON"),
         ("odd", "MISSING_REQUIRED: icao24"),

@@ -139,6 +139,14 @@ def test_a_region_needs_fifty_distinct_rows(spark, warehouse):
     assert list(load_models(warehouse.dataset(jobs.REGIONAL_MODELS_TABLE))) == ["EUROPE"]
 
 
+def test_a_report_is_judged_by_the_traffic_of_its_region(spark):
+    slow_and_low = BASELINE.with_centers(BASELINE.centers[:1])
+    cruising = [BASELINE.centers[3]]
+    both = usable(spark, cruising).union(usable(spark, cruising, longitude=100.0))
+    found = reports.regional_top_anomalies(both, {"EUROPE": slow_and_low}, fallback=BASELINE)
+    assert values(found, "geographic_region", "anomaly_score") == [("ASIA", 0), ("EUROPE", 2.7764)]
+
+
 def test_warm_start_follows_lloyds_iterations(spark, data_dir):
     truth = Truth(stated_result(data_dir, "clean_flights").to_pylist())
     found = rows(anomalies.kmeans_warm_start(spark, data_dir))
@@ -196,11 +204,16 @@ def test_cluster_summary_follows_from_the_centres(spark, sample_dir, truth):
 
 def test_each_region_is_clustered_under_its_own_scaling(spark, sample_dir, truth):
     found = rows(anomalies.regional_kmeans_models(spark, sample_dir))
+    listed = anomalies.regional_top_anomalies(spark, sample_dir)
+    listed = values(listed, "geographic_region", "anomaly_rank", "anomaly_score")
     for region in {row["geographic_region"] for row in truth.rows}:
         local = Truth([row for row in truth.rows if row["geographic_region"] == region])
         clusters = [row for row in found if row["geographic_region"] == region]
         local.assert_clusters(clusters)
         local.assert_at_rest(features(clusters))
+        furthest = np.sort(local.distances(features(clusters)).min(axis=1))[::-1][:10]
+        scores = [score for where, _, score in listed if where == region]
+        assert scores == pytest.approx(furthest, abs=0.00005)
 
 
 def test_detection_lists_the_furthest_refreshed_reports(spark, sample_dir):

@@ -52,7 +52,8 @@ def test_each_poll_gets_its_verdict(spark):
 
 
 def test_quarantine_keeps_the_content(spark):
-    responses = [poll(1, [state(), state(on_ground="maybe")]), poll(2, body="busy", http_status=429)]
+    states = [state(), state(on_ground="maybe")]
+    responses = [poll(1, states), poll(2, body="busy", http_status=429)]
     bad_state, bad_poll = rows(polls.faulty_content(frame(spark, responses, SNAPSHOT)))
     assert (bad_state["state_index"], bad_state["column_name"]) == (1, "on_ground")
     assert json.loads(bad_state["content"])[8] == "maybe"

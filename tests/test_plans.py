@@ -24,7 +24,7 @@ def plan_of(capsys):
 
 def test_a_report_reads_few_columns_and_pushes_its_filters_down(spark, sample_dir, plan_of):
     plan = plan_of(all_queries()["top_countries"](spark, sample_dir))
-    (pushed,), (columns,) = (re.findall(f"{part}: (.*)", plan) for part in ("PushedFilters", "ReadSchema"))
+    pushed, columns = re.findall("(?:PushedFilters|ReadSchema): (.*)", plan)
     assert "GreaterThanOrEqual(longitude,-180.0)" in pushed and "on_ground" in pushed
     assert columns.count(":") == 7
     assert "TakeOrderedAndProject" in plan

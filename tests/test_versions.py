@@ -49,13 +49,9 @@ def test_hot_keys_get_the_same_winner_as_ordinary_ones(spark, monkeypatch):
 
 def test_a_hot_key_is_not_gathered_in_one_task(spark):
     copies = frame(spark, [report(0, stamp=number) for number in range(4000)]).repartition(16)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        refreshed = versions.refresh_versions(copies, hot_key_rows=100)
-        placed = values(refreshed.selectExpr("spark_partition_id()", "ingestion_timestamp"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len({task for task, _ in placed}) > 1
+    refreshed = versions.refresh_versions(copies, hot_key_rows=100)
+    placed = values(refreshed.selectExpr("spark_partition_id()", "ingestion_timestamp"))
+    assert len({task for task, _ in placed}) == 16
     assert {stamp for _, stamp in placed} == {at(3999)}
 
 
