@@ -17,7 +17,7 @@ from skytally.session import build_session
 from skytally.sources import landed
 from skytally.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from skytally.streaming import consumers, live, producers, running
-from skytally.streaming.online_model import OnlineModel
+from skytally.streaming.online_model import HALF_LIFE_HOURS, OnlineModel
 
 Args = argparse.Namespace
 Job = Callable[[Warehouse, Args], None]
@@ -84,6 +84,12 @@ def _ingest(warehouse: Warehouse, args: Args) -> None:
     ingest.ingest_snapshots(warehouse, _snapshots(warehouse, args))
 
 
+@_command("archive", _SOURCE, _JSON_FILES)
+def _archive(warehouse: Warehouse, args: Args) -> None:
+    """Write the records of new feed responses to the JSON archive, without loading them."""
+    ingest.archive_snapshots(warehouse, _snapshots(warehouse, args))
+
+
 @_command("quarantine", _SOURCE, _JSON_FILES)
 def _quarantine(warehouse: Warehouse, args: Args) -> None:
     """Store the responses and states that ingestion skips or refuses."""
@@ -146,20 +152,10 @@ def _consume(warehouse: Warehouse, args: Args) -> None:
     consumer.run(deliveries, _cadence(args), _seconds(args))
 
 
-def _alerts(warehouse: Warehouse, raw: DataFrame) -> live.LiveTable:
-    return live.anomaly_alerts(warehouse, raw, anomalies.stored_model(warehouse))
-
-
-def _online_model(warehouse: Warehouse, raw: DataFrame) -> OnlineModel:
-    return OnlineModel(warehouse, raw, anomalies.stored_model(warehouse))
-
-
 _LIVE_TABLES = {
     "aircraft_states": (live.aircraft_states, landed.FLIGHTS_RAW),
     "region_windows": (live.region_windows, landed.FLIGHTS_RAW),
     "flight_sessions": (live.flight_sessions, landed.FLIGHTS_RAW),
-    "anomaly_alerts": (_alerts, landed.FLIGHTS_RAW),
-    "online_behaviour_model": (_online_model, landed.FLIGHTS_RAW),
     "producer_counters": (live.producer_counters, landed.API_SNAPSHOTS),
     "latest_flat_reports": (live.latest_flat_reports, landed.FLAT_MESSAGES),
     "path_matches": (live.path_matches, landed.ENVELOPE_MESSAGES, landed.FLAT_MESSAGES),
@@ -185,6 +181,22 @@ def _follow(warehouse: Warehouse, args: Args) -> None:
     running.finish(build(warehouse, *streams).start(_cadence(args)), _seconds(args))
 
 
+@_command("alert", _option("--threshold", type=float, default=live.ALERT_THRESHOLD), *_STREAMING)
+def _alert(warehouse: Warehouse, args: Args) -> None:
+    """Score new raw rows with the stored model, and keep a table of the anomalous ones."""
+    raw, model = warehouse.raw.stream(args.max_files), anomalies.stored_model(warehouse)
+    alerts = live.anomaly_alerts(warehouse, raw, model, args.threshold)
+    running.finish(alerts.start(_cadence(args)), _seconds(args))
+
+
+@_command("learn", _option("--half-life-hours", type=float, default=HALF_LIFE_HOURS), *_STREAMING)
+def _learn(warehouse: Warehouse, args: Args) -> None:
+    """Keep a copy of the behaviour model current with new raw rows, fading out the old ones."""
+    raw, initial = warehouse.raw.stream(args.max_files), anomalies.stored_model(warehouse)
+    model = OnlineModel(warehouse, raw, initial, args.half_life_hours)
+    running.finish(model.start(_cadence(args)), _seconds(args))
+
+
 @_command(
     "clean",
     _option("--rules", choices=[rules.value for rules in Rules], default=Rules.JOB.value),

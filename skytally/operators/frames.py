@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from skytally.session import shared_root
 
 # The most rows of a narrow lookup that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 _TASKS_PER_SMALL_SPLIT = 4
 

@@ -1,5 +1,7 @@
 """Batch loading: from landed responses, queues and archives into the raw table."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from skytally.queries.inputs import empty_warehouse, read, stream, warehouse_wit
 from skytally.schemas import LABELLED
 from skytally.sources.landed import API_SNAPSHOTS, ARCHIVE_FILES, ENVELOPE_MESSAGES, FLAT_MESSAGES
 from skytally.streaming.consumers import EnvelopeSubscriber, FlatLoader
+from skytally.streaming.running import finish
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +66,12 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stored, batch, envelope and flat reports each add to one shared raw table."""
     warehouse = empty_warehouse(spark)
-    setup.import_raw(warehouse, read(spark, data_dir), load_id="stored")
-    ingest.ingest_snapshots(warehouse, read(spark, data_dir, API_SNAPSHOTS))
-    EnvelopeSubscriber(warehouse).run(stream(spark, data_dir, ENVELOPE_MESSAGES))
-    FlatLoader(warehouse).run(stream(spark, data_dir, FLAT_MESSAGES))
+    queues = {EnvelopeSubscriber: ENVELOPE_MESSAGES, FlatLoader: FLAT_MESSAGES}
+    with ExitStack() as streams:
+        for consumer, queue in queues.items():
+            streams.callback(finish, consumer(warehouse).start(stream(spark, data_dir, queue)))
+        setup.import_raw(warehouse, read(spark, data_dir), load_id="stored")
+        ingest.ingest_snapshots(warehouse, read(spark, data_dir, API_SNAPSHOTS))
     # A load id starts with the name of the job that made the load.
     rows = warehouse.raw.scan().withColumn("load_path", F.substring_index("load_id", "-", 1))
     paths = ("stored", ingest.BATCH_LOAD, EnvelopeSubscriber.name, FlatLoader.name)

@@ -12,6 +12,8 @@ _DEFAULTS = {
     # A response can take megabytes, and a batch of 4,096 of them would not fit in a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    # A micro-batch runs several plans, whose generated code should outlast the batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Capturing the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

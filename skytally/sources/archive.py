@@ -46,13 +46,16 @@ class Archive:
             filed.write.options(**JSON_WRITE_OPTIONS).partitionBy("day").json(draft.path)
             polls.select("poll_id").write.parquet((draft / "_polls/ids").path)
 
-    def read(self, archive_name: str | None = None) -> DataFrame:
-        """The archived records. Asking for one name reads only its day."""
-        if self.folder.exists():
-            records = self.spark.read.schema(_RECORD).json(self.folder.path)
-        else:
-            records = local_frame(self.spark, [], _RECORD)
-        if archive_name:
-            day = F.regexp_extract(F.lit(archive_name), _DAY_IN_NAME, 1)
-            records = records.where((F.col("day") == day) & (F.col("archive_name") == archive_name))
-        return records.drop("load_id", "day")
+    def read(self) -> DataFrame:
+        return self._scan().drop("day")
+
+    def find(self, archive_name: str, poll_id: int) -> DataFrame:
+        """The records of one poll. Only the files of its day are read."""
+        day = F.regexp_extract(F.lit(archive_name), _DAY_IN_NAME, 1)
+        of_poll = (F.col("archive_name") == archive_name) & (F.col("poll_id") == poll_id)
+        return self._scan().where((F.col("day") == day) & of_poll).drop("day")
+
+    def _scan(self) -> DataFrame:
+        if not self.folder.exists():
+            return local_frame(self.spark, [], _RECORD)
+        return self.spark.read.schema(_RECORD).json(self.folder.path).drop("load_id")

@@ -9,6 +9,8 @@ reader needs it.
     <table>/v000000001-<id>/part=<date>/      MergedTable: the newest copy of each partition
 """
 
+import logging
+import re
 import time
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
@@ -23,8 +25,13 @@ from skytally.schemas import STRING, struct
 from skytally.sources.folders import Folder
 from skytally.sources.landed import file_stream
 
-# No other load id starts with this character.
-_COMPACTED = "+compacted"
+_LOAD_ID = re.compile(r"\w[\w.-]*", re.ASCII)
+
+# The sign sets the result of a compaction apart from all loads that bring new rows.
+_COMPACTED = "load_id=+compacted"
+_NEW_ROWS = "load_id=[!+]*"
+
+_log = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -34,9 +41,8 @@ def _value(folder: Folder) -> str:
 
 
 def _write_parquet(rows: DataFrame, target: Folder, *partition_by: str) -> None:
-    """Spark's default encoding of timestamps has no statistics, so time filters could not skip row
-    groups. There is no write option for it, only this session setting.
-    """
+    # Spark's default encoding of timestamps has no statistics, so time filters could not skip row
+    # groups. There is no write option for it, only this session setting.
     settings, name = rows.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
     previous = settings.get(name)
     settings.set(name, "TIMESTAMP_MICROS")
@@ -135,9 +141,13 @@ class AppendedTable(Versions):
 
         A null in a required column fails the whole load. Absent columns are stored as null.
         """
-        if not self.has(load_id):
-            with (self.create() / f"load_id={load_id}").publishing() as draft:
-                self._write(self._conformed(rows, check_required), draft)
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"A load id has only letters, digits and _.- but not {load_id!r}")
+        if self.has(load_id):
+            _log.info("%s holds the load %s already", self.folder.name, load_id)
+            return
+        with (self.create() / f"load_id={load_id}").publishing() as draft:
+            self._write(self._conformed(rows, check_required), draft)
 
     def prepare(self, rows: DataFrame, load_id: str) -> None:
         """Write a load that stays invisible until it is committed, in this run or a later one."""
@@ -166,10 +176,8 @@ class AppendedTable(Versions):
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Each load's rows as they are appended. A compaction does not deliver them again."""
-        loads = f"{self.folder.path}/v*/load_id=[!{_COMPACTED[0]}]*"
-        return file_stream(self.spark, self.schema, max_files).parquet(
-            loads, recursiveFileLookup=True
-        )
+        reader = file_stream(self.spark, self.schema, max_files)
+        return reader.parquet(f"{self.folder.path}/v*/{_NEW_ROWS}", recursiveFileLookup=True)
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those event dates on which ``rows`` fall."""
@@ -186,7 +194,7 @@ class AppendedTable(Versions):
         loads, rows = self.loads(), self.read()
         row_count = rows.count()
         with self.next_version().publishing() as draft:
-            compacted = draft / f"load_id={_COMPACTED}"
+            compacted = draft / _COMPACTED
             self._write(rows, compacted, rebalance=True)
             written = self.spark.read.schema(self.schema).parquet(compacted.path).count()
             if written != row_count:

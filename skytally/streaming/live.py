@@ -34,6 +34,9 @@ from skytally.streaming import running
 from skytally.streaming.consumers import quarantine
 from skytally.streaming.producers import run_counters
 
+# The distance from every centre, in deviations, beyond which a report raises an alert.
+ALERT_THRESHOLD = 3.0
+
 _PATH_MATCH = struct(
     icao24=STRING,
     time_position=TIMESTAMP,
@@ -130,7 +133,7 @@ def _combine_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def anomaly_alerts(
-    warehouse: Warehouse, raw: DataFrame, model: Model, threshold: float = 3.0
+    warehouse: Warehouse, raw: DataFrame, model: Model, threshold: float = ALERT_THRESHOLD
 ) -> LiveTable:
     """One alert per report that is further than ``threshold`` from every centre of ``model``."""
     alerts = (

@@ -24,6 +24,7 @@ from skytally.sources.warehouse import Warehouse
 from skytally.streaming import running
 
 ONLINE_MODEL_TABLE = "online_behaviour_model"
+HALF_LIFE_HOURS = 72.0
 
 # A batch that is large next to the history is assigned again, until the centres are at rest.
 _MAX_ITERATIONS = 30
@@ -61,7 +62,11 @@ class OnlineModel:
     """Each micro-batch stores a new version of the model, so a replayed one is not added twice."""
 
     def __init__(
-        self, warehouse: Warehouse, raw: DataFrame, initial: Model, half_life_hours: float = 72.0
+        self,
+        warehouse: Warehouse,
+        raw: DataFrame,
+        initial: Model,
+        half_life_hours: float = HALF_LIFE_HOURS,
     ):
         self.warehouse = warehouse
         self.raw = raw

@@ -12,7 +12,8 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Tests are too short for the optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.driver.memory": "2g",

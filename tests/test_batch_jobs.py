@@ -57,8 +57,10 @@ def test_the_archive_holds_records_as_they_came(spark, warehouse):
     same_second = poll(9, [state()], fetched_at=at(30.9))
     ingest.archive_snapshots(warehouse, frame(spark, [*POLLS, same_second], SNAPSHOT))
     name = "batch/flights_20240101_000030.json"
-    assert values(warehouse.archive.read(name), "poll_id") == [(2,), (9,)]
-    lines = [json.loads(line) for (line,) in values(spark.read.text(warehouse.archive.folder.path))]
+    assert values(warehouse.archive.find(name, poll_id=2), "squawk") == [(None,)]
+    assert values(warehouse.archive.find(name, poll_id=9), "squawk") == [("0421",)]
+    files = spark.read.text(warehouse.archive.folder.path)
+    lines = [json.loads(line) for (line,) in values(files, "value")]
     unfit = record(stamp=30.000002, velocity="n/a", squawk=None)
     assert {"poll_id": 2, "archive_name": name} | unfit in lines
 

@@ -36,8 +36,9 @@ def test_from_responses_through_a_topic_to_a_live_table(warehouse, awkward_dir,
     run("consume", "envelope", "polls", "--topic", "--catch-up")
     assert warehouse.raw.read().count() == stated_result(awkward_dir, "batch_ingest").num_rows
     run("follow", "aircraft_states", "--catch-up")
+    run("alert", "--threshold", 2, "--catch-up")
     run("daily", "--before", "2024-01-02")
-    followed = {"aircraft_states", "aircraft_summary", "latest_reports"}
+    followed = {"aircraft_states", "anomaly_alerts", "aircraft_summary", "latest_reports"}
     assert {part.parent.parent.name for part in warehouse.root.glob("live/*/v*/part=*")} == followed
 
 

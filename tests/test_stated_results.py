@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns exactly what that statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skytally.queries import all_queries
@@ -17,6 +19,13 @@ SORTED_REPORTS = {
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
-    assert_same(result, stated_result(data_dir, name), ordered=name in SORTED_REPORTS)
+def test_query_matches_its_statement(spark, sample_dir, awkward_dir, name):
+    def compare(data_dir: str) -> None:
+        result = all_queries()[name](spark, data_dir)
+        assert_same(result, stated_result(data_dir, name), ordered=name in SORTED_REPORTS)
+
+    # Side by side, because on tables this small a query mostly waits for its next job.
+    with ThreadPoolExecutor() as pool:
+        on_sample, on_awkward = pool.submit(compare, sample_dir), pool.submit(compare, awkward_dir)
+    on_sample.result()
+    on_awkward.result()
