@@ -1,8 +1,9 @@
-"""Applying a behaviour model. The centres are literals in the plan, so scoring never shuffles."""
+"""Applying behaviour models. Their centres are literals in the plan, so scoring never shuffles."""
 
 import json
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,35 +14,44 @@ from skytally.operators.cleaning import airborne
 from skytally.operators.frames import with_value
 from skytally.schemas import FEATURES
 
+REGION_NUMBER = f"array_position({array_of(map(repr, REGIONS))}, geographic_region) - 1"
+
 
 def model_input(cleaned: DataFrame) -> DataFrame:
     """The airborne reports that have all three features."""
     return airborne(cleaned).where(" AND ".join(f"{name} IS NOT NULL" for name in FEATURES))
 
 
-def squared_distance(center: Sequence[str], divisors: Sequence[str]) -> str:
-    """SQL for a row's squared distance to a centre, from SQL for each feature's two numbers."""
-    terms = zip(FEATURES, center, divisors)
-    return " + ".join(f"pow(({name} - {at}) / {by}, 2)" for name, at, by in terms)
-
-
-def _doubles(values: Sequence[float]) -> list[str]:
-    return [f"CAST('{float(value)!r}' AS double)" for value in values]
-
-
 def lookup(table: Sequence[Sequence[float]], index: str) -> str:
-    """SQL for row ``index``, from 0, of a small table of numbers that becomes one literal."""
+    """SQL for row ``index``, from 0, of a small table of numbers.
+
+    The table is a single literal, so Spark reuses its generated code when only the numbers change,
+    as they do from one training iteration to the next.
+    """
     rows = json.dumps([list(map(float, row)) for row in table])
     return f"get(from_json('{rows}', 'array<array<double>>'), CAST({index} AS int))"
 
 
-def _distances(model: Model) -> list[str]:
-    divisors = _doubles(model.divisors)
-    return [f"sqrt({squared_distance(_doubles(center), divisors)})" for center in model.centers]
+def _with_distances(reports: DataFrame, models: Sequence[Model], which: str) -> DataFrame:
+    """Add the ``distances`` to the centres of the model at position ``which``, in id order."""
+    # Each model is its divisors and then its centres. Those that it lacks are infinitely far away.
+    shape = (1 + max(len(model.centers) for model in models), len(FEATURES))
+    numbers = np.full((len(models), *shape), np.inf)
+    for own, model in zip(numbers, models):
+        own[: 1 + len(model.centers)] = [model.divisors, *model.centers]
+    divisors, *centers = np.reshape([f"model[{i}]" for i in range(np.prod(shape))], shape)
+
+    def distance(center: Sequence[str]) -> str:
+        terms = (f"pow(({x} - {at}) / {by}, 2)" for x, at, by in zip(FEATURES, center, divisors))
+        return f"sqrt({' + '.join(terms)})"
+
+    chosen = reports.withColumn("model", F.expr(lookup(numbers.reshape(len(models), -1), which)))
+    return with_value(chosen, "distances", array_of(map(distance, centers))).drop("model")
 
 
-def _with_nearest(reports: DataFrame, distances: str) -> DataFrame:
-    return with_value(reports, "distances", distances).selectExpr(
+def score_by(reports: DataFrame, models: Sequence[Model], which: str) -> DataFrame:
+    """:func:`score` under one of ``models``, whose position the SQL expression ``which`` gives."""
+    return _with_distances(reports, models, which).selectExpr(
         "* EXCEPT (distances)",
         "array_position(distances, array_min(distances)) AS centroid_id",
         "array_min(distances) AS distance",
@@ -50,16 +60,12 @@ def _with_nearest(reports: DataFrame, distances: str) -> DataFrame:
 
 def score(reports: DataFrame, model: Model) -> DataFrame:
     """Add the nearest ``centroid_id`` and the ``distance`` to it. Ties go to the lowest id."""
-    return _with_nearest(reports, array_of(_distances(model)))
+    return score_by(reports, [model], "0")
 
 
 def score_by_region(reports: DataFrame, models: Mapping[str, Model], fallback: Model) -> DataFrame:
-    """Like :func:`score`, under the model of each report's region, or else the ``fallback``."""
-    cases = " ".join(
-        f"WHEN '{region}' THEN {array_of(_distances(models.get(region, fallback)))}"
-        for region in REGIONS
-    )
-    return _with_nearest(reports, f"CASE geographic_region {cases} END")
+    """:func:`score` under the model of each report's region, or else the ``fallback``."""
+    return score_by(reports, [models.get(region, fallback) for region in REGIONS], REGION_NUMBER)
 
 
 def center_of(model: Model, centroid_id: str) -> Column:
@@ -69,19 +75,17 @@ def center_of(model: Model, centroid_id: str) -> Column:
 
 def predict(reports: DataFrame, model: Model) -> DataFrame:
     """Add ``centroid_id``, the distances to all centres, nearest first, and its ``center``."""
-    by_distance = array_of(
-        f"struct({distance} AS distance, {number}L AS centroid_id)"
-        for number, distance in enumerate(_distances(model), start=1)
-    )
+    places = range(len(model.centers))
+    by_distance = array_of(f"struct(distances[{i}] AS distance, {i + 1}L AS id)" for i in places)
     ranking = array_of(
-        f"struct(ranked[{i}].centroid_id AS centroid_id, ranked[{i}].distance AS distance)"
-        for i in range(len(model.centers))
+        f"struct(ranked[{i}].id AS centroid_id, ranked[{i}].distance AS distance)" for i in places
     )
     return (
-        with_value(reports, "ranked", f"sort_array({by_distance})")
+        _with_distances(reports, [model], "0")
+        .transform(with_value, "ranked", f"sort_array({by_distance})")
         .selectExpr(
-            "* EXCEPT (ranked)",
-            "ranked[0].centroid_id AS centroid_id",
+            "* EXCEPT (distances, ranked)",
+            "ranked[0].id AS centroid_id",
             f"{ranking} AS nearest_centroids_distance",
         )
         .withColumn("center", center_of(model, "centroid_id"))

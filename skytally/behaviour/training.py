@@ -11,11 +11,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.behaviour.model import CLUSTERS, Model
-from skytally.behaviour.scoring import lookup, squared_distance
+from skytally.behaviour.scoring import REGION_NUMBER, lookup, score, score_by
 from skytally.behaviour.seeding import starting_centers
 from skytally.functions.labels import REGIONS
 from skytally.functions.sql_text import array_of
@@ -33,6 +33,9 @@ _HISTOGRAM_REACH = 4 * _CELLS_PER_DEVIATION
 
 _MEANS = array_of(f"avg({name})" for name in FEATURES)
 
+# A model in training, and the group of rows that it is trained on.
+Candidate = tuple[int, Model]
+
 
 class NotEnoughData(ValueError):
     """The reports have too few distinct feature rows for the clusters asked for."""
@@ -84,7 +87,7 @@ class Fit:
 
 
 class TrainingSet:
-    """Feature rows in a few numbered groups. A *candidate* is a pair of a group and a model."""
+    """Feature rows in a few numbered groups."""
 
     def __init__(self, points: DataFrame):
         self.points = points
@@ -124,17 +127,23 @@ class TrainingSet:
         rows = self.points.where(F.col("group").isin(*groups)).distinct()
         return dict(rows.groupBy("group").count().collect())
 
-    def fit(self, candidates: Sequence[tuple[int, Model]]) -> list[Fit]:
+    def fit(self, candidates: Sequence[Candidate]) -> list[Fit]:
         """Give every row to its nearest centre under each model of its group, in one scan."""
-        figures = F.expr(f"struct(count(*), {_MEANS}, avg(sqrt(squared)), avg(squared))")
-        totals = self._assigned(candidates).groupBy("candidate", "cluster").agg(figures)
-        found = {(i, j): Cluster(*cluster) for i, j, cluster in totals.collect()}
+        groups, models = zip(*candidates)
+        of_group = [np.flatnonzero(np.equal(groups, group)) for group in range(max(groups) + 1)]
+        entries = self.points.selectExpr("*", f"explode({lookup(of_group, 'group')}) AS candidate")
+        totals = (
+            score_by(entries, models, "candidate")
+            .groupBy(F.expr("int(candidate)"), F.expr("centroid_id - 1"))
+            .agg(F.expr(f"struct(count(*), {_MEANS}, avg(distance), avg(distance * distance))"))
+        )
+        found = {(i, j): Cluster(*figures) for i, j, figures in totals.collect()}
         return [
             Fit(model, [found.get((i, j), Cluster(0, at)) for j, at in enumerate(model.centers)])
-            for i, (_, model) in enumerate(candidates)
+            for i, model in enumerate(models)
         ]
 
-    def converge(self, candidates: Sequence[tuple[int, Model]]) -> list[Fit]:
+    def converge(self, candidates: Sequence[Candidate]) -> list[Fit]:
         """Lloyd's iterations, until every model is at rest and has no empty cluster."""
         moving, settled = dict(enumerate(candidates)), {}
         for _ in range(MAX_ITERATIONS):
@@ -152,45 +161,19 @@ class TrainingSet:
 
     def _with_empty_cluster_moved(self, group: int, fit: Fit) -> Model:
         """Put a centre without rows on the row that is furthest from all centres."""
-        furthest = self._assigned([(group, fit.model)]).agg(F.max(F.struct("squared", *FEATURES)))
+        scored = score(self.points.where(F.col("group") == group), fit.model)
+        furthest = scored.orderBy(F.desc("distance"), *FEATURES).select(*FEATURES).first()
         centers = list(fit.model.centers)
-        centers[[cluster.size for cluster in fit.clusters].index(0)] = furthest.first()[0][1:]
+        centers[[cluster.size for cluster in fit.clusters].index(0)] = list(furthest)
         return fit.model.with_centers(centers)
 
-    def _assigned(self, candidates: Sequence[tuple[int, Model]]) -> DataFrame:
-        """Each row per ``candidate`` of its group, with its ``cluster`` and ``squared`` distance.
-
-        The models' numbers stay one literal, so all iterations share the same generated code.
-        """
-        of_group = [[] for _ in range(max(group for group, _ in candidates) + 1)]
-        for number, (group, _) in enumerate(candidates):
-            of_group[group].append(number)
-        numbers = [np.ravel([model.divisors, *model.centers]) for _, model in candidates]
-        # A model with fewer centres than the largest has the rest infinitely far away.
-        width = max(map(len, numbers))
-        numbers = [np.pad(row, (0, width - len(row)), constant_values=np.inf) for row in numbers]
-        slots = [f"model[{i}]" for i in range(width)]
-        divisors, *centers = np.reshape(slots, (-1, len(FEATURES)))
-        squares = array_of(squared_distance(center, divisors) for center in centers)
-        return (
-            self.points.selectExpr("*", f"explode({lookup(of_group, 'group')}) AS candidate")
-            .selectExpr("*", f"{lookup(numbers, 'candidate')} AS model")
-            .selectExpr("*", f"{squares} AS squares")
-            .selectExpr(
-                *FEATURES,
-                "int(candidate) AS candidate",
-                "array_position(squares, array_min(squares)) - 1 AS cluster",
-                "array_min(squares) AS squared",
-            )
-        )
-
 
-def _points(reports: DataFrame, group: Column | int = 0) -> DataFrame:
-    return reports.select(F.lit(group).cast("int").alias("group"), *FEATURES)
+def _points(reports: DataFrame, group: str = "0") -> DataFrame:
+    return reports.selectExpr(f"int({group}) AS group", *FEATURES)
 
 
 @contextmanager
-def _training_set(reports: DataFrame, group: Column | int = 0) -> Iterator[TrainingSet]:
+def _training_set(reports: DataFrame, group: str = "0") -> Iterator[TrainingSet]:
     with cached(_points(reports, group)) as points:
         yield TrainingSet(points)
 
@@ -202,10 +185,10 @@ def _in_order(fit: Fit) -> Fit:
 
 
 def _train_groups(
-    reports: DataFrame, group: Column | int, sizes: Sequence[int], min_distinct: int, seed: int
+    reports: DataFrame, grouping: str, sizes: Sequence[int], min_distinct: int, seed: int
 ) -> dict[tuple[int, int], Fit]:
     """A model per group and cluster count. Groups with too few distinct rows are left out."""
-    with _training_set(reports, group) as data:
+    with _training_set(reports, grouping) as data:
         scalings = data.scalings()
         histograms = data.histograms(scalings)
         # Each occupied cell proves a distinct row, so only groups with few cells are counted.
@@ -214,7 +197,7 @@ def _train_groups(
             variety |= data.distinct_rows(doubtful)
         wanted = [(g, k) for g in sorted(variety) if variety[g] >= min_distinct for k in sizes]
 
-        def candidate(group: int, k: int) -> tuple[int, Model]:
+        def candidate(group: int, k: int) -> Candidate:
             scaling, cells = scalings[group], histograms[group]
             start = starting_centers(scaling.standardize(cells[:, 1:]), cells[:, 0], k, seed)
             return group, scaling.with_centers(start * scaling.deviations + scaling.means)
@@ -225,7 +208,7 @@ def _train_groups(
 
 def train_sizes(reports: DataFrame, sizes: Sequence[int], seed: int = 0) -> dict[int, Fit]:
     """One model on all ``reports`` for each cluster count in ``sizes``."""
-    fits = _train_groups(reports, 0, sizes, max(sizes), seed)
+    fits = _train_groups(reports, "0", sizes, max(sizes), seed)
     if not fits:
         raise NotEnoughData(f"{max(sizes)} clusters need at least as many distinct feature rows")
     return {k: fit for (_, k), fit in fits.items()}
@@ -239,8 +222,7 @@ def train_by_region(
     reports: DataFrame, k: int = CLUSTERS, min_distinct: int = 50, seed: int = 0
 ) -> dict[str, Fit]:
     """One model, with its own scaling, per region with ``min_distinct`` distinct feature rows."""
-    region_number = F.array_position(F.lit(list(REGIONS)), F.col("geographic_region")) - 1
-    fits = _train_groups(reports, region_number, [k], max(k, min_distinct), seed)
+    fits = _train_groups(reports, REGION_NUMBER, [k], max(k, min_distinct), seed)
     return {REGIONS[number]: fit for (number, _), fit in fits.items()}
 
 

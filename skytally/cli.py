@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from skytally.behaviour.model import CLUSTERS
 from skytally.behaviour.scoring import model_input
 from skytally.functions.labels import Rules
+from skytally.operators.monitoring import activity_log_summary
 from skytally.plans import anomalies, full_run, ingest, maintenance, reporting, setup
 from skytally.plans.cleaning import Repeats, rebuild_cleaned
 from skytally.queries import all_queries
@@ -240,6 +241,13 @@ def _detect(warehouse: Warehouse, args: Args) -> None:
     findings.cluster_summary.drop("center").show()
 
 
+@_command("status")
+def _status(warehouse: Warehouse, args: Args) -> None:
+    """Show the latest days of the audit trail: outcomes, records and errors of each job."""
+    summary = activity_log_summary(warehouse.audit.read())
+    summary.orderBy(["log_date", "job_name"], ascending=[False, True]).show(truncate=60)
+
+
 @_command("compact")
 def _compact(warehouse: Warehouse, args: Args) -> None:
     """Rewrite the appended tables into few files. Pause the loaders first."""

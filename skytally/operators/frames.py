@@ -53,6 +53,14 @@ def spread(scan: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return scan.repartitionByRange(tasks, *order) if order else scan.repartition(tasks)
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """At most one partition per core, for an aggregate that is about to be cached.
+
+    Adaptive execution merges small partitions, but not those of a cached result.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def with_value(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Add a costly SQL expression as a column, evaluating it once per row.
 

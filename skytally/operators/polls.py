@@ -7,7 +7,7 @@ from skytally.functions import records
 from skytally.functions.clock import compact_utc
 from skytally.functions.documents import parse_document, to_document
 from skytally.functions.sql_text import first_match, length, let, struct_of
-from skytally.operators.frames import with_fields, with_value
+from skytally.operators.frames import broadcast_if_small, with_fields, with_value
 from skytally.schemas import REPORT
 
 BATCH_JOB = "batch_ingestion"
@@ -20,6 +20,20 @@ _BATCH_STAMP = records.stamp("batch", "fetched_at")
 _STATE_DRAFT = records.draft(records.state_fields("state"), REPORT)
 
 
+def unseen(snapshots: DataFrame, seen: DataFrame) -> DataFrame | None:
+    """The polls whose ``poll_id`` is not in ``seen``, or None if there are none.
+
+    Only ids are compared. The range of the new ones lets Parquet skip old bodies, and no body is
+    shuffled while the new polls are few.
+    """
+    old_ids = seen.select("poll_id").dropna()
+    new_ids = broadcast_if_small(snapshots.select("poll_id").join(old_ids, "poll_id", "anti"))
+    first, last = new_ids.agg(F.min("poll_id"), F.max("poll_id")).first()
+    if first is None:
+        return None
+    return snapshots.where(F.col("poll_id").between(first, last)).join(new_ids, "poll_id", "semi")
+
+
 def _response(fields: str) -> str:
     """The body of a poll that brought a usable answer."""
     return f"CASE WHEN http_status = 200 THEN {parse_document('body', f'struct<{fields}>')} END"

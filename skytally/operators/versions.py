@@ -14,7 +14,6 @@ from skytally.functions.sql_text import struct_of
 from skytally.operators.cleaning import timed, with_labels
 from skytally.operators.frames import (
     MAX_BROADCAST_ROWS,
-    broadcast_if_small,
     checkpointed,
     join_null_safe,
     with_keys,
@@ -148,12 +147,3 @@ def missing_versions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
         .transform(without_keys, _keys_held(stored, candidates, identity))
         .select("chosen.*")
     )
-
-
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The bulky ``rows`` whose unique ``key`` is not in ``seen``.
-
-    Only the keys are compared, so the rows themselves are not shuffled while few of them are new.
-    """
-    new_keys = rows.select(key).join(seen.select(key).dropna(), key, "anti")
-    return rows.join(broadcast_if_small(new_keys), key, "semi")

@@ -19,14 +19,14 @@ def _load_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
-def _unloaded_polls(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+def _unloaded_polls(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame | None:
     """The polls without an audit entry, once the entries of any interrupted run are committed."""
     for load_id in warehouse.audit.prepared():
         if warehouse.raw.has(load_id):
             warehouse.audit.commit(load_id)
     if warehouse.audit.is_empty():
         return snapshots
-    return versions.unseen(snapshots, warehouse.audit.read(), "poll_id")
+    return polls.unseen(snapshots, warehouse.audit.read())
 
 
 def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -34,6 +34,7 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
     The audit table is the record of what is done. Its entries are written first but shown last,
     so they never claim rows that are not stored, and a crash cannot leave stored rows unclaimed.
+    The archive parses the bodies for itself, which costs less than converting its values would.
     """
     try:
         archive_snapshots(warehouse, snapshots)
@@ -42,6 +43,8 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     load_id = _load_id(BATCH_LOAD)
     with failure_logged(warehouse, polls.BATCH_JOB):
         new_polls = _unloaded_polls(warehouse, spread(snapshots, polls.POLL_ORDER))
+        if new_polls is None:
+            return
         with cached(polls.check_polls(new_polls)) as checked:
             warehouse.audit.prepare(polls.audit_entries(checked), load_id)
             warehouse.raw.append(polls.loaded_rows(checked), load_id)
@@ -51,7 +54,8 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def archive_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Write the records of the polls that the archive lacks."""
     unarchived = warehouse.archive.missing(spread(snapshots, polls.POLL_ORDER))
-    warehouse.archive.add(unarchived, polls.archive_records(unarchived))
+    if unarchived is not None:
+        warehouse.archive.add(unarchived, polls.archive_records(unarchived))
 
 
 def quarantine_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:

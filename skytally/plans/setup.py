@@ -18,7 +18,10 @@ _COLUMN_DESCRIPTION = struct(
 
 
 def set_up(warehouse: Warehouse) -> None:
-    """Create the database, the raw table and the audit table where they are absent."""
+    """Create the database, the raw table and the audit table where they are absent.
+
+    Datasets that are stored already, such as the cleaned table, get their SQL names too.
+    """
     warehouse.spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {warehouse.database} LOCATION :location",
         {"location": warehouse.root.create().path},
@@ -28,6 +31,8 @@ def set_up(warehouse: Warehouse) -> None:
     for table, columns in ((warehouse.raw, schemas.RAW), (warehouse.audit, schemas.ACTIVITY_LOG)):
         table.create()
         warehouse.declare(table, columns, table.required)
+    for dataset in warehouse.datasets():
+        warehouse.declare(dataset, dataset.read().schema)
 
 
 def import_raw(warehouse: Warehouse, history: DataFrame, load_id: str = "import") -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.types import VariantType
 
 from skytally.functions.documents import JSON_WRITE_OPTIONS
 from skytally.operators.frames import local_frame
-from skytally.operators.versions import unseen
+from skytally.operators.polls import unseen
 from skytally.schemas import LONG, RAW, STRING, struct
 from skytally.sources.folders import Folder
 
@@ -32,12 +32,12 @@ class Archive:
         self.folder = folder
         self.spark = folder.spark
 
-    def missing(self, polls: DataFrame) -> DataFrame:
-        """The polls that no earlier run has archived."""
+    def missing(self, polls: DataFrame) -> DataFrame | None:
+        """The polls that no earlier run has archived, or None if all have been."""
         indexes = [index.path for index in self.folder.glob("load_id=*/_polls/ids")]
         if not indexes:
             return polls
-        return unseen(polls, self.spark.read.schema("poll_id long").parquet(*indexes), "poll_id")
+        return unseen(polls, self.spark.read.schema("poll_id long").parquet(*indexes))
 
     def add(self, polls: DataFrame, records: DataFrame) -> None:
         """Publish the ``records`` of ``polls`` together with the list of those polls."""

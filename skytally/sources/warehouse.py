@@ -62,6 +62,11 @@ class Warehouse:
         """A table that its job rebuilds in full: the cleaned table, a model, a dashboard chart."""
         return ReplacedTable(self.root / "datasets" / name)
 
+    def datasets(self) -> list[ReplacedTable]:
+        """The datasets that have been stored."""
+        tables = map(ReplacedTable, self.root.glob("datasets/*"))
+        return [table for table in tables if table.newest()]
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset, point SQL readers to it, and return its stored rows."""
         table = self.dataset(name)
@@ -86,7 +91,8 @@ class Warehouse:
         """The superseded folders of all tables, for a retention policy to remove."""
         tables = [
             *self.appended_tables(),
-            *map(Versions, self.root.glob("{datasets,exports}/*")),
+            *self.datasets(),
+            *map(Versions, self.root.glob("exports/*")),
             *map(PartitionVersions, self.root.glob("live/*")),
         ]
         return [folder for table in tables for folder in table.obsolete()]

@@ -23,7 +23,7 @@ from skytally.functions.sql_text import first_match
 from skytally.operators import messages, sessions
 from skytally.operators.cleaning import airborne, clean, timed, valid_reports, with_processed_at
 from skytally.operators.dashboard import last_states
-from skytally.operators.frames import cached, fold, spread
+from skytally.operators.frames import cached, fold, per_core, spread
 from skytally.operators.monitoring import LATE_AFTER_SECONDS, lag_seconds
 from skytally.operators.tracks import MAX_GAP_SECONDS
 from skytally.operators.versions import latest_labelled
@@ -73,11 +73,10 @@ def _mirrored(
     dated_by: str | None = None,
 ) -> LiveTable:
     table = MergedTable(warehouse.live(name), aggregate.schema, key, dated_by)
-    cores = warehouse.spark.sparkContext.defaultParallelism
 
     def store(updates: DataFrame, load_id: str) -> None:
         # Besides saving files, this drops the batch's sort order, which Spark 4.1 fails to cache.
-        table.merge(updates.coalesce(cores), load_id)
+        table.merge(per_core(updates), load_id)
 
     return LiveTable(warehouse, table, aggregate, store)
 
@@ -169,7 +168,7 @@ def flight_sessions(
     def store(batch: DataFrame, load_id: str) -> None:
         if table.has(load_id):
             return
-        with cached(sessions.session_pieces(batch, gap_seconds)) as pieces:
+        with cached(per_core(sessions.session_pieces(batch, gap_seconds))) as pieces:
             reach = utc_date(f"timestamp_seconds(unix_seconds(first_seen) - {gap_seconds})")
             ends = pieces.select(F.explode(F.array(reach, utc_date("last_seen"))))
             days = {str(day) for (day,) in ends.distinct().collect()}

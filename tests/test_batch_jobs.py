@@ -33,9 +33,16 @@ def test_setup_refuses_the_database_of_another_warehouse(spark, warehouse, tmp_p
         set_up(Warehouse(spark, str(tmp_path / "other"), warehouse.database))
 
 
+def test_setup_makes_earlier_results_reachable_from_sql(spark, warehouse):
+    warehouse.store("numbers", spark.range(3))
+    set_up(warehouse)
+    assert values(spark.sql(f"SELECT sum(id) FROM {warehouse.database}.numbers")) == [(3,)]
+
+
 def test_a_rerun_takes_only_new_polls(warehouse):
     assert ingested(warehouse, POLLS) == (2, [1, 2, 3], [1, 1, 2])
     assert ingested(warehouse, POLLS) == (2, [1, 2, 3], [1, 1, 2])
+    assert len(warehouse.raw.loads()) == 1
     assert ingested(warehouse, [*POLLS, LATER_POLL]) == (3, [1, 2, 3, 4], [1, 1, 2, 4])
 
 

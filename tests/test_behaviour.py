@@ -9,8 +9,9 @@ from skytally.behaviour import reports, scoring, training
 from skytally.behaviour.model import BASELINE, load_models
 from skytally.operators.cleaning import clean
 from skytally.plans import anomalies as jobs
-from skytally.queries import anomalies
+from skytally.queries import anomalies, streams
 from skytally.schemas import FEATURES
+from skytally.streaming.online_model import HALF_LIFE_HOURS
 from tests.builders import frame, report
 from tests.comparing import rows, stated_result, values
 
@@ -216,6 +217,20 @@ def test_each_region_is_clustered_under_its_own_scaling(spark, sample_dir, truth
         assert scores == pytest.approx(furthest, abs=0.00005)
 
 
+def test_online_centres_are_the_faded_means_of_their_reports(spark, sample_dir, truth):
+    found = rows(streams.stream_kmeans_update(spark, sample_dir))
+    stamps = ((row["time_position"], row["ingestion_timestamp"]) for row in truth.rows)
+    seconds = np.array([int(min(time or stamp, stamp).timestamp()) for time, stamp in stamps])
+    weights = 0.5 ** ((seconds.max() - seconds) / (HALF_LIFE_HOURS * 3600))
+    points, centers = BASELINE.standardize(truth.points), BASELINE.standardize(features(found))
+    nearest = np.linalg.norm(points[:, None] - centers, axis=2).argmin(axis=1)
+    assert sum(row["flight_count"] for row in found) == len(points)
+    assert sum(row["weight"] for row in found) == pytest.approx(weights.sum())
+    for i, center in enumerate(centers):
+        mean = np.average(points, axis=0, weights=weights * (nearest == i))
+        assert np.linalg.norm(center - mean) <= 0.05
+
+
 def test_detection_lists_the_furthest_refreshed_reports(spark, sample_dir):
     truth = Truth(stated_result(sample_dir, "cleaning_job").to_pylist())
     found = rows(anomalies.anomaly_detection_job(spark, sample_dir))

@@ -22,9 +22,10 @@ def run(warehouse):
 def test_from_an_old_table_to_reports_and_anomalies(spark, warehouse, awkward_dir, run, capsys):
     run("setup")
     run("import", f"{awkward_dir}/flights_raw.parquet")
-    for command in ("compact", "clean", "report", "detect", "obsolete"):
+    for command in ("compact", "clean", "report", "detect", "status", "obsolete"):
         run(command)
-    assert capsys.readouterr().out.endswith("flights_raw/v000000001\n")
+    printed = capsys.readouterr().out
+    assert "data_cleaning_transform" in printed and printed.endswith("flights_raw/v000000001\n")
     cleaned = spark.table(f"{warehouse.database}.flights_cleaned")
     assert cleaned.count() == stated_result(awkward_dir, "cleaning_job").num_rows
     assert spark.table(f"{warehouse.database}.top_anomalies").count() == 50
