@@ -12,7 +12,7 @@ from skytally.behaviour.training import Fit
 from skytally.functions.clock import utc_date
 from skytally.functions.measures import avg_altitude_m, avg_speed_kmh, flight_count, rounded
 from skytally.operators.cleaning import timed
-from skytally.operators.frames import local_frame
+from skytally.operators.frames import first_per_group, local_frame
 from skytally.operators.quantiles import exact_percentiles
 from skytally.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, STRING, struct
 
@@ -122,16 +122,10 @@ def top_anomalies(reports: DataFrame, model: Model, limit: int = 50) -> DataFram
 def regional_top_anomalies(
     reports: DataFrame, models: Mapping[str, Model], fallback: Model, per_region: int = 10
 ) -> DataFrame:
-    """The most unusual reports of each region, judged by that region's own model.
-
-    Spark keeps only each task's best rows of a region before it shuffles them.
-    """
-    worst_first = Window.partitionBy("geographic_region").orderBy(F.desc("anomaly_score"), *_SHOWN)
-    return (
-        _as_anomalies(score_by_region(reports, models, fallback))
-        .withColumn("anomaly_rank", F.row_number().over(worst_first))
-        .where(F.col("anomaly_rank") <= per_region)
-    )
+    """The most unusual reports of each region, judged by that region's own model."""
+    scored = _as_anomalies(score_by_region(reports, models, fallback))
+    worst_first = [F.desc("anomaly_score"), *_SHOWN]
+    return first_per_group(scored, ["geographic_region"], worst_first, per_region, "anomaly_rank")
 
 
 def cluster_scatter(

@@ -14,7 +14,7 @@ from skytally.operators.monitoring import activity_log_summary
 from skytally.plans import anomalies, full_run, ingest, maintenance, reporting, setup
 from skytally.plans.cleaning import Repeats, rebuild_cleaned
 from skytally.queries import all_queries
-from skytally.session import build_session
+from skytally.session import build_session, scratch_path
 from skytally.sources import landed
 from skytally.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from skytally.streaming import consumers, live, producers, running
@@ -24,7 +24,7 @@ Args = argparse.Namespace
 Job = Callable[[Warehouse, Args], None]
 
 _parser = argparse.ArgumentParser(prog="skytally", description="Air-traffic analytics on Spark.")
-_parser.add_argument("--warehouse", default="warehouse", help="the folder that holds all tables")
+_parser.add_argument("--warehouse", help="the shared folder that holds all tables")
 _parser.add_argument("--database", default=DEFAULT_DATABASE, help="its name in the SQL catalog")
 _commands = _parser.add_subparsers(required=True, metavar="command")
 
@@ -294,6 +294,9 @@ def _query(warehouse: Warehouse, args: Args) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser.parse_args(argv)
+    if args.warehouse is None and args.job is not _query:
+        _parser.error("this command needs --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skytally").setLevel(logging.INFO)
-    args.job(Warehouse(build_session(), args.warehouse, args.database), args)
+    spark = build_session()
+    args.job(Warehouse(spark, args.warehouse or scratch_path(spark), args.database), args)

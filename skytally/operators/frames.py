@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from skytally.session import shared_root
 MAX_BROADCAST_ROWS = 200_000
 
 _TASKS_PER_SMALL_SPLIT = 4
+_BRANCHES = 64
 
 
 @contextmanager
@@ -99,6 +100,27 @@ def fold(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*reduced)
 
 
+def with_branch(rows: DataFrame) -> DataFrame:
+    """Add a ``branch`` that is the same within a task, to merge a group's results in two stages."""
+    return rows.withColumn("branch", F.expr(f"spark_partition_id() % {_BRANCHES}"))
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, place: str
+) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1 in the column ``place``.
+
+    Spark keeps each task's best before it shuffles them. Those are narrowed down per branch first,
+    so that a group's last task gets a bounded number of rows however many tasks there were.
+    """
+
+    def best(candidates: DataFrame, *group: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(place, number).where(f"{place} <= {size}")
+
+    return best(best(with_branch(rows), *keys, "branch"), *keys).drop("branch")
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

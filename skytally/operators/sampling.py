@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.frames import first_per_group
+
 _UNIFORM_BITS = 52
 
 
@@ -31,16 +33,14 @@ def stratified_sample(
     """``size`` rows of each stratum, or all if it has fewer, with the ``stratum_size``.
 
     Every row has the same chance, and exact copies are drawn independently of each other. The rows
-    with the lowest tickets win, and Spark keeps only each task's best before it shuffles them.
+    with the lowest tickets win.
     """
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket", "row_hash"))
     sample = (
         rows.groupBy(rows.columns)
         .agg(F.expr("count(*) AS copies"))
         .selectExpr("*", f"xxhash64({seed}, {', '.join(rows.columns)}) AS row_hash")
         .selectExpr("*", f"explode({_lowest_tickets(size)}) AS ticket")
-        .withColumn("place", place)
-        .where(f"place <= {size}")
+        .transform(first_per_group, strata, ["ticket", "row_hash"], size, "place")
     )
     sizes = rows.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
     return sample.join(sizes, list(strata)).select(*rows.columns, "stratum_size")

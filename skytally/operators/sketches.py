@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import utc_date
 from skytally.functions.measures import flight_count
 from skytally.operators.cleaning import airborne, timed
+from skytally.operators.frames import with_branch
 from skytally.schemas import FEATURES
 
 # HyperLogLog with 2^14 registers takes at most 8 KB and has a standard error of 0.8%.
@@ -15,6 +16,9 @@ _REGISTER_BITS = 14
 _PERCENTILE_ACCURACY = 2000
 PERCENT_LEVELS = (1, 25, 50, 75, 99)
 
+# One task merges a zone's percentile summaries, so a huge scan must not make one per split.
+_MAX_SUMMARIES = 10_000
+
 
 def _aircraft_sketch() -> Column:
     # The sketch would skip an empty string, which is an address like any other. Its hash counts.
@@ -74,6 +78,8 @@ def approx_feature_quantiles(cleaned: DataFrame) -> DataFrame:
     ]
     return (
         airborne(cleaned)
+        .select("altitude_zone", *FEATURES)
+        .coalesce(_MAX_SUMMARIES)
         .groupBy("altitude_zone")
         .agg(F.array(summaries).alias("summaries"))
         .select("altitude_zone", F.inline("summaries"))
@@ -94,7 +100,7 @@ def heavy_values(
     slack = share / 10
     tracked, listed = int(3.5 / slack), int(2 / share)
     values = rows.unpivot([], columns, "column_name", "value").where(F.isnotnull("value"))
-    partial = values.groupBy("column_name", (F.spark_partition_id() % 64).alias("branch")).agg(
+    partial = with_branch(values).groupBy("column_name", "branch").agg(
         F.count("*").alias("total_count"),
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from skytally.functions.clock import utc_date
 from skytally.operators import cleaning, summaries, versions
-from skytally.operators.frames import cached, per_core
+from skytally.operators.frames import cached, checkpointed
 from skytally.schemas import CLEANED, REPORT_KEY
 from skytally.sources.tables import AppendedTable, Combine, MergedTable
 from skytally.sources.warehouse import Warehouse
@@ -66,7 +66,7 @@ def summarize_daily_loads(
     """Keep one summary row per aircraft, and return that table."""
     table = MergedTable(warehouse.live("aircraft_summary"), summaries.SIGHTINGS, ["icao24"])
     sightings = summaries.single_sightings(_pending_loads(table, raw, before), "load_id")
-    changes = per_core(summaries.combine_sightings(sightings, "load_id"))
+    changes = checkpointed(summaries.combine_sightings(sightings, "load_id"))
     merged = _merge_oldest_first(table, changes, summaries.combine_sightings)
     return merged.selectExpr("* EXCEPT (named)", "named.callsign AS last_callsign")
 

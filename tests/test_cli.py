@@ -53,9 +53,11 @@ def test_plain_json_files_load_once(warehouse, run, tmp_path):
     assert len(values(warehouse.raw.read())) == 2
 
 
-def test_a_named_query_prints_its_result(awkward_dir, run, capsys):
-    run("query", "region_counts", awkward_dir)
+def test_only_a_named_query_runs_without_a_warehouse(spark, awkward_dir, capsys):
+    main(["query", "region_counts", awkward_dir])
     assert "EUROPE" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["clean"])
 
 
 def test_a_failed_stage_fails_the_command(run, tmp_path):
