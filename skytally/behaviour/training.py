@@ -23,12 +23,12 @@ from skytally.operators.frames import cached
 from skytally.schemas import FEATURES
 
 # Training ends when no centre is further than this from the mean of its rows, in deviations.
-TOLERANCE = 0.01
+TOLERANCE = 0.02
 MAX_ITERATIONS = 200
 
-# The histogram has at most 17^3 cells per group: half deviations, with the tails beyond four
-# deviations in the outer cells. Real traffic occupies a few hundred of them.
-_CELLS_PER_DEVIATION = 2
+# The histogram has at most 25^3 cells per group: thirds of a deviation, with the tails beyond four
+# deviations in the outer cells. Real traffic occupies about a tenth of them.
+_CELLS_PER_DEVIATION = 3
 _HISTOGRAM_REACH = 4 * _CELLS_PER_DEVIATION
 
 _MEANS = array_of(f"avg({name})" for name in FEATURES)

@@ -35,7 +35,7 @@ def _pending_loads(table: MergedTable, raw: DataFrame, before: date | None) -> D
         raw = raw.where(f"{_stamped_before(first)} OR NOT {_stamped_before(last + _DAY)}")
     if before:
         raw = raw.where(_stamped_before(before))
-    return raw.withColumn("load_id", utc_date("ingestion_timestamp"))
+    return raw.withColumn("load_id", utc_date("ingestion_timestamp").cast("string"))
 
 
 def _merge_oldest_first(table: MergedTable, changes: DataFrame, combine: Combine) -> DataFrame:
@@ -46,8 +46,8 @@ def _merge_oldest_first(table: MergedTable, changes: DataFrame, combine: Combine
         for day, part, size in changes.groupBy("load_id", table.part).count().collect():
             sizes[day][part] = size
         for day in sorted(sizes):
-            load = changes.where(f"load_id = DATE '{day}'").drop("load_id")
-            table.merge_counted(load, sizes[day], str(day), combine)
+            load = changes.where(f"load_id = '{day}'").drop("load_id")
+            table.merge_counted(load, sizes[day], day, combine)
     return table.read()
 
 

@@ -245,10 +245,6 @@ class MergedTable(PartitionVersions):
     # From this size on, stored partitions are worth keeping out of the shuffle.
     copy_from_bytes = 256 * 2**20
 
-    # A stream replaces today's partition with every batch. The copies that it has made itself are
-    # removed once readers have had this long to finish with them.
-    grace_seconds = 1800
-
     def __init__(
         self, folder: Folder, schema: StructType, key: Sequence[str], dated_by: str | None = None
     ):
@@ -264,7 +260,7 @@ class MergedTable(PartitionVersions):
         return self._read(self.partitions().values())
 
     def read_partitions(self, parts: Collection[str]) -> DataFrame:
-        return self._read([copy for part, copy in self.partitions().items() if part in parts])
+        return self._read(self._copies(parts))
 
     def merge(self, changes: DataFrame, load_id: str, combine: Combine | None = None) -> None:
         """Insert new keys and update known ones, unless this load is merged already.
@@ -281,9 +277,9 @@ class MergedTable(PartitionVersions):
         self, changes: DataFrame, sizes: dict[str, int], load_id: str, combine: Combine | None
     ) -> None:
         """:meth:`merge`, for cached changes whose number of rows per partition is known."""
-        if self.has(load_id):
+        if not sizes or self.has(load_id):
             return
-        touched = [copy for part, copy in self.partitions().items() if part in sizes]
+        touched = self._copies(sizes)
         stored, keys = self._read(touched), changes.select(*self.key)
         few_changes = sum(sizes.values()) <= frames.MAX_BROADCAST_ROWS
         if few_changes:
@@ -305,14 +301,23 @@ class MergedTable(PartitionVersions):
             # A partition that lost all its rows needs a folder too, to hide its older copy.
             for part in parts:
                 (draft / f"part={part}").create()
-        self._retire_own_copies({part: version / f"part={part}" for part in parts})
-
-    def _retire_own_copies(self, written: dict[str, Folder]) -> None:
-        now = time.monotonic()
-        self._superseded += [(now, old) for part, old in self._written.items() if part in written]
-        self._written |= written
-        while self._superseded and now - self._superseded[0][0] >= self.grace_seconds:
-            self._superseded.popleft()[1].remove()
+        for part in parts:
+            if part in self._written:
+                self._superseded.append((time.monotonic(), self._written[part]))
+            self._written[part] = version / f"part={part}"
+
+    def drop_own_superseded(self, grace_seconds: float) -> None:
+        """Remove the copies that this writer made, and replaced at least ``grace_seconds`` ago.
+
+        A version that is left empty goes too, and with it the record of its load. That suits a
+        stream, which can only ever replay its latest batch.
+        """
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= grace_seconds:
+            _, copy = self._superseded.popleft()
+            (copy if len(copy.parent.glob("part=*")) > 1 else copy.parent).remove()
+
+    def _copies(self, parts: Collection[str]) -> list[Folder]:
+        return [copy for part in parts if (copy := self.folder.last(f"v*/part={part}"))]
 
     def _read(self, copies: Collection[Folder]) -> DataFrame:
         if not copies:

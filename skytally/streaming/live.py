@@ -37,6 +37,9 @@ from skytally.streaming.producers import run_counters
 # The distance from every centre, in deviations, beyond which a report raises an alert.
 ALERT_THRESHOLD = 3.0
 
+# Every batch replaces today's partition. Readers get this long to finish with the old copy.
+READER_GRACE_SECONDS = 1800
+
 _PATH_MATCH = struct(
     icao24=STRING,
     time_position=TIMESTAMP,
@@ -56,8 +59,12 @@ class LiveTable:
     store: Callable[[DataFrame, str], None]
 
     def start(self, cadence_seconds: float | None = None) -> StreamingQuery:
+        def store_and_tidy(batch: DataFrame, load_id: str) -> None:
+            self.store(batch, load_id)
+            self.table.drop_own_superseded(READER_GRACE_SECONDS)
+
         checkpoint = self.warehouse.checkpoint(self.table.folder.name)
-        return running.start(self.stream, self.store, checkpoint, cadence_seconds, "update")
+        return running.start(self.stream, store_and_tidy, checkpoint, cadence_seconds, "update")
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, and return the table."""
@@ -165,16 +172,17 @@ def flight_sessions(
     folder, key = warehouse.live("flight_sessions"), ["icao24", "first_seen"]
     table = MergedTable(folder, sessions.SESSION, key, "last_seen")
 
+    def days_in_reach(pieces: DataFrame) -> set[str]:
+        earliest_end = f"timestamp_seconds(unix_seconds(first_seen) - {gap_seconds})"
+        ends = pieces.select(F.explode(F.array(utc_date(earliest_end), utc_date("last_seen"))))
+        days = {str(day) for (day,) in ends.distinct().collect()}
+        return days | {stored for stored in table.partitions() if any(stored > day for day in days)}
+
     def store(batch: DataFrame, load_id: str) -> None:
-        if table.has(load_id):
-            return
         with cached(per_core(sessions.session_pieces(batch, gap_seconds))) as pieces:
-            reach = utc_date(f"timestamp_seconds(unix_seconds(first_seen) - {gap_seconds})")
-            ends = pieces.select(F.explode(F.array(reach, utc_date("last_seen"))))
-            days = {str(day) for (day,) in ends.distinct().collect()}
-            days |= {day for day in table.partitions() if days and day > min(days)}
-            touching = table.read_partitions(days).unionByName(pieces)
-            table.rewrite(days, sessions.join_sessions(touching, gap_seconds), load_id)
+            if not table.has(load_id) and (days := days_in_reach(pieces)):
+                touching = table.read_partitions(days).unionByName(pieces)
+                table.rewrite(days, sessions.join_sessions(touching, gap_seconds), load_id)
 
     reports = timed(airborne(clean(raw))).select(*REPORT_KEY, "baro_altitude")
     return LiveTable(warehouse, table, reports, store)

@@ -105,10 +105,14 @@ def test_a_merge_rewrites_only_its_dates(
 def test_a_writer_retires_only_the_copies_that_it_made(spark, warehouse, merged):
     merged.merge(frame(spark, [report(stamp=1)]), "earlier-run")
     writer = MergedTable(merged.folder, RAW, REPORT_KEY, "time_position")
-    writer.grace_seconds = 0
-    for stamp in (2, 3):
-        writer.merge(frame(spark, [report(stamp=stamp)]), f"batch{stamp}")
-    assert rows(merged.read()) == [report(stamp=3)]
+    writer.merge(frame(spark, [report(stamp=2), report(DAY)]), "partly-current")
+    writer.merge(frame(spark, [report(stamp=3)]), "replaced")
+    writer.merge(frame(spark, [report(stamp=4)]), "current")
+    writer.drop_own_superseded(grace_seconds=3600)
+    assert len(warehouse.obsolete_folders()) == 3
+    writer.drop_own_superseded(grace_seconds=0)
+    assert_same(merged.read(), frame(spark, [report(stamp=4), report(DAY)]))
+    assert merged.loads() == ["earlier-run", "partly-current", "current"]
     assert [f.parent.name for f in warehouse.obsolete_folders()] == ["v000000001-earlier-run"]
 
 
