@@ -99,8 +99,8 @@ def heavy_values(
     """
     slack = share / 10
     tracked, listed = int(3.5 / slack), int(2 / share)
-    values = rows.unpivot([], columns, "column_name", "value").where(F.isnotnull("value"))
-    partial = with_branch(values).groupBy("column_name", "branch").agg(
+    values = with_branch(rows.unpivot([], columns, "column_name", "value").dropna())
+    partial = values.groupBy("column_name", "branch").agg(
         F.count("*").alias("total_count"),
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
     )
