@@ -20,6 +20,7 @@ from skytally.llm.batches import Words, bytes_of, hash_strings, lists_of, offset
 _GRAM_BYTES = (3, 4, 5)
 _EDGE_MARKS = string.punctuation + "¡¿«»„“”‘’…"
 _WINDOWS_PER_PASS = 1024
+_BLAMED_WINDOWS = 6
 # In standard deviations: how sure the counts must be before a feature starts out as a sign.
 _CAUTION = 3.0
 
@@ -33,9 +34,9 @@ class Architecture:
     vocabulary: int = 2048
     embedding: int = 4
     hidden: int = 8
-    steps: int = 300
+    steps: int = 150
     batch_texts: int = 32
-    rate: float = 0.03
+    rate: float = 0.05
     seed: int = 0
 
 
@@ -70,11 +71,11 @@ def _document_counts(texts: pa.Array, labels: np.ndarray) -> dict[str, pd.DataFr
     return totals
 
 
-def _evidence(counts: pd.DataFrame, base_rate: float) -> pd.Series:
+def _evidence(n: pd.Series, toxic: pd.Series, base_rate: float) -> np.ndarray:
     """From 0 to 1, how far a cautious (Wilson) bound on a key's toxic share beats the base rate."""
-    n, toxic, z = counts["texts"], counts["toxic"], _CAUTION
+    toxic, z = toxic.clip(0, n), _CAUTION
     bound = (toxic + z**2 / 2 - z * np.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
-    return ((bound - base_rate) / (1 - base_rate)).clip(lower=0)
+    return ((bound - base_rate) / (1 - base_rate)).clip(lower=0).to_numpy(np.float32)
 
 
 def _windows(words: Words, size: Architecture) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +89,22 @@ def _windows(words: Words, size: Architecture) -> tuple[np.ndarray, np.ndarray]:
     return np.append(words.codes, np.int32(-1))[places], ranges
 
 
+def _vectors(embeddings: gru.Weights, entries: dict[str, pa.ListArray]) -> np.ndarray:
+    """The input vector of each word, and last a vector of zeros for padding."""
+    halves = []
+    for name, rows in entries.items():
+        half = np.zeros((len(rows) + 1, embeddings[name].shape[1]), np.float32)
+        known = np.flatnonzero(sizes_of(rows))
+        each = embeddings[name].take(rows.flatten().to_numpy(), axis=0)
+        half[known] = np.maximum.reduceat(each, offsets_of(sizes_of(rows))[known])
+        halves.append(half)
+    return np.hstack(halves)
+
+
+def _added(one: gru.Weights, other: gru.Weights) -> gru.Weights:
+    return {name: one.get(name, 0) + values for name, values in other.items()}
+
+
 class ToxicityModel:
     """A trained network. Its size is set by its ``Architecture`` alone."""
 
@@ -102,22 +119,25 @@ class ToxicityModel:
 
         # One word can decide the label of thousands. To help gradients find it, the vocabulary
         # favours telling keys over frequent ones, and an embedding starts from its key's evidence.
-        self._keys, self._embeddings = {}, {}
+        self._keys, self._embeddings, own_votes = {}, {}, ({}, {})
         for name, counts in _document_counts(texts, labels).items():
-            counts = counts[counts["texts"] > 1]
-            counts = counts.assign(evidence=_evidence(counts, base_rate))
+            counts = counts[counts.texts > 1]
+            counts = counts.assign(evidence=_evidence(counts.texts, counts.toxic, base_rate))
             chosen = counts.nlargest(size.vocabulary, ["evidence", "texts"])
-            noise = random.uniform(0, 0.02, (len(chosen), size.embedding))
-            self._keys[name] = chosen.index
-            self._embeddings[name] = (noise + chosen[["evidence"]].to_numpy()).astype(np.float32)
+            evidence = chosen[["evidence"]].to_numpy()
+            noise = 0.02 * random.random((len(chosen), size.embedding), np.float32)
+            self._keys[name], self._embeddings[name] = chosen.index, evidence + noise
+            for label, votes in enumerate(own_votes):
+                without = _evidence(chosen.texts - 1, chosen.toxic - label, base_rate)
+                votes[name] = evidence - without[:, None]
         if 0 < labels.sum() < len(labels):
-            self._fit(Words.split(texts), labels, random)
+            self._fit(Words.split(texts), labels, own_votes, random)
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score``, and the first word of the window that gave it (``worst_word``)."""
         words = Words.split(texts)
         windows, ranges = _windows(words, self._size)
-        logits = self._logits(self._vectors(self._entries(words.distinct)), windows)
+        logits = self._logits(_vectors(self._embeddings, self._entries(words.distinct)), windows)
         worst = np.array([logits[start:stop].argmax() for start, stop in pairwise(ranges)])
         scores = gru.sigmoid(logits[ranges[:-1] + worst].astype(np.float64))
         columns = [scores, worst * self._size.stride_words]
@@ -133,71 +153,71 @@ class ToxicityModel:
                 parts[name].append(lists_of(known.searchsorted(keys.offsets), rows[known]))
         return {name: pa.concat_arrays(own) for name, own in parts.items()}
 
-    def _vectors(self, entries: dict[str, pa.ListArray]) -> np.ndarray:
-        """The input vector of each word, and last a vector of zeros for padding."""
-        halves = []
-        for name, rows in entries.items():
-            half = np.zeros((len(rows) + 1, self._size.embedding), np.float32)
-            known = np.flatnonzero(sizes_of(rows))
-            each = self._embeddings[name][rows.flatten().to_numpy()]
-            half[known] = np.maximum.reduceat(each, offsets_of(sizes_of(rows))[known])
-            halves.append(half)
-        return np.hstack(halves)
-
     def _logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         parts = np.array_split(windows, 1 + windows.shape[1] // _WINDOWS_PER_PASS, axis=1)
         passes = (gru.Pass(self._weights, vectors.take(part, axis=0).mT) for part in parts)
         return np.concatenate([one.logits for one in passes])
 
-    def _fit(self, words: Words, labels: np.ndarray, random: np.random.Generator) -> None:
-        """Minimise the log loss on batches with as many toxic texts as clean ones, reweighted."""
+    def _fit(
+        self,
+        words: Words,
+        labels: np.ndarray,
+        own_votes: tuple[gru.Weights, gru.Weights],
+        random: np.random.Generator,
+    ) -> None:
+        """Minimise the log loss on batches with as many toxic texts as clean ones, reweighted.
+
+        A text sees the embeddings less what its own label added to their evidence (``own_votes``),
+        as a new text would. Otherwise the network would learn to trust coincidences.
+        """
         size, entries = self._size, self._entries(words.distinct)
         windows, ranges = _windows(words, size)
-        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        shares = np.array([len(members) for members in classes]) / len(labels)
+
+        def for_class(label: int) -> tuple[gru.Weights, gru.Weights]:
+            members = np.flatnonzero(labels == label)
+            batch = random.choice(members, size.batch_texts // 2)
+            texts = [windows[:, ranges[text] : ranges[text + 1]] for text in batch]
+            seen = {name: table - own_votes[label][name] for name, table in self._embeddings.items()}
+            importance = len(members) / len(labels) / len(batch)
+            return self._gradients(seen, entries, texts, label, importance)
+
         # The large epsilon keeps rarely seen embeddings from learning their texts by heart.
-        network, tables = gru.Adam(self._weights), gru.Adam(self._embeddings, epsilon=1e-2)
+        network, tables = gru.Adam(self._weights), gru.Adam(self._embeddings, epsilon=0.1)
         for step in range(size.steps):
-            batch = np.concatenate([random.choice(own, size.batch_texts // 2) for own in classes])
-            own = [windows[:, ranges[text] : ranges[text + 1]] for text in batch]
-            importance = 2 * shares[labels[batch]] / len(batch)
-            of_network, of_tables = self._gradients(entries, own, labels[batch], importance)
+            of_network, of_tables = map(_added, for_class(0), for_class(1))
             rate = size.rate * min(1, 2 * (1 - step / size.steps))
             network.step(of_network, rate)
             tables.step(of_tables, rate / 10)
 
     def _gradients(
         self,
+        embeddings: gru.Weights,
         entries: dict[str, pa.ListArray],
         texts: list[np.ndarray],
-        labels: np.ndarray,
-        importance: np.ndarray,
+        label: int,
+        importance: float,
     ) -> tuple[gru.Weights, gru.Weights]:
-        """A text's error is shared among its windows by a softmax, a smooth form of the maximum."""
-        windows, counts = np.hstack(texts), [text.shape[1] for text in texts]
+        """A text's error goes to its worst few windows, by a softmax, to smooth the maximum."""
+        windows, ranges = np.hstack(texts), offsets_of([text.shape[1] for text in texts])
         places, used = pd.factorize(windows[windows >= 0])
         windows[windows >= 0] = places
         entries = {name: rows.take(used) for name, rows in entries.items()}
-        vectors = self._vectors(entries)
-
-        logits, firsts = self._logits(vectors, windows), offsets_of(counts)[:-1]
-        worst = np.maximum.reduceat(logits, firsts)
-        odds = np.exp(logits - np.repeat(worst, counts))
-        errors = importance * (gru.sigmoid(worst) - labels) / np.add.reduceat(odds, firsts)
-        of_logits = (odds * np.repeat(errors, counts)).astype(np.float32)
-
-        of_network, of_vectors = dict.fromkeys(self._weights, 0), np.zeros_like(vectors)
-        for run in runs(np.ones(len(logits), int), _WINDOWS_PER_PASS):
-            some = windows[:, run]
-            forward = gru.Pass(self._weights, vectors.take(some, axis=0).mT, training=True)
-            of_weights, of_inputs = forward.gradients(of_logits[run])
-            of_network = {name: of_network[name] + own for name, own in of_weights.items()}
-            np.add.at(of_vectors, some, of_inputs.mT)
-
-        of_tables = {name: np.zeros_like(table) for name, table in self._embeddings.items()}
+        vectors = _vectors(embeddings, entries)
+
+        logits, blamed, of_logits = self._logits(vectors, windows), [], []
+        for start, stop in pairwise(ranges):
+            worst = start + np.argsort(-logits[start:stop], kind="stable")[:_BLAMED_WINDOWS]
+            odds = np.exp(logits[worst] - logits[worst[0]])
+            of_logits.append(importance * (gru.sigmoid(logits[worst[0]]) - label) * odds / odds.sum())
+            blamed.append(windows[:, worst])
+        blamed, of_vectors = np.hstack(blamed), np.zeros_like(vectors)
+        forward = gru.Pass(self._weights, vectors.take(blamed, axis=0).mT, training=True)
+        of_network, of_inputs = forward.gradients(np.concatenate(of_logits))
+        np.add.at(of_vectors, blamed, of_inputs.mT)
+
+        of_tables = {name: np.zeros_like(table) for name, table in embeddings.items()}
         halves = zip(entries.items(), np.hsplit(vectors, 2), np.hsplit(of_vectors, 2))
         for (name, rows), half, of_half in halves:
             word, row = pc.list_parent_indices(rows).to_numpy(), rows.flatten().to_numpy()
-            is_maximum = self._embeddings[name][row] == half[word]
-            np.add.at(of_tables[name], row, of_half[word] * is_maximum)
+            np.add.at(of_tables[name], row, of_half[word] * (embeddings[name][row] == half[word]))
         return of_network, of_tables
