@@ -16,6 +16,7 @@ NO_PIECE = -1
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 _VERDICT_SLOTS = 1_048_573
+_KEY_END = 2**19 - 1
 
 
 def character_hashes(text: str) -> np.ndarray:
@@ -71,6 +72,9 @@ class PieceModel:
             self._hashes[i] = character_hashes(piece) @ powers[len(piece) - 1 :: -1]
         by_hash = np.array(sorted(pieces.values(), key=self._hashes.__getitem__))
         self._sorted_keys, self._sorted_ids = self._hashes[by_hash], np.append(by_hash, NO_PIECE)
+        # Most substrings are no piece, which their hash's last bits show without a binary search.
+        self._key_ends = np.zeros(_KEY_END + 1, bool)
+        self._key_ends[self._sorted_keys & _KEY_END] = True
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, with plain spaces for its space mark."""
@@ -79,7 +83,9 @@ class PieceModel:
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """The id of the piece with each hash, or ``NO_PIECE``."""
-        return self._sorted_ids[find(self._sorted_keys, hashes)]
+        pieces, possible = np.full(hashes.shape, NO_PIECE), self._key_ends[hashes & _KEY_END]
+        pieces[possible] = self._sorted_ids[find(self._sorted_keys, hashes[possible])]
+        return pieces
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether BPE splits the text of two pieces into just these two. Verdicts are cached."""
