@@ -1,83 +1,53 @@
 """Personal data in texts: patterns propose spans, checks confirm them, context words score them.
 
-All of it is one built-in expression per row, so there is no shuffle and no Python in tasks. The
-patterns are written so that Java's regular expressions neither recurse nor rescan on long runs of
-letters or digits.
+All of it is one SQL expression per row, so there is no shuffle and no Python in tasks. The patterns
+are written so that Java's regular expressions neither recurse nor rescan on long runs of letters or
+digits.
 """
 
-import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import let, whole_text, with_results
+from skytally.llm.frames import with_results
 
-_SPANS = "array<struct<start:int,priority:int,end:int,kind:string,score:double>>"
 _CONTEXT_CHARS = 40
 _CONTEXT_WEIGHT = 0.25
 # Words that make any match near them less likely to be about a real person.
 _DOUBTS = "example|sample|dummy|test|version|invoice|order|serial|isbn"
 _SCAN_BLOCK = 128
 
-
-def _digits(match: Column) -> Column:
-    return F.regexp_replace(match, "[^0-9]", "")
-
-
-def _is_address(match: Column) -> Column:
-    return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
-
-
-def _is_card(match: Column) -> Column:
-    """14 to 19 digits that pass the Luhn check."""
-
-    def weighed(digit: Column, place: Column) -> Column:
-        product = digit.cast("int") * (place % 2 + 1)
-        return F.when(product > 9, product - 9).otherwise(product)
-
-    weights = F.transform(F.split(F.reverse(_digits(match)), ""), weighed)
-    total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
-    return F.when(F.length(_digits(match)).between(14, 19), total % 10 == 0)
-
-
-def _is_phone(match: Column) -> Column:
-    return F.length(_digits(match)).between(10, 15)
-
-
-def _is_iban(match: Column) -> Column:
-    """ISO 7064 mod 97-10: with its first four characters moved to the end, the number leaves 1."""
-
-    def step(remainder: Column, character: Column) -> Column:
-        value = F.conv(character, 36, 10).cast("int")
-        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
-
-    compact = F.replace(match, F.lit(" "))
-    rotated = F.concat(F.substr(compact, F.lit(5)), F.left(compact, F.lit(4)))
-    remainder = F.aggregate(F.split(rotated, ""), F.lit(0), step)
-    return F.length(compact).between(15, 34) & (remainder == 1)
-
-
-def _is_social_security_number(match: Column) -> Column:
-    """Some areas, group 00 and serial 0000 are never issued."""
-    return ~match.rlike("^(000|666|9)|-00-|-0000$")
+_DIGITS = "regexp_replace(hit, '[^0-9]', '')"
+_IS_ADDRESS = "forall(split(hit, '[.]'), part -> try_cast(part AS INT) <= 255)"
+_IS_PHONE = f"length({_DIGITS}) IN (10, 11, 12, 13, 14, 15)"
+# Luhn: with every second digit from the right doubled, all digits add up to a multiple of 10.
+_IS_CARD = f"""length({_DIGITS}) IN (14, 15, 16, 17, 18, 19) AND aggregate(
+    transform(split(reverse({_DIGITS}), ''), (digit, place) -> int(digit) * (place % 2 + 1)),
+    0, (total, product) -> total + product - IF(product > 9, 9, 0)) % 10 = 0"""
+# Mod 97-10: with its first four characters moved to the end, and A as 10, the number leaves 1.
+_IS_IBAN = """length(replace(hit, ' ')) >= 15 AND aggregate(
+    transform(split(replace(substr(hit, 5) || left(hit, 4), ' '), ''), c -> int(conv(c, 36, 10))),
+    0, (remainder, value) -> (remainder * IF(value > 9, 100, 10) + value) % 97) = 1"""
+# No social security number has one of these areas, the group 00 or the serial 0000.
+_IS_ISSUED = "hit NOT RLIKE '^(000|666|9)|-00-|-0000$'"
 
 
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
 
-    ``pattern`` gives the leftmost matches that do not overlap, and one that fails ``confirm`` is
-    dropped without a retry. ``score`` rises where one of the ``context`` words is near. Texts
-    without the character ``needs`` are not searched.
+    ``pattern`` gives the leftmost matches that do not overlap. ``confirm`` is a SQL condition on
+    such a ``hit``, and one that fails it is dropped without a retry. ``score`` rises where one of
+    the ``context`` words is near. Texts without the character ``needs`` are not searched.
     """
 
     kind: str
     pattern: str
     score: float
     context: str
-    confirm: Callable[[Column], Column] = F.isnotnull
+    confirm: str = "true"
     needs: str = ""
 
 
@@ -94,21 +64,21 @@ RECOGNIZERS = (
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         score=0.75,
         context="ip|address|host|server|client",
-        confirm=_is_address,
+        confirm=_IS_ADDRESS,
     ),
     Recognizer(
         "card",
         r"[0-9](?:[\x20-]?[0-9]){13,}+",
         score=0.8,
         context="card|credit|debit|visa|mastercard|amex|payment",
-        confirm=_is_card,
+        confirm=_IS_CARD,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         score=0.75,
         context="phone|telephone|tel|mobile|cell|call|fax",
-        confirm=_is_phone,
+        confirm=_IS_PHONE,
         needs="+",
     ),
     Recognizer(
@@ -116,14 +86,14 @@ RECOGNIZERS = (
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
         score=0.85,
         context="iban|bank|account|transfer|konto|compte|cuenta",
-        confirm=_is_iban,
+        confirm=_IS_IBAN,
     ),
     Recognizer(
         "ssn",
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
         score=0.35,
         context="ssn|social security|taxpayer",
-        confirm=_is_social_security_number,
+        confirm=_IS_ISSUED,
         needs="-",
     ),
     Recognizer(
@@ -137,97 +107,86 @@ RECOGNIZERS = (
 )
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of integers from 0 up, with a 0 in front.
-
-    Appending to an array copies it, so the values are scanned in blocks and not in one go.
-    """
-
-    def scan(items: Column, start: Column) -> Column:
-        def append(done: Column, item: Column) -> Column:
-            return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
-
-        return F.aggregate(items, F.array(start), append)
-
-    def join(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
-        scanned = F.zip_with(
-            blocks,
-            F.slice(scan(totals, F.lit(0)), 1, F.size(blocks)),
-            lambda block, start: F.slice(scan(block, start), 2, _SCAN_BLOCK),
-        )
-        return F.concat(F.array(F.lit(0)), F.flatten(scanned))
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def in_blocks(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_SCAN_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(items, first, _SCAN_BLOCK))
 
-    return let(let(values, in_blocks), join)
+def _let(result: str, /, **values: str) -> str:
+    """SQL for ``result``, in which each name stands for its value, evaluated once and in turn."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(_CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _running(values: str, combine: Callable[[str, str], str]) -> str:
+    """SQL for running sums or maxima of integers from 0 up, with a 0 in front.
 
-    def mentions(words: str) -> Column:
-        return context.rlike(rf"(?i)\b(?:{words})\b").cast("int")
-
-    shift = _CONTEXT_WEIGHT * (mentions(recognizer.context) - mentions(_DOUBTS))
-    return F.round(F.least(recognizer.score + shift, F.lit(1.0)), 2)
-
-
-def _recognized(text: Column, recognizer: Recognizer, priority: int) -> Column:
-    """The confirmed spans of one kind. The gaps between matches give both offsets and context."""
-
-    def spans(matches: Column, gaps: Column, ends: Column) -> Column:
-        def span(match: Column, i: Column) -> Column:
-            score = _score(recognizer, gaps[i], gaps[i + 1])
-            start, end = ends[i + 1] - F.length(match), ends[i + 1]
-            fields = F.struct(start, F.lit(priority), end, F.lit(recognizer.kind), score)
-            return F.when(recognizer.confirm(match), fields)
-
-        return F.filter(F.transform(matches, span), lambda one: one.isNotNull()).cast(_SPANS)
-
-    def between(matches: Column, gaps: Column) -> Column:
-        steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return let(_running(steps, lambda a, b: a + b), lambda ends: spans(matches, gaps, ends))
-
-    def located(matches: Column) -> Column:
-        found = let(F.split(text, recognizer.pattern), lambda gaps: between(matches, gaps))
-        return F.when(F.size(matches) > 0, found)
-
-    matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    searched = F.when(text.contains(recognizer.needs), let(matches, located))
-    return F.coalesce(searched, F.array().cast(_SPANS))
-
-
-def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
-    def reported(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score")))
-
-    each = [_recognized(text, one, priority) for priority, one in enumerate(recognizers)]
-    likely = F.filter(F.concat(*each), lambda span: span["score"] >= min_score)
-    return F.transform(F.sort_array(likely), reported)
-
-
-def _masked(text: Column, spans: Column) -> Column:
-    def rebuilt(wide: Column, covered: Column) -> Column:
-        # With four bytes per code point, cutting out a part does not walk the text before it.
-        def part(start: Column, end: Column) -> Column:
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
-
-        def up_to(span: Column, i: Column) -> Column:
-            tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            piece = F.concat(part(covered[i], span["start"]), tag)
-            return F.when(span["start"] >= covered[i], piece)
-
-        rest = F.substr(text, F.element_at(covered, -1) + 1)
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+    Appending to an array copies it, so the values are scanned in blocks and not in one go.
+    """
 
-    covered = _running(spans["end"], lambda a, b: F.greatest(a, b))
-    masked = let(F.encode(text, "UTF-32"), lambda wide: let(covered, lambda c: rebuilt(wide, c)))
-    return F.when(F.size(spans) > 0, masked)
+    def scan(items: str, start: str) -> str:
+        following = combine("element_at(done, -1)", "item")
+        return f"aggregate({items}, array({start}), (done, item) -> done || array({following}))"
+
+    size = _SCAN_BLOCK
+    totals = f"transform(blocks, block -> aggregate(block, 0, (a, b) -> {combine('a', 'b')}))"
+    scanned = f"transform(blocks, (block, n) -> slice({scan('block', 'starts[n]')}, 2, {size}))"
+    return _let(
+        f"array(0) || flatten({scanned})",
+        items=values,
+        blocks=f"transform(sequence(1, size(items) + 1, {size}), n -> slice(items, n, {size}))",
+        starts=scan(totals, "0"),
+    )
+
+
+def _score(recognizer: Recognizer, before: str, after: str) -> str:
+    def mentions(words: str) -> str:
+        pattern = _quoted(rf"(?i)\b(?:{words})\b")
+        return f"int(near RLIKE {pattern})"
+
+    shift = f"{_CONTEXT_WEIGHT} * ({mentions(recognizer.context)} - {mentions(_DOUBTS)})"
+    near = f"right({before}, {_CONTEXT_CHARS}) || ' ' || left({after}, {_CONTEXT_CHARS})"
+    return _let(f"double(least({recognizer.score} + {shift}, 1))", near=near)
+
+
+def _recognized(recognizer: Recognizer, priority: int) -> str:
+    """SQL for one kind's spans in ``body``. The gaps between hits give offsets and context."""
+    pattern = _quoted(recognizer.pattern)
+    span = (
+        f"struct(ends[i + 1] - length(hit) AS start, {priority} AS priority, ends[i + 1] AS end,"
+        f" {_quoted(recognizer.kind)} AS kind,"
+        f" {_score(recognizer, 'gaps[i]', 'gaps[i + 1]')} AS score)"
+    )
+    located = _let(
+        f"transform(hits, (hit, i) -> IF({recognizer.confirm}, {span}, NULL))",
+        gaps=f"split(body, {pattern})",
+        ends=_running("transform(hits, (h, i) -> length(gaps[i]) + length(h))", "{} + {}".format),
+    )
+    hits = f"regexp_extract_all(body, {pattern}, 0)"
+    searched = f"IF(contains(body, {_quoted(recognizer.needs)}), {hits}, array())"
+    return _let(f"IF(size(hits) > 0, {located}, array())", hits=searched)
+
+
+def _spans(recognizers: Sequence[Recognizer], min_score: float) -> str:
+    each = ", ".join(_recognized(one, priority) for priority, one in enumerate(recognizers))
+    likely = f"filter(concat({each}), s -> s.score >= {min_score})"
+    reported = "struct(s.kind AS kind, s.start AS start, s.end AS end, s.score AS score)"
+    return f"transform(sort_array({likely}), s -> {reported})"
+
+
+def _masked() -> str:
+    """SQL for ``body`` with tags in place of its ``spans``.
+
+    With four bytes per code point, cutting out a part does not walk the text before it.
+    """
+    gap = "substr(wide, 4 * covered[i] + 1, 4 * (s.start - covered[i]))"
+    tagged = f"decode(X'0000FEFF' || {gap}, 'UTF-32') || '<' || upper(s.kind) || '>'"
+    parts = f"transform(spans, (s, i) -> IF(s.start >= covered[i], {tagged}, NULL))"
+    return _let(
+        f"array_join({parts}, '') || substr(body, element_at(covered, -1) + 1)",
+        wide="encode(body, 'UTF-32')",
+        covered=_running("spans.end", "greatest({}, {})".format),
+    )
 
 
 def find_personal_data(
@@ -240,8 +199,8 @@ def find_personal_data(
     security and landline numbers need a context word, and all other kinds always count. A null or
     empty text has no spans. Every row stands alone, whatever its id.
     """
-    spans = let(whole_text(), lambda text: _spans(text, recognizers, min_score))
-    return with_results(docs, F.struct(spans.alias("spans")))
+    spans = _let(_spans(recognizers, min_score), body="coalesce(text, '')")
+    return with_results(docs, F.expr(f"struct({spans} AS spans)"))
 
 
 def redact(
@@ -251,9 +210,9 @@ def redact(
 
     Spans that overlap become one tag, of the first one's kind. A null text stays null.
     """
-
-    def masked(text: Column) -> Column:
-        return let(_spans(text, recognizers, min_score), lambda spans: _masked(text, spans))
-
-    text = F.coalesce(let(F.make_valid_utf8("text"), masked), F.col("text"))
-    return with_results(docs, F.struct(text.alias("text")))
+    text = _let(
+        f"IF(size(spans) > 0, {_masked()}, text)",
+        body="make_valid_utf8(coalesce(text, ''))",
+        spans=_spans(recognizers, min_score),
+    )
+    return with_results(docs, F.expr(f"struct({text} AS text)"))
