@@ -16,11 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import batches
-from skytally.llm.batches import WordCache, Words, bytes_of, lists_of, offsets_of, sizes_of
+from skytally.llm.batches import (
+    WordCache,
+    Words,
+    bytes_of,
+    in_slices,
+    lists_of,
+    offsets_of,
+    runs,
+    share,
+    sizes_of,
+    valid_text,
+)
+from skytally.llm.frames import with_results
 from skytally.llm.piece_model import HASH_BASE, NO_PIECE, PieceModel, character_hashes
 
 _CHARACTERS_PER_SEARCH = 1 << 18
+_CACHE_BYTES = 24 << 20
 
 
 def _words(normalized: pa.Array) -> Words:
@@ -101,7 +113,7 @@ class PieceCodec:
 
     def __init__(self, model_path: str):
         self._model = PieceModel(model_path)
-        self._cache = WordCache(self._segment)
+        self._cache = WordCache(self._segment, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._cache.ids(_words(self._model.normalize(texts)))
@@ -114,22 +126,35 @@ class PieceCodec:
         texts = (text.decode(errors="replace") for text in joined.to_pylist())
         return pa.array([text.removeprefix(model.prefix) for text in texts], pa.string())
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        same = pc.equal(self.decode(ids), texts)
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
     def _segment(self, words: pa.Array) -> pa.ListArray:
-        runs = batches.runs(sizes_of(words), _CHARACTERS_PER_SEARCH)
-        return pa.concat_arrays([_search(self._model, words[run]) for run in runs])
+        parts = runs(sizes_of(words), _CHARACTERS_PER_SEARCH)
+        return pa.concat_arrays([_search(self._model, words[part]) for part in parts])
 
 
 class SentencePiece:
     """Encoding and decoding with the model at ``model_path``. Neither of them shuffles."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self._codec = batches.share(spark, PieceCodec(model_path))
+        self._codec = share(spark, PieceCodec(model_path))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids`` and ``n_tokens``. A null or empty text has no ids. Every row stands alone."""
-        codec = self._codec
-        ids = batches.in_slices(lambda x: codec.value.encode(x), "array<int>", batches.valid_text())
-        return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
+    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
+        """Add ``ids`` and ``n_tokens``. A null or empty text has no ids. Every row stands alone.
+
+        With ``verify`` the ids are decoded at once, and ``round_trip`` says if that gave the text.
+        """
+        codec, text = self._codec, valid_text()
+        if verify:
+            returns = "ids array<int>, round_trip boolean"
+            results = in_slices(lambda x: codec.value.encode_and_verify(x), returns, text)
+        else:
+            ids = in_slices(lambda x: codec.value.encode(x), "array<int>", text)
+            results = F.struct(ids.alias("ids"))
+        return with_results(docs, results).withColumn("n_tokens", F.size("ids").cast("long"))
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids: for those of :meth:`encode`, the normalised text.
@@ -138,4 +163,4 @@ class SentencePiece:
         the sentencepiece library, a U+2581 in the original comes back as a space.
         """
         codec = self._codec
-        return batches.in_slices(lambda x: codec.value.decode(x), "string", ids)
+        return in_slices(lambda x: codec.value.decode(x), "string", ids)

@@ -54,9 +54,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = SentencePiece(spark, tokenizer_file(PIECE_MODEL))
-    round_trip = model.decode(F.col("ids")) == whole_text()
-    encoded = model.encode(read_documents(spark, data_dir))
-    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    encoded = model.encode(read_documents(spark, data_dir), verify=True)
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
