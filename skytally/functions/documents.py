@@ -1,5 +1,7 @@
 """Strict JSON parsing and lossless JSON writing, as SQL text."""
 
+import secrets
+
 from skytally.functions.sql_text import let
 
 # Spark's defaults would leave out null fields and cut timestamps to milliseconds.
@@ -9,6 +11,7 @@ JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "allowSingleQuotes": "false"}
+_CLOSING_NAME = secrets.token_hex(8)
 
 
 def _map(options: dict[str, str]) -> str:
@@ -22,14 +25,15 @@ def parse_document(text: str, shape: str, wanted: str = "{}") -> str:
     ``wanted`` picks from a complete document, for which it has the placeholder ``{}``.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns the readable
-    part of a damaged one. Parsing the text inside a frame makes both show.
+    part of a damaged one. Parsing the text inside a frame makes both show. The frame is a map, so
+    that a text cannot add fields to it unseen, and ends in a name that no text can know.
     """
-    framed = f"""concat('{{"documents":[', {text}, '],"closed":true}}')"""
-    frame_shape = f"documents array<{shape}>, closed boolean, damaged string"
-    document = "frame.documents[0]"
+    framed = f"""concat('{{"parts":{{"documents":[', {text}, '],"{_CLOSING_NAME}":[]}}}}')"""
+    frame_shape = f"parts map<string, array<{shape}>>, damaged string"
+    document = "frame.parts['documents'][0]"
     is_whole = (
-        "frame.damaged IS NULL AND frame.closed <=> true"
-        f" AND size(frame.documents) = 1 AND {document} IS NOT NULL"
+        f"frame.damaged IS NULL AND map_keys(frame.parts) <=> array('documents', '{_CLOSING_NAME}')"
+        f" AND size(frame.parts['documents']) = 1 AND {document} IS NOT NULL"
     )
     return let(
         "frame",

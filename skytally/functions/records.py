@@ -22,6 +22,7 @@ _EPOCH_TIMES = ("time_position", "last_contact")
 _YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
+_DECIMAL_CHARACTERS = r"\A[-+.0-9eE]++\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -57,8 +58,8 @@ def draft(texts: Mapping[str, str], schema: StructType) -> str:
     """The draft of a record whose values are given as text. Quotes don't spoil a number."""
 
     def number(text: str) -> str:
-        # The cast alone would also accept Java's suffixes, as in 12f.
-        cast = f"CASE WHEN substr({text}, -1) <= '9' THEN try_cast({text} AS double) END"
+        # The cast alone would also accept Java's other notations, such as 12f and 0x1p3.
+        cast = f"CASE WHEN {text} RLIKE r'{_DECIMAL_CHARACTERS}' THEN try_cast({text} AS double) END"
         return f"CASE WHEN {text} IS NOT NULL THEN coalesce({cast}, CAST('NaN' AS double)) END"
 
     return struct_of(
@@ -95,7 +96,9 @@ def _typed(value: str, field: StructField) -> str:
         return f"timestamp_micros(try_cast(rint({value} * 1e6) AS long))"
     if field.name == "ingestion_timestamp":
         return _iso_time(value)
-    return f"try_cast({value} AS boolean)" if field.dataType == BOOLEAN else value
+    if field.dataType == BOOLEAN:
+        return f"(CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END)"
+    return value
 
 
 def _is_unfit(value: str, field: StructField) -> str:
@@ -122,15 +125,26 @@ def fault(record: str, schema: StructType) -> str:
     return first_match(missing + unfit)
 
 
+def _row(schema: StructType, added: Mapping[str, str] | None) -> str:
+    typed = {field.name: _typed(f"record.{field.name}", field) for field in schema}
+    return struct_of(typed | (added or {}))
+
+
+def judged_records(drafts: str, schema: StructType, added: Mapping[str, str]) -> str:
+    """Each draft that is not null as ``(record_index, row, reason)``, the last being its fault."""
+    judged = {"record_index": "i", "row": _row(schema, added), "reason": fault("record", schema)}
+    each = f"transform({drafts}, (record, i) -> if(record IS NULL, NULL, {struct_of(judged)}))"
+    return f"filter({each}, judged -> judged IS NOT NULL)"
+
+
 def checked_load(drafts: str, schema: StructType, added: Mapping[str, str] | None = None) -> str:
     """A load's drafts as ``(records, error)``: typed rows with the ``added`` fields, and the first
     fault among them. The rows of a load with an error are not to be used.
     """
-    row = {field.name: _typed(f"record.{field.name}", field) for field in schema} | (added or {})
     faults = f"transform(drafts, record -> {fault('record', schema)})"
     first_fault = f"get(filter({faults}, found -> found IS NOT NULL), 0)"
     load = {
-        "records": f"transform(drafts, record -> {struct_of(row)})",
+        "records": f"transform(drafts, record -> {_row(schema, added)})",
         "error": f"CASE WHEN drafts IS NULL THEN 'BAD_JSON' ELSE {first_fault} END",
     }
     return let("drafts", drafts, struct_of(load))

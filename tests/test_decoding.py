@@ -41,6 +41,12 @@ def test_each_poll_gets_its_verdict(spark):
         ({"body": '{"states": [[1]'}, "FAILED", 0, "BAD_JSON"),
         ({"body": '{"states": [[1 2]], "time": 1}'}, "FAILED", 0, "BAD_JSON"),
         ({"body": '{"states": []} and more'}, "FAILED", 0, "BAD_JSON"),
+        ({"body": '{"states": []}],"closed":true} junk'}, "FAILED", 0, "BAD_JSON"),
+        ({"body": '{"states": []}]}} junk'}, "FAILED", 0, "BAD_JSON"),
+        ({"body": '{"states": []}],"more":['}, "FAILED", 0, "BAD_JSON"),
+        ({"states": [state(velocity="0x1p3")]}, "FAILED", 1, "UNFIT_VALUE: velocity"),
+        ({"states": [state(on_ground="y")]}, "FAILED", 1, "UNFIT_VALUE: on_ground"),
+        ({"states": [state(on_ground=1)]}, "FAILED", 1, "UNFIT_VALUE: on_ground"),
         ({"states": [state(), state(icao24=None)]}, "FAILED", 2, "MISSING_REQUIRED: icao24"),
         ({"states": [state(velocity=float("nan"))]}, "FAILED", 1, "UNFIT_VALUE: velocity"),
         ({"states": [state(last_contact=1.7e12)]}, "FAILED", 1, "UNFIT_VALUE: last_contact"),
