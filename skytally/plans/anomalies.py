@@ -34,24 +34,26 @@ class Findings:
 
 
 def stored_model(warehouse: Warehouse) -> Model:
-    """The warehouse's model. One that has never been trained starts with the baseline."""
-    table = warehouse.dataset(MODEL_TABLE)
-    if table.newest() is None:
-        save_model(table, BASELINE)
-    return load_model(table)
+    """The warehouse's model. It is an error if none has been trained or installed."""
+    return load_model(warehouse.dataset(MODEL_TABLE))
+
+
+def install_model(warehouse: Warehouse, model: Model = BASELINE) -> None:
+    """Replace the stored model by a given one, by default the built-in flight phases."""
+    save_model(warehouse.dataset(MODEL_TABLE), model)
 
 
 def train_model(warehouse: Warehouse, usable: DataFrame, k: int = CLUSTERS) -> Fit:
     """Train from scratch, and replace the stored model."""
     fit = training.train(usable, k)
-    save_model(warehouse.dataset(MODEL_TABLE), fit.model)
+    install_model(warehouse, fit.model)
     return fit
 
 
 def retrain_model(warehouse: Warehouse, usable: DataFrame) -> Fit:
     """Train on from the stored model's centres, and replace it."""
     fit = training.retrain(usable, stored_model(warehouse))
-    save_model(warehouse.dataset(MODEL_TABLE), fit.model)
+    install_model(warehouse, fit.model)
     return fit
 
 

@@ -7,7 +7,7 @@ from skytally.behaviour import reports, scoring, training
 from skytally.behaviour.model import WORLDWIDE
 from skytally.plans import anomalies
 from skytally.plans.cleaning import rebuild_cleaned
-from skytally.queries.inputs import empty_warehouse, read, usable
+from skytally.queries.inputs import empty_warehouse, read, usable, warehouse_with_model
 from skytally.schemas import FEATURES, REPORT_KEY
 
 
@@ -53,7 +53,7 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters after training on from the stored model, whose ids they keep."""
-    fit = anomalies.retrain_model(empty_warehouse(spark), usable(spark, data_dir))
+    fit = anomalies.retrain_model(warehouse_with_model(spark), usable(spark, data_dir))
     return reports.cluster_table(spark, {WORLDWIDE: fit}).drop("scope")
 
 
@@ -71,29 +71,29 @@ def regional_kmeans_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most anomalous reports of each region, under a model trained on that region."""
-    warehouse, rows = empty_warehouse(spark), usable(spark, data_dir)
+    warehouse, rows = warehouse_with_model(spark), usable(spark, data_dir)
     anomalies.train_regional_models(warehouse, rows)
     return anomalies.refresh_regional_anomalies(warehouse, rows)
 
 
 def top_anomalies_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most anomalous reports under the stored model, without training."""
-    model = anomalies.stored_model(empty_warehouse(spark))
+    model = anomalies.stored_model(warehouse_with_model(spark))
     return reports.top_anomalies(usable(spark, data_dir), model)
 
 
 def anomalous_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft that are repeatedly in the most unusual percent of their cluster."""
-    model = anomalies.stored_model(empty_warehouse(spark))
+    model = anomalies.stored_model(warehouse_with_model(spark))
     return reports.anomalous_aircraft(usable(spark, data_dir), model)
 
 
 def daily_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster shares and scores by day, to see when the stored model needs training."""
-    model = anomalies.stored_model(empty_warehouse(spark))
+    model = anomalies.stored_model(warehouse_with_model(spark))
     return reports.daily_model_drift(usable(spark, data_dir), model)
 
 
 def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's binned plot of speed against altitude, by cluster."""
-    return anomalies.refresh_cluster_scatter(empty_warehouse(spark), usable(spark, data_dir))
+    return anomalies.refresh_cluster_scatter(warehouse_with_model(spark), usable(spark, data_dir))

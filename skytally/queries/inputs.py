@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.behaviour.scoring import model_input
 from skytally.operators.cleaning import clean
+from skytally.plans.anomalies import install_model
 from skytally.plans.setup import import_raw
 from skytally.session import scratch_path
 from skytally.sources.landed import FLIGHTS_RAW, LandedTable
@@ -38,3 +39,10 @@ def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = empty_warehouse(spark)
     import_raw(warehouse, read(spark, data_dir))
     return warehouse
+
+
+def warehouse_with_model(spark: SparkSession) -> Warehouse:
+    """A warehouse whose stored model is the built-in one."""
+    warehouse = empty_warehouse(spark)
+    install_model(warehouse)
+    return warehouse

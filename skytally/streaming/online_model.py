@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from skytally.behaviour.model import MODEL_SCHEMA, WORLDWIDE, Model
 from skytally.behaviour.scoring import model_input, score
-from skytally.behaviour.training import TOLERANCE
+from skytally.behaviour.training import MAX_ITERATIONS, TOLERANCE
 from skytally.functions.clock import HOUR
 from skytally.operators.cleaning import clean
 from skytally.operators.frames import cached, local_frame
@@ -26,9 +26,6 @@ from skytally.streaming import running
 ONLINE_MODEL_TABLE = "online_behaviour_model"
 HALF_LIFE_HOURS = 72.0
 
-# A batch that is large next to the history is assigned again, until the centres are at rest.
-_MAX_ITERATIONS = 30
-
 # The stored state is a model too, so anything that scores with a stored model can use it.
 _STATE = struct(MODEL_SCHEMA, weights=ArrayType(DOUBLE), counts=ArrayType(LONG), as_of=LONG)
 
@@ -91,11 +88,14 @@ class OnlineModel:
             history = self._faded_to(newest)
             age = (history.as_of - F.col("second")) / self.half_life_seconds
             weighted, model = reports.withColumn("weight", F.pow(0.5, age)), history.model
-            for _ in range(_MAX_ITERATIONS):
+            # A batch that is large next to the history is assigned again until the centres rest.
+            for _ in range(MAX_ITERATIONS):
                 state = _absorb(history, weighted, assign_by=model)
                 if model.largest_move_to(state.model) <= TOLERANCE:
                     break
                 model = state.model
+            else:
+                raise RuntimeError(f"The centres did not settle in {MAX_ITERATIONS} iterations")
         self.table.replace(self._as_frame(state), load_id)
 
     def clusters(self) -> DataFrame:

@@ -127,6 +127,9 @@ def test_a_tie_goes_to_the_lowest_id(spark):
 
 def test_retraining_replaces_the_stored_model_and_leaves_unused_centres(spark, warehouse):
     points = [np.add(point, (3, 0, 0)) for point in BLOBS[:24]]
+    with pytest.raises(FileNotFoundError, match="behaviour_model"):
+        jobs.stored_model(warehouse)
+    jobs.install_model(warehouse)
     fit = jobs.retrain_model(warehouse, usable(spark, points))
     assert jobs.stored_model(warehouse) == fit.model
     assert [center[0] for center in fit.model.centers] == pytest.approx([83, 153, 163, 233, 330])
