@@ -44,6 +44,20 @@ def with_failed(snapshots: DataFrame) -> DataFrame:
     return with_value(snapshots, "failed", f"{_response('time: string')} IS NULL")
 
 
+def broken_responses(snapshots: DataFrame) -> DataFrame:
+    """The answers that are not one complete JSON object, as rows of the rejects table."""
+    return (
+        with_failed(snapshots.where("http_status = 200"))
+        .where("failed")
+        .selectExpr(
+            "poll_id AS message_id",
+            "fetched_at AS received_at",
+            "'BAD_JSON' AS error",
+            "body AS rejected_payload",
+        )
+    )
+
+
 def parse_polls(snapshots: DataFrame, item_type: str = "variant") -> DataFrame:
     """Add ``api_timestamp``, ``states`` and ``failure``: FETCH_FAILED, BAD_JSON or null.
 
@@ -80,6 +94,13 @@ def check_polls(snapshots: DataFrame) -> DataFrame:
     ).selectExpr(*POLL_ORDER, "records", "coalesce(failure, error) AS error")
 
 
+def judge_polls(snapshots: DataFrame) -> DataFrame:
+    """One row per poll, with each of its records ``judged`` on its own."""
+    drafts = f"transform(states, state -> if({records.is_usable('state')}, {_STATE_DRAFT}, NULL))"
+    judged = records.judged_records(drafts, REPORT, _BATCH_STAMP)
+    return with_value(parse_polls(snapshots, "string"), "judged", judged).select("poll_id", "judged")
+
+
 def loaded_rows(checked: DataFrame) -> DataFrame:
     """The raw rows of the polls that passed the check."""
     return checked.where("error IS NULL").selectExpr("inline(records)")

@@ -1,5 +1,6 @@
 """Readers for the inputs that other systems land in a folder, in batch or as a stream."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,17 @@ from pyspark.sql.types import StructType
 from skytally import schemas
 from skytally.sources.folders import Folder
 
+# The most files in one micro-batch. Further files wait for a later one, oldest first.
+MAX_FILES = 100
+MAX_RESPONSE_FILES = 1000
 
-def file_stream(spark: SparkSession, schema: StructType, max_files: int | None) -> DataStreamReader:
+_JSON_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, max_files: int) -> DataStreamReader:
     """A reader that takes at most ``max_files`` new files into one micro-batch."""
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,7 @@ class LandedTable:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, max_files: int = MAX_FILES) -> DataFrame:
         """Read files as they land."""
         if Folder(spark, path).is_file():
             # The file source takes a folder or a pattern, so the file's name becomes a pattern.
@@ -48,9 +55,33 @@ FLAT_MESSAGES = LandedTable("flat_messages", schemas.DELIVERY)
 ARCHIVE_FILES = LandedTable("archive_files", schemas.ARCHIVE_FILE)
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``.json`` file below ``path``, in the shape of the archive_files table."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+@dataclass(frozen=True)
+class LandedFiles:
+    """A landed table seen as loads, one per file."""
+
+    spark: SparkSession
+    table: LandedTable
+    path: str
+
+    def loads(self) -> list[str]:
+        return self.table.read(self.spark, self.path).inputFiles()
+
+    def read_loads(self, files: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(self.table.schema).parquet(*files)
+
+
+def with_row_id(scan: DataFrame) -> DataFrame:
+    """Add a ``row_id`` to rows read from Parquet: a hash of their file and their place in it."""
+    place = (f"_metadata.{name}" for name in ("file_name", "file_size", "row_index"))
+    return scan.withColumn("row_id", F.xxhash64(*place))
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``path`` of every file with content that a reader of ``path`` would see."""
+    return spark.read.load(path, **_JSON_FILES | {"pathGlobFilter": pattern}).select("path")
+
+
+def _as_archive_files(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("object_path"),
         F.col("modificationTime").alias("written_at"),
@@ -58,16 +89,33 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _as_snapshots(files: DataFrame, poll_mode: str) -> DataFrame:
+    return files.select(
+        F.xxhash64("path").alias("poll_id"),
+        F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("run_id"),
+        F.lit(poll_mode).alias("poll_mode"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``.json`` file below ``path``, in the shape of the archive_files table."""
+    return _as_archive_files(spark.read.load(path, **_JSON_FILES))
+
+
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed responses saved as one JSON file each, in the shape of the api_snapshots table.
 
     A file's path identifies its poll, its folder the run, and it was fetched when it was written.
     """
-    return read_json_files(spark, path).select(
-        F.xxhash64("object_path").alias("poll_id"),
-        F.xxhash64(F.regexp_replace("object_path", "[^/]*$", "")).alias("run_id"),
-        F.lit("batch").alias("poll_mode"),
-        F.col("written_at").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("content").alias("body"),
-    )
+    return _as_snapshots(spark.read.load(path, **_JSON_FILES), "batch")
+
+
+def stream_response_files(
+    spark: SparkSession, path: str, max_files: int = MAX_RESPONSE_FILES
+) -> DataFrame:
+    """Like :func:`read_response_files`, as the files land."""
+    files = file_stream(spark, _WHOLE_FILE, max_files).load(path, **_JSON_FILES)
+    return _as_snapshots(files, "streaming")

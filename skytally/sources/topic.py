@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.documents import JSON_WRITE_OPTIONS
 from skytally.schemas import DELIVERY, INT, LONG, MESSAGE, struct
 from skytally.sources.folders import Folder
-from skytally.sources.landed import file_stream
+from skytally.sources.landed import MAX_FILES, file_stream, list_files
 
 # Producers note the poll, and for a flat message the state, that a message was made from.
 _PUBLISHED = struct(MESSAGE, poll_id=LONG, state_index=INT)
@@ -25,13 +25,20 @@ class Topic:
         if not batch.exists():
             with batch.publishing() as draft:
                 messages.write.options(**JSON_WRITE_OPTIONS).json(draft.path)
+                # The first task writes a file even without rows. It would count against an intake.
+                if (first := draft.last("part-00000-*")) and not first.size_bytes():
+                    first.remove()
 
     def read(self) -> DataFrame:
         """Everything published so far."""
         paths = [batch.path for batch in self.folder.glob("batch-*")]
         return self.spark.read.schema(_PUBLISHED).json(paths)
 
-    def subscribe(self, max_files: int | None = None) -> DataFrame:
+    def files(self) -> DataFrame:
+        """The ``path`` of each published file."""
+        return list_files(self.spark, self.folder.create().path)
+
+    def subscribe(self, max_files: int = MAX_FILES) -> DataFrame:
         """The messages as a stream of deliveries, each received once, as it is published."""
         messages = file_stream(self.spark, MESSAGE, max_files).json((self.folder / "batch-*").path)
         receipt = {"delivery_id": F.col("message_id"), "received_at": F.col("publish_time")}

@@ -1,15 +1,41 @@
 """Starting, bounding and stopping streams."""
 
+import math
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.sources.folders import Folder
 
 _POLL_SECONDS = 0.1
-_LAST_BATCH_SECONDS = 60
+
+
+class TimeIsUp(Exception):
+    """Ends a timed run before its next batch. The batch waits for the next run."""
+
+
+@dataclass
+class _Gate:
+    """Lets batches through until the ``deadline``, and always the first, so every run advances."""
+
+    deadline: float = math.inf
+    passed: int = 0
+    closed: bool = False
+
+    def enter(self) -> None:
+        self.closed = self.passed > 0 and time.monotonic() >= self.deadline
+        if self.closed:
+            raise TimeIsUp("The time is up. Further input waits for the next run")
+        self.passed += 1
+
+
+_gates: WeakKeyDictionary[StreamingQuery, _Gate] = WeakKeyDictionary()
 
 
 def start(
@@ -25,8 +51,10 @@ def start(
     The id includes the checkpoint's own id, so a stream that starts over is never taken for a
     replay. Without a cadence the stream works off its backlog and stops.
     """
+    gate = _Gate()
 
     def store_batch(rows: DataFrame, batch_number: int) -> None:
+        gate.enter()
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(rows, f"{checkpoint.name}-{query_id[:8]}-{batch_number}")
 
@@ -35,18 +63,44 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{cadence_seconds} seconds")
-    return writer.option("checkpointLocation", checkpoint.path).start()
+    query = writer.option("checkpointLocation", checkpoint.path).start()
+    _gates[query] = gate
+    return query
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return not status["isTriggerActive"] and status["message"].startswith("Waiting")
 
 
 def finish(query: StreamingQuery, seconds: float | None = None) -> None:
     """Wait until a stream ends, or for ``seconds``, then stop it. Its failure is raised.
 
-    A batch that is under way gets a little longer. If it is cut off, the next start replays it.
+    A stream only ever stops between batches, so it overruns by one bounded batch at most.
     """
+    gate = _gates[query]
+    if seconds is not None:
+        gate.deadline = time.monotonic() + seconds
     try:
-        query.awaitTermination(None if seconds is None else max(seconds, _POLL_SECONDS))
-        give_up_at = time.monotonic() + _LAST_BATCH_SECONDS
-        while query.isActive and query.status["isTriggerActive"] and time.monotonic() < give_up_at:
-            query.awaitTermination(_POLL_SECONDS)
+        while not query.awaitTermination(_POLL_SECONDS):
+            if time.monotonic() >= gate.deadline and _is_idle(query):
+                break
+    except StreamingQueryException:
+        if not gate.closed:
+            raise
     finally:
         query.stop()
+
+
+def files_waiting(files: DataFrame, checkpoint: Folder) -> int:
+    """How many of the landed ``files`` the stream with this checkpoint has yet to store."""
+    commits = [int(commit.name) for commit in checkpoint.glob("commits/[0-9]*")]
+    if not commits:
+        return files.count()
+    log = files.sparkSession.read.json((checkpoint / "sources/0").path, "path string, batchId long")
+    # The stream's log holds escaped URLs, and a listing plain ones.
+    taken = log.where(F.col("batchId") <= max(commits)).selectExpr(
+        "url_decode(replace(path, '+', '%2B')) AS path"
+    )
+    plain = F.regexp_replace("path", ":/+", ":/").alias("path")
+    return files.select(plain).join(taken.select(plain), "path", "anti").count()
