@@ -19,7 +19,7 @@ from skytally.operators.frames import (
     with_keys,
     without_keys,
 )
-from skytally.schemas import LABELLED, RAW, REPORT_KEY
+from skytally.schemas import CLEANED, LABELLED, RAW, REPORT_KEY
 
 # The newest version is the greatest by these columns, with nulls lowest. Those after the stamp
 # only break ties, so that the choice never depends on row order.
@@ -34,6 +34,7 @@ REFRESHED_COLUMNS = ("callsign", "velocity", "baro_altitude", "ingestion_timesta
 # A key with more rows than this is kept out of a window, which would give it to one task.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 # Time first: Spark sorts by a prefix of the first column, and times differ more than addresses.
 _KEY = ["time_position", "icao24"]
@@ -63,9 +64,21 @@ def latest_versions(reports: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def latest_labelled(reports: DataFrame) -> DataFrame:
-    """The newest version of each valid report, with the labels of that same version."""
-    return with_labels(latest_versions(reports))
+def latest_labelled(reports: DataFrame, *apart: str) -> DataFrame:
+    """The newest version of each valid report, per value of ``apart``, with that version's labels.
+
+    ``reports`` has the raw columns and ``processed_at``. Labels are not shuffled but made afresh.
+    """
+    newest = F.expr(f"max({struct_of([*VERSION_ORDER, 'processed_at'])}) AS newest")
+    rows = reports.groupBy(*_KEY, *apart).agg(newest).select(*_KEY, *apart, "newest.*")
+    return with_labels(rows).select(*CLEANED.names, *apart)
+
+
+def earliest_arrivals(candidates: DataFrame) -> DataFrame:
+    """The row with the least ``arrival`` of each report, and every row without a time."""
+    alone = F.expr("nvl2(time_position, NULL, arrival)")
+    first = F.expr(f"min_by({struct_of(candidates.columns)}, arrival) AS first")
+    return candidates.groupBy(*_KEY, alone).agg(first).select("first.*")
 
 
 def _with_newest(reports: DataFrame, hot_key_rows: int) -> DataFrame:
@@ -80,7 +93,10 @@ def _with_newest(reports: DataFrame, hot_key_rows: int) -> DataFrame:
     rows = reports.selectExpr("*", "nvl2(time_position, NULL, ingestion_timestamp) AS own_stamp")
     winner = f"max({version(REFRESHED_COLUMNS)})"
     by_window = ("*", f"{winner} OVER (PARTITION BY {', '.join(key)}) AS newest")
-    heavy = rows.groupBy(key).count().where(f"count > {hot_key_rows}")
+    # Which keys are hot decides only the route of their rows, so a thin sample tells well enough.
+    share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+    counted = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    heavy = counted.where(f"count > {hot_key_rows * share}")
     hot_keys = checkpointed(heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).drop("count"))
     if hot_keys.isEmpty():
         return rows.selectExpr(*by_window)

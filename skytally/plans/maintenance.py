@@ -1,73 +1,52 @@
-"""Jobs that keep tables current one daily load at a time, and keep their files in shape.
+"""Jobs that keep tables current from the loads that are new, and keep their files in shape.
 
-A daily load is the raw rows stamped on one UTC date. It is merged once, so pass ``before`` to
-leave out a day that is still receiving rows.
+A table records the loads of its source that it has taken, not the days. So rows that come late with
+an old stamp, as those of a backfill do, are merged by the next run like any others.
 """
 
-from collections import defaultdict
-from datetime import date, timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skytally.functions.clock import utc_date
 from skytally.operators import cleaning, summaries, versions
-from skytally.operators.frames import cached, checkpointed
-from skytally.schemas import CLEANED, REPORT_KEY
-from skytally.sources.tables import AppendedTable, Combine, MergedTable
+from skytally.schemas import CLEANED
+from skytally.sources.folded import FoldedTable
+from skytally.sources.landed import LandedFiles
+from skytally.sources.tables import AppendedTable, date_partition
 from skytally.sources.warehouse import Warehouse
 
-_DAY = timedelta(days=1)
+Source = AppendedTable | LandedFiles
 
 
-def _stamped_before(day: date) -> str:
-    return f"ingestion_timestamp < TIMESTAMP '{day} 00:00:00Z'"
-
-
-def _pending_loads(table: MergedTable, raw: DataFrame, before: date | None) -> DataFrame:
-    """The rows of the daily loads that ``table`` has not taken yet, with their ``load_id``.
-
-    Finished days are excluded as ranges of the stamp, by which Parquet can skip row groups.
-    """
-    done = set(map(date.fromisoformat, table.loads()))
-    firsts = sorted(day for day in done if day - _DAY not in done)
-    lasts = sorted(day for day in done if day + _DAY not in done)
-    for first, last in zip(firsts, lasts):
-        raw = raw.where(f"{_stamped_before(first)} OR NOT {_stamped_before(last + _DAY)}")
-    if before:
-        raw = raw.where(_stamped_before(before))
-    return raw.withColumn("load_id", utc_date("ingestion_timestamp").cast("string"))
-
-
-def _merge_oldest_first(table: MergedTable, changes: DataFrame, combine: Combine) -> DataFrame:
-    """Merge each load on its own, so that a stopped run resumes after the last finished one."""
-    # The source is read once. Sorted by load, most cached batches can be skipped for each merge.
-    with cached(changes.sortWithinPartitions("load_id")) as changes:
-        sizes = defaultdict(dict)
-        for day, part, size in changes.groupBy("load_id", table.part).count().collect():
-            sizes[day][part] = size
-        for day in sorted(sizes):
-            load = changes.where(f"load_id = '{day}'").drop("load_id")
-            table.merge_counted(load, sizes[day], day, combine)
-    return table.read()
-
-
-def clean_daily_loads(
-    warehouse: Warehouse, raw: DataFrame, before: date | None = None
+def _merge_new_loads(
+    table: FoldedTable, source: Source, changes: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Keep the newest labelled version of every report, and return that table."""
-    table = MergedTable(warehouse.live("latest_reports"), CLEANED, REPORT_KEY, "time_position")
-    changes = cleaning.with_processed_at(cleaning.valid_reports(_pending_loads(table, raw, before)))
-    return _merge_oldest_first(table, changes, versions.latest_labelled)
+    """Read what is new once, and add it to the table one day of stamps at a time, oldest first."""
+    if new := sorted(set(source.loads()) - table.sources()):
+        daily = source.read_loads(new).withColumn("load", date_partition("ingestion_timestamp"))
+        table.prepare(changes(daily), new)
+    table.commit_prepared()
+    return table.read()
 
 
-def summarize_daily_loads(
-    warehouse: Warehouse, raw: DataFrame, before: date | None = None
-) -> DataFrame:
-    """Keep one summary row per aircraft, and return that table."""
-    table = MergedTable(warehouse.live("aircraft_summary"), summaries.SIGHTINGS, ["icao24"])
-    sightings = summaries.single_sightings(_pending_loads(table, raw, before), "load_id")
-    changes = checkpointed(summaries.combine_sightings(sightings, "load_id"))
-    merged = _merge_oldest_first(table, changes, summaries.combine_sightings)
+def clean_daily_loads(warehouse: Warehouse, source: Source | None = None) -> DataFrame:
+    """Keep the newest labelled version of every report of ``source``, by default the raw table."""
+    folder = warehouse.live("latest_reports")
+    return _merge_new_loads(
+        FoldedTable(folder, CLEANED, versions.latest_labelled, "time_position"),
+        source or warehouse.raw,
+        lambda raw: cleaning.with_processed_at(cleaning.valid_reports(raw)),
+    )
+
+
+def summarize_daily_loads(warehouse: Warehouse, source: Source | None = None) -> DataFrame:
+    """Keep one summary row per aircraft of ``source``, by default the raw table."""
+    folder = warehouse.live("aircraft_summary")
+    merged = _merge_new_loads(
+        FoldedTable(folder, summaries.SIGHTINGS, summaries.combine_sightings),
+        source or warehouse.raw,
+        lambda raw: summaries.single_sightings(raw, "load"),
+    )
     return merged.selectExpr("* EXCEPT (named)", "named.callsign AS last_callsign")
 
 

@@ -9,6 +9,7 @@ from skytally.plans import maintenance
 from skytally.plans.cleaning import Repeats, rebuild_cleaned
 from skytally.queries.inputs import empty_warehouse, read
 from skytally.schemas import RAW
+from skytally.sources.landed import FLIGHTS_RAW, LandedFiles
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, rules: Rules, repeats: Repeats) -> DataFrame:
@@ -45,10 +46,11 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated cleaned table that results from merging each daily load in turn."""
-    raw = read(spark, data_dir)
+    raw = LandedFiles(spark, FLIGHTS_RAW, FLIGHTS_RAW.path_in(data_dir))
     return maintenance.clean_daily_loads(empty_warehouse(spark), raw).drop("processed_at")
 
 
 def aircraft_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per aircraft, from merging each daily load in turn."""
-    return maintenance.summarize_daily_loads(empty_warehouse(spark), read(spark, data_dir))
+    raw = LandedFiles(spark, FLIGHTS_RAW, FLIGHTS_RAW.path_in(data_dir))
+    return maintenance.summarize_daily_loads(empty_warehouse(spark), raw)

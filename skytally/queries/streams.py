@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.frames import union_all, with_fields
-from skytally.plans.anomalies import stored_model
+from skytally.plans.anomalies import install_model, stored_model
 from skytally.queries.inputs import empty_warehouse, stream
 from skytally.sources.landed import API_SNAPSHOTS, ENVELOPE_MESSAGES, FLAT_MESSAGES
 from skytally.streaming import live, producers, running
@@ -91,9 +91,8 @@ def stream_flat_loader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each report among the envelope deliveries."""
-    warehouse = empty_warehouse(spark)
-    EnvelopeSubscriber(warehouse, drop_repeats=True).run(stream(spark, data_dir, ENVELOPE_MESSAGES))
-    return warehouse.raw.read()
+    deliveries = stream(spark, data_dir, ENVELOPE_MESSAGES)
+    return live.first_arrivals(empty_warehouse(spark), deliveries).catch_up().drop("arrival")
 
 
 def stream_topic_router(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +137,7 @@ def stream_flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per report that the stored model finds anomalous."""
     warehouse = empty_warehouse(spark)
+    install_model(warehouse)
     alerts = live.anomaly_alerts(warehouse, stream(spark, data_dir), stored_model(warehouse))
     return alerts.catch_up()
 
@@ -145,6 +145,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behaviour clusters after following the stream, with older reports weighing less."""
     warehouse = empty_warehouse(spark)
+    install_model(warehouse)
     model = OnlineModel(warehouse, stream(spark, data_dir), stored_model(warehouse))
     running.finish(model.start())
     return model.clusters()

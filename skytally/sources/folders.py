@@ -2,8 +2,8 @@
 
 import copy
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,18 @@ class Folder:
             raise OSError(f"Could not create {self.path}")
         return self
 
+    def read_lines(self) -> list[str]:
+        """The lines of a small text file, or none if it does not exist."""
+        if not self.exists():
+            return []
+        with closing(self._files.open(self._location())) as file:
+            return bytes(file.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Create a small text file."""
+        with closing(self._files.create(self._location(), False)) as file:
+            file.write("\n".join(lines).encode())
+
     def glob(self, pattern: str) -> list["Folder"]:
         """The entries below this folder that match ``pattern``, sorted by path."""
         return [self._at(match.getPath().toString()) for match in self._matches(pattern)]

@@ -7,15 +7,16 @@ reader needs it.
     <table>/v000000001/                       ReplacedTable: the newest version is the table
     <table>/v000000001/load_id=<id>/          AppendedTable: the loads in the newest version
     <table>/v000000001-<id>/part=<date>/      MergedTable: the newest copy of each partition
+    <table>/v000000001-<id>/delta=<date>/     FoldedTable (in ``folded``): all deltas, combined
 """
 
 import logging
 import re
 import time
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -23,33 +24,48 @@ from skytally.functions.clock import utc_date
 from skytally.operators import frames
 from skytally.schemas import STRING, struct
 from skytally.sources.folders import Folder
-from skytally.sources.landed import file_stream
+from skytally.sources.landed import MAX_FILES, file_stream
 
 _LOAD_ID = re.compile(r"\w[\w.-]*", re.ASCII)
 
 # The sign sets the result of a compaction apart from all loads that bring new rows.
 _COMPACTED = "load_id=+compacted"
 _NEW_ROWS = "load_id=[!+]*"
+# A compaction lists the loads that it absorbed in this file.
+_ABSORBED = "_absorbed"
 
 _log = logging.getLogger(__name__)
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 def _value(folder: Folder) -> str:
     return folder.name.partition("=")[2]
 
 
-def _write_parquet(rows: DataFrame, target: Folder, *partition_by: str) -> None:
+def _versions_from(first: str) -> list[str]:
+    """Patterns that together match the version ``first`` and all later ones."""
+    digits = [(i, int(digit)) for i, digit in enumerate(first) if digit in "012345678"]
+    return [first, *(f"{first[:i]}[{digit + 1}-9]*" for i, digit in digits)]
+
+
+def write_parquet(rows: DataFrame, target: Folder, *partition_by: str) -> None:
     # Spark's default encoding of timestamps has no statistics, so time filters could not skip row
     # groups. There is no write option for it, only this session setting.
-    settings, name = rows.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
-    previous = settings.get(name)
-    settings.set(name, "TIMESTAMP_MICROS")
-    try:
-        rows.write.partitionBy(*partition_by).parquet(target.path)
-    finally:
-        settings.set(name, previous)
+    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    rows.write.partitionBy(*partition_by).parquet(target.path)
+
+
+def read_parquet(spark: SparkSession, folders: Collection[Folder], schema: StructType) -> DataFrame:
+    """All files below ``folders``, of which there may be none."""
+    if not folders:
+        return frames.local_frame(spark, [], schema)
+    paths = (folder.path for folder in folders)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def date_partition(dated_by: str | None) -> Column:
+    """The UTC date of a column as a folder name. Without a column, all rows share one folder."""
+    date = utc_date(dated_by).cast("string") if dated_by else F.lit(None)
+    return F.coalesce(date, F.lit("undated"))
 
 
 class Versions:
@@ -96,7 +112,7 @@ class ReplacedTable(Versions):
         """Store ``rows`` as the table, and return them as read from there."""
         version = self.next_version(load_id)
         with version.publishing() as draft:
-            _write_parquet(rows, draft)
+            write_parquet(rows, draft)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -121,6 +137,7 @@ class AppendedTable(Versions):
         self.schema = schema
         self.required = required
         self.dated_by = dated_by
+        self._absorbed_by: dict[str, frozenset[str]] = {}
 
     def create(self) -> Folder:
         """The folder that holds the loads, made if the table is new."""
@@ -128,13 +145,19 @@ class AppendedTable(Versions):
 
     def loads(self) -> list[str]:
         """The ids of all loads, including those that a compaction has absorbed since."""
-        return [_value(load) for load in self.folder.glob("v*/load_id=*")]
+        newest = self.newest()
+        if newest is None:
+            return []
+        return [*sorted(self._absorbed(newest)), *map(_value, newest.glob(_NEW_ROWS))]
 
     def has(self, load_id: str) -> bool:
-        return self.folder.last(f"v*/load_id={load_id}") is not None
+        newest = self.newest()
+        if newest is None:
+            return False
+        return (newest / f"load_id={load_id}").exists() or load_id in self._absorbed(newest)
 
     def is_empty(self) -> bool:
-        return not self.has("*")
+        return self.folder.last("v*/load_id=*") is None
 
     def append(self, rows: DataFrame, load_id: str, check_required: bool = True) -> None:
         """Store ``rows``, matched by column name, unless this load is stored already.
@@ -162,40 +185,70 @@ class AppendedTable(Versions):
         (self.folder / "_prepared" / name).move_to(self.create() / name)
 
     def scan(self) -> DataFrame:
-        """The rows together with ``load_id`` and ``event_date``, on which filters skip folders."""
-        schema = struct(self.schema, load_id=STRING, event_date=DateType())
+        """The rows with the ``load_id`` that brought them, and their folder's ``event_date``."""
+        schema = struct(self.schema, first_load=STRING, load_id=STRING, event_date=DateType())
         version = self.newest()
         if version is None:
-            return frames.local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(version.path)
+            rows = frames.local_frame(self.spark, [], schema)
+        else:
+            rows = self.spark.read.schema(schema).parquet(version.path)
+        return rows.withColumn("load_id", F.coalesce("first_load", "load_id")).drop("first_load")
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The whole table, or one load of it."""
-        rows = self.scan().where(F.col("load_id") == load_id) if load_id else self.scan()
-        return rows.drop("load_id", "event_date")
-
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """Each load's rows as they are appended. A compaction does not deliver them again."""
+        return self.read_loads([load_id]) if load_id else self.scan().drop("load_id", "event_date")
+
+    def read_loads(self, load_ids: Collection[str]) -> DataFrame:
+        """The rows of some loads. Only their folders are listed."""
+        version = self.create()
+        folders = [version / f"load_id={load_id}" for load_id in load_ids]
+        rows = read_parquet(self.spark, list(filter(Folder.exists, folders)), self.schema)
+        if absorbed := sorted(self._absorbed(version).intersection(load_ids)):
+            marked = struct(self.schema, first_load=STRING)
+            compacted = read_parquet(self.spark, [version / _COMPACTED], marked)
+            rows = rows.union(compacted.where(F.col("first_load").isin(absorbed)).drop("first_load"))
+        return rows
+
+    def stream(self, checkpoint: Folder, max_files: int = MAX_FILES) -> DataFrame:
+        """Every row once: those of the version current at the first start, then each new load.
+
+        That version is noted in the stream's ``checkpoint``. Later compactions are not delivered.
+        """
+        noted = checkpoint.last("first_version/v*")
+        if noted is None:
+            first = "v000000001" if checkpoint.exists() else self.create().name
+            noted = (checkpoint / "first_version" / first).create()
+        loads = (f"{version}/{_NEW_ROWS}" for version in _versions_from(noted.name))
+        pattern = f"{self.folder.path}/{{{noted.name}/{_COMPACTED},{','.join(loads)}}}"
         reader = file_stream(self.spark, self.schema, max_files)
-        return reader.parquet(f"{self.folder.path}/v*/{_NEW_ROWS}", recursiveFileLookup=True)
+        return reader.parquet(pattern, recursiveFileLookup=True)
+
+    def read_times_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the span of time that ``rows`` cover on each of their dates.
 
-    def read_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those event dates on which ``rows`` fall."""
-        dates = [day for (day,) in rows.select(utc_date(self.dated_by)).distinct().collect()]
-        listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in dates if day)])
-        wanted = f"event_date IN ({listed}) OR (event_date IS NULL AND {None in dates})"
-        return self.scan().where(wanted).drop("load_id", "event_date")
+        Only those dates are listed, and Parquet's statistics skip the files outside the spans.
+        """
+        time, version = self.dated_by, self.create()
+        limits = (F.unix_micros(extreme(time)) for extreme in (F.min, F.max))
+        folders, spans = [], ["false"]
+        for day, first, last in rows.groupBy(utc_date(time)).agg(*limits).collect():
+            folders += version.glob(f"load_id=*/event_date={day or '__*'}")
+            span = f"{time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last})"
+            spans.append(span if day else f"{time} IS NULL")
+        return read_parquet(self.spark, folders, self.schema).where(" OR ".join(spans))
 
     def compact(self) -> int:
         """Rewrite all loads into few files, and switch readers over once the rows are counted.
 
-        Pause the table's writers first. If a load arrives all the same, the table stays as it was.
+        The new version remembers every load, so it needs none of the older ones. Pause the table's
+        writers first. If a load arrives all the same, the table stays as it was.
         """
-        loads, rows = self.loads(), self.read()
+        loads, rows = self.loads(), self.scan().drop("event_date")
         row_count = rows.count()
         with self.next_version().publishing() as draft:
             compacted = draft / _COMPACTED
-            self._write(rows, compacted, rebalance=True)
+            self._write(rows.withColumnRenamed("load_id", "first_load"), compacted, rebalance=True)
+            (draft / _ABSORBED).write_lines(loads)
             written = self.spark.read.schema(self.schema).parquet(compacted.path).count()
             if written != row_count:
                 raise RuntimeError(f"Compaction wrote {written} rows of {row_count}")
@@ -203,6 +256,11 @@ class AppendedTable(Versions):
                 raise RuntimeError(f"{self.folder.path} received a load during compaction")
         return row_count
 
+    def _absorbed(self, version: Folder) -> frozenset[str]:
+        if version.name not in self._absorbed_by:
+            self._absorbed_by = {version.name: frozenset((version / _ABSORBED).read_lines())}
+        return self._absorbed_by[version.name]
+
     def _conformed(self, rows: DataFrame, check_required: bool) -> DataFrame:
         def column(field: StructField) -> str:
             value = field.name if field.name in rows.columns else "NULL"
@@ -219,7 +277,7 @@ class AppendedTable(Versions):
         if rebalance:
             # This packs small dates together and splits heavy ones over several tasks.
             rows = rows.hint("rebalance", *by_date)
-        _write_parquet(rows, target, *by_date)
+        write_parquet(rows, target, *by_date)
 
 
 class PartitionVersions(Versions):
@@ -236,68 +294,43 @@ class PartitionVersions(Versions):
 
 
 class MergedTable(PartitionVersions):
-    """A keyed table that one writer keeps current. A load rewrites only the partitions it touches.
+    """A table with a modest number of keys, in which a load rewrites the partitions it touches.
 
     A partition is the UTC date of the column ``dated_by``. Without it the table is a single
     partition, which suits one that does not grow with time.
     """
 
-    # From this size on, stored partitions are worth keeping out of the shuffle.
-    copy_from_bytes = 256 * 2**20
-
     def __init__(
         self, folder: Folder, schema: StructType, key: Sequence[str], dated_by: str | None = None
     ):
         super().__init__(folder)
         self.schema = schema
         self.key = key
-        date = utc_date(dated_by).cast("string") if dated_by else F.lit(None)
-        self.part = F.coalesce(date, F.lit("undated"))
+        self.part = date_partition(dated_by)
         self._written: dict[str, Folder] = {}
         self._superseded: deque[tuple[float, Folder]] = deque()
 
     def read(self) -> DataFrame:
-        return self._read(self.partitions().values())
-
-    def read_partitions(self, parts: Collection[str]) -> DataFrame:
-        return self._read(self._copies(parts))
-
-    def merge(self, changes: DataFrame, load_id: str, combine: Combine | None = None) -> None:
-        """Insert new keys and update known ones, unless this load is merged already.
+        return read_parquet(self.spark, self.partitions().values(), self.schema)
 
-        ``combine`` reduces stored and changed rows, with the columns of ``changes``, to one table
-        row per key. Without it, ``changes`` has one row per key, which replaces the stored one.
-        """
+    def merge(self, changes: DataFrame, load_id: str) -> None:
+        """Insert or replace the row of each key of ``changes``, unless this load is merged already."""
         with frames.cached(changes):
             # Also on a replay: a stateful stream has to compute each batch to commit its state.
             sizes = dict(changes.groupBy(self.part).count().collect())
-            self.merge_counted(changes, sizes, load_id, combine)
-
-    def merge_counted(
-        self, changes: DataFrame, sizes: dict[str, int], load_id: str, combine: Combine | None
-    ) -> None:
-        """:meth:`merge`, for cached changes whose number of rows per partition is known."""
-        if not sizes or self.has(load_id):
-            return
-        touched = self._copies(sizes)
-        stored, keys = self._read(touched), changes.select(*self.key)
-        few_changes = sum(sizes.values()) <= frames.MAX_BROADCAST_ROWS
-        if few_changes:
-            keys = F.broadcast(keys)
-        if combine is None:
-            rows = frames.without_keys(stored, keys).unionByName(changes)
-        elif few_changes and sum(copy.size_bytes() for copy in touched) >= self.copy_from_bytes:
-            matched = frames.with_keys(stored, keys).selectExpr(*changes.columns)
-            rows = frames.without_keys(stored, keys).unionByName(combine(matched.union(changes)))
-        else:
-            rows = combine(stored.selectExpr(*changes.columns).union(changes))
-        self.rewrite(sizes, rows, load_id)
+            if not sizes or self.has(load_id):
+                return
+            touched = [copy for part in sizes if (copy := self.folder.last(f"v*/part={part}"))]
+            stored, keys = read_parquet(self.spark, touched, self.schema), changes.select(*self.key)
+            if sum(sizes.values()) <= frames.MAX_BROADCAST_ROWS:
+                keys = F.broadcast(keys)
+            self.rewrite(sizes, frames.without_keys(stored, keys).unionByName(changes), load_id)
 
     def rewrite(self, parts: Collection[str], rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the whole content of the partitions ``parts``."""
         version = self.next_version(load_id)
         with version.publishing() as draft:
-            _write_parquet(rows.withColumn("part", self.part), draft, "part")
+            write_parquet(rows.withColumn("part", self.part), draft, "part")
             # A partition that lost all its rows needs a folder too, to hide its older copy.
             for part in parts:
                 (draft / f"part={part}").create()
@@ -315,11 +348,3 @@ class MergedTable(PartitionVersions):
         while self._superseded and time.monotonic() - self._superseded[0][0] >= grace_seconds:
             _, copy = self._superseded.popleft()
             (copy if len(copy.parent.glob("part=*")) > 1 else copy.parent).remove()
-
-    def _copies(self, parts: Collection[str]) -> list[Folder]:
-        return [copy for part in parts if (copy := self.folder.last(f"v*/part={part}"))]
-
-    def _read(self, copies: Collection[Folder]) -> DataFrame:
-        if not copies:
-            return frames.local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(copy.path for copy in copies))

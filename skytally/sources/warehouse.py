@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally import schemas
-from skytally.schemas import LONG, STRING, TIMESTAMP, struct
+from skytally.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from skytally.sources.archive import Archive
+from skytally.sources.folded import DeltaVersions
 from skytally.sources.folders import Folder
 from skytally.sources.tables import AppendedTable, PartitionVersions, ReplacedTable, Versions
 from skytally.sources.topic import Topic
@@ -28,6 +29,9 @@ _REJECTED_DELIVERY = struct(
 _ROUTED_DELIVERY = struct(
     source_table=STRING, delivery_id=LONG, message_format=STRING, outcome=STRING, rows_loaded=LONG
 )
+_RECORD_ORIGIN = struct(source_table=STRING, source_id=LONG, record_index=INT)
+_RECOVERED_RECORD = StructType([*_RECORD_ORIGIN, *schemas.RAW])
+_FAULTY_RECORD = struct(_RECOVERED_RECORD, reason=STRING)
 
 
 class Warehouse:
@@ -47,11 +51,13 @@ class Warehouse:
         )
         self.rejects = AppendedTable(self.root / "rejected_deliveries", _REJECTED_DELIVERY)
         self.routing_log = AppendedTable(self.root / "routing_log", _ROUTED_DELIVERY)
+        self.recovered = AppendedTable(self.root / "recovered_records", _RECOVERED_RECORD)
+        self.faulty = AppendedTable(self.root / "faulty_records", _FAULTY_RECORD)
         self.archive = Archive(self.root / "archive")
         self.cleaned = self.dataset(CLEANED_TABLE)
 
     def appended_tables(self) -> list[AppendedTable]:
-        return [self.raw, self.audit, self.rejects, self.routing_log]
+        return [self.raw, self.audit, self.rejects, self.routing_log, self.recovered, self.faulty]
 
     def audit_trail(self, *ids: str) -> DataFrame:
         """The audit entries, led by the ``ids`` of the poll or delivery that they are about."""
@@ -94,6 +100,7 @@ class Warehouse:
             *self.datasets(),
             *map(Versions, self.root.glob("exports/*")),
             *map(PartitionVersions, self.root.glob("live/*")),
+            *map(DeltaVersions, self.root.glob("live/*")),
         ]
         return [folder for table in tables for folder in table.obsolete()]
 

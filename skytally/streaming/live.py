@@ -3,12 +3,13 @@
 Reports arrive up to days late and none may be dropped, so nothing here has a watermark. Where the
 number of keys is modest (runs, aircraft, windows), Spark's state store holds the running result
 and the table mirrors its updates. Where there is a key per report or per flight, the state would
-grow for ever: there the table is the state, and each micro-batch is folded into the dates that it
-touches.
+grow for ever: there the table is the state, and each micro-batch appends only its own rows, reduced,
+for readers to fold with the rest.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.behaviour.model import Model
 from skytally.behaviour.scoring import model_input, score
-from skytally.functions.clock import seconds_between, utc_date
+from skytally.functions.clock import seconds_between
 from skytally.functions.labels import congestion_level
 from skytally.functions.measures import flight_count
 from skytally.functions.sql_text import first_match
@@ -26,8 +27,9 @@ from skytally.operators.dashboard import last_states
 from skytally.operators.frames import cached, fold, per_core, spread
 from skytally.operators.monitoring import LATE_AFTER_SECONDS, lag_seconds
 from skytally.operators.tracks import MAX_GAP_SECONDS
-from skytally.operators.versions import latest_labelled
-from skytally.schemas import CLEANED, REPORT_KEY, STRING, TIMESTAMP, struct
+from skytally.operators.versions import earliest_arrivals, latest_labelled
+from skytally.schemas import CLEANED, INT, LONG, RAW, REPORT_KEY, STRING, TIMESTAMP, struct
+from skytally.sources.folded import FoldedTable
 from skytally.sources.tables import MergedTable
 from skytally.sources.warehouse import Warehouse
 from skytally.streaming import running
@@ -37,9 +39,10 @@ from skytally.streaming.producers import run_counters
 # The distance from every centre, in deviations, beyond which a report raises an alert.
 ALERT_THRESHOLD = 3.0
 
-# Every batch replaces today's partition. Readers get this long to finish with the old copy.
+# Readers get this long to finish with files that a batch has superseded.
 READER_GRACE_SECONDS = 1800
 
+_ARRIVED = struct(RAW, arrival=struct(received_at=TIMESTAMP, delivery_id=LONG, position=INT))
 _PATH_MATCH = struct(
     icao24=STRING,
     time_position=TIMESTAMP,
@@ -54,7 +57,7 @@ class LiveTable:
     """A stream, and the stored ``table`` that it keeps current and readable throughout."""
 
     warehouse: Warehouse
-    table: MergedTable
+    table: MergedTable | FoldedTable
     stream: DataFrame
     store: Callable[[DataFrame, str], None]
 
@@ -123,13 +126,29 @@ def region_windows(
 def latest_flat_reports(warehouse: Warehouse, deliveries: DataFrame) -> LiveTable:
     """The newest labelled version of every report, straight from flat messages."""
     name = "latest_flat_reports"
-    table = MergedTable(warehouse.live(name), CLEANED, REPORT_KEY, "time_position")
+    table = FoldedTable(warehouse.live(name), CLEANED, latest_labelled, "time_position")
 
     def store(batch: DataFrame, load_id: str) -> None:
         with cached(messages.unpack_flat(spread(batch))) as unpacked:
             quarantine(warehouse, unpacked, name, load_id)
             valid = valid_reports(messages.loaded_rows(unpacked).drop("arrival"))
-            table.merge(with_processed_at(valid), load_id, latest_labelled)
+            table.add(with_processed_at(valid), load_id)
+
+    return LiveTable(warehouse, table, deliveries, store)
+
+
+def first_arrivals(warehouse: Warehouse, deliveries: DataFrame) -> LiveTable:
+    """The first copy of each report among the envelopes, and every report without a time.
+
+    Each row keeps its ``arrival``, so a copy that was received earlier but lands later still wins.
+    """
+    name = "first_arrivals"
+    table = FoldedTable(warehouse.live(name), _ARRIVED, earliest_arrivals, "time_position")
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with cached(messages.unpack_envelopes(spread(batch))) as unpacked:
+            quarantine(warehouse, unpacked, name, load_id)
+            table.add(messages.loaded_rows(unpacked), load_id)
 
     return LiveTable(warehouse, table, deliveries, store)
 
@@ -153,36 +172,20 @@ def anomaly_alerts(
         )
     )
     folder = warehouse.live("anomaly_alerts")
-    table = MergedTable(folder, alerts.schema, REPORT_KEY, "time_position")
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        table.merge(batch, load_id, _combine_alerts)
-
-    return LiveTable(warehouse, table, alerts, store)
+    table = FoldedTable(folder, alerts.schema, _combine_alerts, "time_position")
+    return LiveTable(warehouse, table, alerts, table.add)
 
 
 def flight_sessions(
     warehouse: Warehouse, raw: DataFrame, gap_seconds: int = MAX_GAP_SECONDS
 ) -> LiveTable:
-    """Flight sessions, open ones included. A late report can join two of them into one.
-
-    Sessions are filed by the day they end. A report can only touch those that end after it or
-    within the gap before it, so all earlier days are left alone.
-    """
-    folder, key = warehouse.live("flight_sessions"), ["icao24", "first_seen"]
-    table = MergedTable(folder, sessions.SESSION, key, "last_seen")
-
-    def days_in_reach(pieces: DataFrame) -> set[str]:
-        earliest_end = f"timestamp_seconds(unix_seconds(first_seen) - {gap_seconds})"
-        ends = pieces.select(F.explode(F.array(utc_date(earliest_end), utc_date("last_seen"))))
-        days = {str(day) for (day,) in ends.distinct().collect()}
-        return days | {stored for stored in table.partitions() if any(stored > day for day in days)}
+    """Flight sessions, open ones included. A late report can join two of them into one."""
+    join = partial(sessions.join_sessions, gap_seconds=gap_seconds)
+    folder = warehouse.live("flight_sessions")
+    table = FoldedTable(folder, sessions.SESSION, join, "last_seen", across_dates=True)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        with cached(per_core(sessions.session_pieces(batch, gap_seconds))) as pieces:
-            if not table.has(load_id) and (days := days_in_reach(pieces)):
-                touching = table.read_partitions(days).unionByName(pieces)
-                table.rewrite(days, sessions.join_sessions(touching, gap_seconds), load_id)
+        table.add(sessions.session_pieces(batch, gap_seconds), load_id)
 
     reports = timed(airborne(clean(raw))).select(*REPORT_KEY, "baro_altitude")
     return LiveTable(warehouse, table, reports, store)
@@ -192,8 +195,6 @@ def path_matches(
     warehouse: Warehouse, envelopes: DataFrame, flat: DataFrame, within_seconds: int = 60
 ) -> LiveTable:
     """When each report first came by envelope and by flat message, to see which path lags."""
-    folder = warehouse.live("path_matches")
-    table = MergedTable(folder, _PATH_MATCH, REPORT_KEY, "time_position")
     cases = [
         ("flat_received IS NULL", "ENVELOPE_ONLY"),
         ("envelope_received IS NULL", "FLAT_ONLY"),
@@ -207,6 +208,8 @@ def path_matches(
             .selectExpr("* EXCEPT (delay)", f"{first_match(cases, 'DELAYED')} AS match_status")
         )
 
+    table = FoldedTable(warehouse.live("path_matches"), _PATH_MATCH, earliest, "time_position")
+
     def store(batch: DataFrame, load_id: str) -> None:
         unpacked = messages.unpack_by_format(spread(batch))
         sightings = timed(messages.loaded_rows(unpacked, "message_format")).selectExpr(
@@ -214,7 +217,7 @@ def path_matches(
             "if(message_format = 'ENVELOPE', arrival.received_at, NULL) AS envelope_received",
             "if(message_format = 'FLAT', arrival.received_at, NULL) AS flat_received",
         )
-        table.merge(sightings, load_id, earliest)
+        table.add(sightings, load_id)
 
     both = envelopes.withColumn("message_format", F.lit("ENVELOPE")).unionByName(
         flat.withColumn("message_format", F.lit("FLAT"))

@@ -9,7 +9,7 @@ from skytally.behaviour.model import BASELINE, load_model
 from skytally.queries import all_queries, streams
 from skytally.schemas import DELIVERY, SNAPSHOT
 from skytally.sources.landed import API_SNAPSHOTS, ENVELOPE_MESSAGES, FLIGHTS_RAW
-from skytally.streaming import live, producers, running
+from skytally.streaming import live, online_model, producers, running
 from skytally.streaming.consumers import Counters, EnvelopeSubscriber, TopicRouter
 from skytally.streaming.online_model import OnlineModel
 from tests.builders import DAY, at, delivery, envelope, land, poll, record, report, state
@@ -64,6 +64,15 @@ def test_a_replayed_batch_changes_nothing(spark, warehouse, awkward_dir, monkeyp
     assert_same(result, stated_result(awkward_dir, name))
 
 
+def test_the_first_arrival_wins_in_whatever_order_files_land(spark, warehouse, tmp_path):
+    for number, speed in ((3, 333.0), (1, 111.0), (2, 222.0)):
+        flights = envelope(record(0, velocity=speed), record(0), record(None, velocity=1.0))
+        queue = land(tmp_path / "queue", [delivery(number, flights)], DELIVERY)
+    deliveries = ENVELOPE_MESSAGES.stream(spark, queue, max_files=1)
+    kept = crash_and_restart(lambda: live.first_arrivals(warehouse, deliveries).catch_up())
+    assert values(kept, "velocity") == [(1,), (1,), (1,), (111,)]
+
+
 def test_two_producers_share_a_topic_and_publish_once(spark, warehouse, tmp_path):
     for number in range(3):
         landing = land(tmp_path / "polls", [poll(number, [state(number), state(None)])], SNAPSHOT)
@@ -134,3 +143,12 @@ def test_the_online_model_halves_the_weight_of_older_reports(spark, warehouse, t
     cruise = (2 * 220 + 240 + 250 + 200) / 5
     speeds = [center[0] for center in load_model(model.table).centers]
     assert speeds == pytest.approx([80, 150, 160, cruise, 330])
+
+
+def test_centres_that_do_not_settle_are_not_stored(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(online_model, "MAX_ITERATIONS", 1)
+    raw = FLIGHTS_RAW.stream(spark, land(tmp_path / "reports", [report(velocity=260.0)]))
+    model = OnlineModel(warehouse, raw, BASELINE)
+    with pytest.raises(StreamingQueryException, match="did not settle"):
+        running.finish(model.start())
+    assert model.table.newest() is None

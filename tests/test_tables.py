@@ -1,6 +1,7 @@
 """Stored tables stay whole when writes fail, are repeated or overlap."""
 
 from datetime import date
+from shutil import copytree
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,10 @@ from skytally.plans.maintenance import compact
 from skytally.plans.setup import import_raw, set_up
 from skytally.schemas import LONG, RAW, REPORT_KEY, STRING, struct
 from skytally.sources.csv_files import read_report, write_report
+from skytally.sources.folded import FoldedTable
 from skytally.sources.tables import MergedTable
+from skytally.sources.warehouse import Warehouse
+from skytally.streaming.running import finish, start
 from tests.builders import DAY, frame, report
 from tests.comparing import assert_same, rows, values
 
@@ -59,7 +63,29 @@ def test_compaction_keeps_every_row_and_remembers_the_loads(spark, warehouse, fr
     assert_same(spark.table(f"{warehouse.database}.flights_raw"), fragmented)
     assert len(spark.table(f"{warehouse.database}.flights_raw").inputFiles()) == 3
     warehouse.raw.append(frame(spark, [report(DAY)]), "later")
-    assert warehouse.raw.read_dates_of(frame(spark, [report(DAY), report(None)])).count() == 7
+    assert warehouse.raw.read_times_of(frame(spark, [report(DAY), report(None)])).count() == 7
+
+
+def test_the_current_version_alone_serves_streams_and_replays(spark, warehouse, fragmented, tmp_path):
+    def followed(place: Warehouse) -> int:
+        counts, checkpoint = [], place.checkpoint("follower")
+        stream = place.raw.stream(checkpoint)
+        finish(start(stream, lambda batch, _: counts.append(batch.count()), checkpoint, None))
+        return sum(counts)
+
+    assert followed(warehouse) == 12
+    compact(warehouse, warehouse.raw)
+    assert followed(warehouse) == 0
+
+    current = warehouse.raw.current()
+    copytree(current.path.removeprefix("file:"), tmp_path / "kept/flights_raw" / current.name)
+    retained = Warehouse(spark, str(tmp_path / "kept"))
+    import_raw(retained, frame(spark, [report()]), "load1")
+    assert followed(retained) == 12 and retained.raw.read("load1").count() == 4
+    for number in range(2):
+        import_raw(retained, frame(spark, [report()]), f"new{number}")
+        retained.raw.compact()
+    assert followed(retained) == 2 and len(retained.raw.loads()) == 5
 
 
 @pytest.mark.parametrize("mishap", ["wrote 1 rows of 12", "received a load"])
@@ -83,20 +109,14 @@ def merged(warehouse) -> MergedTable:
     return MergedTable(warehouse.live("reports"), RAW, REPORT_KEY, "time_position")
 
 
-@pytest.mark.parametrize(
-    ("combine", "copy_from_bytes", "broadcast_rows"),
-    [(latest_versions, 2**30, 99), (latest_versions, 0, 99), (None, 0, 99), (None, 0, 0)],
-)
-def test_a_merge_rewrites_only_its_dates(
-    spark, merged, monkeypatch, combine, copy_from_bytes, broadcast_rows
-):
+@pytest.mark.parametrize("broadcast_rows", [99, 0])
+def test_a_merge_rewrites_only_its_dates(spark, merged, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
-    merged.copy_from_bytes = copy_from_bytes
     untouched = [report(0), report(DAY + 1)]
     changes = [report(DAY, stamp=2 * DAY), report(None, stamp=99), report(DAY + 2)]
-    merged.merge(frame(spark, [*untouched, report(DAY), report(None)]), "one", combine)
+    merged.merge(frame(spark, [*untouched, report(DAY), report(None)]), "one")
     for load in (changes, [report(5 * DAY)]):
-        merged.merge(frame(spark, load), "two", combine)
+        merged.merge(frame(spark, load), "two")
     assert_same(merged.read(), frame(spark, untouched + changes))
     assert merged.loads() == ["one", "two"]
     assert merged.partitions()[str(date(2024, 1, 1))].parent.name.endswith("one")
@@ -116,6 +136,41 @@ def test_a_writer_retires_only_the_copies_that_it_made(spark, warehouse, merged)
     assert [f.parent.name for f in warehouse.obsolete_folders()] == ["v000000001-earlier-run"]
 
 
+@pytest.fixture
+def folded(warehouse) -> FoldedTable:
+    return FoldedTable(warehouse.live("reports"), RAW, latest_versions, "time_position")
+
+
+def test_a_late_load_writes_only_its_own_rows(spark, folded):
+    untouched = [report(time) for time in (0, *range(DAY + 3, DAY + 500))]
+    changes = [report(DAY, stamp=2 * DAY), report(None, stamp=99), report(DAY + 2)]
+    folded.add(frame(spark, [*untouched, report(DAY), report(None)]), "one")
+    for load in (changes, [report(5 * DAY)]):
+        folded.add(frame(spark, load), "two")
+    assert_same(folded.read(), frame(spark, untouched + changes))
+    assert folded.loads() == ["one", "two"]
+    assert spark.read.parquet(folded.current().path).count() == len(changes)
+
+
+def test_small_deltas_are_folded_without_the_large_one(spark, warehouse):
+    def counted(*addresses):
+        return frame(spark, [{"icao24": name, "n": 1} for name in addresses], schema).coalesce(1)
+
+    schema, add_up = struct(icao24=STRING, n=LONG), lambda x: frames.fold(x, ["icao24"], n="sum")
+    many = [f"{number * 7919:x}" for number in range(5000)]
+    FoldedTable(warehouse.live("counts"), schema, add_up).add(counted("a1", *many), "large")
+    table = FoldedTable(warehouse.live("counts"), schema, add_up)
+    table.max_deltas = 2
+    for number in range(4):
+        table.add(counted("a1"), f"small{number}")
+        assert values(table.read().where("icao24 = 'a1'"), "n") == [(number + 2,)]
+    large, _ = table.deltas()["undated"]
+    assert large.parent.name.endswith("large") and warehouse.obsolete_folders()
+    table.drop_own_superseded(grace_seconds=0)
+    table.add(counted("a1"), "small3")
+    assert values(table.read().groupBy().sum()) == [(5005,)] and not warehouse.obsolete_folders()
+
+
 def test_csv_keeps_every_text_and_the_order_of_rows(spark, warehouse):
     texts = ["", None, " a ", 'Isle, "The"', "霧嶺国", "two\nlines", "a\r\nb", "\\N", "#", '""', "\\"]
     schema = struct(text=STRING, number=LONG)
