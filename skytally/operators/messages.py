@@ -20,13 +20,11 @@ DELIVERY_ORDER = ("received_at", "delivery_id")
 _EMPTY_WHEN_NULL = ("icao24", "origin_country", "squawk")
 
 # An envelope's flights get the time of receipt, and its metadata is ignored.
-_ENVELOPE_LOAD = records.checked_load(
-    records.parse_drafts(
-        "payload", REPORT, "struct<flights: array<{}>>", "coalesce({}.flights, array())"
-    ),
-    REPORT,
-    records.stamp("streaming", "received_at"),
+_ENVELOPE_STAMP = records.stamp("streaming", "received_at")
+_ENVELOPE_DRAFTS = records.parse_drafts(
+    "payload", REPORT, "struct<flights: array<{}>>", "coalesce({}.flights, array())"
 )
+_ENVELOPE_LOAD = records.checked_load(_ENVELOPE_DRAFTS, REPORT, _ENVELOPE_STAMP)
 _FLAT_LOAD = records.checked_load(records.parse_drafts("payload", RAW, "{}", "array({})"), RAW)
 
 
@@ -113,6 +111,12 @@ def unpack_mixed(deliveries: DataFrame) -> DataFrame:
     return unpack_by_format(with_value(deliveries, "message_format", kind))
 
 
+def judge_envelopes(deliveries: DataFrame) -> DataFrame:
+    """One row per delivery, with each of its flights ``judged`` on its own."""
+    judged = records.judged_records(_ENVELOPE_DRAFTS, REPORT, _ENVELOPE_STAMP)
+    return with_value(deliveries, "judged", judged).select("message_id", *DELIVERY_ORDER, "judged")
+
+
 def loaded_rows(unpacked: DataFrame, *carried: str) -> DataFrame:
     """The raw rows of the accepted deliveries, and their order of ``arrival``."""
     return (

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from skytally.operators import archives, messages, polls, versions
+from skytally.operators import archives, messages, polls, recovery, versions
 from skytally.operators.frames import cached, spread
 from skytally.plans.audit import failure_logged
 from skytally.sources.warehouse import Warehouse
@@ -19,14 +19,19 @@ def _load_id(kind: str) -> str:
     return f"{kind}-{uuid.uuid4().hex}"
 
 
+def _commit_prepared(warehouse: Warehouse) -> None:
+    """Show what was prepared for loads that the raw table has, also by an interrupted run."""
+    for table in (warehouse.recovered, warehouse.faulty, warehouse.audit):
+        for load_id in filter(warehouse.raw.has, table.prepared()):
+            table.commit(load_id)
+
+
 def _unloaded_polls(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame | None:
     """The polls without an audit entry, once the entries of any interrupted run are committed."""
-    for load_id in warehouse.audit.prepared():
-        if warehouse.raw.has(load_id):
-            warehouse.audit.commit(load_id)
+    _commit_prepared(warehouse)
     if warehouse.audit.is_empty():
         return snapshots
-    return polls.unseen(snapshots, warehouse.audit.read())
+    return polls.unseen(snapshots, warehouse.audit.read().where(f"pipeline = '{polls.BATCH_JOB}'"))
 
 
 def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -67,7 +72,7 @@ def merge_envelopes(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Append the queued flights whose reports the raw table lacks, and return those rows."""
     load_id = _load_id("merge")
     with cached(messages.loaded_rows(messages.unpack_envelopes(spread(deliveries)))) as candidates:
-        stored = warehouse.raw.read_dates_of(candidates)
+        stored = warehouse.raw.read_times_of(candidates)
         warehouse.raw.append(versions.first_arrivals(candidates, stored), load_id)
     return warehouse.raw.read(load_id)
 
@@ -82,6 +87,27 @@ def backfill_from_archive(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         skipped = checked.where("error IS NOT NULL").selectExpr("object_path", "error AS reason")
         warehouse.store("skipped_archive_files", skipped)
         archived = archives.restorable_rows(checked)
-        stored = warehouse.raw.read_dates_of(archived)
+        stored = warehouse.raw.read_times_of(archived)
         warehouse.raw.append(versions.missing_versions(archived, stored), load_id)
     return warehouse.raw.read(load_id)
+
+
+def recover_records(warehouse: Warehouse, snapshots: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Append the sound records of refused polls and envelopes, and return them with their origin.
+
+    The faulty ones go to ``faulty_records``. As in a batch load, the audit table is the record of
+    what is done, and the append to the raw table decides whether a run has happened.
+    """
+    load_id = _load_id("recovery")
+    with failure_logged(warehouse, recovery.RECOVERY_JOB):
+        _commit_prepared(warehouse)
+        new = recovery.refused_loads(spread(snapshots), spread(deliveries), warehouse.audit.read())
+        with cached(new) as refused:
+            records = recovery.records_of(refused)
+            sound = records.where("reason IS NULL")
+            warehouse.audit.prepare(recovery.audit_entries(refused), load_id)
+            warehouse.faulty.prepare(records.where("reason IS NOT NULL"), load_id)
+            warehouse.recovered.prepare(sound, load_id)
+            warehouse.raw.append(sound, load_id)
+        _commit_prepared(warehouse)
+    return warehouse.recovered.read(load_id)

@@ -63,6 +63,12 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_envelopes(warehouse_with_raw(spark, data_dir), deliveries)
 
 
+def rejected_records_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound records of the polls and envelopes that were refused for a faulty one."""
+    inputs = (read(spark, data_dir, table) for table in (API_SNAPSHOTS, ENVELOPE_MESSAGES))
+    return ingest.recover_records(empty_warehouse(spark), *inputs)
+
+
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stored, batch, envelope and flat reports each add to one shared raw table."""
     warehouse = empty_warehouse(spark)

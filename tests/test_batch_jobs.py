@@ -1,7 +1,6 @@
 """Batch jobs: reruns, crashes between their steps, and what they audit."""
 
 import json
-from datetime import date
 
 import pytest
 
@@ -9,7 +8,7 @@ from skytally.plans import cleaning, full_run, ingest, maintenance, reporting
 from skytally.plans.cleaning import Repeats
 from skytally.plans.setup import import_raw, set_up
 from skytally.schemas import ARCHIVE_FILE, DELIVERY, SNAPSHOT
-from skytally.sources.tables import MergedTable
+from skytally.sources.folded import FoldedTable
 from skytally.sources.warehouse import Warehouse
 from tests.builders import DAY, at, delivery, envelope, frame, land, poll, record, report, state
 from tests.comparing import rows, values
@@ -132,11 +131,43 @@ def test_daily_loads_resume_after_a_stop_and_count_once(spark, warehouse):
             report(4 * DAY, callsign=""),
         ],
     )
-    with crashing(MergedTable, "rewrite", after_calls=1), pytest.raises(Crash):
-        maintenance.summarize_daily_loads(warehouse, raw)
-    for before, reports in ((date(2024, 1, 5), 3), (None, 4), (None, 4)):
-        summary = maintenance.summarize_daily_loads(warehouse, raw, before)
-        assert values(summary, "report_count", "last_callsign") == [(reports, "NEWEST")]
+    import_raw(warehouse, raw)
+    with crashing(FoldedTable, "next_version", after_calls=1), pytest.raises(Crash):
+        maintenance.summarize_daily_loads(warehouse)
+    for _ in range(2):
+        summary = maintenance.summarize_daily_loads(warehouse)
+        assert values(summary, "report_count", "last_callsign") == [(4, "NEWEST")]
+
+
+def test_rows_that_come_after_their_day_was_merged_still_count(spark, warehouse):
+    def merged():
+        latest = values(maintenance.clean_daily_loads(warehouse), "ingestion_timestamp")
+        return latest, values(maintenance.summarize_daily_loads(warehouse), "report_count")
+
+    import_raw(warehouse, frame(spark, [report(0), report(10)]), "morning")
+    assert merged() == ([(at(5),), (at(15),)], [(2,)])
+    import_raw(warehouse, frame(spark, [report(0, stamp=50_000)]), "afternoon")
+    warehouse.raw.compact()
+    archive = [{"object_path": "a", "content": json.dumps([record(20)])}]
+    ingest.backfill_from_archive(warehouse, frame(spark, archive, ARCHIVE_FILE))
+    assert merged() == merged() == ([(at(15),), (at(25),), (at(50_000),)], [(4,)])
+
+
+@pytest.mark.parametrize(("table", "step"), [("raw", "append"), ("faulty", "commit")])
+def test_sound_records_are_recovered_once_despite_a_crash(spark, warehouse, table, step):
+    refused = poll(9, [None, state(1, icao24=None), state(2)[:5], state(3)])
+    twice = envelope(record(4), record(5, on_ground="maybe"))
+    deliveries = [delivery(number, twice, message_id=7) for number in (2, 1)]
+    inputs = frame(spark, [POLLS[0], refused], SNAPSHOT), frame(spark, deliveries, DELIVERY)
+    with crashing(getattr(warehouse, table), step), pytest.raises(Crash):
+        ingest.recover_records(warehouse, *inputs)
+    ingest.recover_records(warehouse, *inputs)
+    assert ingest.recover_records(warehouse, *inputs).isEmpty()
+    assert values(warehouse.raw.read(), "time_position") == [(at(3),), (at(4),)]
+    assert values(warehouse.recovered.read(), "source_id", "record_index") == [(1, 0), (9, 3)]
+    reasons = [("MISSING_REQUIRED: icao24",), ("UNFIT_VALUE: on_ground",)]
+    assert values(warehouse.faulty.read(), "reason") == reasons
+    assert values(warehouse.audit.read(), "record_count") == [(0,), (1,), (1,)]
 
 
 @pytest.fixture
@@ -154,6 +185,16 @@ def test_a_timed_run_stops_and_a_second_run_loads_nothing_twice(spark, warehouse
     assert sources == [("batch",), ("batch",), ("streaming",)]
 
 
+def test_runs_shorter_than_the_backlog_each_advance_and_say_what_is_left(warehouse, tmp_path):
+    for number in range(3):
+        streamed = poll(number, [state(number)], poll_mode="streaming")
+        landing = land(tmp_path / "back log", [streamed], SNAPSHOT)
+    for loaded in (1, 2, 3):
+        _, _, streaming, _ = full_run.run_all(warehouse, landing, stream_minutes=1e-6, max_files=1)
+        assert (warehouse.cleaned.read().count(), streaming.files_left) == (loaded, 3 - loaded)
+        assert ("succeeded" in str(streaming)) == (loaded == 3)
+
+
 @pytest.mark.parametrize(
     ("broken", "failures"),
     [
