@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import corridors, encounters, tracks
+from skytally.operators import corridors, encounters, occupancy, tracks
 from skytally.queries.inputs import read
 
 
@@ -21,6 +21,11 @@ def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return corridors.route_corridors(read(spark, data_dir))
 
 
+def airspace_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time flown and the most aircraft aloft at once, per region and hour."""
+    return occupancy.airspace_occupancy(read(spark, data_dir))
+
+
 def region_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow of aircraft from one region into another."""
     return tracks.region_transitions(read(spark, data_dir))
