@@ -1,20 +1,25 @@
 """Air corridors: bundles of flight legs that follow nearly the same path in the same direction.
 
 1. Each leg is reduced to a few waypoints, evenly spaced between its two ends.
-2. Legs whose start, middle and end share map cells are averaged into one *strand*. From here on
-   the work depends on the size of the map, not on how many legs fly a busy route.
-3. Each strand joins the strand nearby that has the most traffic around it, as in one step of
-   density-peak clustering. Nearby strands are found by an equi-join on where they start and end.
+2. Several shifted grids, from fine to coarse, each put a leg in the cell of its start, middle and
+   end. A leg's density is the number of other legs in all its cells.
+3. A leg is compared only with the densest leg of each of its cells, and follows the densest of them
+   that is near, as in density-peak clustering. So the work is linear, however busy a route is.
+4. A corridor is all the legs that lead to the same root.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from random import Random
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR, period_number
+from skytally.functions.clock import HOUR, period_number, seconds_between
 from skytally.functions.geo import distance_m, to_point, to_vector
 from skytally.functions.measures import rounded, unique_aircraft
+from skytally.functions.sql_text import array_of
 from skytally.operators import tracks
 from skytally.operators.frames import broadcast_if_small, checkpointed, local_frame
+from skytally.operators.sequences import Measure
 from skytally.schemas import LONG, struct
 
 WAYPOINTS = 7
@@ -24,8 +29,12 @@ _AXES = range(3)
 _PLACES = [range(3 * number, 3 * number + 3) for number in range(WAYPOINTS)]
 _START, _MIDDLE, _END = _PLACES[0], _PLACES[WAYPOINTS // 2], _PLACES[-1]
 
-# A block of the neighbour search is this many corridor widths across.
-_BLOCK_WIDTHS = 8
+# The cell sizes of the grids, in corridor widths.
+_GRIDS = (0.125, 0.25, 0.25, 0.5, 0.5, 1, 1, 2, 2, 3, 3, 4)
+
+# A short leg's corridor is narrower: this part of its length, but at least this many metres.
+_WIDTH_PER_LENGTH = 0.25
+_MIN_WIDTH_M = 2000
 
 
 def _is_flown() -> Column:
@@ -37,19 +46,23 @@ def _is_flown() -> Column:
     )
 
 
-def leg_shapes(raw: DataFrame, min_length_km: float) -> DataFrame:
-    """The ``shape`` of each leg whose ends are at least ``min_length_km`` apart.
+def leg_shapes(raw: DataFrame) -> DataFrame:
+    """The ``shape`` and the ``metres`` flown of every leg that has at least two points.
 
     A waypoint is where the leg first got a given part of the way from its start to its end, so it
-    depends neither on speed nor on how often the aircraft reported.
+    depends neither on speed nor on how often the aircraft reported. A leg that turns back, as a
+    round trip does, makes no such progress, and its waypoints are spaced by time.
     """
     points = tracks.flagged_points(raw)
     hours = F.sequence(*(period_number(f"{end}.time_position", HOUR) for end in ("first", "last")))
+    flown = Measure("metres", "sum", "0D", of_step=distance_m("previous", "current"))
     legs = (
-        tracks.track_runs(points, _is_flown())
-        .where(distance_m("first", "last") >= min_length_km * 1000)
+        tracks.track_runs(points, _is_flown(), flown)
+        .where("row_count > 1")
         .select(
             "icao24",
+            "metres",
+            (distance_m("first", "last") > F.col("metres") / 2 + 1).alias("is_direct"),
             F.explode(hours).alias("hour"),
             F.expr("first.time_position AS leg_start"),
             F.expr("last.time_position AS leg_end"),
@@ -61,15 +74,18 @@ def leg_shapes(raw: DataFrame, min_length_km: float) -> DataFrame:
         "icao24",
         period_number("current.time_position", HOUR).alias("hour"),
         "current.time_position",
+        F.expr("previous.time_position AS previous_time"),
         to_vector("previous").alias("tail"),
         to_vector("current").alias("head"),
     )
 
-    def progress(vector: str) -> Column:
+    def progress(vector: str, time: str) -> Column:
         """How far along its leg a place is, counted in waypoints."""
         along = " + ".join(f"({vector}[{i}] - start[{i}]) * (end[{i}] - start[{i}])" for i in _AXES)
         whole = " + ".join(f"pow(end[{i}] - start[{i}], 2)" for i in _AXES)
-        return F.expr(f"{WAYPOINTS - 1} * try_divide({along}, {whole})")
+        elapsed = seconds_between("leg_start", time) / seconds_between("leg_start", "leg_end")
+        part = F.when(F.col("is_direct"), F.expr(f"({along}) / ({whole})")).otherwise(elapsed)
+        return (WAYPOINTS - 1) * part
 
     def waypoint(number: int) -> Column:
         part = f"({number} - behind) / (ahead - behind)"
@@ -81,9 +97,10 @@ def leg_shapes(raw: DataFrame, min_length_km: float) -> DataFrame:
     return (
         steps.join(legs, ["icao24", "hour"])
         .where("leg_start < time_position AND time_position <= leg_end")
-        .withColumns({"behind": progress("tail"), "ahead": progress("head")})
+        .withColumn("behind", progress("tail", "previous_time"))
+        .withColumn("ahead", progress("head", "time_position"))
         .where("floor(behind) < floor(ahead)")
-        .groupBy("icao24", "leg_start")
+        .groupBy("icao24", "leg_start", "metres")
         .agg(F.concat(F.first("start"), *inner_waypoints, F.first("end")).alias("shape"))
     )
 
@@ -98,32 +115,48 @@ def _widest_gap(one: str, other: str) -> Column:
     return F.sqrt(F.greatest(*map(F.expr, squares)))
 
 
-def _leaders(strands: DataFrame, width_m: float) -> DataFrame:
-    """Each ``strand`` and its ``leader``: the one within ``width_m`` with most legs around it."""
-
-    def block(coordinate: int, offset: float = 0) -> Column:
-        return F.expr(f"floor((shape[{coordinate}] + {offset}) / {_BLOCK_WIDTHS * width_m})")
-
-    blocks = {f"block_{i}": i for i in (*_START, *_END)}
-    seekers = strands.select("strand", "shape")
-    for name, i in blocks.items():
-        within_reach = F.sequence(block(i, -width_m), block(i, width_m))
-        seekers = seekers.withColumn(name, F.explode(within_reach))
-    found = strands.select(
-        F.col("strand").alias("neighbour"),
-        F.col("shape").alias("neighbour_shape"),
-        "legs",
-        *(block(i).alias(name) for name, i in blocks.items()),
-    )
-    # Nearness is mutual, so the same pairs, read backwards, offer each strand its possible leaders.
-    return (
-        seekers.join(found, list(blocks))
-        .where(_widest_gap("shape", "neighbour_shape") <= width_m)
-        .withColumn("around", F.sum("legs").over(Window.partitionBy("strand")))
-        .groupBy("neighbour")
-        .agg(F.max(F.struct("around", "strand"))["strand"])
-        .toDF("strand", "leader")
+def _cells(width_m: float) -> Column:
+    """The cell of a shape in each grid."""
+    random = Random(0)
+
+    def cell(grid: int, size: float) -> str:
+        places = (*_START, *_MIDDLE, *_END)
+        sides = (f"floor(shape[{i}] / {size * width_m}D + {random.random()}D)" for i in places)
+        return f"xxhash64({grid}, {', '.join(sides)})"
+
+    return F.expr(array_of(cell(grid, size) for grid, size in enumerate(_GRIDS)))
+
+
+def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
+    """Each ``leg`` with the ``peak`` of each cell that it shares: one candidate per grid at most."""
+    placed = legs.select("leg", F.explode(_cells(width_m)).alias("cell"))
+    crowds = broadcast_if_small(placed.groupBy("cell").count().where("count > 1"))
+    density = F.expr("sum(count - 1) OVER (PARTITION BY leg)")
+    shared = checkpointed(placed.join(crowds, "cell").withColumn("density", density))
+    peaks = shared.groupBy("cell").agg(F.max(F.struct("density", "leg")).alias("peak"))
+    others = shared.join(broadcast_if_small(peaks), "cell").where("peak.leg != leg")
+    return others.select("leg", "peak").distinct()
+
+
+def _roots(legs: DataFrame, width_m: float) -> DataFrame:
+    """Each ``leg`` that follows another, and the ``leader`` at the end of that chain."""
+    peaks = legs.selectExpr("leg AS leader", "shape AS peak_shape")
+    reach = F.expr(f"least({width_m}D, greatest(metres * {_WIDTH_PER_LENGTH}D, {_MIN_WIDTH_M}))")
+    follows = checkpointed(
+        peak_candidates(legs, width_m)
+        .withColumn("leader", F.col("peak.leg"))
+        .join(peaks, "leader")
+        .join(legs, "leg")
+        .where(_widest_gap("shape", "peak_shape") <= reach)
+        .groupBy("leg")
+        .agg(F.max("peak")["leg"].alias("leader"))
     )
+    # A leader is always denser than its follower, so chains end. Each pass halves them.
+    while True:
+        onward = follows.join(follows.toDF("leader", "further"), "leader", "left")
+        if onward.where("further IS NOT NULL").isEmpty():
+            return follows
+        follows = checkpointed(onward.selectExpr("leg", "coalesce(further, leader) AS leader"))
 
 
 def _ranked(corridors: DataFrame) -> DataFrame:
@@ -136,17 +169,12 @@ def _ranked(corridors: DataFrame) -> DataFrame:
     return corridors.join(F.broadcast(ranks), "leg_count")
 
 
-def route_corridors(
-    raw: DataFrame, width_km: float = 75.0, min_length_km: float = 150.0, min_legs: int = 2
-) -> DataFrame:
+def route_corridors(raw: DataFrame, width_km: float = 75.0, min_legs: int = 2) -> DataFrame:
     """The corridors that ``min_legs`` or more legs share, busiest first, with centre lines."""
-    width_m = width_km * 1000
-    cells = (F.expr(f"floor(shape[{i}] / {width_m / 3})") for i in (*_START, *_MIDDLE, *_END))
-    legs = checkpointed(leg_shapes(raw, min_length_km).withColumn("strand", F.xxhash64(*cells)))
-    strands = legs.groupBy("strand").agg(F.count("*").alias("legs"), _mean_shape())
+    legs = checkpointed(leg_shapes(raw).withColumn("leg", F.xxhash64("icao24", "leg_start")))
     corridors = checkpointed(
-        legs.join(broadcast_if_small(_leaders(strands, width_m)), "strand")
-        .groupBy("leader")
+        legs.join(_roots(legs, width_km * 1000), "leg", "left")
+        .groupBy(F.coalesce("leader", "leg"))
         .agg(F.count("*").alias("leg_count"), unique_aircraft(), _mean_shape())
         .where(F.col("leg_count") >= min_legs)
     )

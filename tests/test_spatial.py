@@ -3,9 +3,10 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import clean
-from skytally.operators.corridors import WAYPOINTS, route_corridors
+from skytally.operators.corridors import WAYPOINTS, leg_shapes, peak_candidates, route_corridors
 from skytally.operators.encounters import close_encounters
 from skytally.operators.hotspots import congestion_hotspots
 from tests.builders import frame, land, report
@@ -96,3 +97,36 @@ def test_corridors_tell_apart_direction_and_shape(spark):
         middle = corridor["centre_line"][WAYPOINTS // 2]
         assert middle["latitude"] == pytest.approx((start[1] + end[1]) / 2 + bow, abs=0.2)
     assert corridors[0]["length_km"] == pytest.approx(472, abs=5)
+
+
+def test_short_routes_and_round_trips_have_corridors_too(spark):
+    def path(name: str, places: list[tuple]) -> list[dict]:
+        return [
+            report(240 * i, icao24=f"{name}{n}", longitude=east + n / 500, latitude=north)
+            for n in range(len(name))
+            for i, (east, north) in enumerate(places)
+        ]
+
+    hop, loop = [(10.0, 50.0), (10.4, 50.0)], [(0.0, 0.0), (0.5, 0.0), (0.5, 0.5), (0.0, 0.0)]
+    reports = path("hop", hop) + path("back", hop[::-1]) + path("round", loop)
+    corridors = values(route_corridors(frame(spark, reports)), "leg_count", "from_lon", "to_lon")
+    expected = [(3, 10, 10.4), (4, 10.4, 10), (5, 0, 0)]
+    assert corridors == [pytest.approx(corridor, abs=0.01) for corridor in expected]
+
+
+def test_a_crowded_route_is_one_corridor_at_linear_cost(spark):
+    def noise(salt: int) -> str:
+        return f"pmod(hash(id, {salt}), 1000) / 2500D"
+
+    crowd = frame(spark, [report()]).selectExpr("*", "explode(sequence(0, 79999)) AS id")
+    crowd = crowd.withColumns(
+        {
+            "icao24": F.expr("string(id div 4)"),
+            "time_position": F.expr("timestamp_seconds(id % 4 * 600)"),
+            "longitude": F.expr(f"id % 4 * 2 + {noise(0)}"),
+            "latitude": F.expr(f"45 + {noise(1)}"),
+        }
+    )
+    assert values(route_corridors(crowd), "leg_count") == [(20_000,)]
+    legs = leg_shapes(crowd).withColumnRenamed("icao24", "leg").cache()
+    assert peak_candidates(legs, 75_000.0).count() <= 12 * 20_000
