@@ -108,9 +108,14 @@ def traffic_cube(cleaned: DataFrame) -> DataFrame:
 
 
 def scatter_sample(cleaned: DataFrame, per_stratum: int = 200, seed: int = 0) -> DataFrame:
-    """As many reports from each altitude zone and speed class, so that rare ones stay visible."""
+    """As many reports from each altitude zone and speed class, so that rare ones stay visible.
+
+    With a column ``row_id`` that tells copies apart, the sample is drawn without shuffling them.
+    """
     strata = ("altitude_zone", "speed_category")
     plotted = ("icao24", "time_position", "velocity", "baro_altitude")
+    identity = [name for name in cleaned.columns if name == "row_id"]
     reports = airborne(cleaned).where("velocity IS NOT NULL AND baro_altitude IS NOT NULL")
-    sample = stratified_sample(reports.select(*strata, *plotted), strata, per_stratum, seed)
+    candidates = reports.select(*strata, *plotted, *identity)
+    sample = stratified_sample(candidates, strata, per_stratum, seed, distinct=bool(identity))
     return sample.select(*strata, "stratum_size", *plotted)

@@ -16,6 +16,7 @@ from skytally.session import shared_root
 MAX_BROADCAST_ROWS = 200_000
 
 _TASKS_PER_SMALL_SPLIT = 4
+_PARTITIONS_PER_TASK = 16
 _BRANCHES = 64
 
 
@@ -55,11 +56,14 @@ def spread(scan: DataFrame, order: Sequence[str] = ()) -> DataFrame:
 
 
 def per_core(rows: DataFrame) -> DataFrame:
-    """At most one partition per core, for an aggregate that is about to be cached.
+    """About one partition per core, for an aggregate that is about to be cached.
 
-    Adaptive execution merges small partitions, but not those of a cached result.
+    Adaptive execution merges small partitions, but not those of a cached result. The cores of the
+    moment may be few, so a task never takes more than a fixed number of shuffle partitions.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    least = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, least))
 
 
 def with_value(rows: DataFrame, name: str, value: str) -> DataFrame:

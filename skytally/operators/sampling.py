@@ -28,19 +28,21 @@ def _lowest_tickets(size: int) -> str:
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0, distinct: bool = False
 ) -> DataFrame:
     """``size`` rows of each stratum, or all if it has fewer, with the ``stratum_size``.
 
-    Every row has the same chance, and exact copies are drawn independently of each other. The rows
-    with the lowest tickets win.
+    Every row has the same chance, and the rows with the lowest tickets win. Exact copies are drawn
+    independently of each other, for which they have to be counted first. If the rows are known to
+    be ``distinct``, each task keeps its own winners and nothing else is shuffled.
     """
-    sample = (
-        rows.groupBy(rows.columns)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"xxhash64({seed}, {', '.join(rows.columns)}) AS row_hash")
-        .selectExpr("*", f"explode({_lowest_tickets(size)}) AS ticket")
-        .transform(first_per_group, strata, ["ticket", "row_hash"], size, "place")
-    )
+    row_hash = f"xxhash64({seed}, {', '.join(rows.columns)}) AS row_hash"
+    if distinct:
+        tickets = rows.selectExpr("*", row_hash).withColumn("ticket", F.col("row_hash"))
+    else:
+        counted = rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
+        tickets = counted.selectExpr("*", row_hash)
+        tickets = tickets.selectExpr("*", f"explode({_lowest_tickets(size)}) AS ticket")
+    sample = first_per_group(tickets, strata, ["ticket", "row_hash"], size, "place")
     sizes = rows.groupBy(*strata).agg(F.expr("count(*) AS stratum_size"))
     return sample.join(sizes, list(strata)).select(*rows.columns, "stratum_size")

@@ -9,6 +9,7 @@ from skytally.functions.labels import geographic_region
 from skytally.functions.measures import rounded, unique_aircraft
 from skytally.operators import sequences
 from skytally.operators.cleaning import timed, valid_reports
+from skytally.operators.frames import broadcast_if_small
 from skytally.operators.sequences import Measure
 from skytally.operators.versions import latest_versions
 
@@ -186,9 +187,11 @@ def position_jumps(raw: DataFrame, max_speed_ms: float = MAX_SPEED_MS) -> DataFr
 
 def emergency_squawk_episodes(raw: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """The periods in which an aircraft kept sending one emergency code, wherever it was."""
+    senders = raw.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS)).select("icao24").distinct()
     codes = (
         timed(raw)
-        .where("icao24 IS NOT NULL AND squawk != ''")
+        .where("squawk != ''")
+        .join(broadcast_if_small(senders), "icao24", "semi")
         .groupBy("time_position", "icao24")
         .agg(F.expr("max(struct(ingestion_timestamp, squawk)).squawk AS squawk"))
     )

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import congestion, dashboard, hotspots, sketches
+from skytally.operators.cleaning import clean
 from skytally.operators.frames import union_all
 from skytally.plans import reporting
 from skytally.plans.cleaning import rebuild_cleaned
 from skytally.queries.inputs import cleaned, empty_warehouse, read
+from skytally.sources.landed import with_row_id
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hundred random reports from each altitude zone and speed class."""
-    return dashboard.scatter_sample(cleaned(spark, data_dir))
+    return dashboard.scatter_sample(clean(with_row_id(read(spark, data_dir))))
 
 
 def approx_unique_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:

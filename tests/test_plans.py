@@ -44,6 +44,19 @@ def test_nothing_is_paired_blindly_or_gathered_in_one_task(spark, awkward_dir, p
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|collect_list", plan)
 
 
+def test_the_sample_is_narrowed_before_its_first_shuffle(spark, sample_dir, plan_of):
+    plan = plan_of(all_queries()["scatter_sample"](spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_only_aircraft_with_an_emergency_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(all_queries()["emergency_squawk_episodes"](spark, sample_dir))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+    assert steps.count("Exchange") == 3
+
+
 def test_only_a_small_lookup_is_broadcast(spark, plan_of):
     table = spark.range(10**9)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
