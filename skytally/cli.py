@@ -18,7 +18,7 @@ from skytally.session import build_session, scratch_path
 from skytally.sources import landed
 from skytally.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from skytally.streaming import consumers, live, producers, running
-from skytally.streaming.online_model import HALF_LIFE_HOURS, OnlineModel
+from skytally.streaming.online_model import HALF_LIFE_HOURS, ONLINE_MODEL_TABLE, OnlineModel
 
 Args = argparse.Namespace
 Job = Callable[[Warehouse, Args], None]
@@ -46,9 +46,10 @@ def _command(name: str, *options: Callable) -> Callable[[Job], Job]:
 
 _SOURCE = _option("source", help="a Parquet file or folder")
 _JSON_FILES = _option("--json-files", action="store_true", help="the source holds .json files")
+_MAX_FILES = _option("--max-files", type=int, help="replaces the usual file limit of a micro-batch")
 _STREAMING = (
     _option("--cadence", type=float, help="seconds between micro-batches"),
-    _option("--max-files", type=int, help="the most input files in one micro-batch"),
+    _MAX_FILES,
     _option("--minutes", type=float, help="stop after this long, instead of running for ever"),
     _option("--catch-up", action="store_true", help="stop when everything landed is processed"),
 )
@@ -62,6 +63,14 @@ def _seconds(args: Args) -> float | None:
     return None if args.minutes is None else args.minutes * 60
 
 
+def _intake(args: Args) -> dict[str, int]:
+    return {"max_files": args.max_files} if args.max_files else {}
+
+
+def _raw_stream(warehouse: Warehouse, follower: str, args: Args) -> DataFrame:
+    return warehouse.raw.stream(warehouse.checkpoint(follower), **_intake(args))
+
+
 @_command("setup")
 def _setup(warehouse: Warehouse, args: Args) -> None:
     """Create the database, the raw table and the audit table where they are absent."""
@@ -110,20 +119,36 @@ def _merge(warehouse: Warehouse, args: Args) -> None:
     ingest.merge_envelopes(warehouse, landed.ENVELOPE_MESSAGES.read(warehouse.spark, args.source))
 
 
+@_command("recover", _option("snapshots"), _option("envelopes"))
+def _recover(warehouse: Warehouse, args: Args) -> None:
+    """Append the sound records of the polls and envelopes that one bad record had refused."""
+    snapshots = landed.API_SNAPSHOTS.read(warehouse.spark, args.snapshots)
+    deliveries = landed.ENVELOPE_MESSAGES.read(warehouse.spark, args.envelopes)
+    ingest.recover_records(warehouse, snapshots, deliveries)
+
+
 _PRODUCERS = {
     "envelope": (producers.produce_envelopes, producers.ENVELOPE_CADENCE_SECONDS),
     "flat": (producers.produce_flat_messages, producers.FLAT_CADENCE_SECONDS),
 }
 
 
-@_command("produce", _option("format", choices=_PRODUCERS), _SOURCE, _option("topic"), *_STREAMING)
+@_command(
+    "produce",
+    _option("format", choices=_PRODUCERS),
+    _SOURCE,
+    _option("topic"),
+    _JSON_FILES,
+    *_STREAMING,
+)
 def _produce(warehouse: Warehouse, args: Args) -> None:
     """Publish feed responses to a topic as they land."""
     produce, usual_cadence = _PRODUCERS[args.format]
-    snapshots = landed.API_SNAPSHOTS.stream(warehouse.spark, args.source, args.max_files)
+    stream = landed.stream_response_files if args.json_files else landed.API_SNAPSHOTS.stream
+    snapshots = stream(warehouse.spark, args.source, **_intake(args))
     topic = warehouse.topic(args.topic)
     checkpoint = warehouse.checkpoint(f"{args.format}_to_{args.topic}")
-    query = produce(snapshots, topic, checkpoint, _cadence(args, usual_cadence))
+    query = produce(snapshots, topic, checkpoint, _cadence(args, usual_cadence), warehouse.rejects)
     running.finish(query, _seconds(args))
 
 
@@ -145,12 +170,17 @@ _CONSUMERS = {
 )
 def _consume(warehouse: Warehouse, args: Args) -> None:
     """Load queued messages into the raw table."""
+    spark = warehouse.spark
+    consumer = _CONSUMERS[args.format](warehouse, args.drop_repeats, args.name)
     if args.topic:
-        deliveries = warehouse.topic(args.source).subscribe(args.max_files)
+        topic = warehouse.topic(args.source)
+        deliveries, landing = topic.subscribe(**_intake(args)), topic.folder.create().path
     else:
-        deliveries = landed.ENVELOPE_MESSAGES.stream(warehouse.spark, args.source, args.max_files)
-    consumer = _CONSUMERS[args.format](warehouse, args.drop_repeats, args.name)
+        landing = args.source
+        deliveries = landed.ENVELOPE_MESSAGES.stream(spark, landing, **_intake(args))
     consumer.run(deliveries, _cadence(args), _seconds(args))
+    left = running.files_waiting(landed.list_files(spark, landing), consumer.checkpoint)
+    print(f"{left} files left")
 
 
 _LIVE_TABLES = {
@@ -158,6 +188,7 @@ _LIVE_TABLES = {
     "region_windows": (live.region_windows, landed.FLIGHTS_RAW),
     "flight_sessions": (live.flight_sessions, landed.FLIGHTS_RAW),
     "producer_counters": (live.producer_counters, landed.API_SNAPSHOTS),
+    "first_arrivals": (live.first_arrivals, landed.ENVELOPE_MESSAGES),
     "latest_flat_reports": (live.latest_flat_reports, landed.FLAT_MESSAGES),
     "path_matches": (live.path_matches, landed.ENVELOPE_MESSAGES, landed.FLAT_MESSAGES),
 }
@@ -173,10 +204,10 @@ def _follow(warehouse: Warehouse, args: Args) -> None:
     """Keep a live table current as its input grows."""
     build, *inputs = _LIVE_TABLES[args.table]
     if inputs == [landed.FLIGHTS_RAW] and not args.sources:
-        streams = [warehouse.raw.stream(args.max_files)]
+        streams = [_raw_stream(warehouse, args.table, args)]
     elif len(args.sources) == len(inputs):
-        landings = zip(inputs, args.sources)
-        streams = [table.stream(warehouse.spark, path, args.max_files) for table, path in landings]
+        landings, intake = zip(inputs, args.sources), _intake(args)
+        streams = [table.stream(warehouse.spark, path, **intake) for table, path in landings]
     else:
         _parser.error(f"{args.table} reads {' and '.join(table.name for table in inputs)}")
     running.finish(build(warehouse, *streams).start(_cadence(args)), _seconds(args))
@@ -185,7 +216,7 @@ def _follow(warehouse: Warehouse, args: Args) -> None:
 @_command("alert", _option("--threshold", type=float, default=live.ALERT_THRESHOLD), *_STREAMING)
 def _alert(warehouse: Warehouse, args: Args) -> None:
     """Score new raw rows with the stored model, and keep a table of the anomalous ones."""
-    raw, model = warehouse.raw.stream(args.max_files), anomalies.stored_model(warehouse)
+    model, raw = anomalies.stored_model(warehouse), _raw_stream(warehouse, "anomaly_alerts", args)
     alerts = live.anomaly_alerts(warehouse, raw, model, args.threshold)
     running.finish(alerts.start(_cadence(args)), _seconds(args))
 
@@ -193,7 +224,8 @@ def _alert(warehouse: Warehouse, args: Args) -> None:
 @_command("learn", _option("--half-life-hours", type=float, default=HALF_LIFE_HOURS), *_STREAMING)
 def _learn(warehouse: Warehouse, args: Args) -> None:
     """Keep a copy of the behaviour model current with new raw rows, fading out the old ones."""
-    raw, initial = warehouse.raw.stream(args.max_files), anomalies.stored_model(warehouse)
+    initial = anomalies.stored_model(warehouse)
+    raw = _raw_stream(warehouse, ONLINE_MODEL_TABLE, args)
     model = OnlineModel(warehouse, raw, initial, args.half_life_hours)
     running.finish(model.start(_cadence(args)), _seconds(args))
 
@@ -208,12 +240,11 @@ def _clean(warehouse: Warehouse, args: Args) -> None:
     rebuild_cleaned(warehouse, rules=Rules(args.rules), repeats=Repeats(args.repeats))
 
 
-@_command("daily", _option("--before", type=date.fromisoformat, help="by default today, in UTC"))
+@_command("daily")
 def _daily(warehouse: Warehouse, args: Args) -> None:
-    """Merge the finished daily loads into the latest reports and the aircraft summary."""
-    before, raw = args.before or datetime.now(UTC).date(), warehouse.raw.read()
-    maintenance.clean_daily_loads(warehouse, raw, before)
-    maintenance.summarize_daily_loads(warehouse, raw, before)
+    """Merge the raw table's new loads into the latest reports and the aircraft summary."""
+    maintenance.clean_daily_loads(warehouse)
+    maintenance.summarize_daily_loads(warehouse)
 
 
 @_command("report")
@@ -241,6 +272,12 @@ def _detect(warehouse: Warehouse, args: Args) -> None:
     findings.cluster_summary.drop("center").show()
 
 
+@_command("baseline")
+def _baseline(warehouse: Warehouse, args: Args) -> None:
+    """Store the built-in flight phases as the model, to score reports before any training."""
+    anomalies.install_model(warehouse)
+
+
 @_command("status")
 def _status(warehouse: Warehouse, args: Args) -> None:
     """Show the latest days of the audit trail: outcomes, records and errors of each job."""
@@ -269,11 +306,19 @@ def _obsolete(warehouse: Warehouse, args: Args) -> None:
     _option("--stream-minutes", type=float, default=full_run.DEFAULT_STREAM_MINUTES),
     _option("--skip-streaming", action="store_true"),
     _option("--skip-setup", action="store_true"),
+    _MAX_FILES,
+    _JSON_FILES,
 )
 def _run(warehouse: Warehouse, args: Args) -> None:
     """Set up, load the batch polls, stream the others for a while, and clean."""
     full_run.run_all(
-        warehouse, args.source, args.stream_minutes, args.skip_streaming, args.skip_setup
+        warehouse,
+        args.source,
+        args.stream_minutes,
+        args.skip_streaming,
+        args.skip_setup,
+        args.max_files,
+        args.json_files,
     )
 
 

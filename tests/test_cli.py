@@ -37,10 +37,13 @@ def test_from_responses_through_a_topic_to_a_live_table(warehouse, awkward_dir,
     run("consume", "envelope", "polls", "--topic", "--catch-up")
     assert warehouse.raw.read().count() == stated_result(awkward_dir, "batch_ingest").num_rows
     run("follow", "aircraft_states", "--catch-up")
+    with pytest.raises(FileNotFoundError):
+        run("alert", "--catch-up")
+    run("baseline")
     run("alert", "--threshold", 2, "--catch-up")
-    run("daily", "--before", "2024-01-02")
+    run("daily")
     followed = {"aircraft_states", "anomaly_alerts", "aircraft_summary", "latest_reports"}
-    assert {part.parent.parent.name for part in warehouse.root.glob("live/*/v*/part=*")} == followed
+    assert {part.parent.parent.name for part in warehouse.root.glob("live/*/v*/*=*")} == followed
 
 
 def test_plain_json_files_load_once(warehouse, run, tmp_path):
@@ -53,6 +56,24 @@ def test_plain_json_files_load_once(warehouse, run, tmp_path):
     assert len(values(warehouse.raw.read())) == 2
 
 
+def test_json_responses_are_streamed_once_across_restarts(warehouse, run, tmp_path):
+    def response(name: str, text: str) -> None:
+        (tmp_path / "landed files").mkdir(exist_ok=True)
+        (tmp_path / "landed files" / f"{name}.json").write_text(text)
+
+    body = json.dumps({"states": [state(0)]}, indent=2)
+    # The cut-off response is made up for the test.
+    for name, text in {"one": body, "same+again": body, "cut": body[:20]}.items():
+        response(name, text)
+    run("run", tmp_path / "landed files", "--json-files", "--stream-minutes", 0, "--max-files", 2)
+    response("later", json.dumps({"states": [state(1)]}))
+    run("run", tmp_path / "landed files", "--json-files", "--stream-minutes", 0)
+    assert values(warehouse.raw.read(), "ingestion_source") == [("streaming",)] * 3
+    assert values(warehouse.rejects.read(), "error", "rejected_payload") == [("BAD_JSON", body[:20])]
+    run("produce", "flat", tmp_path / "landed files", "flat", "--json-files", "--catch-up")
+    assert warehouse.topic("flat").read().count() == 3
+
+
 def test_only_a_named_query_runs_without_a_warehouse(spark, awkward_dir, capsys):
     main(["query", "region_counts", awkward_dir])
     assert "EUROPE" in capsys.readouterr().out
