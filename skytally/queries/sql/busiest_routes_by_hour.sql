@@ -1,9 +1,17 @@
 SELECT geographic_region, hour_of_day,
-       row_number() OVER (slot ORDER BY reports DESC, origin_country)::INT AS route_rank,
-       origin_country, reports AS flight_count, unique_aircraft,
-       reports / sum(reports) OVER slot AS traffic_share, congestion_level
-FROM traffic_totals
-ASOF JOIN congestion_grades ON reports >= least_count
-WHERE grouped_by = 'country region hour' AND hour_of_day IS NOT NULL
+       row_number() OVER (slot ORDER BY flight_count DESC, origin_country)::INT AS route_rank,
+       origin_country, flight_count, unique_aircraft,
+       flight_count / sum(flight_count) OVER slot AS traffic_share,
+       CASE WHEN flight_count <= 50 THEN 'LOW'
+            WHEN flight_count <= 200 THEN 'MEDIUM'
+            WHEN flight_count <= 500 THEN 'HIGH'
+            ELSE 'VERY_HIGH' END AS congestion_level
+FROM (
+    SELECT geographic_region, hour_of_day, origin_country, count(*) AS flight_count,
+           count(DISTINCT icao24) AS unique_aircraft
+    FROM airborne_rows
+    WHERE time_position IS NOT NULL
+    GROUP BY ALL
+)
 WINDOW slot AS (PARTITION BY geographic_region, hour_of_day)
 QUALIFY route_rank <= 3

@@ -14,7 +14,11 @@ WITH placed AS (
     QUALIFY row_number() OVER (PARTITION BY cell_lon, cell_lat
                                ORDER BY peak_aircraft DESC, slot) = 1
 )
-SELECT cells.*, congestion_level, peak_aircraft, peak_start
+SELECT cells.*,
+       CASE WHEN flight_count <= 50 THEN 'LOW'
+            WHEN flight_count <= 200 THEN 'MEDIUM'
+            WHEN flight_count <= 500 THEN 'HIGH'
+            ELSE 'VERY_HIGH' END AS congestion_level,
+       peak_aircraft, peak_start
 FROM cells
 JOIN peaks USING (cell_lon, cell_lat)
-ASOF JOIN congestion_grades ON flight_count >= least_count

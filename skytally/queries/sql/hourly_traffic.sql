@@ -1,5 +1,8 @@
-SELECT hour_of_day, reports AS total_flights, countries AS countries_represented, avg_speed_kmh,
-       avg_altitude_m
-FROM traffic_totals
-WHERE grouped_by = 'hour' AND hour_of_day IS NOT NULL
-ORDER BY 1
+SELECT hour_of_day, count(*) AS total_flights,
+       count(DISTINCT origin_country) AS countries_represented,
+       round(avg(velocity) * 3.6, 1) AS avg_speed_kmh,
+       round(avg(baro_altitude)) + 0.0 AS avg_altitude_m
+FROM airborne_rows
+WHERE time_position IS NOT NULL
+GROUP BY ALL
+ORDER BY hour_of_day

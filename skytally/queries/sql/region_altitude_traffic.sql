@@ -1,4 +1,5 @@
-SELECT geographic_region, altitude_zone, reports AS flight_count, unique_aircraft, avg_speed_kmh
-FROM traffic_totals
-WHERE grouped_by = 'region zone'
-ORDER BY 1, reports DESC, 2
+SELECT geographic_region, altitude_zone, count(*) AS flight_count,
+       count(DISTINCT icao24) AS unique_aircraft, round(avg(velocity) * 3.6, 1) AS avg_speed_kmh
+FROM airborne_rows
+GROUP BY ALL
+ORDER BY geographic_region, flight_count DESC, altitude_zone

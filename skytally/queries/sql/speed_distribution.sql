@@ -1,6 +1,8 @@
-SELECT altitude_zone, speed_category, reports AS flight_count,
-       round(slowest * 3.6, 1) AS min_speed_kmh, round(fastest * 3.6, 1) AS max_speed_kmh,
-       avg_speed_kmh
-FROM traffic_totals
-WHERE grouped_by = 'zone speed' AND speed_category <> 'UNKNOWN'
-ORDER BY 1, reports DESC, 2
+SELECT altitude_zone, speed_category, count(*) AS flight_count,
+       round(min(velocity) * 3.6, 1) AS min_speed_kmh,
+       round(max(velocity) * 3.6, 1) AS max_speed_kmh,
+       round(avg(velocity) * 3.6, 1) AS avg_speed_kmh
+FROM airborne_rows
+WHERE velocity IS NOT NULL
+GROUP BY ALL
+ORDER BY altitude_zone, flight_count DESC, speed_category

@@ -1,4 +1,8 @@
-SELECT * EXCLUDE (least_count)
+SELECT *,
+       CASE WHEN flight_count <= 50 THEN 'LOW'
+            WHEN flight_count <= 200 THEN 'MEDIUM'
+            WHEN flight_count <= 500 THEN 'HIGH'
+            ELSE 'VERY_HIGH' END AS congestion_level
 FROM (
     SELECT to_timestamp(opens) AS window_start, to_timestamp(opens + 900) AS window_end,
            geographic_region, count(*) AS flight_count,
@@ -11,4 +15,3 @@ FROM (
     )
     GROUP BY ALL
 )
-ASOF JOIN congestion_grades ON flight_count >= least_count

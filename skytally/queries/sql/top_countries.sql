@@ -1,5 +1,7 @@
-SELECT origin_country, reports AS total_flights, unique_aircraft, avg_speed_kmh, avg_altitude_m
-FROM traffic_totals
-WHERE grouped_by = 'country'
-ORDER BY reports DESC, origin_country
+SELECT origin_country, count(*) AS total_flights, count(DISTINCT icao24) AS unique_aircraft,
+       round(avg(velocity) * 3.6, 1) AS avg_speed_kmh,
+       round(avg(baro_altitude)) + 0.0 AS avg_altitude_m
+FROM airborne_rows
+GROUP BY ALL
+ORDER BY total_flights DESC, origin_country
 LIMIT 10

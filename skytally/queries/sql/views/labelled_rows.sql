@@ -1,11 +1,15 @@
--- A class is picked by counting the limits that a reading has reached.
 SELECT v.*,
-       if(velocity IS NULL, 'UNKNOWN',
-          ['SLOW', 'NORMAL', 'FAST', 'VERY_FAST']
-          [1 + len([x FOR x IN [50, 200, 350] IF velocity >= x])]) AS speed_category,
-       if(on_ground, 'GROUND', if(baro_altitude IS NULL, 'UNKNOWN',
-          ['LOW', 'MEDIUM', 'HIGH', 'VERY_HIGH']
-          [1 + len([x FOR x IN [3000, 9000, 12000] IF baro_altitude >= x])])) AS altitude_zone,
+       CASE WHEN velocity < 50 THEN 'SLOW'
+            WHEN velocity < 200 THEN 'NORMAL'
+            WHEN velocity < 350 THEN 'FAST'
+            WHEN velocity >= 350 THEN 'VERY_FAST'
+            ELSE 'UNKNOWN' END AS speed_category,
+       CASE WHEN on_ground THEN 'GROUND'
+            WHEN baro_altitude < 3000 THEN 'LOW'
+            WHEN baro_altitude < 9000 THEN 'MEDIUM'
+            WHEN baro_altitude < 12000 THEN 'HIGH'
+            WHEN baro_altitude >= 12000 THEN 'VERY_HIGH'
+            ELSE 'UNKNOWN' END AS altitude_zone,
        (SELECT arg_min(region, precedence)
         FROM region_boxes
         WHERE v.longitude BETWEEN west AND east
