@@ -1,73 +1,70 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010), in built-in functions.
 
-A document is a bag of lower-cased words, each weighted by its count. Two documents agree in any one
-sample with a probability equal to their generalised Jaccard similarity: the sum of the smaller
-weights of all words over the sum of the larger ones.
+A document is a bag of terms, each weighted by its count. A term is a run of lower-cased words, by
+default two. Two documents agree in any one sample with a probability equal to their generalised
+Jaccard similarity: the sum of the smaller weights of all terms over the sum of the larger ones.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import WORD, let, unpacked, whole_text
+from skytally.llm.frames import WORD, unpacked, whole_text
 
 _HEX_DIGITS = 8
 
 
-def _weighted_terms(text: Column) -> Column:
-    """An array with the hash (``term``) and the count (``weight``) of each distinct word."""
+def _weighted_terms(docs: DataFrame, term_words: int) -> DataFrame:
+    """A row for each distinct ``term`` of a text, as a hash, with its ``weight`` and its ``pos``.
 
-    def counted(hashes: Column, ends: Column) -> Column:
-        def term(end: Column, i: Column) -> Column:
-            weight = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.struct(hashes[end - 1].alias("term"), weight.alias("weight"))
-
-        return F.transform(ends, term)
-
-    def runs(hashes: Column) -> Column:
-        def ends_run(end: Column) -> Column:
-            return ~F.get(hashes, end - 1).eqNullSafe(F.get(hashes, end))
-
-        ends = F.filter(F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1))), ends_run)
-        return let(ends, lambda own: counted(hashes, own))
-
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
-    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
+    Counting runs in the sorted hashes of one text needs no shuffle.
+    """
+    run = ", ".join(f"get(words, n + {offset})" for offset in range(term_words))
+    hashes = f"transform(sequence(0, greatest(size(words) - {term_words}, 0)), n -> xxhash64({run}))"
+    ends = "filter(sequence(1, size(hashes)), n -> NOT hashes[n - 1] <=> get(hashes, n))"
+    term = "struct(hashes[n - 1] AS term, n - coalesce(get(ends, i - 1), 0) AS weight)"
+    return (
+        docs.selectExpr("* EXCEPT (text)", f"regexp_extract_all(lower(text), r'{WORD}', 0) AS words")
+        .selectExpr("* EXCEPT (words)", f"sort_array({hashes}) AS hashes")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("* EXCEPT (hashes, ends)", f"posexplode_outer(transform(ends, (n, i) -> {term}))")
+        .selectExpr("* EXCEPT (col)", "col.*")
+    )
 
 
 def _draw(sample: int, seed: int) -> str:
-    """SQL for the value a = c / (y e^r) that a ``term`` with some ``weight`` draws in one sample.
+    """SQL for e^-a, where a = c / (y e^r) is what a ``term`` of some ``weight`` draws in a sample.
 
-    With uniform u, r = -ln(u0 u1) and c = -ln(u2 u3) are Gamma(2, 1), and beta = -ln(u1) / r is
-    uniform and independent of r. Ioffe's t = floor(ln(weight) / r + beta) and y = e^(r (t - beta))
-    then give a = c u0 e^(-r t). Written so, most terms need one logarithm, because their t is 0.
+    From uniform v0, v1 and u1 come c = -ln(v0 v1), which is Gamma(2, 1), and the uniform
+    u0 = -ln(v0) / c, which is independent of it. In the same way r = -ln(q) with q = u0 u1 is
+    Gamma(2, 1), and beta = -ln(u1) / r is uniform. Ioffe's t = floor(ln(weight) / r + beta) and
+    y = e^(r (t - beta)) then give e^-a = v0^(q^t). Written so, a term of weight 1, whose t is 0,
+    needs none of the logarithms, which are slow in Spark.
     """
-    first = 4 * (seed * 2**16 + sample)
-    u0, u1, u2, u3 = (
+    first = 3 * (seed * 2**16 + sample)
+    v0, v1, u1 = (
         f"((shiftrightunsigned(xxhash64({first + i}L, term), 12) + 0.5D) * {2.0**-52}D)"
-        for i in range(4)
+        for i in range(3)
     )
-    r, c = f"(-ln({u0} * {u1}))", f"(-ln({u2} * {u3}))"
-    t = f"floor(ln(weight / {u1}) / {r})"
-    return f"IF(weight = 1, {c} * {u0}, {c} * {u0} * exp(-{r} * {t}))"
+    q = f"(ln({v0}) / ln({v0} * {v1}) * {u1})"
+    t = f"floor(ln({u1} / weight) / ln({q}))"
+    return f"IF(weight = 1, {v0}, pow({v0}, pow({q}, {t})))"
 
 
-def fingerprints(docs: DataFrame, samples: int = 64, seed: int = 0) -> DataFrame:
+def fingerprints(docs: DataFrame, samples: int = 64, term_words: int = 2, seed: int = 0) -> DataFrame:
     """The columns of ``docs`` with ``fingerprint`` in place of ``text``: 8 hex digits per sample.
 
-    A sample is the term that draws the least value, with its t. That value identifies both, so its
-    hash is what the fingerprint holds. All texts without words share one fingerprint. Every row
-    gets its own result, whatever its id. Terms are reduced in the task that reads them, and only
-    one row per document is shuffled.
+    A sample is the term that draws the least a, with its t. That value identifies both, so its hash
+    is what the fingerprint holds. A text that is shorter than a term is one term, so all texts
+    without words share one fingerprint. Every row gets its own result, whatever its id. Terms are
+    reduced in the task that reads them, and only one row per document is shuffled.
     """
-    others = docs.withColumn("text", whole_text()).select(
+    keyed = docs.withColumn("text", whole_text()).select(
         F.struct("*").dropFields("text").alias("doc"), F.xxhash64("text").alias("content"), "text"
     )
-    terms = others.select("doc", "content", F.posexplode_outer(_weighted_terms(F.col("text"))))
-
-    least = [F.expr(f"min({_draw(i, seed)}) AS least_{i}") for i in range(samples)]
-    copies = F.count_if(F.coalesce("pos", F.lit(0)) == 0).cast("int").alias("copies")
-    sampled = terms.select("*", "col.*").groupBy("doc", "content").agg(copies, *least)
-    digits = (f"lpad(hex(hash(least_{i}) + {2**31}), {_HEX_DIGITS}, '0')" for i in range(samples))
+    best = [F.expr(f"max({_draw(i, seed)}) AS best_{i}") for i in range(samples)]
+    copies = F.expr("int(count_if(pos = 0)) AS copies")
+    sampled = _weighted_terms(keyed, term_words).groupBy("doc", "content").agg(copies, *best)
+    digits = (f"lpad(hex(hash(best_{i}) + {2**31}), {_HEX_DIGITS}, '0')" for i in range(samples))
     each_copy = F.expr(f"explode(array_repeat(lower(concat({', '.join(digits)})), copies))")
     return unpacked(sampled.select("doc", each_copy.alias("print")), fingerprint=F.col("print"))
 

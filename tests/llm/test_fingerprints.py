@@ -25,7 +25,7 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
             texts.append(" ".join(f"{word}{trial}" for word in Counter(bag).elements()))
             ids.append(trial)
             sides.append(side)
-    prints = fingerprints(corpus(spark, texts, ids, sides))
+    prints = fingerprints(corpus(spark, texts, ids, sides), term_words=1)
     pairs = prints.groupBy("doc_id").pivot("source", ["x", "y"]).agg(F.first("fingerprint"))
     rates = pairs.groupBy(F.col("doc_id") % len(BAGS)).agg(F.avg(likeness(F.col("x"), F.col("y"))))
     for (_, rate), bags in zip(values(rates), BAGS, strict=True):
@@ -35,7 +35,7 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
 
 def test_odd_rows_each_get_a_fingerprint_of_their_words(spark):
     huge = prose(1, 200_000)
-    texts = [*ODD_TEXTS, "words TWO", huge, huge + " rare" * 50_000, "One", "One"]
+    texts = [*ODD_TEXTS, "TWO\nwords", huge, huge + " rare" * 50_000, "One", "One"]
     ids = [*range(len(texts) - 2), None, None]
     found = rows(fingerprints(with_clashes(corpus(spark, texts, ids))))
     prints = {row["doc_id"]: row["fingerprint"] for row in found}
