@@ -107,7 +107,8 @@ class DualTreeSearch:
         radii = np.array([node.radius for node in nodes])
         own_norm, norms = self._queries.norms[query], self._rows.norms[centres]
         leeway = (own_norm + group.radius) * (norms + radii) * (1 + _SLACK) - own_norm * norms
-        return np.maximum(self._rows.points[centres] @ self._queries.points[query] + leeway, _LOWEST)
+        of_centres = self._rows.points[centres] @ self._queries.points[query]
+        return np.maximum(of_centres + leeway, _LOWEST)
 
     def _products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact products: in doubles while those hold every partial sum, else in big integers."""

@@ -18,15 +18,18 @@ def _weighted_terms(docs: DataFrame, term_words: int) -> DataFrame:
 
     Counting runs in the sorted hashes of one text needs no shuffle.
     """
+    words = f"regexp_extract_all(lower(text), r'{WORD}', 0)"
     run = ", ".join(f"get(words, n + {offset})" for offset in range(term_words))
-    hashes = f"transform(sequence(0, greatest(size(words) - {term_words}, 0)), n -> xxhash64({run}))"
+    starts = f"sequence(0, greatest(size(words) - {term_words}, 0))"
+    hashes = f"transform({starts}, n -> xxhash64({run}))"
     ends = "filter(sequence(1, size(hashes)), n -> NOT hashes[n - 1] <=> get(hashes, n))"
     term = "struct(hashes[n - 1] AS term, n - coalesce(get(ends, i - 1), 0) AS weight)"
+    terms = f"transform(ends, (n, i) -> {term})"
     return (
-        docs.selectExpr("* EXCEPT (text)", f"regexp_extract_all(lower(text), r'{WORD}', 0) AS words")
+        docs.selectExpr("* EXCEPT (text)", f"{words} AS words")
         .selectExpr("* EXCEPT (words)", f"sort_array({hashes}) AS hashes")
         .selectExpr("*", f"{ends} AS ends")
-        .selectExpr("* EXCEPT (hashes, ends)", f"posexplode_outer(transform(ends, (n, i) -> {term}))")
+        .selectExpr("* EXCEPT (hashes, ends)", f"posexplode_outer({terms})")
         .selectExpr("* EXCEPT (col)", "col.*")
     )
 
@@ -50,7 +53,9 @@ def _draw(sample: int, seed: int) -> str:
     return f"IF(weight = 1, {v0}, pow({v0}, pow({q}, {t})))"
 
 
-def fingerprints(docs: DataFrame, samples: int = 64, term_words: int = 2, seed: int = 0) -> DataFrame:
+def fingerprints(
+    docs: DataFrame, samples: int = 64, term_words: int = 2, seed: int = 0
+) -> DataFrame:
     """The columns of ``docs`` with ``fingerprint`` in place of ``text``: 8 hex digits per sample.
 
     A sample is the term that draws the least a, with its t. That value identifies both, so its hash

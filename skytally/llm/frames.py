@@ -34,10 +34,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_small(narrow: DataFrame) -> bool:
+    """Whether a stored table of narrow rows may be sent to every executor."""
+    return narrow.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup(narrow: DataFrame) -> DataFrame:
     """Store and count a narrow join side. It is broadcast if it is small, and shuffled if not."""
     narrow = stored(narrow)
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+    return F.broadcast(narrow) if is_small(narrow) else narrow
 
 
 def packed(docs: DataFrame, *others: str) -> DataFrame:

@@ -223,9 +223,9 @@ def mix_sources(
     totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
     weighed = stored(weigh(sizes.groupBy("pool.source").agg(*totals)))
     targets = _with_targets(weighed, share, max_epochs)
-    sources = frames.lookup(targets.select(pool, "source_size", "documents", "target"))
+    sources = stored(targets.select(pool, "source_size", "documents", "target"))
 
-    sized = sizes.join(sources, "pool")
+    sized = sizes.join(F.broadcast(sources) if frames.is_small(sources) else sources, "pool")
     slots = _slots(sources, block_words, shard_blocks, seed)
     filled = slots.join(_packed_blocks(sized, block_words, seed), ["pool", "block"])
     within_quota = filled.withColumn("words", F.least("words", F.expr("room - position")))

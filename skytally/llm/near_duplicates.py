@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.batches import Words, in_slices, lists_of, offsets_of, scramble, valid_text
 from skytally.llm.components import connected_components, relabelled
-from skytally.llm.frames import lookup, packed, row_key, stored, unpacked
+from skytally.llm.frames import is_small, lookup, packed, row_key, stored, unpacked
 
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,6 +96,18 @@ def _hashed(width: int, retained: int | None) -> Column:
     return in_slices(describe, returns, valid_text()).alias("set")
 
 
+def _with_nodes(rows: DataFrame) -> DataFrame:
+    """Name each row's ``node`` after the first ``row`` with the same set, if that is not empty."""
+    same_set = rows.where("size > 0").groupBy("digest")
+    firsts = same_set.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+    copied = stored(firsts.where("copies > 1").drop("copies"))
+    few = is_small(copied)
+    named = rows.join(F.broadcast(copied) if few else copied, "digest", "left")
+    named = named.withColumn("node", F.coalesce("node", "row")).drop("digest")
+    # The result is read several times, and a shuffle is too dear to repeat.
+    return named if few else stored(named)
+
+
 def _inverted_lists(nodes: DataFrame, overlap: Column) -> DataFrame:
     """List each ``node`` under its rarest values, where other nodes have them too.
 
@@ -206,10 +218,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     """
     hashed = docs.select(row_key(), _hashed(settings.shingle_words, settings.sketch_size))
     rows = stored(hashed.select(F.monotonically_increasing_id().alias("row"), "key", "set.*"))
-    worded = rows.where("size > 0")
-    copied = worded.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    rows = rows.join(lookup(copied.where("copies > 1").drop("copies")), "digest", "left")
-    rows = rows.withColumn("node", F.coalesce("node", "row"))
+    rows = _with_nodes(rows)
     sketches = rows.where("row = node AND size > 0").select("node", "key", "size", "values")
 
     components = _components(docs, sketches, settings)

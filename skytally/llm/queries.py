@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.frames import whole_text
 from skytally.llm.inputs import read_documents, read_table, tokenizer_file
 from skytally.llm.mixing import mix_sources, repeating_weights
 from skytally.llm.near_duplicates import near_duplicate_groups

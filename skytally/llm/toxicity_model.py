@@ -177,7 +177,7 @@ class ToxicityModel:
             members = np.flatnonzero(labels == label)
             batch = random.choice(members, size.batch_texts // 2)
             texts = [windows[:, ranges[text] : ranges[text + 1]] for text in batch]
-            seen = {name: table - own_votes[label][name] for name, table in self._embeddings.items()}
+            seen = {name: self._embeddings[name] - own for name, own in own_votes[label].items()}
             importance = len(members) / len(labels) / len(batch)
             return self._gradients(seen, entries, texts, label, importance)
 
@@ -208,7 +208,8 @@ class ToxicityModel:
         for start, stop in pairwise(ranges):
             worst = start + np.argsort(-logits[start:stop], kind="stable")[:_BLAMED_WINDOWS]
             odds = np.exp(logits[worst] - logits[worst[0]])
-            of_logits.append(importance * (gru.sigmoid(logits[worst[0]]) - label) * odds / odds.sum())
+            error = gru.sigmoid(logits[worst[0]]) - label
+            of_logits.append(importance * error * odds / odds.sum())
             blamed.append(windows[:, worst])
         blamed, of_vectors = np.hstack(blamed), np.zeros_like(vectors)
         forward = gru.Pass(self._weights, vectors.take(blamed, axis=0).mT, training=True)

@@ -1,12 +1,18 @@
 """Builders of small corpora. All texts are made up for the tests."""
 
+import os
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame
 
 from skytally.operators.frames import local_frame
 from skytally.schemas import LONG, STRING, struct
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabulary files"
+)
+
 DOCUMENTS = struct(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG)
 
 # Names that operators use for their own results or on the way to them.

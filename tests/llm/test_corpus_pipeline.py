@@ -1,4 +1,4 @@
-"""Each stage's decisions reach the next one. The insult and the address are made up for the test."""
+"""Each stage's decisions reach the next. The insult and the address are made up for the test."""
 
 import re
 
@@ -11,12 +11,14 @@ from skytally.llm.fingerprints import fingerprints
 from skytally.llm.frames import stored
 from skytally.llm.inputs import tokenizer_file
 from tests.comparing import rows, values
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, corpus, needs_tokenizers, prose, with_clashes
+
+pytestmark = needs_tokenizers
 
 
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
-    """200 documents of one source: every fifth is toxic, 2 nearly copies 1, and 3 has an address."""
+    """200 documents: every fifth is toxic, 2 nearly copies 1, and 3 has an address."""
     texts = [prose(n, 40) + " blorgh" * (n % 5 == 0) for n in range(200)]
     texts[2:4] = texts[1] + " more", "Write to kim@mail.example today"
     docs, folder = corpus(spark, texts), tmp_path_factory.mktemp("corpus")

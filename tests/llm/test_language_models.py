@@ -61,7 +61,8 @@ def test_exclusion_leaves_probabilities_that_add_up_to_one(context):
     trie = None
     for _ in range(3):
         trie = TrieLevel(events, np.ones_like(events), trie)
-    assert sum(10 ** trie.log10_p(int.from_bytes(context) * 256 + np.arange(256))) == pytest.approx(1)
+    every_byte = int.from_bytes(context) * 256 + np.arange(256)
+    assert sum(10 ** trie.log10_p(every_byte)) == pytest.approx(1)
 
 
 def test_models_of_nothing_and_scores_of_nothing(spark):

@@ -4,7 +4,7 @@ import re
 from itertools import combinations
 from random import Random
 
-from skytally.llm import near_duplicates, queries
+from skytally.llm import frames, near_duplicates, queries
 from skytally.llm.components import connected_components
 from skytally.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from skytally.llm.sql import duckdb_sql
@@ -68,7 +68,8 @@ def test_crowds_cost_a_few_pairs_per_document(spark, monkeypatch):
     assert sum(checked) < 1500
 
 
-def test_dropping_keeps_one_row_of_each_group(spark):
+def test_dropping_keeps_one_row_of_each_group_also_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     a, b, c = (prose(seed, 50) for seed in range(3))
     ids, texts = [7, 7, 9, None, None, None, 7, 1, 2], [a, a, a, a, b, b, c, None, None]
     docs = with_clashes(corpus(spark, texts, ids))

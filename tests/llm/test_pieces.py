@@ -15,7 +15,9 @@ from skytally.llm.batches import WordCache, Words
 from skytally.llm.inputs import tokenizer_file
 from skytally.llm.pieces import PieceCodec, SentencePiece
 from tests.comparing import rows, values
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, corpus, needs_tokenizers, prose, with_clashes
+
+pytestmark = needs_tokenizers
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,8 @@ def test_a_unigram_model_takes_the_likeliest_path(tmp_path):
     path.write_bytes(unigram_model({piece: -random.uniform(1, 9) for piece in pieces}))
     library = SentencePieceProcessor(model_file=str(path))
     texts = ["".join(random.choices("aabbéé  ?", k=20)) for _ in range(500)]
-    for ids, wanted in zip(PieceCodec(path).encode(pa.array(texts)).to_pylist(), library.encode(texts)):
+    found = PieceCodec(path).encode(pa.array(texts)).to_pylist()
+    for ids, wanted in zip(found, library.encode(texts)):
         # The same pieces in another order are equally likely.
         assert sorted(ids) == sorted(wanted) and library.decode(ids) == library.decode(wanted)
 

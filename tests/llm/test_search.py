@@ -46,12 +46,13 @@ def test_every_node_covers_its_members_and_nests_its_centre():
         assert np.linalg.norm(offsets, axis=1).max() == pytest.approx(node.radius)
         if node.children:
             assert node.children[0].members[0] == node.members[0]
-            assert sorted(np.concatenate([c.members for c in node.children])) == sorted(node.members)
+            below = np.concatenate([child.members for child in node.children])
+            assert sorted(below) == sorted(node.members)
         pending += node.children
 
 
 def test_odd_vectors_across_many_blocks(spark):
-    usable = [(1, [1.0, -0.0001]), (2, [0.5]), (3, [0.5, 0.0]), (3, [0.5, 0.0]), (4, []), (5, [1e30])]
+    usable = [(1, [1.0, -0.0001]), (2, [0.5]), *[(3, [0.5, 0.0])] * 2, (4, []), (5, [1e30])]
     unusable = [(6, None), (7, [None]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
     vectors = with_clashes(spark.createDataFrame(usable + unusable, SCHEMA))
     found = top_inner_products(vectors.where("vec_id IN (1, 4, 8)"), vectors, block_rows=1)

@@ -15,7 +15,9 @@ from skytally.llm.inputs import tokenizer_file
 from skytally.llm.perfect_hash import PerfectHash
 from skytally.llm.token_store import TextEncoder, TokenStore, read_token_store, write_token_store
 from tests.comparing import values
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, corpus, needs_tokenizers, prose, with_clashes
+
+pytestmark = needs_tokenizers
 
 
 def encoded(texts: list, name: str = queries.WORD_TOKENIZER) -> list[list[int]]:
@@ -68,7 +70,8 @@ def test_odd_rows_are_stored_in_order_and_found_by_key(spark, tmp_path):
 def test_empty_stores_and_wide_ids(spark, tmp_path):
     empty = written(corpus(spark, []), tmp_path / "empty")
     assert empty.get(0) is None and read_token_store(empty, corpus(spark, ["a"])).isEmpty()
-    assert written(corpus(spark, [""]), tmp_path / "wide", end_id=70_000).get(0).tolist() == [70_000]
+    wide = written(corpus(spark, [""]), tmp_path / "wide", end_id=70_000)
+    assert wide.get(0).tolist() == [70_000]
 
 
 def test_the_query_reads_every_document_back_from_several_shards(spark, sample_dir):
