@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 

@@ -22,7 +22,7 @@ _EPOCH_TIMES = ("time_position", "last_contact")
 _YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
-_DECIMAL_CHARACTERS = r"\A[-+.0-9eE]++\z"
+_DECIMAL_SIGNS = r"\A[-+.0-9eE]++\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -59,7 +59,7 @@ def draft(texts: Mapping[str, str], schema: StructType) -> str:
 
     def number(text: str) -> str:
         # The cast alone would also accept Java's other notations, such as 12f and 0x1p3.
-        cast = f"CASE WHEN {text} RLIKE r'{_DECIMAL_CHARACTERS}' THEN try_cast({text} AS double) END"
+        cast = f"CASE WHEN {text} RLIKE r'{_DECIMAL_SIGNS}' THEN try_cast({text} AS double) END"
         return f"CASE WHEN {text} IS NOT NULL THEN coalesce({cast}, CAST('NaN' AS double)) END"
 
     return struct_of(

@@ -128,7 +128,7 @@ def _cells(width_m: float) -> Column:
 
 
 def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
-    """Each ``leg`` with the ``peak`` of each cell that it shares: one candidate per grid at most."""
+    """Each ``leg`` with the ``peak`` of each cell that it shares: at most one per grid."""
     placed = legs.select("leg", F.explode(_cells(width_m)).alias("cell"))
     crowds = broadcast_if_small(placed.groupBy("cell").count().where("count > 1"))
     density = F.expr("sum(count - 1) OVER (PARTITION BY leg)")

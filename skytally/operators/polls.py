@@ -98,7 +98,8 @@ def judge_polls(snapshots: DataFrame) -> DataFrame:
     """One row per poll, with each of its records ``judged`` on its own."""
     drafts = f"transform(states, state -> if({records.is_usable('state')}, {_STATE_DRAFT}, NULL))"
     judged = records.judged_records(drafts, REPORT, _BATCH_STAMP)
-    return with_value(parse_polls(snapshots, "string"), "judged", judged).select("poll_id", "judged")
+    parsed = parse_polls(snapshots, "string")
+    return with_value(parsed, "judged", judged).select("poll_id", "judged")
 
 
 def loaded_rows(checked: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from skytally.sources.warehouse import Warehouse
 
 BATCH_LOAD = "batch"
 
+_MAX_UNSHUFFLED_TASKS = 256
+
 _log = logging.getLogger(__name__)
 
 
@@ -52,7 +54,8 @@ def ingest_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
             return
         with cached(polls.check_polls(new_polls)) as checked:
             warehouse.audit.prepare(polls.audit_entries(checked), load_id)
-            warehouse.raw.append(polls.loaded_rows(checked), load_id)
+            is_large = checked.rdd.getNumPartitions() > _MAX_UNSHUFFLED_TASKS
+            warehouse.raw.append(polls.loaded_rows(checked), load_id, rebalance=is_large)
             warehouse.audit.commit(load_id)
 
 

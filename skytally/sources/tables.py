@@ -159,10 +159,13 @@ class AppendedTable(Versions):
     def is_empty(self) -> bool:
         return self.folder.last("v*/load_id=*") is None
 
-    def append(self, rows: DataFrame, load_id: str, check_required: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, load_id: str, check_required: bool = True, rebalance: bool = False
+    ) -> None:
         """Store ``rows``, matched by column name, unless this load is stored already.
 
-        A null in a required column fails the whole load. Absent columns are stored as null.
+        A null in a required column fails the whole load. Absent columns are stored as null. With
+        ``rebalance`` a shuffle spares the table a file for each task and date.
         """
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"A load id has only letters, digits and _.- but not {load_id!r}")
@@ -170,7 +173,7 @@ class AppendedTable(Versions):
             _log.info("%s holds the load %s already", self.folder.name, load_id)
             return
         with (self.create() / f"load_id={load_id}").publishing() as draft:
-            self._write(self._conformed(rows, check_required), draft)
+            self._write(self._conformed(rows, check_required), draft, rebalance)
 
     def prepare(self, rows: DataFrame, load_id: str) -> None:
         """Write a load that stays invisible until it is committed, in this run or a later one."""
@@ -206,7 +209,8 @@ class AppendedTable(Versions):
         if absorbed := sorted(self._absorbed(version).intersection(load_ids)):
             marked = struct(self.schema, first_load=STRING)
             compacted = read_parquet(self.spark, [version / _COMPACTED], marked)
-            rows = rows.union(compacted.where(F.col("first_load").isin(absorbed)).drop("first_load"))
+            wanted = compacted.where(F.col("first_load").isin(absorbed))
+            rows = rows.union(wanted.drop("first_load"))
         return rows
 
     def stream(self, checkpoint: Folder, max_files: int = MAX_FILES) -> DataFrame:
@@ -314,7 +318,7 @@ class MergedTable(PartitionVersions):
         return read_parquet(self.spark, self.partitions().values(), self.schema)
 
     def merge(self, changes: DataFrame, load_id: str) -> None:
-        """Insert or replace the row of each key of ``changes``, unless this load is merged already."""
+        """Insert or replace the row of each key of ``changes``, unless this load is merged."""
         with frames.cached(changes):
             # Also on a replay: a stateful stream has to compute each batch to commit its state.
             sizes = dict(changes.groupBy(self.part).count().collect())

@@ -3,8 +3,8 @@
 Reports arrive up to days late and none may be dropped, so nothing here has a watermark. Where the
 number of keys is modest (runs, aircraft, windows), Spark's state store holds the running result
 and the table mirrors its updates. Where there is a key per report or per flight, the state would
-grow for ever: there the table is the state, and each micro-batch appends only its own rows, reduced,
-for readers to fold with the rest.
+grow for ever: there the table is the state, and each micro-batch appends only its own rows,
+reduced, for readers to fold with the rest.
 """
 
 from collections.abc import Callable, Sequence

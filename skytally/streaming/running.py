@@ -94,7 +94,7 @@ def finish(query: StreamingQuery, seconds: float | None = None) -> None:
 
 def files_waiting(files: DataFrame, checkpoint: Folder) -> int:
     """How many of the landed ``files`` the stream with this checkpoint has yet to store."""
-    commits = [int(commit.name) for commit in checkpoint.glob("commits/[0-9]*")]
+    commits = [int(commit.name) for commit in checkpoint.glob("commits/*") if commit.name.isdigit()]
     if not commits:
         return files.count()
     log = files.sparkSession.read.json((checkpoint / "sources/0").path, "path string, batchId long")

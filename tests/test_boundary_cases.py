@@ -171,7 +171,7 @@ def test_reconciliation_shows_hours_that_only_one_side_has(result):
 
 
 def test_five_failed_polls_reach_the_stop_limit(result):
-    polls = [poll(n, http_status=200 if n == 4 else None, fetched_at=at(n * 999)) for n in range(10)]
+    polls = [poll(n, http_status={4: 200}.get(n), fetched_at=at(n * 999)) for n in range(10)]
     assert result("poll_outages", api_snapshots=polls) == [
         (1, 0, at(0), at(3 * 999), 4, at(4 * 999), False, False),
         (1, 5, at(5 * 999), at(9 * 999), 5, None, True, False),
@@ -196,7 +196,7 @@ def test_drift_lists_clusters_without_rows_too(result):
 
 
 def test_scatter_bins_round_down(result):
-    raw = [report(velocity=80.0, baro_altitude=height, vertical_rate=-5.0) for height in (-20, -100)]
+    raw = [report(velocity=80.0, baro_altitude=low, vertical_rate=-5.0) for low in (-20, -100)]
     assert result("cluster_scatter", raw) == [(80, -500, 1, 2, pytest.approx(0.25))]
 
 
@@ -212,6 +212,7 @@ def test_a_report_is_exclusive_to_the_only_path_that_has_it(result):
 
 
 def test_a_version_from_a_later_day_replaces_the_report_and_its_labels(result):
-    raw = [report(0), report(0, stamp=3 * DAY, velocity=49.0), report(None), report(None, stamp=DAY)]
+    raw = [report(0), report(0, stamp=3 * DAY, velocity=49.0)]
+    raw += [report(None), report(None, stamp=DAY)]
     found = [(row[3], row[15], row[16]) for row in result("incremental_clean", raw)]
     assert found == [(None, at(DAY), "FAST"), (at(0), at(3 * DAY), "SLOW")]

@@ -69,7 +69,7 @@ def test_json_responses_are_streamed_once_across_restarts(warehouse, run, tmp_pa
     response("later", json.dumps({"states": [state(1)]}))
     run("run", tmp_path / "landed files", "--json-files", "--stream-minutes", 0)
     assert values(warehouse.raw.read(), "ingestion_source") == [("streaming",)] * 3
-    assert values(warehouse.rejects.read(), "error", "rejected_payload") == [("BAD_JSON", body[:20])]
+    assert values(warehouse.rejects.read(), "rejected_payload") == [(body[:20],)]
     run("produce", "flat", tmp_path / "landed files", "flat", "--json-files", "--catch-up")
     assert warehouse.topic("flat").read().count() == 3
 

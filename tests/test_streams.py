@@ -10,7 +10,7 @@ from skytally.queries import all_queries, streams
 from skytally.schemas import DELIVERY, SNAPSHOT
 from skytally.sources.landed import API_SNAPSHOTS, ENVELOPE_MESSAGES, FLIGHTS_RAW
 from skytally.streaming import live, online_model, producers, running
-from skytally.streaming.consumers import Counters, EnvelopeSubscriber, TopicRouter
+from skytally.streaming.consumers import Counters, EnvelopeSubscriber, RunReport, TopicRouter
 from skytally.streaming.online_model import OnlineModel
 from tests.builders import DAY, at, delivery, envelope, land, poll, record, report, state
 from tests.comparing import assert_same, rows, stated_result, values
@@ -99,6 +99,16 @@ def test_a_restart_finishes_a_half_stored_batch(spark, warehouse, tmp_path):
     assert audited == [(None, "FAILED"), (0, "SUCCESS"), (1, "FAILED")]
 
 
+def test_each_timed_run_takes_a_whole_batch_and_skips_stored_reports(warehouse, tmp_path):
+    for number, time in enumerate((0, DAY, 0)):
+        flights = envelope(record(time), record(None))
+        queue = land(tmp_path / "queue", [delivery(number, flights)], DELIVERY)
+    subscriber = EnvelopeSubscriber(warehouse, drop_repeats=True)
+    runs = [subscriber.work_off(queue, seconds=0, max_files=2) for _ in range(2)]
+    assert runs == [RunReport(2, 2, 4, 0, 1), RunReport(1, 1, 1, 0, 0)]
+    assert [run.outcome for run in runs] == ["BACKLOG_LEFT", "DRAINED"]
+
+
 def test_counters_can_be_read_while_the_stream_runs(spark, warehouse, tmp_path):
     landing = land(tmp_path / "polls", [], SNAPSHOT)
     counters = live.producer_counters(warehouse, API_SNAPSHOTS.stream(spark, landing))

@@ -66,7 +66,7 @@ def test_compaction_keeps_every_row_and_remembers_the_loads(spark, warehouse, fr
     assert warehouse.raw.read_times_of(frame(spark, [report(DAY), report(None)])).count() == 7
 
 
-def test_the_current_version_alone_serves_streams_and_replays(spark, warehouse, fragmented, tmp_path):
+def test_streams_and_replays_need_no_older_version(spark, warehouse, fragmented, tmp_path):
     def followed(place: Warehouse) -> int:
         counts, checkpoint = [], place.checkpoint("follower")
         stream = place.raw.stream(checkpoint)
