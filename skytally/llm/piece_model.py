@@ -38,7 +38,7 @@ def _last_merge(piece: str, ranks: dict[str, int]) -> list[str]:
 
 
 class PieceModel:
-    """A unigram or BPE vocabulary, in which a piece has spaces only at its start.
+    """A unigram or BPE vocabulary without user-defined symbols.
 
     The sentencepiece library reads the file and normalises text. It does not segment anything.
     """
@@ -49,8 +49,10 @@ class PieceModel:
         names = [file.id_to_piece(i).replace(_SPACE_MARK, " ") for i in ids]
         special = (file.is_control, file.is_unknown, file.is_unused, file.is_byte)
         pieces = {names[i]: i for i in ids if not any(is_kind(i) for is_kind in special)}
-        if any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError(f"{path} has pieces that span several words")
+        # Whether any piece has two bytes next to each other, by the first and the second.
+        self.adjacent = np.zeros((256, 256), bool)
+        for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+            self.adjacent[pair] = True
 
         self.unknown = file.unk_id()
         self.byte_ids = np.array([i for i in ids if file.is_byte(i)], np.int32)

@@ -35,11 +35,19 @@ _CHARACTERS_PER_SEARCH = 1 << 18
 _CACHE_BYTES = 24 << 20
 
 
-def _words(normalized: pa.Array) -> Words:
-    """Cut the texts before each run of spaces, where no piece reaches across."""
+def _opens_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
+
+
+def _words(model: PieceModel, normalized: pa.Array) -> Words:
+    """Cut the texts wherever no piece can reach across, as before a space or after a line.
+
+    That also makes short words of scripts that are written without spaces.
+    """
     data, offsets = bytes_of(normalized)
-    is_cut, space = np.zeros(len(data) + 1, bool), data == ord(" ")
-    is_cut[1:-1] = space[1:] & ~space[:-1]
+    is_cut = np.zeros(len(data) + 1, bool)
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_cut[1:-1] = ~model.adjacent.take(pairs) & _opens_character(data[1:])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -81,9 +89,9 @@ def _backpointers(model: PieceModel, characters: np.ndarray, offsets: np.ndarray
 
 
 def _search(model: PieceModel, words: pa.Array) -> pa.ListArray:
-    """The ids of each word."""
+    """The ids of each word. An unknown character is spelled in byte pieces, if there are any."""
     data, byte_offsets = bytes_of(words)
-    opens_character = data & 0xC0 != 0x80
+    opens_character = _opens_character(data)
     characters_before = offsets_of(opens_character)
     offsets = characters_before[byte_offsets]
     backpointers = _backpointers(model, character_hashes(data.tobytes().decode()), offsets)
@@ -95,19 +103,22 @@ def _search(model: PieceModel, words: pa.Array) -> pa.ListArray:
         last = last - model.lengths[backpointers[last]]
         first, last = first[last >= first], last[last >= first]
 
-    # An unknown character is spelled in byte pieces. Without them, a run of such is one id.
-    unknown = chosen == model.unknown
-    continues_run = unknown & np.roll(unknown, 1)
-    continues_run[offsets[:-1]] = False
     by_byte = np.full(len(data), NO_PIECE, np.int32)
-    by_byte[opens_character] = np.where(continues_run, NO_PIECE, chosen)
+    by_byte[opens_character] = chosen
     if len(model.byte_ids):
-        spelled = unknown[characters_before[1:] - 1]
+        spelled = (chosen == model.unknown)[characters_before[1:] - 1]
         by_byte[spelled] = model.byte_ids[data[spelled]]
     emitted = by_byte != NO_PIECE
     return lists_of(offsets_of(emitted)[byte_offsets], by_byte[emitted])
 
 
+def _with_unknown_runs_joined(ids: pa.ListArray, unknown: int) -> pa.ListArray:
+    flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy()
+    kept = np.append((flat != unknown) | (np.roll(flat, 1) != unknown), True)
+    kept[offsets] = True
+    return lists_of(offsets_of(kept)[offsets], flat[kept[:-1]])
+
+
 class PieceCodec:
     """Encodes and decodes Arrow arrays. A worker keeps one, and with it the words it has met."""
 
@@ -116,7 +127,9 @@ class PieceCodec:
         self._cache = WordCache(self._segment, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.ids(_words(self._model.normalize(texts)))
+        model = self._model
+        ids = self._cache.ids(_words(model, model.normalize(texts)))
+        return ids if len(model.byte_ids) else _with_unknown_runs_joined(ids, model.unknown)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         model = self._model
