@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skytally.llm.frames import WORD, unpacked, whole_text
 
-_HEX_DIGITS = 8
+# Two different samples then look alike once in 65,536 times.
+_HEX_DIGITS = 4
 
 
 def _weighted_terms(docs: DataFrame, term_words: int) -> DataFrame:
@@ -56,20 +57,22 @@ def _draw(sample: int, seed: int) -> str:
 def fingerprints(
     docs: DataFrame, samples: int = 64, term_words: int = 2, seed: int = 0
 ) -> DataFrame:
-    """The columns of ``docs`` with ``fingerprint`` in place of ``text``: 8 hex digits per sample.
+    """The columns of ``docs`` with ``fingerprint`` in place of ``text``: 4 hex digits per sample.
 
     A sample is the term that draws the least a, with its t. That value identifies both, so its hash
     is what the fingerprint holds. A text that is shorter than a term is one term, so all texts
     without words share one fingerprint. Every row gets its own result, whatever its id. Terms are
-    reduced in the task that reads them, and only one row per document is shuffled.
+    reduced in the task that reads them, and one row per document is shuffled, or none if
+    ``docs`` is partitioned by id.
     """
-    keyed = docs.withColumn("text", whole_text()).select(
-        F.struct("*").dropFields("text").alias("doc"), F.xxhash64("text").alias("content"), "text"
-    )
+    others, content = F.struct("*").dropFields("text"), F.xxhash64("text")
+    keyed = docs.withColumn("text", whole_text())
+    keyed = keyed.select("doc_id", others.alias("doc"), content.alias("content"), "text")
     best = [F.expr(f"max({_draw(i, seed)}) AS best_{i}") for i in range(samples)]
     copies = F.expr("int(count_if(pos = 0)) AS copies")
-    sampled = _weighted_terms(keyed, term_words).groupBy("doc", "content").agg(copies, *best)
-    digits = (f"lpad(hex(hash(best_{i}) + {2**31}), {_HEX_DIGITS}, '0')" for i in range(samples))
+    terms = _weighted_terms(keyed, term_words)
+    sampled = terms.groupBy("doc_id", "doc", "content").agg(copies, *best)
+    digits = (f"right(hex(hash(best_{i}) + {2**32}), {_HEX_DIGITS})" for i in range(samples))
     each_copy = F.expr(f"explode(array_repeat(lower(concat({', '.join(digits)})), copies))")
     return unpacked(sampled.select("doc", each_copy.alias("print")), fingerprint=F.col("print"))
 

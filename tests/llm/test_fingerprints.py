@@ -40,7 +40,7 @@ def test_odd_rows_each_get_a_fingerprint_of_their_words(spark):
     found = rows(fingerprints(with_clashes(corpus(spark, texts, ids))))
     prints = {row["doc_id"]: row["fingerprint"] for row in found}
     assert len(found) == len(texts) and all(row["odd.name"] == "kept" for row in found)
-    assert {len(own) for own in prints.values()} == {64 * 8}
+    assert {len(own) for own in prints.values()} == {64 * 4}
     assert prints[0] == prints[1] == prints[2] and prints[3] == prints[None]
     assert prints[4] == prints[8] and len(set(prints.values())) == len(prints) - 4
     assert fingerprints(corpus(spark, [])).isEmpty()
