@@ -20,8 +20,12 @@ _WHOLE_FILE = "path string, modificationTime timestamp, length long, content bin
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, max_files: int) -> DataStreamReader:
-    """A reader that takes at most ``max_files`` new files into one micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    """A reader that takes at most ``max_files`` new files into one micro-batch.
+
+    By default Spark would ignore a file that is a week older than the newest, as a copy can be.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The commands, chained as an operator would run them."""
 
 import json
+import os
 
 import pytest
 
@@ -67,6 +68,7 @@ def test_json_responses_are_streamed_once_across_restarts(warehouse, run, tmp_pa
         response(name, text)
     run("run", tmp_path / "landed files", "--json-files", "--stream-minutes", 0, "--max-files", 2)
     response("later", json.dumps({"states": [state(1)]}))
+    os.utime(tmp_path / "landed files/later.json", (10**9, 10**9))
     run("run", tmp_path / "landed files", "--json-files", "--stream-minutes", 0)
     assert values(warehouse.raw.read(), "ingestion_source") == [("streaming",)] * 3
     assert values(warehouse.rejects.read(), "rejected_payload") == [(body[:20],)]
