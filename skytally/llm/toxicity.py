@@ -1,6 +1,9 @@
 """Toxicity scores from a recurrent network, trained on a bounded sample of labelled texts."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +12,10 @@ from skytally.llm.frames import stored, with_results
 from skytally.llm.toxicity_model import Architecture, ToxicityModel
 
 
-def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 6000,
-    max_bytes: int = 24 << 20,
-    architecture: Architecture = Architecture(),
-) -> ToxicityModel:
-    """Train on the texts that ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) mark.
-
-    Training runs in this process, on a pseudorandom sample of at most ``max_examples`` whole texts
-    with at most ``max_bytes`` together. Labels with a null in them, or without a document, teach
-    nothing. An id with both labels is toxic. Equal texts count once, with their commoner label.
-    """
+def training_sample(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
+) -> DataFrame:
+    """A pseudorandom sample of whole texts within both bounds: ``text``, ``toxic`` and ``turn``."""
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     marks = marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -33,9 +27,33 @@ def train_toxicity(
     queue = examples.select("turn", "bytes").orderBy("turn").limit(max_examples).toArrow()
     fitting = queue["turn"].to_numpy()[np.cumsum(queue["bytes"].to_numpy()) <= max_bytes]
     taken = F.col("turn") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    sample = examples.where(taken).toArrow().sort_by("turn")
-    toxic = (sample["toxic"].to_numpy() >= 0.5).astype(int)
-    return ToxicityModel(sample["text"].combine_chunks(), toxic, architecture)
+    return examples.where(taken).selectExpr("text", "int(toxic >= 0.5) AS toxic", "turn")
+
+
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 6000,
+    max_bytes: int = 24 << 20,
+    architecture: Architecture = Architecture(),
+) -> ToxicityModel:
+    """Train on the texts that ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) mark.
+
+    One task trains on a sample of at most ``max_examples`` whole texts with at most ``max_bytes``
+    together, and returns only the parameters. Labels with a null in them, or without a document,
+    teach nothing. An id with both labels is toxic. Equal texts count once, by their commoner label.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        texts, toxic, _ = sample.sort_by("turn").columns
+        model = ToxicityModel.train(texts.combine_chunks(), toxic.to_numpy(), architecture)
+        return pa.table({"parameters": [pickle.dumps(model.parameters)]})
+
+    sample = training_sample(docs, labels, max_examples, max_bytes)
+    fitted = sample.groupBy().applyInArrow(fit, "parameters binary").collect()
+    if not fitted:
+        return ToxicityModel.train(pa.array([], pa.string()), np.zeros(0, int), architecture)
+    return ToxicityModel(architecture, pickle.loads(fitted[0].parameters))
 
 
 def _verdicts(docs: DataFrame, model: ToxicityModel) -> Column:

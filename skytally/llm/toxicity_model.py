@@ -24,6 +24,8 @@ _BLAMED_WINDOWS = 6
 # In standard deviations: how sure the counts must be before a feature starts out as a sign.
 _CAUTION = 3.0
 
+Counts = dict[str, pd.Series]
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -55,22 +57,32 @@ def _features(distinct: pa.Array) -> dict[str, pa.ListArray]:
     }
 
 
-def _document_counts(texts: pa.Array, labels: np.ndarray) -> dict[str, pd.DataFrame]:
-    """For both inputs, in how many ``texts`` each key occurs, and how many are ``toxic``."""
-    totals = {}
+def _text_counts(texts: pa.Array, among: Counts | None = None) -> Counts:
+    """For both inputs, in how many texts each key occurs, or each key that is ``among`` others."""
+    totals = dict.fromkeys(("word", "characters"), pd.Series([], np.zeros(0, np.int64), float))
     for run in runs(sizes_of(texts), 1 << 19):
         words = Words.split(texts[run])
+        each = [pd.unique(words.codes[start:stop]) for start, stop in pairwise(words.offsets)]
         for name, keys in _features(words.distinct).items():
             codes, distinct = pd.factorize(keys.flatten().to_numpy())
-            coded = lists_of(offsets_of(sizes_of(keys)), codes)
-            counts = np.zeros((2, len(distinct)), np.int64)
-            for (start, stop), label in zip(pairwise(words.offsets), labels[run]):
-                counts[label, coded.take(words.codes[start:stop]).flatten().to_numpy()] += 1
-            own = pd.DataFrame({"texts": counts.sum(axis=0), "toxic": counts[1]}, distinct)
-            totals[name] = pd.concat([totals.get(name), own]).groupby(level=0).sum()
+            coded, counts = lists_of(offsets_of(sizes_of(keys)), codes), np.zeros(len(distinct))
+            for own in each:
+                counts[coded.take(own).flatten().to_numpy()] += 1
+            counts = pd.Series(counts, distinct)
+            counts = counts.reindex(among[name].index, fill_value=0) if among else counts
+            totals[name] = totals[name].add(counts, fill_value=0)
     return totals
 
 
+def _all_words(texts: pa.Array) -> Words:
+    """Like ``Words.split``, with the working memory of one slice."""
+    parts = [Words.split(texts[run]) for run in runs(sizes_of(texts))]
+    coded = [pa.DictionaryArray.from_arrays(part.codes, part.distinct) for part in parts]
+    coded = pa.chunked_array(coded).unify_dictionaries().combine_chunks()
+    sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+    return Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(sizes))
+
+
 def _evidence(n: pd.Series, toxic: pd.Series, base_rate: float) -> np.ndarray:
     """From 0 to 1, how far a cautious (Wilson) bound on a key's toxic share beats the base rate."""
     toxic, z = toxic.clip(0, n), _CAUTION
@@ -78,15 +90,17 @@ def _evidence(n: pd.Series, toxic: pd.Series, base_rate: float) -> np.ndarray:
     return ((bound - base_rate) / (1 - base_rate)).clip(lower=0).to_numpy(np.float32)
 
 
-def _windows(words: Words, size: Architecture) -> tuple[np.ndarray, np.ndarray]:
+def _windows(
+    codes: np.ndarray, offsets: np.ndarray, size: Architecture
+) -> tuple[np.ndarray, np.ndarray]:
     """Word codes by step and window, with -1 past a text's end, and the offsets of the texts."""
-    beyond_first = np.maximum(np.diff(words.offsets) - size.window_words, 0)
+    beyond_first = np.maximum(np.diff(offsets) - size.window_words, 0)
     counts = 1 + -(-beyond_first // size.stride_words)
     ranges, text = offsets_of(counts), np.repeat(np.arange(len(counts)), counts)
-    starts = words.offsets[text] + (np.arange(len(text)) - ranges[text]) * size.stride_words
+    starts = offsets[text] + (np.arange(len(text)) - ranges[text]) * size.stride_words
     places = starts + np.arange(size.window_words)[:, None]
-    places[places >= words.offsets[text + 1]] = -1
-    return np.append(words.codes, np.int32(-1))[places], ranges
+    places[places >= offsets[text + 1]] = -1
+    return np.append(codes, np.int32(-1))[places], ranges
 
 
 def _vectors(embeddings: gru.Weights, entries: dict[str, pa.ListArray]) -> np.ndarray:
@@ -106,37 +120,45 @@ def _added(one: gru.Weights, other: gru.Weights) -> gru.Weights:
 
 
 class ToxicityModel:
-    """A trained network. Its size is set by its ``Architecture`` alone."""
+    """A trained network, whose ``parameters`` have a size that the ``Architecture`` alone sets."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, size: Architecture = Architecture()):
+    def __init__(self, size: Architecture, parameters: tuple[dict, gru.Weights, gru.Weights]):
+        self._size, self.parameters = size, parameters
+        self._keys, self._embeddings, self._weights = parameters
+
+    @classmethod
+    def train(cls, texts: pa.Array, labels: np.ndarray, size: Architecture) -> "ToxicityModel":
         """Learn from ``texts`` with ``labels`` of 0 or 1. Without both, all scores are the same."""
-        if not len(texts):
-            texts, labels = pa.array([""]), np.zeros(1, int)
-        self._size, random = size, np.random.default_rng(size.seed)
-        base_rate = (labels.sum() + 0.1) / (len(labels) + 0.2)
-        self._weights = gru.initial_weights(2 * size.embedding, size.hidden, random)
-        self._weights["bias"] += np.log(base_rate / (1 - base_rate))
+        random = np.random.default_rng(size.seed)
+        base_rate = (labels.sum() + 0.1) / (max(len(labels), 1) + 0.2)
+        weights = gru.initial_weights(2 * size.embedding, size.hidden, random)
+        weights["bias"] += np.log(base_rate / (1 - base_rate))
 
         # One word can decide the label of thousands. To help gradients find it, the vocabulary
         # favours telling keys over frequent ones, and an embedding starts from its key's evidence.
-        self._keys, self._embeddings, own_votes = {}, {}, ({}, {})
-        for name, counts in _document_counts(texts, labels).items():
-            counts = counts[counts.texts > 1]
-            counts = counts.assign(evidence=_evidence(counts.texts, counts.toxic, base_rate))
+        in_toxic = {name: n[n > 1] for name, n in _text_counts(texts.filter(labels == 1)).items()}
+        keys, embeddings, own_votes = {}, {}, ({}, {})
+        for name, in_clean in _text_counts(texts.filter(labels == 0), among=in_toxic).items():
+            toxic = in_toxic[name]
+            counts = pd.DataFrame({"texts": toxic.add(in_clean, fill_value=0), "toxic": toxic})
+            counts["evidence"] = _evidence(counts.texts, counts.toxic, base_rate)
             chosen = counts.nlargest(size.vocabulary, ["evidence", "texts"])
             evidence = chosen[["evidence"]].to_numpy()
             noise = 0.02 * random.random((len(chosen), size.embedding), np.float32)
-            self._keys[name], self._embeddings[name] = chosen.index, evidence + noise
+            keys[name], embeddings[name] = chosen.index, evidence + noise
             for label, votes in enumerate(own_votes):
                 without = _evidence(chosen.texts - 1, chosen.toxic - label, base_rate)
                 votes[name] = evidence - without[:, None]
+
+        model = cls(size, (keys, embeddings, weights))
         if 0 < labels.sum() < len(labels):
-            self._fit(Words.split(texts), labels, own_votes, random)
+            model._fit(_all_words(texts), labels, own_votes, random)
+        return model
 
     def score(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score``, and the first word of the window that gave it (``worst_word``)."""
         words = Words.split(texts)
-        windows, ranges = _windows(words, self._size)
+        windows, ranges = _windows(words.codes, words.offsets, self._size)
         logits = self._logits(_vectors(self._embeddings, self._entries(words.distinct)), windows)
         worst = np.array([logits[start:stop].argmax() for start, stop in pairwise(ranges)])
         scores = gru.sigmoid(logits[ranges[:-1] + worst].astype(np.float64))
@@ -171,15 +193,17 @@ class ToxicityModel:
         as a new text would. Otherwise the network would learn to trust coincidences.
         """
         size, entries = self._size, self._entries(words.distinct)
-        windows, ranges = _windows(words, size)
+        each = np.split(words.codes, words.offsets[1:-1])
 
         def for_class(label: int) -> tuple[gru.Weights, gru.Weights]:
             members = np.flatnonzero(labels == label)
-            batch = random.choice(members, size.batch_texts // 2)
-            texts = [windows[:, ranges[text] : ranges[text + 1]] for text in batch]
+            batch = [each[text] for text in random.choice(members, size.batch_texts // 2)]
+            codes, used = pd.factorize(np.concatenate(batch))
+            windows, ranges = _windows(codes, offsets_of([len(text) for text in batch]), size)
+            own_entries = {name: rows.take(used) for name, rows in entries.items()}
             seen = {name: self._embeddings[name] - own for name, own in own_votes[label].items()}
             importance = len(members) / len(labels) / len(batch)
-            return self._gradients(seen, entries, texts, label, importance)
+            return self._gradients(seen, own_entries, windows, ranges, label, importance)
 
         # The large epsilon keeps rarely seen embeddings from learning their texts by heart.
         network, tables = gru.Adam(self._weights), gru.Adam(self._embeddings, epsilon=0.1)
@@ -193,17 +217,13 @@ class ToxicityModel:
         self,
         embeddings: gru.Weights,
         entries: dict[str, pa.ListArray],
-        texts: list[np.ndarray],
+        windows: np.ndarray,
+        ranges: np.ndarray,
         label: int,
         importance: float,
     ) -> tuple[gru.Weights, gru.Weights]:
         """A text's error goes to its worst few windows, by a softmax, to smooth the maximum."""
-        windows, ranges = np.hstack(texts), offsets_of([text.shape[1] for text in texts])
-        places, used = pd.factorize(windows[windows >= 0])
-        windows[windows >= 0] = places
-        entries = {name: rows.take(used) for name, rows in entries.items()}
         vectors = _vectors(embeddings, entries)
-
         logits, blamed, of_logits = self._logits(vectors, windows), [], []
         for start, stop in pairwise(ranges):
             worst = start + np.argsort(-logits[start:stop], kind="stable")[:_BLAMED_WINDOWS]

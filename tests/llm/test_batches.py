@@ -31,7 +31,7 @@ def test_hashing_and_counting_without_words():
 
 
 def test_a_network_learns_from_and_scores_texts_without_words():
-    model = ToxicityModel(WORDLESS, np.array([0, 1]), Architecture(steps=2))
+    model = ToxicityModel.train(WORDLESS, np.array([0, 1]), Architecture(steps=2))
     assert model.score(WORDLESS).field("score").to_pylist() == pytest.approx([0.5, 0.5], abs=0.1)
 
 

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skytally.llm import gru, queries, toxicity
+from skytally.llm import gru, queries
 from skytally.llm.inputs import read_table
-from skytally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from skytally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, training_sample
 from tests.comparing import rows, values
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
 
@@ -74,12 +74,11 @@ def test_without_examples_nothing_is_toxic(spark):
     assert drop_toxic(corpus(spark, ODD_TEXTS), untrained).count() == len(ODD_TEXTS)
 
 
-def test_the_training_sample_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "ToxicityModel", lambda texts, *_: texts)
+def test_the_training_sample_is_bounded(spark):
     docs = corpus(spark, [f"{n:010d}" for n in range(100)])
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
-    assert len(train_toxicity(docs, labels, max_examples=30)) == 30
-    assert len(train_toxicity(docs, labels, max_bytes=205)) == 20
+    assert training_sample(docs, labels, max_examples=30, max_bytes=9999).count() == 30
+    assert training_sample(docs, labels, max_examples=9999, max_bytes=205).count() == 20
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
