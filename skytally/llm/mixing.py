@@ -128,7 +128,7 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     supplies = supplies.withColumn("draws", needed)
     counts = _shard_counts(supplies, shard_blocks, seed)
     runs = counts.withColumn("first", _sum_before("count", ["pool"], "shard"))
-    runs = runs.join(supplies, "pool").repartition("shard")
+    runs = runs.hint("merge").join(supplies, "pool").repartition("shard")
     draws = runs.withColumn("draw", F.explode(F.expr("sequence(first, first + count - 1)")))
 
     epoch, index = F.expr("draw div blocks"), F.expr("draw % blocks")
@@ -226,7 +226,8 @@ def mix_sources(
     sources = stored(targets.select(pool, "source_size", "documents", "target"))
 
     sized = sizes.join(F.broadcast(sources) if frames.is_small(sources) else sources, "pool")
-    slots = _slots(sources, block_words, shard_blocks, seed)
+    # Spark takes what is exploded from the table of sources for small, and would broadcast it.
+    slots = _slots(sources, block_words, shard_blocks, seed).hint("merge")
     filled = slots.join(_packed_blocks(sized, block_words, seed), ["pool", "block"])
     within_quota = filled.withColumn("words", F.least("words", F.expr("room - position")))
     return Mixture(docs, sized, within_quota.where("words > 0").drop("room"))

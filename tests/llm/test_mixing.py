@@ -1,5 +1,6 @@
 """A mix meets its targets, repeats nothing too often, and is the same on every run."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -62,6 +63,12 @@ def test_the_mix_does_not_depend_on_partitioning(docs, mixture):
     assert values(again.usage()) == values(mixture.usage())
 
 
+def test_slots_are_never_broadcast(mixture, capsys):
+    mixture.stretches.explain()
+    joins = re.findall(r"(\w+Join) \[pool#\d+, block#", capsys.readouterr().out)
+    assert joins == ["SortMergeJoin"]
+
+
 def test_permutations_hit_every_index_once(spark):
     indexes = spark.sql(
         "SELECT size, seed, explode(sequence(0, size - 1)) AS i"
