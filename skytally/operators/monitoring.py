@@ -80,10 +80,14 @@ def audit_reconciliation(raw: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def poll_outages(snapshots: DataFrame) -> DataFrame:
-    """The streaks of failed polls in each collection run, and when the feed came back."""
+    """The streaks of failed polls in each collection run, and when the feed came back.
+
+    A run often lasts less than an hour, so its polls are dealt to tasks by the minute.
+    """
     polls = with_failed(snapshots).select("run_id", *POLL_ORDER, "failed")
+    same_outcome = F.expr("previous.failed = current.failed")
     return (
-        sequences.runs(polls, "run_id", POLL_ORDER, F.expr("previous.failed = current.failed"))
+        sequences.runs(polls, "run_id", POLL_ORDER, same_outcome, slice_seconds=60)
         .where("first.failed")
         .selectExpr(
             "run_id",
