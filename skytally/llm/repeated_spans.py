@@ -3,98 +3,161 @@
 Every run of a few consecutive sentences is hashed. An aggregate finds the first document with each
 span, and every sentence that a later occurrence covers is removed. Only hashes and positions are
 shuffled to find them, and a span that many documents share is reduced within each task.
+
+A passage that is quoted in mid-sentence, or has no punctuation, may hold no whole span. Wherever
+that can happen, a *bridge* of words stands in for one. It is chosen by winnowing (Schleimer,
+Wilkerson and Aiken, 2003), so all copies of the passage choose the same.
 """
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import chain, compress, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import in_slices, lists_of, offsets_of, valid_text
+from skytally.llm.batches import Words, in_slices, lists_of, offsets_of, scramble, valid_text
 from skytally.llm.frames import packed, row_key, stored, unpacked
 
 # A sentence ends at a line break, or at closing punctuation, and takes the white space after it.
 _SENTENCE = re.compile(
-    r"""\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!["')\]]*+(?:\s|\Z)))*+[.!?。！？]*+["')\]]*+\s*+"""
+    r"""\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!["')\]]*+(?:\s|\Z)))*+[.!?。！？]*+["')\]]*+\s*+""",
+    re.ASCII,
 )
-_SPAN_HASH = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
+_SPACED_WORD = re.compile(r"\s*+\S++\s*+", re.ASCII)
+# The odd bases of two polynomial hashes, which together give a span 96 bits.
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)
+# A bridge can reach so many words into a neighbouring sentence by chance. They are left there.
+_CHANCE_WORDS = 3
 _SPANS = "array<struct<high long, low int, first int, length int, again boolean>>"
+_REST = pa.struct({"text": pa.string(), "sentences": pa.int64()})
 _LAST_ID = 2**63 - 1
 
+# The first word of each of some stretches, and the word after its last.
+Stretches = tuple[np.ndarray, np.ndarray]
+
+
+def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of the stretches."""
+    opened, closed = (np.bincount(ends.clip(0), minlength=size + 1) for ends in (starts, stops))
+    return np.cumsum(opened - closed)[:size] > 0
+
 
 @dataclass(frozen=True)
 class SpanRule:
     """A span is a run of ``sentences``, adjusted where they are very short or very long.
 
     It grows until it has ``min_words``, since stock phrases repeat by chance. It stops early at
-    ``ample_words``, so that a passage of one or two long sentences is found too.
+    ``ample_words``, which is also the length of a bridge. Any ``passage_words`` words in a row hold
+    a span or a bridge, whatever comes before and after them.
+
+    The methods take texts laid end to end, with all places counted in words. ``edges`` says where
+    their sentences start and the last one ends, and ``limits`` says the same of the texts.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    passage_words: int = 51
 
-    def spans(self, word_counts: list[int]) -> list[tuple[int, int]]:
-        """The shortest span that starts at each sentence, and the shortest that ends at each."""
-        total = len(word_counts)
-        mirrored = ((total - stop, total - start) for start, stop in self._from(word_counts[::-1]))
-        return sorted({*self._from(word_counts), *mirrored})
+    def __post_init__(self):
+        if self.sentences < 1 or not 0 < self.ample_words <= self.passage_words:
+            raise ValueError("A span needs a sentence, and a bridge has to fit into a passage")
 
-    def _from(self, word_counts: list[int]) -> Iterator[tuple[int, int]]:
-        before = list(accumulate(word_counts, initial=0))
-        for start in range(len(word_counts)):
-            usual = max(start + self.sentences, bisect_left(before, before[start] + self.min_words))
-            stop = min(usual, bisect_left(before, before[start] + self.ample_words))
-            if stop <= len(word_counts):
-                yield start, stop
+    def spans(self, edges: np.ndarray, limits: np.ndarray) -> Stretches:
+        """The shortest span that starts at each sentence, and the shortest that ends at each."""
+        forward, backward = self._from(edges), -self._from(-edges[::-1])[::-1]
+        starts, stops = np.hstack([forward, backward])
+        starts, stops = np.divmod(np.unique(starts * 2**32 + stops), 2**32)
+        in_one_text = stops <= limits[limits.searchsorted(starts, "right")]
+        return starts[in_one_text], stops[in_one_text]
+
+    def bridges(self, spans: Stretches, word_hashes: np.ndarray, limits: np.ndarray) -> Stretches:
+        """For each passage without a span inside it, the bridge whose first word hashes lowest."""
+        starts, stops = spans
+        earliest = np.minimum(stops - self.passage_words + 1, starts)
+        served = _covered(earliest, starts, len(word_hashes))
+        cut_short = _covered(limits - self.passage_words + 1, limits, len(word_hashes))
+        best = passages = np.flatnonzero(~served & ~cut_short)
+        for shift in range(1, self.passage_words - self.ample_words + 1):
+            rival = passages + shift
+            best = np.where(word_hashes[rival] < word_hashes[best], rival, best)
+        best = np.unique(best)
+        return best, best + self.ample_words
+
+    def _from(self, edges: np.ndarray) -> np.ndarray:
+        long_enough = edges.searchsorted(edges + self.min_words)
+        usual = np.maximum(np.arange(len(edges)) + self.sentences, long_enough)
+        stop = np.minimum(usual, edges.searchsorted(edges + self.ample_words))
+        return np.stack([edges[stop < len(edges)], edges[stop[stop < len(edges)]]])
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences, which together make up the text, unless that is all white space."""
-    return [] if text.isspace() else _SENTENCE.findall(text)
+    """The sentences, which together make up the text, unless that is all ASCII white space."""
+    return _SENTENCE.findall(text) if _SPACED_WORD.match(text) else []
+
+
+def _hash_stretches(word_hashes: np.ndarray, stretches: Stretches, base: int) -> np.ndarray:
+    """A polynomial in the words of each stretch, from the prefix sums of one in all words."""
+    starts, stops = stretches
+    powers, inverses = (
+        np.cumprod(np.full(len(word_hashes), factor, np.uint64))
+        for factor in (base, pow(base, -1, 2**64))
+    )
+    sums = np.insert(np.cumsum(word_hashes * powers), 0, 0)
+    return scramble((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
 
 
 def _hash_spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
-    """The spans of each text: a 96-bit hash, the sentences, and whether the text had it before."""
-    hashes, bounds, again, counts = [], [], [], []
-    for text in texts.to_pylist():
-        words = [sentence.lower().split() for sentence in split_sentences(text)]
-        digests = b"".join(xxhash.xxh3_64_digest(" ".join(own).encode()) for own in words)
-        spans, seen = rule.spans([len(own) for own in words]), set()
-        for start, stop in spans:
-            digest = xxhash.xxh3_128_digest(digests[8 * start : 8 * stop])
-            hashes.append(digest)
-            again.append(digest in seen)
-            seen.add(digest)
-        bounds += spans
-        counts.append(len(spans))
-    hashes = np.frombuffer(b"".join(hashes), _SPAN_HASH)
-    starts, stops = np.array(bounds, np.int32).reshape(-1, 2).T
-    columns = [hashes["high"], hashes["low"], starts, stops - starts, np.array(again, bool)]
+    """Each text's spans and bridges: a hash, the place, and whether the text repeats a span."""
+    sentences = [split_sentences(text) for text in texts.to_pylist()]
+    words = Words.split(pc.utf8_lower(pa.array(chain.from_iterable(sentences), pa.string())))
+    limits, word_hashes = words.offsets[offsets_of(list(map(len, sentences)))], words.hashes()
+
+    spans = rule.spans(words.offsets, limits)
+    starts, stops = np.hstack([spans, rule.bridges(spans, word_hashes, limits)])
+    high, low = (_hash_stretches(word_hashes, (starts, stops), base) for base in _BASES)
+    text, is_span = limits.searchsorted(starts, "right") - 1, np.arange(len(starts)) < len(spans[0])
+    again = pd.DataFrame({"text": text, "hash": high}).duplicated().to_numpy() & is_span
+
+    narrow = (own.astype(np.int32) for own in (low, starts - limits[text], stops - starts))
+    columns = [high, *narrow, again]
     fields = pa.StructArray.from_arrays(columns, ["high", "low", "first", "length", "again"])
-    return lists_of(offsets_of(counts), fields)
+    order = np.argsort(starts, kind="stable")
+    return lists_of(starts[order].searchsorted(limits), fields.take(order))
+
 
+def _rest(text: str, cuts: list[dict]) -> tuple[str, int]:
+    """What is left of a text, and how many of its sentences went whole."""
+    sentences = split_sentences(text)
+    edges = offsets_of([len(sentence.encode().split()) for sentence in sentences]).tolist()
+    starts, lengths = np.array([(cut["first"], cut["length"]) for cut in cuts]).T
+    stays = (~_covered(starts, starts + lengths, edges[-1])).tolist()
+    parts = []
+    for sentence, (start, stop) in zip(sentences, pairwise(edges)):
+        own = stays[start:stop]
+        if any(own) and own.count(False) <= _CHANCE_WORDS:
+            parts.append(sentence)
+        elif any(own):
+            parts.append("".join(compress(_SPACED_WORD.findall(sentence), own)))
+    return "".join(parts), len(sentences) - len(parts)
 
-def _without_sentences(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    def rest(text: str, removed: set[int]) -> str:
-        return "".join(own for i, own in enumerate(split_sentences(text)) if i not in removed)
 
-    rows = zip(texts.to_pylist(), numbers.to_pylist())
-    return pa.array([rest(text, set(own)) if own else None for text, own in rows], pa.string())
+def _rests(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    rows = ((text.as_py(), own.as_py()) for text, own in zip(texts, cuts))
+    return pa.array([_rest(text, own) if own else None for text, own in rows], _REST)
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut repeated spans out of ``text``, and add ``removed_sentences`` and ``removed_chars``.
 
     Spans are compared without regard to case and spacing. The first occurrence is the earliest one
-    in the document with the smallest id. Rows without an id come last, and rows that share an id,
+    in the document with the smallest id. A bridge goes only if an earlier document has it, and the
+    other words of its sentences stay. Rows without an id come last, and rows that share an id,
     such as repeated rows, are not earlier than one another. Every row stays, even if no text is
     left, and a text without repeats stays exactly as it was, null included.
     """
@@ -105,19 +168,16 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     repeated = stored(holders.where("n > 1").drop("n"))
 
     later = spans.join(repeated, ["high", "low"]).where(F.col("again") | (turn > F.col("owner")))
-    covered = later.select(
-        F.struct("doc_id", "content").alias("key"),
-        F.explode(F.sequence("first", F.expr("first + length - 1"))).alias("sentence"),
-    )
-    cuts = covered.groupBy("key").agg(F.collect_set("sentence").alias("sentences"))
+    by_row = later.groupBy(F.struct("doc_id", "content").alias("key"))
+    cuts = by_row.agg(F.collect_set(F.struct("first", "length")).alias("cuts"))
 
     text = F.col("doc.text")
-    to_cut = F.when(F.col("sentences").isNotNull(), F.make_valid_utf8(text))
-    rest = F.arrow_udf(_without_sentences, "string")(to_cut, "sentences")
+    to_cut = F.when(F.col("cuts").isNotNull(), F.make_valid_utf8(text))
+    rest = F.arrow_udf(_rests, "text string, sentences long")(to_cut, "cuts")
     rows = packed(docs).join(cuts, "key", "left").withColumn("rest", rest)
     return unpacked(
         rows,
-        text=F.coalesce("rest", text),
-        removed_sentences=F.coalesce(F.array_size("sentences"), F.lit(0)).cast("long"),
-        removed_chars=F.coalesce(F.length(text) - F.length("rest"), F.lit(0)).cast("long"),
+        text=F.coalesce("rest.text", text),
+        removed_sentences=F.coalesce("rest.sentences", F.lit(0)),
+        removed_chars=F.coalesce(F.length(text) - F.length("rest.text"), F.lit(0)).cast("long"),
     )

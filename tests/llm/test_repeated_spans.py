@@ -1,8 +1,15 @@
 """Later occurrences of a passage go, and everything else stays as it was."""
 
+import re
+from itertools import accumulate
+from random import Random
+
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from skytally.llm import queries
 from skytally.llm.repeated_spans import SpanRule, remove_repeated_spans, split_sentences
@@ -10,17 +17,45 @@ from tests.comparing import values
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
 
 
+def plain_spans(edges: list[int]) -> set[tuple[int, int]]:
+    """From each edge of a sentence, walk both ways until the run is long enough."""
+    spans = set()
+    for i, edge in enumerate(edges):
+        for walk in (edges[i + 1 : i + 31], edges[max(i - 30, 0) : i][::-1]):
+            for sentences, other in enumerate(walk, start=1):
+                if abs(other - edge) >= (20 if sentences >= 3 else 30):
+                    spans.add((min(edge, other), max(edge, other)))
+                    break
+    return spans
+
+
+def plain_bridges(words: list[bytes], spans: set) -> set[tuple[int, int]]:
+    served = {passage for start, stop in spans for passage in range(stop - 50, start)}
+    passages = set(range(len(words) - 50)) - served
+    starts = (min(range(p, p + 22), key=lambda i: xxh3_64_intdigest(words[i])) for p in passages)
+    return {(start, start + 30) for start in starts}
+
+
 def one_pass(texts: list[str]) -> list[str]:
-    """Read the texts in order, remembering every span."""
+    """Read the texts in order, remembering every span and bridge."""
     seen, results = set(), []
     for text in texts:
-        sentences, removed = split_sentences(text), set()
-        words = [tuple(sentence.lower().split()) for sentence in sentences]
-        for start, stop in SpanRule().spans([len(own) for own in words]):
+        sentences = [re.findall(r"(?a)\s*\S+\s*", own) for own in split_sentences(text)]
+        words = [word.lower().encode().strip() for own in sentences for word in own]
+        edges = list(accumulate(map(len, sentences), initial=0))
+        spans = plain_spans(edges)
+        bridges = {(a, b): tuple(words[a:b]) for a, b in plain_bridges(words, spans)}
+        removed = {i for place, bridge in bridges.items() if bridge in seen for i in range(*place)}
+        for start, stop in sorted(spans):
             if (span := tuple(words[start:stop])) in seen:
                 removed.update(range(start, stop))
             seen.add(span)
-        results.append("".join(own for i, own in enumerate(sentences) if i not in removed))
+        seen.update(bridges.values())
+        rest = []
+        for edge, own in zip(edges, sentences):
+            left = [word for i, word in enumerate(own, edge) if i not in removed]
+            rest += own if left and len(own) - len(left) <= 3 else left
+        results.append("".join(rest))
     return results
 
 
@@ -35,9 +70,37 @@ def test_sentences_end_at_punctuation_before_a_blank_and_at_line_breaks():
 
 
 def test_spans_stretch_over_short_sentences_and_shrink_over_long_ones():
-    assert SpanRule().spans([9, 9, 9, 9]) == [(0, 3), (1, 4)]
-    assert SpanRule().spans([5, 5, 5, 5, 1]) == [(0, 4), (0, 5)]
-    assert SpanRule().spans([55]) == [(0, 1)] and SpanRule().spans([2, 2, 2]) == []
+    def spans(word_counts: list[int]) -> list[tuple[int, int]]:
+        edges = np.cumsum([0, *word_counts])
+        return list(zip(*edges.searchsorted(SpanRule().spans(edges, edges[[0, -1]]))))
+
+    assert spans([9, 9, 9, 9]) == [(0, 3), (1, 4)]
+    assert spans([5, 5, 5, 5, 1]) == [(0, 4), (0, 5)]
+    assert spans([55]) == [(0, 1)] and spans([2, 2, 2]) == []
+
+
+def test_a_bridge_has_to_fit_into_a_passage():
+    with pytest.raises(ValueError):
+        SpanRule(ample_words=60)
+
+
+def test_passages_are_found_in_mid_sentence_and_without_punctuation(spark):
+    random, texts = Random(3), []
+
+    def words(mark: str, count: int, sentence_words: int) -> list[str]:
+        ends = (random.randrange(sentence_words) == 0 for _ in range(count))
+        return [f"{mark}{random.randrange(10**9)}" + "." * end for end in ends]
+
+    for sentence_words in (4, 12, 25, 10**6) * 40:
+        passage = words("shared", 51, sentence_words)
+        for _ in range(2):
+            before, after = (words("own", random.randrange(70), sentence_words) for _ in range(2))
+            texts.append(" ".join(before + passage + after))
+    cut = remove_repeated_spans(corpus(spark, texts))
+    found = [text for _, text in values(cut, "doc_id", "text")]
+    assert found == one_pass(texts) and found[::2] == texts[::2]
+    for text, rest in zip(texts[1::2], found[1::2]):
+        assert rest.count("own") == text.count("own") and rest.count("shared") <= 51 - 20
 
 
 def test_only_later_occurrences_are_removed(spark):
@@ -62,6 +125,7 @@ def test_only_later_occurrences_are_removed(spark):
     wanted = [(i, after, len(before or "") - len(after or "")) for i, before, after in cases]
     assert values(found, "doc_id", "text", "removed_chars") == wanted
     assert remove_repeated_spans(corpus(spark, [])).isEmpty()
+    assert values(remove_repeated_spans(corpus(spark, [None])), "text") == [(None,)]
 
 
 def test_the_query_equals_one_pass_in_order(spark, sample_dir):
