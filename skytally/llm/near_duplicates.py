@@ -11,7 +11,8 @@
 Only short lists are turned into pairs. The members of a crowded list, which a big group of copies
 or a common passage makes, are listed again by the rarest values of their full sets. That filter is
 exact and far tighter. Each member is then checked against one central member, which settles a
-group of copies in linear time, and only members that still lie in different components are paired.
+group of copies in linear time. Members that still lie in different components are compared in bulk,
+by how much they can share at most, and only those that pass are paired.
 
 Nothing is capped. A true link is lost only if step 3 misjudges it, with odds below ``miss_rate``.
 """
@@ -33,6 +34,7 @@ from skytally.llm.components import connected_components, relabelled
 from skytally.llm.frames import is_small, lookup, packed, row_key, stored, unpacked
 
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SHARD_MEMBERS = 1024
 
 
 @dataclass(frozen=True)
@@ -165,21 +167,41 @@ def _star_pairs(lists: DataFrame) -> DataFrame:
     return met.groupBy(F.col("node").alias("b")).agg(F.max("leader")["node"].alias("a"))
 
 
-def _unsettled_pairs(lists: DataFrame, components: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs that meet in a list, could share enough, and are not yet connected.
-
-    One side is always outside the list's largest component, so that is never paired with itself.
-    """
+def _unsettled_members(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists that span components. A ``stray`` is outside the largest component of its list."""
     members = stored(relabelled(lists, components, "node", "component"))
     sizes = members.groupBy("value", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("value").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    strays = members.join(stored(mixed), "value").where("component != largest")
-    own = ("size", "left", "component")
-    met = _side(stored(strays), "a", *own).join(_side(members, "b", *own), "value")
-    once = (F.col("component_b") == F.col("largest")) | F.expr("component_a < component_b")
-    could = settings.is_enough(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"))
-    return met.where(once & could).select("a", "b").distinct()
+    kind = F.struct("size", "left", F.expr("component != largest AS stray")).alias("kind")
+    return stored(members.join(stored(mixed), "value").select("value", "node", "component", kind))
+
+
+def _compatible_kinds(members: DataFrame, settings: MinHash) -> DataFrame:
+    """The pairs of kinds in each list that could share enough, the first being a kind of strays.
+
+    Whether two members could depends only on their ``size`` and ``left``. So a million pages of one
+    template, each with too much text of its own, are ruled out by one comparison.
+    """
+    kinds = members.groupBy("value", "kind").count()
+    strays = kinds.where("kind.stray").selectExpr("value", "kind AS kind_a")
+    shards = f"ceil(count / {_SHARD_MEMBERS}) AS shards"
+    met = strays.join(kinds.selectExpr("value", "kind AS kind_b", shards), "value")
+    most = F.least("kind_a.left", "kind_b.left")
+    return stored(met.where(settings.is_enough(most, F.col("kind_a.size"), F.col("kind_b.size"))))
+
+
+def _unsettled_pairs(members: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The members of compatible kinds that are not yet connected. A numerous kind is sharded."""
+    own = ("kind", "component")
+    shards = kinds.select("value", "kind_b", "shards").distinct()
+    strays = _side(members, "a", *own).join(kinds, ["value", "kind_a"])
+    strays = strays.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+    others = _side(members, "b", *own).join(shards, ["value", "kind_b"])
+    others = others.withColumn("shard", F.pmod(F.xxhash64("b"), "shards"))
+    met = strays.join(others.hint("merge"), ["value", "kind_b", "shard"])
+    once = "NOT kind_b.stray OR component_a < component_b"
+    return stored(met.where(once).select("a", "b").distinct())
 
 
 def _components(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
@@ -201,9 +223,11 @@ def _components(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> Data
     stars = _plausible(_star_pairs(exact_lists), sketches, settings)
     components = connected_components(_verified(pairs.union(stars), sets, settings))
 
-    rest = stored(_unsettled_pairs(exact_lists, components, settings))
-    if rest.isEmpty():
+    members = _unsettled_members(exact_lists, components)
+    kinds = _compatible_kinds(members, settings)
+    if kinds.isEmpty():
         return components
+    rest = _unsettled_pairs(members, kinds)
     more_links = _verified(_plausible(rest, sketches, settings), sets, settings)
     return connected_components(components.toDF("a", "b").union(more_links))
 

@@ -34,7 +34,8 @@ def edited(text: str, edits: int, random: Random) -> str:
     return " ".join(words)
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SHARD_MEMBERS", 2)
     random, numbers = Random(5), [str(n) for n in range(400)]
     texts = [
         *ODD_TEXTS * 2,
@@ -68,6 +69,13 @@ def test_crowds_cost_a_few_pairs_per_document(spark, monkeypatch):
     assert sum(checked) < 1500
 
 
+def test_pages_of_one_template_are_ruled_out_without_meeting(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_unsettled_pairs")
+    # Each page has 56 of its 71 shingles from the template: enough to be listed, but not linked.
+    pages = [" ".join(f"{n}.{i}" for i in range(15)) + " " + prose(2, 60) for n in range(500)]
+    assert near_duplicate_groups(corpus(spark, pages)).where("kept").count() == len(pages)
+
+
 def test_dropping_keeps_one_row_of_each_group_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     a, b, c = (prose(seed, 50) for seed in range(3))
