@@ -2,7 +2,8 @@
 
 Both blocks get a cover tree. For nodes with centres q and r and covering radii a and b, no pair of
 their points scores above ``q.r + a|r| + b|q| + ab`` (Curtin and Ram, 2014). A pair of nodes is
-skipped if that is less than the worst k-th score among the queries of the first.
+skipped if that is less than the worst k-th score among the queries of the first. In a leaf of the
+queries' tree the same test is made for each query alone, with a = 0.
 """
 
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ _MAX_CHILDREN = 16
 # Widens bounds, relative to the scores, by far more than their rounding error.
 _SLACK = 1e-9
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+_EXACT_DOUBLES = 2.0**52
 
 
 @dataclass
@@ -81,6 +83,7 @@ class DualTreeSearch:
         self._queries, self._rows, self._k = queries, rows, k
         self.scores = np.full((len(queries.ids), k), _LOWEST)
         self.ids = np.full((len(queries.ids), k), _HIGHEST)
+        self._is_also_query = np.isin(rows.ids, queries.ids)
         self.pairs_scored = 0
         pending = [(queries.root, [rows.root])]
         while pending:
@@ -92,27 +95,38 @@ class DualTreeSearch:
 
     def _visit(self, group: Node, nodes: list[Node]) -> list[tuple[Node, list[Node]]]:
         """Prune ``nodes`` for a group of queries. Return further visits, the best one last."""
-        bounds = self._bounds(group, nodes)
+        bounds = self._bounds(group.members[:1], group.radius, nodes)[0]
         worst = float(self.scores[group.members, -1].min())
         nodes = [nodes[i] for i in np.argsort(bounds) if bounds[i] >= worst]
         inner = [node for node in nodes if node.children]
         if nodes and group.children and all(node.radius <= group.radius for node in inner):
             return [(child, nodes) for child in group.children]
-        if leaves := [node.members for node in nodes if not node.children]:
-            self._score(group.members, np.concatenate(leaves))
+        if leaves := [node for node in nodes if not node.children]:
+            hopes = self._bounds(group.members, 0.0, leaves).max(axis=1)
+            hopeful = group.members[hopes >= self.scores[group.members, -1]]
+            if len(hopeful):
+                self._score(hopeful, np.concatenate([self._rivals(leaf) for leaf in leaves]))
         return [(group, node.children) for node in inner]
 
-    def _bounds(self, group: Node, nodes: list[Node]) -> np.ndarray:
-        query, centres = group.members[0], [node.members[0] for node in nodes]
+    def _bounds(self, queries: np.ndarray, radius: float, nodes: list[Node]) -> np.ndarray:
+        """For each query and node, the most that a point within ``radius`` of the query scores."""
+        centres = [node.members[0] for node in nodes]
         radii = np.array([node.radius for node in nodes])
-        own_norm, norms = self._queries.norms[query], self._rows.norms[centres]
-        leeway = (own_norm + group.radius) * (norms + radii) * (1 + _SLACK) - own_norm * norms
-        of_centres = self._rows.points[centres] @ self._queries.points[query]
+        own_norms, norms = self._queries.norms[queries, None], self._rows.norms[centres]
+        leeway = (own_norms + radius) * (norms + radii) * (1 + _SLACK) - own_norms * norms
+        of_centres = self._queries.points[queries] @ self._rows.points[centres].T
         return np.maximum(of_centres + leeway, _LOWEST)
 
+    def _rivals(self, leaf: Node) -> np.ndarray:
+        """A leaf's rows. Of equal vectors only k + 1 ids can win, one of them the query's own."""
+        if leaf.radius > 0 or self._rows.norms[leaf.members[0]] >= _EXACT_DOUBLES:
+            return leaf.members
+        ids = self._rows.ids[leaf.members]
+        return leaf.members[ids <= np.unique(ids)[: self._k + 1][-1]]
+
     def _products(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact products: in doubles while those hold every partial sum, else in big integers."""
-        if self._queries.norms[queries].max() * self._rows.norms[rows].max() < 2.0**52:
+        if self._queries.norms[queries].max() * self._rows.norms[rows].max() < _EXACT_DOUBLES:
             return (self._queries.points[queries] @ self._rows.points[rows].T).astype(np.int64)
         exact = self._queries.vectors[queries].astype(object) @ self._rows.vectors[rows].T
         return exact.clip(-_HIGHEST, _HIGHEST).astype(np.int64)
@@ -120,14 +134,22 @@ class DualTreeSearch:
     def _score(self, queries: np.ndarray, rows: np.ndarray) -> None:
         """Merge the products of some queries and rows into the results, a million at a time."""
         self.pairs_scored += len(queries) * len(rows)
-        k = self._k
-        for part in np.array_split(rows, 1 + len(queries) * len(rows) // 2**20):
+        for part in np.array_split(rows, min(1 + len(queries) * len(rows) // 2**20, len(rows))):
             products, ids = self._products(queries, part), self._rows.ids[part]
-            products[self._queries.ids[queries, None] == ids] = _LOWEST
-            scores = np.hstack([self.scores[queries], products])
-            ids = np.hstack([self.ids[queries], np.broadcast_to(ids, products.shape)])
-            query, column = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
-            scores, ids = scores[query, column], ids[query, column]
-            order = np.lexsort((ids, ~scores, query))
-            best = order[query.searchsorted(np.arange(len(queries)))[:, None] + np.arange(k)]
-            self.scores[queries], self.ids[queries] = scores[best], ids[best]
+            own = np.flatnonzero(self._is_also_query[part])
+            query, column = np.nonzero(self._queries.ids[queries, None] == ids[own])
+            products[query, own[column]] = _LOWEST
+            least = self.scores[queries, -1:]
+            if least.min() == _LOWEST and len(part) > self._k:
+                least = np.maximum(least, np.partition(products, -self._k, axis=1)[:, [-self._k]])
+            query, column = np.divmod(np.flatnonzero(products >= least), len(part))
+            self._merge(queries[query], products[query, column], ids[column])
+
+    def _merge(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Let single matches take the places of worse ones."""
+        touched = np.unique(queries)
+        queries = np.concatenate([queries, touched.repeat(self._k)])
+        scores, ids = np.append(scores, self.scores[touched]), np.append(ids, self.ids[touched])
+        order = np.lexsort((ids, ~scores, queries))
+        best = order[queries[order].searchsorted(touched)[:, None] + np.arange(self._k)]
+        self.scores[touched], self.ids[touched] = scores[best], ids[best]

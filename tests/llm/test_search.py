@@ -37,6 +37,10 @@ def test_clustered_vectors_are_mostly_pruned():
     assert searched(vectors, k=5).pairs_scored < 0.25 * 300 * 3000
 
 
+def test_a_crowd_of_equal_vectors_costs_no_more_than_a_few():
+    assert searched(np.full((2000, 8), 7), k=5).pairs_scored == 200 * 6
+
+
 def test_every_node_covers_its_members_and_nests_its_centre():
     block = Block(np.arange(500), np.random.default_rng(3).integers(-99, 99, (500, 4)), leaf_size=4)
     pending = [block.root]
