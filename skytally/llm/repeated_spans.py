@@ -25,7 +25,8 @@ from skytally.llm.frames import packed, row_key, stored, unpacked
 
 # A sentence ends at a line break, or at closing punctuation, and takes the white space after it.
 _SENTENCE = re.compile(
-    r"""\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!["')\]]*+(?:\s|\Z)))*+[.!?。！？]*+["')\]]*+\s*+""",
+    r"""\s*+(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!["')\]]*+(?:\s|\Z)))*+"""
+    r"""[.!?。！？]*+["')\]]*+\s*+""",
     re.ASCII,
 )
 _SPACED_WORD = re.compile(r"\s*+\S++\s*+", re.ASCII)
