@@ -299,6 +299,18 @@ def _obsolete(warehouse: Warehouse, args: Args) -> None:
         print(folder.path)
 
 
+@_command(
+    "consumed",
+    _option("topic"),
+    _option("consumers", nargs="+", help="the names of all consumers that read the topic"),
+)
+def _consumed(warehouse: Warehouse, args: Args) -> None:
+    """List the batches of a topic that a retention policy may remove."""
+    checkpoints = [warehouse.checkpoint(name) for name in args.consumers]
+    for batch in consumers.consumed_batches(warehouse.topic(args.topic), checkpoints):
+        print(batch.path)
+
+
 @_command(
     "run",
     _SOURCE,

@@ -1,5 +1,7 @@
 """A message topic kept in a folder, as JSON Lines."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ class Topic:
         """The ``path`` of each published file."""
         return list_files(self.spark, self.folder.create().path)
 
+    def settled_batches(self) -> list[Folder]:
+        """All batches but each producer's last, by which a restart recognises its replay."""
+        by_producer = defaultdict(dict)
+        for batch in self.folder.glob("batch-*"):
+            producer, _, number = batch.name.rpartition("-")
+            if number.isdigit():
+                by_producer[producer][int(number)] = batch
+        return [own[number] for own in by_producer.values() for number in sorted(own)[:-1]]
+
     def subscribe(self, max_files: int = MAX_FILES) -> DataFrame:
         """The messages as a stream of deliveries, each received once, as it is published."""
         messages = file_stream(self.spark, MESSAGE, max_files).json((self.folder / "batch-*").path)

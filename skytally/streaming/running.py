@@ -92,15 +92,20 @@ def finish(query: StreamingQuery, seconds: float | None = None) -> None:
         query.stop()
 
 
-def files_waiting(files: DataFrame, checkpoint: Folder) -> int:
-    """How many of the landed ``files`` the stream with this checkpoint has yet to store."""
+def unstored_files(files: DataFrame, checkpoint: Folder) -> DataFrame:
+    """Those of the landed ``files`` that the stream with this checkpoint has yet to store."""
     commits = [int(commit.name) for commit in checkpoint.glob("commits/*") if commit.name.isdigit()]
     if not commits:
-        return files.count()
+        return files
     log = files.sparkSession.read.json((checkpoint / "sources/0").path, "path string, batchId long")
     # The stream's log holds escaped URLs, and a listing plain ones.
     taken = log.where(F.col("batchId") <= max(commits)).selectExpr(
         "url_decode(replace(path, '+', '%2B')) AS path"
     )
     plain = F.regexp_replace("path", ":/+", ":/").alias("path")
-    return files.select(plain).join(taken.select(plain), "path", "anti").count()
+    return files.select(plain).join(taken.select(plain), "path", "anti")
+
+
+def files_waiting(files: DataFrame, checkpoint: Folder) -> int:
+    """The size of a stream's backlog among ``files``."""
+    return unstored_files(files, checkpoint).count()

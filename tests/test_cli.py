@@ -7,7 +7,8 @@ import pytest
 
 from skytally.cli import main
 from skytally.plans.full_run import RunFailed
-from tests.builders import record, state
+from skytally.schemas import SNAPSHOT
+from tests.builders import land, poll, record, state
 from tests.comparing import stated_result, values
 
 
@@ -76,6 +77,32 @@ def test_json_responses_are_streamed_once_across_restarts(warehouse, run, tmp_pa
     assert warehouse.topic("flat").read().count() == 3
 
 
+def test_a_topic_needs_only_what_a_consumer_has_yet_to_store(warehouse, run, tmp_path, capsys):
+    def publish(*numbers: int) -> None:
+        for number in numbers:
+            land(tmp_path / "polls", [poll(number, [state(number)])], SNAPSHOT)
+        run("produce", "envelope", tmp_path / "polls", "polls", "--catch-up", "--max-files", 1)
+
+    def consumed(*names: str) -> list[str]:
+        capsys.readouterr()
+        run("consumed", "polls", *names)
+        return capsys.readouterr().out.splitlines()
+
+    publish(0, 1)
+    first, second = warehouse.topic("polls").folder.glob("batch-*")
+    assert consumed("envelope") == []
+    run("consume", "envelope", "polls", "--topic", "--catch-up")
+    assert consumed("envelope") == [first.path]
+    publish(2, 3)
+    assert consumed("envelope") == [first.path, second.path]
+    assert consumed("envelope", "not_started") == []
+
+    first.remove()
+    second.remove()
+    run("consume", "envelope", "polls", "--topic", "--catch-up")
+    assert warehouse.raw.read().count() == warehouse.raw.read().distinct().count() == 4
+
+
 def test_only_a_named_query_runs_without_a_warehouse(spark, awkward_dir, capsys):
     main(["query", "region_counts", awkward_dir])
     assert "EUROPE" in capsys.readouterr().out
