@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, the last being the data folder. Its result is written as
 Parquet to the shared folder and read again by the next, so a lost executor never repeats an earlier
-stage. All but the last return the columns of the documents. Nulls, empty texts and repeated rows
-are treated as each operator describes, and a stage that is given no rows returns none.
+stage. All but the last return the columns of the documents. Every stage reads whole texts, however
+long, passes further columns through whatever their names, and returns no rows if it is given none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from skytally.llm import mixing, near_duplicates, pieces, pii, toxicity
 from skytally.llm.frames import stored
 from skytally.llm.inputs import read_documents, tokenizer_file
 from skytally.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, trained_toxicity_model
+from skytally.session import build_session
+from skytally.sources.folders import Folder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -20,12 +24,18 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network, trained on the data folder's labels, finds toxic."""
+    """Drop the documents that a network, trained on the data folder's labels, finds toxic.
+
+    Only the text counts, with null as empty, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, trained_toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and all empty ones."""
+    """Keep the document with the smallest id of each group of near copies, and all empty ones.
+
+    Of repeated rows one stays. A row without an id stays unless it has a near copy with one.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -35,13 +45,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat sources below their target weight and thin out those above it. Empty texts go."""
+    """Repeat sources below their target weight and thin out those above it. Empty texts go.
+
+    So do null texts. Null is a source like any other, and a repeated row counts each time.
+    """
     mixture = mixing.mix_sources(docs, mixing.repeating_weights(SOURCE_WEIGHTS))
     return _recounted(mixture.documents())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and ``n_tokens``."""
+    """Replace each text by its SentencePiece ``ids`` and ``n_tokens``: none if null or empty."""
     return pieces.SentencePiece(spark, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
 
 
@@ -60,3 +73,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Keep each stage's result in a folder of ``out_dir``, and count the rows that each leaves.
+
+    A result is published by one rename. After a crash, the same call goes on with the first stage
+    that has none. Results that were made from other files of documents are refused.
+    """
+    docs = read_documents(spark, data_dir)
+    files, counts = sorted(docs.inputFiles()), {"documents": docs.count()}
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        result = Folder(spark, out_dir) / f"{number}-{name}"
+        if not result.exists():
+            with result.publishing() as draft:
+                stage(spark, docs, data_dir).write.parquet(draft.path)
+                (draft / "_made_from").write_lines(files)
+        elif (result / "_made_from").read_lines() != files:
+            raise FileExistsError(f"{result.path} was made from other documents")
+        docs = spark.read.parquet(result.path)
+        counts[name] = docs.count()
+    return counts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets a folder per stage; finished stages are skipped")
+    args = parser.parse_args()
+    for name, rows in run_into(build_session(), args.data_dir, args.out_dir).items():
+        print(f"{name:<14}{rows:>16,}")
+
+
+if __name__ == "__main__":
+    main()
