@@ -11,6 +11,7 @@ from skytally.llm.fingerprints import fingerprints
 from skytally.llm.frames import stored
 from skytally.llm.inputs import tokenizer_file
 from tests.comparing import rows, values
+from tests.crashing import Crash
 from tests.llm.corpora import ODD_TEXTS, corpus, needs_tokenizers, prose, with_clashes
 
 pytestmark = needs_tokenizers
@@ -51,6 +52,25 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_crashed_run_goes_on_where_it_stopped(spark, corpus_dir, tmp_path, monkeypatch):
+    def crash(spark, docs, data_dir):
+        raise Crash
+
+    def halve(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def run(first, second, data_dir=corpus_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_into(spark, data_dir, f"{tmp_path}/out")
+
+    with pytest.raises(Crash):
+        run(corpus_pipeline.redact_personal_data, crash)
+    assert run(crash, halve) == {"documents": 200, "first": 200, "second": 100}
+    corpus(spark, ["other"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError):
+        run(halve, halve, str(tmp_path))
+
+
 def test_redaction_mixing_and_fingerprints_run_no_python(spark, corpus_dir, capsys):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     redacted = corpus_pipeline.redact_personal_data(spark, docs, corpus_dir)
