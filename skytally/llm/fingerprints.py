@@ -64,6 +64,9 @@ def fingerprints(
     without words share one fingerprint. Every row gets its own result, whatever its id. Terms are
     reduced in the task that reads them, and one row per document is shuffled, or none if
     ``docs`` is partitioned by id.
+
+    Null counts as empty, a long text is sampled whole, and terms that tie give the same sample. An
+    empty table gives an empty result, and an input column named ``fingerprint`` is replaced.
     """
     others, content = F.struct("*").dropFields("text"), F.xxhash64("text")
     keyed = docs.withColumn("text", whole_text())

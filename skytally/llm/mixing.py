@@ -215,6 +215,9 @@ def mix_sources(
     target, rounded to a word, and no word comes more than ``max_epochs`` times. A text without
     words is never taken. Repeated rows, and rows without an id, count like any others. The plan
     depends on the rows and the ``seed``, and not on how they are partitioned.
+
+    A null text has no words, and a long one fills as many blocks as it takes. An empty table gives
+    an empty mix. Other columns, whatever their names, play no part in the plan.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     # As a struct, a null source equals itself in a join.

@@ -239,6 +239,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     shingle is one shingle, and a text without words is linked to nothing. A component is named
     after its smallest id, and that document is kept. Rows that repeat an id are judged by their own
     texts. A row without an id is kept unless its component has a row with one.
+
+    Null counts as a text without words, and a long text is shingled whole. A similarity exactly at
+    the threshold is a link. Other columns are not read, and an empty table has no groups.
     """
     hashed = docs.select(row_key(), _hashed(settings.shingle_words, settings.sketch_size))
     rows = stored(hashed.select(F.monotonically_increasing_id().alias("row"), "key", "set.*"))

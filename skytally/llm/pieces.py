@@ -159,6 +159,8 @@ class SentencePiece:
         """Add ``ids`` and ``n_tokens``. A null or empty text has no ids. Every row stands alone.
 
         With ``verify`` the ids are decoded at once, and ``round_trip`` says if that gave the text.
+        No text is cut, however long, and of paths that tie the one with the longer last piece wins.
+        An empty table gives an empty result. Input columns named like the added ones are replaced.
         """
         codec, text = self._codec, valid_text()
         if verify:

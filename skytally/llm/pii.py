@@ -198,6 +198,9 @@ def find_personal_data(
     the order of ``recognizers``; those of different kinds may overlap. At the default score, social
     security and landline numbers need a context word, and all other kinds always count. A null or
     empty text has no spans. Every row stands alone, whatever its id.
+
+    A text is searched whole, however long, and an empty table gives an empty result. Other columns
+    pass through, but for one named ``spans``, which is replaced.
     """
     spans = _let(_spans(recognizers, min_score), body="coalesce(text, '')")
     return with_results(docs, F.expr(f"struct({spans} AS spans)"))

@@ -106,6 +106,9 @@ class PpmModel:
 
         The end mark counts as a byte, and is all that a null or empty text has. A model that was
         trained on nothing takes 8 bits for every byte.
+
+        Every row is scored whole and on its own, even if it is repeated or has no id. Other columns
+        are not read, and an empty table gives an empty result.
         """
         order = self.order
         pairs = self.counts.groupBy((F.col("event") % _SYMBOLS**2).alias("event"))

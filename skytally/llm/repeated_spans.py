@@ -161,6 +161,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     other words of its sentences stay. Rows without an id come last, and rows that share an id,
     such as repeated rows, are not earlier than one another. Every row stays, even if no text is
     left, and a text without repeats stays exactly as it was, null included.
+
+    A text is searched whole, however long, and an empty table gives an empty result. Other columns
+    pass through, but for those named like the two added ones, which are replaced.
     """
     hashed = in_slices(lambda texts: _hash_spans(texts, rule), _SPANS, valid_text())
     spans = stored(docs.select(row_key(), hashed.alias("all")).select("key.*", F.inline("all")))

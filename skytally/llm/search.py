@@ -56,6 +56,8 @@ def top_inner_products(
     smaller id. A query is not matched with rows of its own id, and gets fewer than ``k`` rows if
     there are no more. A row whose id or vector is null, or has a null or non-finite component,
     takes no part. A shorter vector continues with zeros. A repeated row counts each time.
+
+    Other columns are not read. If either side has no rows, neither has the result.
     """
     queries, rows = _quantized(queries, scale), _quantized(rows, scale)
     cores = rows.sparkSession.sparkContext.defaultParallelism

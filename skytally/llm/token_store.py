@@ -228,6 +228,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     A null or empty text is just the end id. Every row is written. Rows without an id come last and
     have no index entry. Rows that share an id are ordered by a hash of their texts, and the index
     points to the first. Other columns are not stored. An existing ``path`` is an error.
+
+    No text is cut, however long. An empty table gives a store in which no id is found.
     """
     target = Folder(docs.sparkSession, path)
     if target.exists():

@@ -66,6 +66,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     All windows of a text are scored, and the first of equally bad ones is named. A text without
     words is scored as one empty window. Only the text counts, and nothing is shuffled.
+
+    So null scores like an empty text, and repeated rows score alike. An empty table gives an empty
+    result. Other columns pass through, but for those named like the added ones, which are replaced.
     """
     return with_results(docs, _verdicts(docs, model))
 
