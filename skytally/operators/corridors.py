@@ -3,9 +3,12 @@
 1. Each leg is reduced to a few waypoints, evenly spaced between its two ends.
 2. Several shifted grids, from fine to coarse, each put a leg in the cell of its start, middle and
    end. A leg's density is the number of other legs in all its cells.
-3. A leg is compared only with the densest leg of each of its cells, and follows the densest of them
-   that is near, as in density-peak clustering. So the work is linear, however busy a route is.
-4. A corridor is all the legs that lead to the same root.
+3. A leg is first compared with the densest leg of each of its cells, and follows the densest of them
+   that is in reach, as in density-peak clustering. That gathers a busy route in linear work. The
+   legs that lead to one root are a bundle, and a leg that is left alone is a bundle of one.
+4. Every root then searches exactly for all legs in its reach, and takes its followers to the
+   busiest corridor among them, until no root has a leg of a busier corridor in reach. So a leg stays
+   alone only if no other is in its reach.
 """
 
 from random import Random
@@ -36,6 +39,12 @@ _GRIDS = (0.125, 0.25, 0.25, 0.5, 0.5, 1, 1, 2, 2, 3, 3, 4)
 _WIDTH_PER_LENGTH = 0.25
 _MIN_WIDTH_M = 2000
 
+# A cell of the exact search, in corridor widths. Larger ones mean fewer copies, but more pairs.
+_SEARCH_CELL = 4
+
+# A cell of the exact search with more legs than this is divided among several tasks.
+MAX_CELL_LEGS = 500
+
 
 def _is_flown() -> Column:
     """Whether one aircraft flew a step. A bad fix or a shared address must not bend a path."""
@@ -115,21 +124,40 @@ def _widest_gap(one: str, other: str) -> Column:
     return F.sqrt(F.greatest(*map(F.expr, squares)))
 
 
-def _cells(width_m: float) -> Column:
-    """The cell of a shape in each grid."""
+def _reach(width_m: float) -> str:
+    """SQL for how far another leg may stray from this one, and still be near."""
+    return f"least({width_m}D, greatest(metres * {_WIDTH_PER_LENGTH}D, {_MIN_WIDTH_M}))"
+
+
+def _scales(width_m: float) -> str:
+    """SQL for the widths by which cells are sized: the whole one, halved down to the narrowest."""
+    scales = [width_m]
+    while scales[-1] / 2 >= _MIN_WIDTH_M:
+        scales.append(scales[-1] / 2)
+    return array_of(f"{scale}D" for scale in scales)
+
+
+def _scale(width_m: float) -> Column:
+    """The smallest scale that covers a leg's reach."""
+    return F.expr(f"array_min(filter({_scales(width_m)}, width -> width >= {_reach(width_m)}))")
+
+
+def _cells() -> Column:
+    """The cell of a shape in each grid of its ``scale``."""
     random = Random(0)
 
     def cell(grid: int, size: float) -> str:
         places = (*_START, *_MIDDLE, *_END)
-        sides = (f"floor(shape[{i}] / {size * width_m}D + {random.random()}D)" for i in places)
-        return f"xxhash64({grid}, {', '.join(sides)})"
+        sides = (f"floor(shape[{i}] / ({size}D * scale) + {random.random()}D)" for i in places)
+        return f"xxhash64({grid}, scale, {', '.join(sides)})"
 
     return F.expr(array_of(cell(grid, size) for grid, size in enumerate(_GRIDS)))
 
 
 def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
     """Each ``leg`` with the ``peak`` of each cell that it shares: at most one per grid."""
-    placed = legs.select("leg", F.explode(_cells(width_m)).alias("cell"))
+    scaled = legs.withColumn("scale", _scale(width_m))
+    placed = scaled.select("leg", F.explode(_cells()).alias("cell"))
     crowds = broadcast_if_small(placed.groupBy("cell").count().where("count > 1"))
     density = F.expr("sum(count - 1) OVER (PARTITION BY leg)")
     shared = checkpointed(placed.join(crowds, "cell").withColumn("density", density))
@@ -138,25 +166,100 @@ def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
     return others.select("leg", "peak").distinct()
 
 
-def _roots(legs: DataFrame, width_m: float) -> DataFrame:
-    """Each ``leg`` that follows another, and the ``leader`` at the end of that chain."""
+def _followed(rows: DataFrame, name: str, follows: DataFrame) -> DataFrame:
+    """Move the column ``name`` to the end of its chain in ``follows`` (``leg`` and ``leader``)."""
+    # A leader always outranks its follower, so chains end. Each pass halves them.
+    while True:
+        onward = follows.join(follows.toDF("leader", "further"), "leader", "left")
+        if onward.where("further IS NOT NULL").isEmpty():
+            break
+        follows = checkpointed(onward.selectExpr("leg", "coalesce(further, leader) AS leader"))
+    led = rows.join(follows.toDF(name, "leader"), name, "left")
+    return checkpointed(led.withColumn(name, F.coalesce("leader", name)).drop("leader"))
+
+
+def _bundled(legs: DataFrame, width_m: float) -> DataFrame:
+    """Add the ``root`` to which the peaks lead each leg: itself, if none is in reach."""
     peaks = legs.selectExpr("leg AS leader", "shape AS peak_shape")
-    reach = F.expr(f"least({width_m}D, greatest(metres * {_WIDTH_PER_LENGTH}D, {_MIN_WIDTH_M}))")
     follows = checkpointed(
         peak_candidates(legs, width_m)
         .withColumn("leader", F.col("peak.leg"))
         .join(peaks, "leader")
         .join(legs, "leg")
-        .where(_widest_gap("shape", "peak_shape") <= reach)
+        .where(_widest_gap("shape", "peak_shape") <= F.expr(_reach(width_m)))
         .groupBy("leg")
         .agg(F.max("peak")["leg"].alias("leader"))
     )
-    # A leader is always denser than its follower, so chains end. Each pass halves them.
+    return _followed(legs.withColumn("root", F.col("leg")), "root", follows)
+
+
+def bundles_in_reach(
+    legs: DataFrame, width_m: float, max_cell_legs: int = MAX_CELL_LEGS
+) -> DataFrame:
+    """Each ``root`` with the root of every ``other`` bundle that has a leg in its reach.
+
+    At each scale, a leg lives in the cell of its two ends. A root visits all cells of its own scale
+    that its reach overlaps. The legs of a crowded cell are dealt into shards, and it visits each.
+    """
+    places = (*_START, *_END)
+    sides = [f"side_{i}" for i in places]
+
+    def side(place: int, offset: str = "0") -> str:
+        return f"floor((shape[{place}] + {offset}) / ({_SEARCH_CELL} * scale))"
+
+    homes = legs.selectExpr("*", f"explode({_scales(width_m)}) AS scale").selectExpr(
+        "leg",
+        "root AS other",
+        "shape AS other_shape",
+        f"xxhash64(scale, {', '.join(map(side, places))}) AS cell",
+    )
+    visits = legs.where("leg = root").withColumns(
+        {"reach": F.expr(_reach(width_m)), "scale": _scale(width_m)}
+    )
+    for name, place in zip(sides, places):
+        # The extra metre keeps a leg exactly on the limit from being lost to floating-point error.
+        overlapped = f"sequence({side(place, '-reach - 1')}, {side(place, 'reach + 1')})"
+        visits = visits.withColumn(name, F.explode(F.expr(overlapped)))
+    visits = visits.select("root", "shape", "reach", F.xxhash64("scale", *sides).alias("cell"))
+
+    needed = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {max_cell_legs}) AS shards"))
+    crowded = broadcast_if_small(needed.where("shards > 1"))
+    own_shard = F.expr("pmod(xxhash64(leg), coalesce(shards, 1))")
+    every_shard = F.expr("explode(sequence(0, coalesce(shards, 1) - 1))")
+    residents = homes.join(crowded, "cell", "left").withColumn("shard", own_shard)
+    visitors = visits.join(crowded, "cell", "left").withColumn("shard", every_shard)
+    return (
+        visitors.join(residents, ["cell", "shard"])
+        .where("root != other")
+        .where(_widest_gap("shape", "other_shape") <= F.col("reach"))
+        .select("root", "other")
+        .distinct()
+    )
+
+
+def _merged(legs: DataFrame, width_m: float) -> DataFrame:
+    """The ``corridor`` of each bundle's ``root``.
+
+    A root joins only one corridor, so a stray leg between two busy routes does not unite them. Of
+    two equally busy ones, the root with the longer reach moves, since the other may not see it.
+    """
+    near = checkpointed(bundles_in_reach(legs, width_m))
+    reach = F.expr(f"max({_reach(width_m)}) FILTER (WHERE leg = root) AS reach")
+    bundles = legs.groupBy("root").agg(F.count("*").alias("size"), reach)
+    bundles = checkpointed(bundles.withColumn("corridor", F.col("root")))
+    standing = "struct(sum(size), -max(reach) FILTER (WHERE root = corridor), corridor) AS standing"
     while True:
-        onward = follows.join(follows.toDF("leader", "further"), "leader", "left")
-        if onward.where("further IS NOT NULL").isEmpty():
-            return follows
-        follows = checkpointed(onward.selectExpr("leg", "coalesce(further, leader) AS leader"))
+        placed = bundles.join(bundles.groupBy("corridor").agg(F.expr(standing)), "corridor")
+        moves = checkpointed(
+            near.join(placed.where("root = corridor").select("root", "standing"), "root")
+            .join(placed.selectExpr("root AS other", "standing AS rival"), "other")
+            .where("rival > standing")
+            .groupBy(F.col("root").alias("leg"))
+            .agg(F.max("rival")["corridor"].alias("leader"))
+        )
+        if moves.isEmpty():
+            return bundles.select("root", "corridor")
+        bundles = _followed(bundles, "corridor", moves)
 
 
 def _ranked(corridors: DataFrame) -> DataFrame:
@@ -172,9 +275,10 @@ def _ranked(corridors: DataFrame) -> DataFrame:
 def route_corridors(raw: DataFrame, width_km: float = 75.0, min_legs: int = 2) -> DataFrame:
     """The corridors that ``min_legs`` or more legs share, busiest first, with centre lines."""
     legs = checkpointed(leg_shapes(raw).withColumn("leg", F.xxhash64("icao24", "leg_start")))
+    legs = _bundled(legs, width_km * 1000)
     corridors = checkpointed(
-        legs.join(_roots(legs, width_km * 1000), "leg", "left")
-        .groupBy(F.coalesce("leader", "leg"))
+        legs.join(_merged(legs, width_km * 1000), "root")
+        .groupBy("corridor")
         .agg(F.count("*").alias("leg_count"), unique_aircraft(), _mean_shape())
         .where(F.col("leg_count") >= min_legs)
     )

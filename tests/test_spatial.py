@@ -2,11 +2,18 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import clean
-from skytally.operators.corridors import WAYPOINTS, leg_shapes, peak_candidates, route_corridors
+from skytally.operators.corridors import (
+    WAYPOINTS,
+    bundles_in_reach,
+    leg_shapes,
+    peak_candidates,
+    route_corridors,
+)
 from skytally.operators.encounters import close_encounters
 from skytally.operators.hotspots import congestion_hotspots
 from tests.builders import frame, land, report
@@ -130,3 +137,51 @@ def test_a_crowded_route_is_one_corridor_at_linear_cost(spark):
     assert values(route_corridors(crowd), "leg_count") == [(20_000,)]
     legs = leg_shapes(crowd).withColumnRenamed("icao24", "leg").cache()
     assert peak_candidates(legs, 75_000.0).count() <= 12 * 20_000
+
+
+def straight_legs(spark, paths: list[tuple]):
+    """A leg for each (longitude, latitude, degrees flown east)."""
+    reports = [
+        report(600 * step, icao24=f"a{n}", longitude=wrapped(x + east * step / 3), latitude=y)
+        for n, (x, y, east) in enumerate(paths)
+        for step in range(4)
+    ]
+    return frame(spark, reports)
+
+
+def all_pairs_in_reach(legs) -> set[tuple]:
+    names, metres, shapes = zip(*legs.select("icao24", "metres", "shape").collect())
+    shapes = np.reshape(shapes, (-1, WAYPOINTS, 3))
+    gaps = np.linalg.norm(shapes[:, None] - shapes, axis=-1).max(axis=-1)
+    reach = np.clip(np.array(metres) / 4, 2000, 75_000)
+    return {(names[i], names[j]) for i, j in np.argwhere(gaps <= reach[:, None]) if i != j}
+
+
+def test_quiet_routes_beside_busy_ones_match_comparing_all_pairs(spark):
+    paths = [
+        (-170.0 + 17 * area, 2.0 * area + reaches * reach_degrees, length)
+        for area in range(20)
+        for length, reach_degrees in [(5.0, 0.674), (0.06, 0.018)]
+        for reaches in [0.0] * 12 + [1.1, 2.0, -1.1, -2.0]
+    ]
+    raw = straight_legs(spark, paths)
+    near = {}
+    for one, other in all_pairs_in_reach(leg_shapes(raw)):
+        near.setdefault(one, {one}).add(other)
+    expected = sorted(map(len, set(map(frozenset, near.values()))))
+    assert expected == [2] * 80 + [12] * 40
+    assert sorted(corridor["leg_count"] for corridor in rows(route_corridors(raw))) == expected
+
+
+def test_the_sharded_search_finds_every_leg_in_reach(spark):
+    random = Random(5)
+    paths = [
+        (random.gauss(x, size / 6), random.gauss(y, size / 6), size * random.uniform(1, 1.3))
+        for x, y in [(179.9, 0), (0, 0), (30, 70)]
+        for size in (0.05, 0.15, 0.6, 1.2, 3.0)
+        for _ in range(30)
+    ]
+    legs = leg_shapes(straight_legs(spark, paths)).selectExpr("*", "icao24 leg", "icao24 root")
+    expected = all_pairs_in_reach(legs.cache())
+    assert len(expected) > 1000
+    assert set(values(bundles_in_reach(legs, 75_000.0, max_cell_legs=7))) == expected
