@@ -57,20 +57,18 @@ def _features(distinct: pa.Array) -> dict[str, pa.ListArray]:
     }
 
 
-def _text_counts(texts: pa.Array, among: Counts | None = None) -> Counts:
-    """For both inputs, in how many texts each key occurs, or each key that is ``among`` others."""
+def _text_counts(texts: pa.Array) -> Counts:
+    """For both inputs, in how many texts each key occurs. Sorted keys add up in little memory."""
     totals = dict.fromkeys(("word", "characters"), pd.Series([], np.zeros(0, np.int64), float))
     for run in runs(sizes_of(texts), 1 << 19):
         words = Words.split(texts[run])
         each = [pd.unique(words.codes[start:stop]) for start, stop in pairwise(words.offsets)]
         for name, keys in _features(words.distinct).items():
-            codes, distinct = pd.factorize(keys.flatten().to_numpy())
+            codes, distinct = pd.factorize(keys.flatten().to_numpy(), sort=True)
             coded, counts = lists_of(offsets_of(sizes_of(keys)), codes), np.zeros(len(distinct))
             for own in each:
                 counts[coded.take(own).flatten().to_numpy()] += 1
-            counts = pd.Series(counts, distinct)
-            counts = counts.reindex(among[name].index, fill_value=0) if among else counts
-            totals[name] = totals[name].add(counts, fill_value=0)
+            totals[name] = totals[name].add(pd.Series(counts, distinct), fill_value=0)
     return totals
 
 
@@ -136,11 +134,12 @@ class ToxicityModel:
 
         # One word can decide the label of thousands. To help gradients find it, the vocabulary
         # favours telling keys over frequent ones, and an embedding starts from its key's evidence.
-        in_toxic = {name: n[n > 1] for name, n in _text_counts(texts.filter(labels == 1)).items()}
+        in_toxic = _text_counts(texts.filter(labels == 1))
         keys, embeddings, own_votes = {}, {}, ({}, {})
-        for name, in_clean in _text_counts(texts.filter(labels == 0), among=in_toxic).items():
-            toxic = in_toxic[name]
-            counts = pd.DataFrame({"texts": toxic.add(in_clean, fill_value=0), "toxic": toxic})
+        for name, in_clean in _text_counts(texts.filter(labels == 0)).items():
+            repeated = in_clean.add(in_toxic[name], fill_value=0).loc[lambda n: n > 1]
+            toxic = in_toxic[name].reindex(repeated.index, fill_value=0)
+            counts = pd.DataFrame({"texts": repeated, "toxic": toxic})
             counts["evidence"] = _evidence(counts.texts, counts.toxic, base_rate)
             chosen = counts.nlargest(size.vocabulary, ["evidence", "texts"])
             evidence = chosen[["evidence"]].to_numpy()

@@ -13,6 +13,7 @@ import pytest
 from skytally.llm import gru, queries
 from skytally.llm.inputs import read_table
 from skytally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity, training_sample
+from skytally.llm.toxicity_model import Architecture, ToxicityModel
 from tests.comparing import rows, values
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashes
 
@@ -58,6 +59,15 @@ def test_one_word_is_found_at_any_place_and_in_a_new_spelling(model):
     assert max(model.score(pa.array(clean)).field("score").to_pylist()) < 0.5
 
 
+def test_the_vocabulary_has_the_words_of_any_two_texts():
+    texts = pa.array(["blorgh mixed", "blorgh", "kind mixed", "kind once"])
+    trained = ToxicityModel.train(texts, np.array([1, 1, 0, 0]), Architecture())
+    keys, _, _ = trained.parameters
+    assert len(keys["word"]) == len(["blorgh", "mixed", "kind"])
+    kind, unseen = trained.score(pa.array(["kind", "zzz"])).field("score").to_pylist()
+    assert kind != unseen
+
+
 def test_odd_and_very_long_rows_are_scored_whole(spark, model):
     huge = prose(1, 100_000)
     texts = [*ODD_TEXTS, "One", huge, f"{huge} blorgh"]
