@@ -54,8 +54,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and ``n_tokens``: none if null or empty."""
-    return pieces.SentencePiece(spark, tokenizer_file(PIECE_MODEL)).encode(docs).drop("text")
+    """Replace each text by its SentencePiece ``ids`` and ``n_tokens``: none if null or empty.
+
+    The ids are decoded again, and ``round_trip`` says whether that gave the text back.
+    """
+    model = pieces.SentencePiece(spark, tokenizer_file(PIECE_MODEL))
+    return model.encode(docs, verify=True).drop("text")
 
 
 STAGES = [

@@ -37,6 +37,12 @@ def test_documents_become_clean_tokens(spark, corpus_dir):
     assert found[3]["n_chars"] == len("Write to <EMAIL> today")
 
 
+def test_the_last_stage_says_which_texts_decoding_gives_back(spark, corpus_dir):
+    docs = corpus(spark, ["plain words", "a\u2581b comes back with a space", None], [0, 1, 2])
+    encoded = corpus_pipeline.encode_pieces(spark, docs, corpus_dir)
+    assert values(encoded, "doc_id", "round_trip") == [(0, True), (1, False), (2, True)]
+
+
 def test_odd_rows_pass_through_all_stages(spark, corpus_dir):
     texts = [*ODD_TEXTS, prose(999, 30_000), "repeated row", "repeated row", "no id"]
     docs = start = with_clashes(corpus(spark, texts, [*range(len(texts) - 3), 50, 50, None]))
