@@ -6,9 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skytally.behaviour.model import BASELINE, load_model
+from skytally.plans import full_run
 from skytally.queries import all_queries, streams
 from skytally.schemas import DELIVERY, SNAPSHOT
-from skytally.sources.landed import API_SNAPSHOTS, ENVELOPE_MESSAGES, FLIGHTS_RAW
+from skytally.sources.landed import (
+    API_SNAPSHOTS,
+    ENVELOPE_MESSAGES,
+    FLIGHTS_RAW,
+    stream_response_files,
+)
 from skytally.streaming import live, online_model, producers, running
 from skytally.streaming.consumers import Counters, EnvelopeSubscriber, RunReport, TopicRouter
 from skytally.streaming.online_model import OnlineModel
@@ -84,6 +90,43 @@ def test_two_producers_share_a_topic_and_publish_once(spark, warehouse, tmp_path
     assert TopicRouter(warehouse).run(topic.subscribe()) == Counters()
 
 
+def land_responses(folder, count: int) -> str:
+    """A file for each of ``count`` responses, and a cut-off one that is made up for the test."""
+    folder.mkdir()
+    (folder / "cut.json").write_text('{"states": [')
+    for number in range(count):
+        (folder / f"{number}.json").write_text(poll(number, [state(number)])["body"])
+    return str(folder)
+
+
+def test_a_batch_of_small_responses_takes_a_few_tasks_per_core(spark, warehouse, tmp_path):
+    responses = stream_response_files(spark, land_responses(tmp_path / "responses", 600))
+    topic, checkpoint = warehouse.topic("envelopes"), warehouse.checkpoint("producer")
+    producer = producers.produce_envelopes(responses, topic, checkpoint, None, warehouse.rejects)
+    running.finish(producer)
+
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(producer.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == cores
+    assert topic.files().count() == cores
+    assert (topic.read().count(), warehouse.rejects.read().count()) == (600, 1)
+
+
+def test_a_backlog_of_responses_loads_once_without_rewriting_its_log(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(full_run, "ENVELOPE_CADENCE_SECONDS", 0.1)
+    landing = land_responses(tmp_path / "responses", 10)
+    with crashing(warehouse.rejects, "append"), pytest.raises(StreamingQueryException):
+        full_run.stream_polls(warehouse, landing, max_files=1, json_files=True)
+    assert full_run.stream_polls(warehouse, landing, max_files=1, json_files=True) == 0
+    assert values(warehouse.raw.read(), "time_position") == [(at(time),) for time in range(10)]
+    assert values(warehouse.rejects.read(), "rejected_payload") == [('{"states": [',)]
+    log = warehouse.checkpoint("run_producer").glob("sources/0/[0-9]*")
+    assert {entry.name for entry in log} == set(map(str, range(11)))
+
+
 def test_a_restart_finishes_a_half_stored_batch(spark, warehouse, tmp_path):
     # The damaged payload is made up for the test.
     payloads = [envelope(record(0), record(1)), "{bad", envelope()]
