@@ -11,6 +11,8 @@
    alone only if no other is in its reach.
 """
 
+import uuid
+from collections.abc import Iterable
 from random import Random
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import HOUR, period_number, seconds_between
 from skytally.functions.geo import distance_m, to_point, to_vector
 from skytally.functions.measures import rounded, unique_aircraft
-from skytally.functions.sql_text import array_of
+from skytally.functions.sql_text import array_of, struct_of
 from skytally.operators import tracks
-from skytally.operators.frames import broadcast_if_small, checkpointed, local_frame
+from skytally.operators.frames import broadcast_if_small, checkpointed, local_frame, union_all
 from skytally.operators.sequences import Measure
 from skytally.schemas import LONG, struct
+from skytally.session import scratch_path
+from skytally.sources.folders import Folder
 
 WAYPOINTS = 7
 
@@ -55,6 +59,28 @@ def _is_flown() -> Column:
     )
 
 
+def _in_legs(steps: DataFrame, legs: DataFrame) -> DataFrame:
+    """The steps that are part of a leg, each with that leg's columns.
+
+    An address's legs do not overlap, so a step can only belong to the last one that began before
+    its ``time``. A join would try every step of a shared address with all its legs of that hour.
+    """
+    leg = f"{struct_of(legs.drop('icao24', 'hour').columns)} AS leg"
+    starts = legs.selectExpr("icao24", "hour", "leg_start AS time", "true AS is_start", leg)
+    in_order = "PARTITION BY icao24, hour ORDER BY time, is_start NULLS FIRST"
+    return (
+        steps.unionByName(starts, allowMissingColumns=True)
+        .withColumn("leg", F.expr(f"last(leg, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"))
+        .where("is_start IS NULL AND time <= leg.leg_end")
+        .select(*steps.columns, "leg.*")
+    )
+
+
+def _axes(point: str, name: str) -> list[Column]:
+    """A point's vector as one column per axis. Spark computes faster on those than on arrays."""
+    return [to_vector(point)[i].alias(f"{name}_{i}") for i in _AXES]
+
+
 def leg_shapes(raw: DataFrame) -> DataFrame:
     """The ``shape`` and the ``metres`` flown of every leg that has at least two points.
 
@@ -75,42 +101,47 @@ def leg_shapes(raw: DataFrame) -> DataFrame:
             F.explode(hours).alias("hour"),
             F.expr("first.time_position AS leg_start"),
             F.expr("last.time_position AS leg_end"),
-            to_vector("first").alias("start"),
-            to_vector("last").alias("end"),
+            *_axes("first", "start"),
+            *_axes("last", "end"),
         )
     )
-    steps = tracks.track_steps(points).select(
-        "icao24",
-        period_number("current.time_position", HOUR).alias("hour"),
-        "current.time_position",
-        F.expr("previous.time_position AS previous_time"),
-        to_vector("previous").alias("tail"),
-        to_vector("current").alias("head"),
+    steps = (
+        tracks.track_steps(points)
+        .where(_is_flown())
+        .select(
+            "icao24",
+            period_number("current.time_position", HOUR).alias("hour"),
+            F.expr("current.time_position AS time"),
+            F.expr("previous.time_position AS previous_time"),
+            *_axes("previous", "tail"),
+            *_axes("current", "head"),
+        )
     )
 
     def progress(vector: str, time: str) -> Column:
         """How far along its leg a place is, counted in waypoints."""
-        along = " + ".join(f"({vector}[{i}] - start[{i}]) * (end[{i}] - start[{i}])" for i in _AXES)
-        whole = " + ".join(f"pow(end[{i}] - start[{i}], 2)" for i in _AXES)
+        along = " + ".join(f"({vector}_{i} - start_{i}) * (end_{i} - start_{i})" for i in _AXES)
+        whole = " + ".join(f"pow(end_{i} - start_{i}, 2)" for i in _AXES)
         elapsed = seconds_between("leg_start", time) / seconds_between("leg_start", "leg_end")
         part = F.when(F.col("is_direct"), F.expr(f"({along}) / ({whole})")).otherwise(elapsed)
         return (WAYPOINTS - 1) * part
 
-    def waypoint(number: int) -> Column:
+    def coordinate(number: int, axis: int) -> str:
+        if number in (0, WAYPOINTS - 1):
+            return f"first({'end' if number else 'start'}_{axis})"
         part = f"({number} - behind) / (ahead - behind)"
-        place = ", ".join(f"tail[{i}] + (head[{i}] - tail[{i}]) * {part}" for i in _AXES)
+        place = f"tail_{axis} + (head_{axis} - tail_{axis}) * {part}"
         passes = f"behind < {number} AND {number} <= ahead"
-        return F.expr(f"min_by(array({place}), time_position) FILTER (WHERE {passes})")
+        return f"min_by({place}, time) FILTER (WHERE {passes})"
 
-    inner_waypoints = map(waypoint, range(1, WAYPOINTS - 1))
+    shape = array_of(coordinate(number, axis) for number in range(WAYPOINTS) for axis in _AXES)
     return (
-        steps.join(legs, ["icao24", "hour"])
-        .where("leg_start < time_position AND time_position <= leg_end")
+        _in_legs(steps, legs)
         .withColumn("behind", progress("tail", "previous_time"))
-        .withColumn("ahead", progress("head", "time_position"))
+        .withColumn("ahead", progress("head", "time"))
         .where("floor(behind) < floor(ahead)")
         .groupBy("icao24", "leg_start", "metres")
-        .agg(F.concat(F.first("start"), *inner_waypoints, F.first("end")).alias("shape"))
+        .agg(F.expr(shape).alias("shape"))
     )
 
 
@@ -129,35 +160,45 @@ def _reach(width_m: float) -> str:
     return f"least({width_m}D, greatest(metres * {_WIDTH_PER_LENGTH}D, {_MIN_WIDTH_M}))"
 
 
-def _scales(width_m: float) -> str:
-    """SQL for the widths by which cells are sized: the whole one, halved down to the narrowest."""
+def _scales(width_m: float) -> list[float]:
+    """The widths by which cells are sized: the whole one, halved down to the narrowest."""
     scales = [width_m]
     while scales[-1] / 2 >= _MIN_WIDTH_M:
         scales.append(scales[-1] / 2)
-    return array_of(f"{scale}D" for scale in scales)
+    return scales
 
 
-def _scale(width_m: float) -> Column:
-    """The smallest scale that covers a leg's reach."""
-    return F.expr(f"array_min(filter({_scales(width_m)}, width -> width >= {_reach(width_m)}))")
+def _scale(width_m: float) -> str:
+    """SQL for the smallest scale that covers a leg's reach."""
+    cases = (f"WHEN {_reach(width_m)} <= {s}D THEN {s}D" for s in reversed(_scales(width_m)))
+    return f"CASE {' '.join(cases)} END"
 
 
-def _cells() -> Column:
-    """The cell of a shape in each grid of its ``scale``."""
-    random = Random(0)
+def _coordinates(places: Iterable[int], name: str) -> list[str]:
+    """Some positions of the ``shape``, each as a column of its own."""
+    return [f"shape[{i}] AS {name}_{i}" for i in places]
 
-    def cell(grid: int, size: float) -> str:
-        places = (*_START, *_MIDDLE, *_END)
-        sides = (f"floor(shape[{i}] / ({size}D * scale) + {random.random()}D)" for i in places)
-        return f"xxhash64({grid}, scale, {', '.join(sides)})"
 
-    return F.expr(array_of(cell(grid, size) for grid, size in enumerate(_GRIDS)))
+def _placed(legs: DataFrame, width_m: float) -> DataFrame:
+    """The ``cell`` of each ``leg`` in each grid of its scale."""
+    random, places = Random(0), (*_START, *_MIDDLE, *_END)
+
+    def grid(number: int, size: float) -> str:
+        shifts = {f"shift_{i}": f"{random.random()}D" for i in places}
+        return struct_of({"grid": str(number), "size": f"{size}D"} | shifts)
+
+    grids = array_of(grid(number, size) for number, size in enumerate(_GRIDS))
+    sides = (f"floor(at_{i} / (size * scale) + shift_{i})" for i in places)
+    return (
+        legs.selectExpr("leg", f"{_scale(width_m)} AS scale", *_coordinates(places, "at"))
+        .selectExpr("*", f"inline({grids})")
+        .selectExpr("leg", f"xxhash64(grid, scale, {', '.join(sides)}) AS cell")
+    )
 
 
 def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
     """Each ``leg`` with the ``peak`` of each cell that it shares: at most one per grid."""
-    scaled = legs.withColumn("scale", _scale(width_m))
-    placed = scaled.select("leg", F.explode(_cells()).alias("cell"))
+    placed = _placed(legs, width_m)
     crowds = broadcast_if_small(placed.groupBy("cell").count().where("count > 1"))
     density = F.expr("sum(count - 1) OVER (PARTITION BY leg)")
     shared = checkpointed(placed.join(crowds, "cell").withColumn("density", density))
@@ -166,22 +207,37 @@ def peak_candidates(legs: DataFrame, width_m: float) -> DataFrame:
     return others.select("leg", "peak").distinct()
 
 
-def _followed(rows: DataFrame, name: str, follows: DataFrame) -> DataFrame:
-    """Move the column ``name`` to the end of its chain in ``follows`` (``leg`` and ``leader``)."""
+def _stored(rows: DataFrame, scratch: Folder) -> DataFrame:
+    """Compute one pass of a loop into files, from which Spark learns its true size.
+
+    A checkpoint keeps the estimated size. Each self-join squares that number, and after some
+    twenty passes the planner takes longer to multiply its digits than the tasks take to run.
+    """
+    path = (scratch / uuid.uuid4().hex).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _to_chain_ends(follows: DataFrame, scratch: Folder) -> DataFrame:
+    """Give each ``leg`` of ``follows`` the ``leader`` at the end of its chain."""
     # A leader always outranks its follower, so chains end. Each pass halves them.
     while True:
         onward = follows.join(follows.toDF("leader", "further"), "leader", "left")
         if onward.where("further IS NOT NULL").isEmpty():
-            break
-        follows = checkpointed(onward.selectExpr("leg", "coalesce(further, leader) AS leader"))
+            return follows
+        follows = _stored(onward.selectExpr("leg", "coalesce(further, leader) AS leader"), scratch)
+
+
+def _followed(rows: DataFrame, name: str, follows: DataFrame) -> DataFrame:
+    """Move the column ``name`` from a ``leg`` of ``follows`` to its ``leader``."""
     led = rows.join(follows.toDF(name, "leader"), name, "left")
-    return checkpointed(led.withColumn(name, F.coalesce("leader", name)).drop("leader"))
+    return led.withColumn(name, F.coalesce("leader", name)).drop("leader")
 
 
-def _bundled(legs: DataFrame, width_m: float) -> DataFrame:
+def _bundled(legs: DataFrame, width_m: float, scratch: Folder) -> DataFrame:
     """Add the ``root`` to which the peaks lead each leg: itself, if none is in reach."""
     peaks = legs.selectExpr("leg AS leader", "shape AS peak_shape")
-    follows = checkpointed(
+    follows = (
         peak_candidates(legs, width_m)
         .withColumn("leader", F.col("peak.leg"))
         .join(peaks, "leader")
@@ -190,7 +246,8 @@ def _bundled(legs: DataFrame, width_m: float) -> DataFrame:
         .groupBy("leg")
         .agg(F.max("peak")["leg"].alias("leader"))
     )
-    return _followed(legs.withColumn("root", F.col("leg")), "root", follows)
+    follows = _to_chain_ends(_stored(follows, scratch), scratch)
+    return checkpointed(_followed(legs.withColumn("root", F.col("leg")), "root", follows))
 
 
 def bundles_in_reach(
@@ -200,27 +257,38 @@ def bundles_in_reach(
 
     At each scale, a leg lives in the cell of its two ends. A root visits all cells of its own scale
     that its reach overlaps. The legs of a crowded cell are dealt into shards, and it visits each.
+    Only the ends travel to the cells. Whole shapes are compared where both ends are in reach.
     """
     places = (*_START, *_END)
     sides = [f"side_{i}" for i in places]
-
-    def side(place: int, offset: str = "0") -> str:
-        return f"floor((shape[{place}] + {offset}) / ({_SEARCH_CELL} * scale))"
-
-    homes = legs.selectExpr("*", f"explode({_scales(width_m)}) AS scale").selectExpr(
-        "leg",
-        "root AS other",
-        "shape AS other_shape",
-        f"xxhash64(scale, {', '.join(map(side, places))}) AS cell",
+    # The extra metre keeps a leg exactly on the limit from being lost to floating-point error.
+    limit = "(reach + 1)"
+
+    def side(coordinate: str) -> str:
+        return f"floor(({coordinate}) / ({_SEARCH_CELL} * scale))"
+
+    def is_near(end: range) -> str:
+        squares = " + ".join(f"(own_{i} - at_{i}) * (own_{i} - at_{i})" for i in end)
+        return f"{squares} <= {limit} * {limit}"
+
+    # Below the widest scale roots are short, and so the ends of any leg in their reach are close.
+    span = " + ".join(f"pow(at_{i} - at_{j}, 2)" for i, j in zip(_START, _END))
+    can_be_met = f"scale = {width_m}D OR sqrt({span}) <= scale * {1 / _WIDTH_PER_LENGTH + 2}D + 1"
+    scales = array_of(f"{scale}D" for scale in _scales(width_m))
+    homes = (
+        legs.selectExpr("leg", "root AS other", *_coordinates(places, "at"))
+        .selectExpr("*", f"explode({scales}) AS scale")
+        .where(can_be_met)
+        .withColumn("cell", F.xxhash64("scale", *(F.expr(side(f"at_{i}")) for i in places)))
     )
-    visits = legs.where("leg = root").withColumns(
-        {"reach": F.expr(_reach(width_m)), "scale": _scale(width_m)}
+    roots = legs.where("leg = root").selectExpr(
+        "root", "shape", f"{_reach(width_m)} AS reach", f"{_scale(width_m)} AS scale"
     )
-    for name, place in zip(sides, places):
-        # The extra metre keeps a leg exactly on the limit from being lost to floating-point error.
-        overlapped = f"sequence({side(place, '-reach - 1')}, {side(place, 'reach + 1')})"
+    visits = roots.selectExpr("root", "reach", "scale", *_coordinates(places, "own"))
+    for name, i in zip(sides, places):
+        overlapped = f"sequence({side(f'own_{i} - {limit}')}, {side(f'own_{i} + {limit}')})"
         visits = visits.withColumn(name, F.explode(F.expr(overlapped)))
-    visits = visits.select("root", "shape", "reach", F.xxhash64("scale", *sides).alias("cell"))
+    visits = visits.withColumn("cell", F.xxhash64("scale", *sides)).drop("scale", *sides)
 
     needed = homes.groupBy("cell").agg(F.expr(f"ceil(count(*) / {max_cell_legs}) AS shards"))
     crowded = broadcast_if_small(needed.where("shards > 1"))
@@ -230,36 +298,48 @@ def bundles_in_reach(
     visitors = visits.join(crowded, "cell", "left").withColumn("shard", every_shard)
     return (
         visitors.join(residents, ["cell", "shard"])
-        .where("root != other")
+        .where(f"{is_near(_START)} AND {is_near(_END)} AND root != other")
+        .select("root", "other", "leg")
+        .join(legs.selectExpr("leg", "shape AS other_shape"), "leg")
+        .join(roots, "root")
         .where(_widest_gap("shape", "other_shape") <= F.col("reach"))
         .select("root", "other")
         .distinct()
     )
 
 
-def _merged(legs: DataFrame, width_m: float) -> DataFrame:
-    """The ``corridor`` of each bundle's ``root``.
+def _merged(legs: DataFrame, width_m: float, scratch: Folder) -> DataFrame:
+    """Add the ``corridor`` to which each leg's ``root`` takes it.
 
     A root joins only one corridor, so a stray leg between two busy routes does not unite them. Of
     two equally busy ones, the root with the longer reach moves, since the other may not see it.
+    Each pass works only on the corridors that are still near another.
     """
-    near = checkpointed(bundles_in_reach(legs, width_m))
-    reach = F.expr(f"max({_reach(width_m)}) FILTER (WHERE leg = root) AS reach")
-    bundles = legs.groupBy("root").agg(F.count("*").alias("size"), reach)
-    bundles = checkpointed(bundles.withColumn("corridor", F.col("root")))
-    standing = "struct(sum(size), -max(reach) FILTER (WHERE root = corridor), corridor) AS standing"
+    near = bundles_in_reach(legs, width_m)
+    members = legs.selectExpr("root", "leg", "1L AS size", f"{_reach(width_m)} AS reach")
+    totals = F.expr("sum(size) AS size"), F.expr("max(reach) FILTER (WHERE leg = root) AS reach")
+    passes = []
     while True:
-        placed = bundles.join(bundles.groupBy("corridor").agg(F.expr(standing)), "corridor")
-        moves = checkpointed(
-            near.join(placed.where("root = corridor").select("root", "standing"), "root")
-            .join(placed.selectExpr("root AS other", "standing AS rival"), "other")
+        near = _stored(near, scratch)
+        roots = near.selectExpr("explode(array(root, other)) AS root")
+        bundles = _stored(members.join(roots, "root", "semi").groupBy("root").agg(*totals), scratch)
+        standings = bundles.selectExpr("root", "struct(size, -reach, root) AS standing")
+        moves = _stored(
+            near.join(standings, "root")
+            .join(standings.toDF("other", "rival"), "other")
             .where("rival > standing")
             .groupBy(F.col("root").alias("leg"))
-            .agg(F.max("rival")["corridor"].alias("leader"))
+            .agg(F.max("rival")["root"].alias("leader")),
+            scratch,
         )
         if moves.isEmpty():
-            return bundles.select("root", "corridor")
-        bundles = _followed(bundles, "corridor", moves)
+            moves = _to_chain_ends(union_all([*passes, moves]), scratch)
+            return _followed(legs.withColumn("corridor", F.col("root")), "corridor", moves)
+        moves = _to_chain_ends(moves, scratch)
+        passes.append(moves)
+        members = _followed(bundles.withColumn("leg", F.col("root")), "root", moves)
+        stayed = near.join(moves.selectExpr("leg AS root"), "root", "anti")
+        near = _followed(stayed, "other", moves).where("root != other").distinct()
 
 
 def _ranked(corridors: DataFrame) -> DataFrame:
@@ -275,13 +355,16 @@ def _ranked(corridors: DataFrame) -> DataFrame:
 def route_corridors(raw: DataFrame, width_km: float = 75.0, min_legs: int = 2) -> DataFrame:
     """The corridors that ``min_legs`` or more legs share, busiest first, with centre lines."""
     legs = checkpointed(leg_shapes(raw).withColumn("leg", F.xxhash64("icao24", "leg_start")))
-    legs = _bundled(legs, width_km * 1000)
-    corridors = checkpointed(
-        legs.join(_merged(legs, width_km * 1000), "root")
-        .groupBy("corridor")
-        .agg(F.count("*").alias("leg_count"), unique_aircraft(), _mean_shape())
-        .where(F.col("leg_count") >= min_legs)
-    )
+    scratch = Folder(raw.sparkSession, scratch_path(raw.sparkSession)).create()
+    try:
+        corridors = checkpointed(
+            _merged(_bundled(legs, width_km * 1000, scratch), width_km * 1000, scratch)
+            .groupBy("corridor")
+            .agg(F.count("*").alias("leg_count"), unique_aircraft(), _mean_shape())
+            .where(F.col("leg_count") >= min_legs)
+        )
+    finally:
+        scratch.remove()
     line = [to_point(*(f"shape[{i}]" for i in place)) for place in _PLACES]
     hops = (distance_m(f"centre_line[{i - 1}]", f"centre_line[{i}]") for i in range(1, WAYPOINTS))
     return (

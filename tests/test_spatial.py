@@ -1,5 +1,6 @@
 """Encounters, hotspots and corridors, above all where the map has seams."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -185,3 +186,29 @@ def test_the_sharded_search_finds_every_leg_in_reach(spark):
     expected = all_pairs_in_reach(legs.cache())
     assert len(expected) > 1000
     assert set(values(bundles_in_reach(legs, 75_000.0, max_cell_legs=7))) == expected
+
+
+def test_each_step_of_a_shared_address_meets_only_its_own_leg(spark, capsys):
+    # Forty legs of one address follow each other closely, and one of them crosses the hour.
+    reports = [
+        report(3000 + 31 * leg + 10 * step, longitude=4.0 * leg + 0.03 * step, latitude=0.0)
+        for leg in range(40)
+        for step in range(3)
+    ]
+    legs = leg_shapes(frame(spark, reports))
+    legs.explain()
+    assert "Join" not in capsys.readouterr().out
+    shapes = [leg["shape"] for leg in legs.orderBy("leg_start").collect()]
+    x, y, _ = np.reshape(shapes, (-1, 3)).T
+    expected = [4 * leg + 0.01 * number for leg in range(40) for number in range(WAYPOINTS)]
+    assert np.degrees(np.arctan2(y, x)) == pytest.approx(expected, abs=1e-6)
+
+
+def test_size_estimates_do_not_compound_while_corridors_merge(spark, capsys):
+    random = Random(6)
+    paths = [(random.uniform(0, 3), random.uniform(0, 6), random.uniform(4, 6)) for _ in range(200)]
+    corridors = route_corridors(straight_legs(spark, paths), min_legs=1)
+    corridors.explain("cost")
+    exponents = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert max(map(int, exponents), default=0) < 30
+    assert sum(corridor["leg_count"] for corridor in rows(corridors)) == 200
